@@ -1,0 +1,30 @@
+"""Keeping very short tasks short."""
+
+from __future__ import annotations
+
+import gc
+import socket
+from contextlib import suppress
+from functools import cache
+
+_PROMPT_OPTIONS = [
+    getattr(socket, name) for name in ("TCP_NODELAY", "TCP_QUICKACK") if hasattr(socket, name)
+]
+
+
+def answer_promptly() -> None:
+    """Stop TCP from holding back the small messages between this worker and its executor.
+
+    Waiting for a delayed acknowledgement costs a task 40 ms, more than a boosting pass takes
+    otherwise. Sessions with ``spark.python.unix.domain.socket.enabled`` have no such delay, and
+    there this does nothing.
+    """
+    for connection in _connections():
+        for option in _PROMPT_OPTIONS:
+            with suppress(OSError):
+                connection.setsockopt(socket.IPPROTO_TCP, option, 1)
+
+
+@cache
+def _connections() -> list[socket.socket]:
+    return [found for found in gc.get_objects() if type(found) is socket.socket]

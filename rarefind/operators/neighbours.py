@@ -1,0 +1,213 @@
+"""Each row's nearest other rows by Euclidean distance, as a pruned join (Lu et al., 2012).
+
+Space is cut into the cells around some centres, and crowded cells into tiles of bounded size. A
+row's neighbours within its own tile bound how far it needs to look. It then visits only the cells
+whose border lies within that radius, and each visited tile answers with its few closest rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rarefind.functions.draws import draw, uniform
+from rarefind.functions.matrices import as_matrix
+from rarefind.runtime import materialize, ship_library, small_table
+
+N_NEIGHBOURS = 5
+TILE_ROWS = 1024
+MAX_CELLS = 8192
+
+_MIN_CELLS = 4
+_SAMPLED_ROWS_PER_CELL = 32
+_CENTRE_REFINEMENTS = 5
+_VISITORS_PER_TASK = 16_384
+_ROWS_AT_ONCE = 256
+
+# Distances from matrix products carry rounding errors, so every bound is widened by this share.
+_SLACK = 1e-9
+
+
+def nearest_neighbours(
+    points: DataFrame, k: int = N_NEIGHBOURS, reach: float = 1.0, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Per ``row_id``, its ``k`` nearest other rows by ``features``, or all others if fewer.
+
+    Returns ``row_id``, ``neighbour_rank``, ``neighbour_id`` and ``distance``; equal distances go
+    to the smaller id. With a ``reach`` of 1 the search is exact. A smaller one skips the cells
+    whose border lies beyond that share of a row's radius, see ``approximate_reach``.
+    """
+    ship_library(points.sparkSession)
+    points = materialize(points.select("row_id", "features"))
+    # Of any number of equal rows, only the first k + 1 can be anyone's neighbours.
+    copy_no = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
+    candidates = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+
+    pairs = _search(candidates.drop("copy_no"), k, reach, tile_rows)
+    nearest_first = Window.partitionBy("row_id").orderBy("distance", "neighbour_id")
+    return (
+        pairs.unionByName(_pairs_of_surplus_copies(points, candidates, k))
+        .withColumn("neighbour_rank", F.row_number().over(nearest_first))
+        .where(F.col("neighbour_rank") <= k)
+        .select("row_id", "neighbour_rank", "neighbour_id", "distance")
+    )
+
+
+def approximate_reach(n_features: int) -> float:
+    """A ``reach`` that finds nearly all true neighbours.
+
+    In d dimensions, the step to a neighbour covers about ``1 / sqrt(d)`` of its length in the
+    direction of any one border, so it seldom crosses a border at twice that distance.
+    """
+    return min(1.0, 2 / math.sqrt(n_features))
+
+
+def _pairs_of_surplus_copies(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The rows left out of the search, each paired with the first rows that equal it."""
+    crowds = (
+        candidates.groupBy("features")
+        .agg(F.sort_array(F.collect_list("row_id")).alias("first_ids"))
+        .where(F.size("first_ids") > k)
+    )
+    surplus = points.join(crowds, "features").where(F.col("row_id") > F.get("first_ids", k))
+    return surplus.select(
+        "row_id", F.explode("first_ids").alias("neighbour_id"), F.lit(0.0).alias("distance")
+    )
+
+
+def _search(points: DataFrame, k: int, reach: float, tile_rows: int) -> DataFrame:
+    id_type = points.schema["row_id"].dataType.simpleString()
+    pair_schema = f"row_id {id_type}, neighbour_id {id_type}, distance double"
+    n_points = points.count()
+    if n_points < 2:
+        return small_table(points.sparkSession, [], pair_schema)
+    centres = _centres(points, n_points, tile_rows)
+
+    def home_cell(features: pa.Array) -> pa.Array:
+        return pa.array(_closest_centre(as_matrix(features), centres))
+
+    placed = materialize(points.withColumn("cell", F.arrow_udf(home_cell, "bigint")("features")))
+    tiles = _pieces_per_cell(placed, tile_rows)
+    residents = _in_one_piece(placed, tiles, "tile")
+
+    plan_visits = partial(_plan_visits, centres, k, reach)
+    itineraries = residents.groupBy("cell", "tile").applyInArrow(
+        lambda tile: plan_visits(tile),
+        f"row_id {id_type}, features array<double>, radius double, cells array<bigint>",
+    )
+    visits = materialize(itineraries).withColumn("cell", F.explode("cells")).drop("cells")
+    shifts = _pieces_per_cell(visits, _VISITORS_PER_TASK)
+
+    task = ["cell", "tile", "shift"]
+    visitors = _in_every_piece(_in_one_piece(visits, shifts, "shift"), tiles, "tile")
+    hosts = _in_every_piece(residents, shifts, "shift")
+    return (
+        visitors.groupBy(*task)
+        .cogroup(hosts.groupBy(*task))
+        .applyInArrow(lambda guests, tile: _closest_pairs(guests, tile, k), pair_schema)
+    )
+
+
+def _centres(points: DataFrame, n_points: int, tile_rows: int) -> np.ndarray:
+    """Cell centres by a few k-means steps on a sample of bounded size."""
+    n_cells = min(MAX_CELLS, max(_MIN_CELLS, math.ceil(2 * n_points / tile_rows)))
+    sampled = (
+        points.select(uniform(0, "centres", "row_id").alias("draw"), "features")
+        .where(F.col("draw") < n_cells * _SAMPLED_ROWS_PER_CELL / n_points)
+        .toArrow()
+    )
+    sample = as_matrix(sampled.sort_by("draw")["features"])
+    centres = sample[:n_cells]
+    for _ in range(_CENTRE_REFINEMENTS):
+        closest = _closest_centre(sample, centres)
+        sums, sizes = np.zeros_like(centres), np.bincount(closest, minlength=len(centres))
+        np.add.at(sums, closest, sample)
+        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centres
+
+
+def _pieces_per_cell(rows: DataFrame, rows_per_piece: int) -> DataFrame:
+    """Into how many pieces each cell's rows must be cut: at most ``MAX_CELLS`` rows to broadcast."""
+    sizes: Mapping[int, int] = dict(rows.groupBy("cell").count().collect())
+    pieces = [(cell, math.ceil(size / rows_per_piece)) for cell, size in sizes.items()]
+    return F.broadcast(small_table(rows.sparkSession, pieces, "cell bigint, n_pieces bigint"))
+
+
+def _in_one_piece(rows: DataFrame, pieces: DataFrame, name: str) -> DataFrame:
+    piece = draw(0, name, "row_id") % F.col("n_pieces")
+    return rows.join(pieces, "cell").withColumn(name, piece).drop("n_pieces")
+
+
+def _in_every_piece(rows: DataFrame, pieces: DataFrame, name: str) -> DataFrame:
+    piece = F.expr("explode(sequence(0L, n_pieces - 1))")
+    return rows.join(pieces, "cell").withColumn(name, piece).drop("n_pieces")
+
+
+def _squared_distances(
+    rows: np.ndarray, others: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For a few rows at a time: their squared distances to ``others`` and each row's error bound."""
+    middle = others.mean(axis=0)
+    rows, others = rows - middle, others - middle
+    row_norms, other_norms = (rows * rows).sum(axis=1), (others * others).sum(axis=1)
+    errors, doubled = _SLACK * (row_norms + other_norms.max()), -2 * others.T
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        squared = rows[some] @ doubled
+        squared += other_norms
+        squared += row_norms[some, None]
+        yield some, squared, errors[some]
+
+
+def _closest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([found.argmin(axis=1) for _, found, _ in _squared_distances(rows, centres)])
+
+
+def _kth_smallest(squared: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a value within which lie k others even if the row itself is among the columns."""
+    return np.partition(squared, k)[:, k] if squared.shape[1] > k else np.full(len(squared), np.inf)
+
+
+def _plan_visits(centres: np.ndarray, k: int, reach: float, tile: pa.Table) -> pa.Table:
+    """Each row's search radius, and the cells that come within reach of it."""
+    rows, home = as_matrix(tile["features"]), tile["cell"][0].as_py()
+    bounds = [_kth_smallest(found, k) + error for _, found, error in _squared_distances(rows, rows)]
+    radii = np.sqrt(np.concatenate(bounds))
+    # A cell lies wholly beyond the plane halfway between its centre and the home cell's.
+    spacing = np.linalg.norm(centres - centres[home], axis=1)
+    cells = []
+    for some, squared, errors in _squared_distances(rows, centres):
+        allowance = 2 * reach * np.minimum(radii[some, None], np.finfo(np.float32).max) * spacing
+        cells.extend(map(np.flatnonzero, squared - squared[:, [home]] <= allowance + errors[:, None]))
+    return pa.table(
+        {"row_id": tile["row_id"], "features": tile["features"], "radius": radii, "cells": cells}
+    )
+
+
+def _closest_pairs(visitors: pa.Table, tile: pa.Table, k: int) -> pa.Table:
+    """Each visitor's closest rows of a tile within its radius, with their exact distances."""
+    guests, hosts = [np.empty(0, dtype=np.intp)], [np.empty(0, dtype=np.intp)]
+    distances = [np.empty(0)]
+    if len(visitors) and len(tile):
+        rows, others = as_matrix(visitors["features"]), as_matrix(tile["features"])
+        radii = visitors["radius"].to_numpy()
+        for some, squared, errors in _squared_distances(rows, others):
+            limits = np.minimum(_kth_smallest(squared, k), radii[some] ** 2) + errors
+            guest, host = np.divmod(np.flatnonzero(squared <= limits[:, None]), len(others))
+            guests.append(some.start + guest)
+            hosts.append(host)
+            distances.append(np.linalg.norm(rows[some][guest] - others[host], axis=1))
+    pairs = pa.table(
+        {
+            "row_id": visitors["row_id"].take(np.concatenate(guests)),
+            "neighbour_id": tile["row_id"].take(np.concatenate(hosts)),
+            "distance": np.concatenate(distances),
+        }
+    )
+    return pairs.filter(pairs["row_id"].to_numpy() != pairs["neighbour_id"].to_numpy())
