@@ -1,7 +1,9 @@
-"""Reading a binary target, whatever its spelling."""
+"""Reading a binary target whatever its spelling, and naming things in reports."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
@@ -40,3 +42,8 @@ def label_name(label: Column) -> Column:
 def anomaly_name(flag: Column) -> Column:
     """How reports show a 0/1 anomaly flag."""
     return F.when(flag == 1, "Anomaly").when(flag == 0, "Normal")
+
+
+def feature_name(names: Sequence[str], slot: Column | str = "slot") -> Column:
+    """The name of the feature in a slot, null for a slot outside the matrix."""
+    return F.get(F.lit(list(names)).cast("array<string>"), slot)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 
 from rarefind.runtime import ship_library
 
+BYTES_PER_CHUNK = 16 * 1024**2
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's batches joined into fewer, larger ones of bounded size."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= BYTES_PER_CHUNK:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row per array."""

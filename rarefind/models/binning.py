@@ -12,7 +12,7 @@ from rarefind.functions.draws import uniform
 
 MAX_BINS = 256
 
-_SAMPLED_ROWS = 200 * MAX_BINS
+_SAMPLED_ROWS_PER_BIN = 200
 
 
 class Binning:
@@ -25,23 +25,26 @@ class Binning:
         self.slot_of_cell = np.repeat(np.arange(len(sizes)), sizes)
 
     @classmethod
-    def fit(cls, rows: DataFrame, n_rows: int) -> Binning:
+    def fit(cls, rows: DataFrame, n_rows: int, max_bins: int = MAX_BINS) -> Binning:
         """Place edges at a feature's distinct values if they are few, else at its quantiles.
 
         The edges come from a seeded sample of bounded size. Unlike a sketch it gives the same
         edges however the rows are partitioned, so a run can be repeated and resumed exactly.
         """
-        sample = rows.where(uniform(0, "bin edges", "row_id") < _SAMPLED_ROWS / n_rows)
+        if not 2 <= max_bins <= MAX_BINS:
+            raise ValueError(f"A feature can have 2 to {MAX_BINS} bins, not {max_bins}.")
+        share = max_bins * _SAMPLED_ROWS_PER_BIN / n_rows
+        sample = rows.where(uniform(0, "bin edges", "row_id") < share)
         quantiles = (
-            f"transform(sequence(0L, {MAX_BINS - 1}), bin -> "
-            f"ordered[int(bin * size(ordered) DIV {MAX_BINS})])"
+            f"transform(sequence(0L, {max_bins - 1}), bin -> "
+            f"ordered[int(bin * size(ordered) DIV {max_bins})])"
         )
         lowest_of_bins = (
             sample.select(F.posexplode("features").alias("slot", "value"))
             .groupBy("slot")
             .agg(F.sort_array(F.collect_list("value")).alias("ordered"))
             .withColumn("seen", F.array_distinct("ordered"))
-            .selectExpr("slot", f"if(size(seen) <= {MAX_BINS}, seen, {quantiles})")
+            .selectExpr("slot", f"if(size(seen) <= {max_bins}, seen, {quantiles})")
         )
         return cls([np.unique(lowest)[1:] for _, lowest in sorted(lowest_of_bins.collect())])
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 
 from rarefind.functions.draws import generator
-from rarefind.models.binning import Binning
 from rarefind.models.boosting.histograms import LevelRequest, TreeSetup
-from rarefind.models.boosting.model import BoostedTrees, BoostingParams
+from rarefind.models.boosting.model import BoostedTrees
+from rarefind.models.boosting.splits import Split, SplitFinder
 from rarefind.models.boosting.tasks import BoostingTask
 from rarefind.models.trees import Lookup, Node, Tree, branches, divide
 
@@ -19,17 +18,6 @@ _EXACT_BITS = 52
 _LEAST_FRACTION_BITS = 24
 
 
-class Split(NamedTuple):
-    """The best split of the node at position ``node`` among a level's histograms."""
-
-    node: int
-    slot: int
-    first_right_bin: int
-    gain: float
-    left_sum: complex
-    left_is_smaller: bool
-
-
 class Grower:
     """A model in training. It asks for one level's histograms at a time and takes them in.
 
@@ -72,7 +60,7 @@ class Grower:
         positions = self._measured + self._siblings
         totals = [complex(self._tree[at].grad_sum, self._tree[at].cover) for at in positions]
         self._measured, self._siblings, parents = [], [], []
-        for split in best_splits(histograms, totals, self._setup.slots, self._binning, self._params):
+        for split in self._finder.best_splits(histograms, totals):
             children = self._divide(positions[split.node], totals[split.node], split)
             if any(self._may_split(self._tree[child]) for child in children):
                 smaller, larger = children if split.left_is_smaller else children[::-1]
@@ -100,6 +88,7 @@ class Grower:
             fraud_weight=task.fraud_weight,
             grid=2.0 ** -max(fraction_bits, _LEAST_FRACTION_BITS),
         )
+        self._finder = SplitFinder(self._binning, self._setup.slots, params)
         self._tree = [Node(0, 0.0)]
         self._measured, self._siblings, self._parents = [0], [], None
 
@@ -118,45 +107,6 @@ class Grower:
         return node.depth < params.max_depth and node.cover >= 2 * params.min_child_weight
 
 
-def best_splits(
-    histograms: np.ndarray,
-    totals: Sequence[complex],
-    slots: Sequence[int],
-    binning: Binning,
-    params: BoostingParams,
-) -> Iterator[Split]:
-    """For each node that has one, the split of highest positive gain with heavy enough children.
-
-    Every row of a node counts once per sampled feature. A running sum over the node's non-empty
-    cells therefore is a split's left side, plus the node's total for each earlier feature.
-    """
-    earlier_features = np.searchsorted(slots, np.arange(binning.n_features)).astype(float)
-    penalty, least_cover = params.reg_lambda, max(params.min_child_weight, math.ulp(0.0))
-    for node, (histogram, total) in enumerate(zip(histograms, totals)):
-        if total.imag < 2 * least_cover:
-            continue
-        cells = np.flatnonzero(histogram.imag > 0)
-        cell_slots = binning.slot_of_cell.take(cells)
-        running, earlier = histogram.take(cells).cumsum(), earlier_features.take(cell_slots)
-        left_g, left_h = running.real - earlier * total.real, running.imag - earlier * total.imag
-        right_g, right_h = total.real - left_g, total.imag - left_h
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = left_g * left_g / (left_h + penalty) + right_g * right_g / (right_h + penalty)
-        scores[np.minimum(left_h, right_h) < least_cover] = -np.inf
-
-        best = int(scores.argmax())
-        gain = float(scores[best]) - total.real**2 / (total.imag + penalty)
-        if gain > 0:
-            slot = int(cell_slots[best])
-            # The cut goes through the middle of the empty bins between the two sides.
-            first_right = (cells[best] + cells[best + 1] + 1) // 2 - binning.first_cells[slot]
-            # Bins are quantiles, so the side that fills fewer of them tends to have fewer rows.
-            start, end = np.searchsorted(cell_slots, [slot, slot + 1])
-            is_smaller = (best + 1 - start, left_h[best]) <= (end - best - 1, right_h[best])
-            left_sum = complex(left_g[best], left_h[best])
-            yield Split(node, slot, int(first_right), gain, left_sum, bool(is_smaller))
-
-
 def _rethreshold(tree: Tree, convert: Callable[[int, float], float]) -> Tree:
     return [
         node if node.is_leaf else node._replace(threshold=convert(node.slot, node.threshold))

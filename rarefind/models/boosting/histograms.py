@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rarefind.models.boosting.latency import answer_promptly
+from rarefind.models.boosting.latency import promptly
 from rarefind.models.trees import Branch, Lookup, add_up, route
 
 _CELLS_PER_SCATTER = 16_384
@@ -79,15 +79,12 @@ def measure(
     requests: Mapping[int, LevelRequest], blocks: Iterable[Block]
 ) -> Iterator[dict[int, Sums]]:
     """Answer every model's request from one pass over a partition."""
-    answer_promptly()
     totals = {}
-    for block in blocks:
-        for model in block.margins.keys() & requests.keys():
-            request = requests[model]
+    for block in promptly(blocks):
+        for model, request in requests.items():
             if model not in totals:
                 totals[model] = np.zeros(request.n_nodes * block.first_cells[-1], dtype=complex)
             _accumulate(totals[model], block, block.margins[model], request)
-    answer_promptly()
     yield {model: Sums.of(dense) for model, dense in totals.items()}
 
 
@@ -96,13 +93,16 @@ def merge(one: dict[int, Sums], other: dict[int, Sums]) -> dict[int, Sums]:
     return one | other | {model: one[model].plus(other[model]) for model in one.keys() & other}
 
 
-def advance(recent_trees: Mapping[int, Sequence[Lookup]], block: Block) -> Block:
-    """Fold finished trees into a block's margins, and forget the models that are not listed."""
-    margins = {
-        model: add_up(recent_trees[model], block.bins, start=block.margins[model])
-        for model in block.margins.keys() & recent_trees.keys()
-    }
-    return block._replace(margins=margins)
+def advance(
+    recent_trees: Mapping[int, Sequence[Lookup]], blocks: Iterable[Block]
+) -> Iterator[Block]:
+    """Fold finished trees into a partition's margins, and forget the models that aren't listed."""
+    for block in promptly(blocks):
+        margins = {
+            model: add_up(trees, block.bins, start=block.margins.get(model, 0.0))
+            for model, trees in recent_trees.items()
+        }
+        yield block._replace(margins=margins)
 
 
 def _accumulate(total: np.ndarray, block: Block, margins: np.ndarray, request: LevelRequest) -> None:

@@ -4,21 +4,29 @@ from __future__ import annotations
 
 import gc
 import socket
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from functools import cache
+from typing import Any
 
 _PROMPT_OPTIONS = [
     getattr(socket, name) for name in ("TCP_NODELAY", "TCP_QUICKACK") if hasattr(socket, name)
 ]
 
 
-def answer_promptly() -> None:
-    """Stop TCP from holding back the small messages between this worker and its executor.
+def promptly(partition: Iterable[Any]) -> Iterator[Any]:
+    """Read a partition without letting TCP hold back the messages to and from the executor.
 
     Waiting for a delayed acknowledgement costs a task 40 ms, more than a boosting pass takes
     otherwise. Sessions with ``spark.python.unix.domain.socket.enabled`` have no such delay, and
-    there this does nothing.
+    there this changes nothing.
     """
+    _send_now()
+    yield from partition
+    _send_now()
+
+
+def _send_now() -> None:
     for connection in _connections():
         for option in _PROMPT_OPTIONS:
             with suppress(OSError):

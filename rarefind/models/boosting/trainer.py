@@ -3,66 +3,78 @@
 The rows are binned once and kept on the executors as compact blocks. Each pass sums one level's
 histograms for every unfinished model, and only those sums, whose size doesn't depend on the number
 of rows, travel up a reduction tree. The blocks are an RDD because training takes thousands of
-passes, and a DataFrame pass costs about four times as much to plan and start.
+passes, and a DataFrame pass costs several times as much to plan and start.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rarefind.functions.draws import draw
-from rarefind.functions.matrices import as_matrix
+from rarefind.functions.matrices import as_matrix, in_chunks
 from rarefind.models.boosting.growth import Grower
 from rarefind.models.boosting.histograms import Block, LevelRequest, Sums, advance, measure, merge
 from rarefind.models.boosting.model import BoostedTrees
 from rarefind.models.boosting.tasks import BoostingTask, TrainingSet
-from rarefind.runtime import shared_folder, ship_library
+from rarefind.runtime import concurrently, shared_folder, ship_library
 from rarefind.sources.storage import discard_checkpoint
 
-_VALUES_PER_BLOCK = 2**21
-_BYTES_PER_PARTITION = 256 * 1024**2
+BYTES_PER_PARTITION = 256 * 1024**2
+MAX_FAN_IN = 64
+
 _BYTES_PER_REDUCER = 256 * 1024**2
 _BYTES_PER_CELL = 20
-_MAX_FAN_IN = 64
+_BYTES_PER_MARGIN = 8
 
-# Summing this many rows for one model takes about as long as starting one more task.
+# Starting one more task takes as long as summing this many rows for one model.
 _ROWS_WORTH_A_TASK = 30_000
 
-_PASSES_PER_UPDATE = 20
+# Updating the cached margins takes as long as letting this many trees of one model pile up.
+_TREES_WORTH_AN_UPDATE = 4
 _UPDATES_PER_CHECKPOINT = 8
 
 
 def fit_boosters(tasks: Sequence[BoostingTask]) -> list[BoostedTrees]:
-    """Train all models together, in as many passes as the longest one needs alone."""
-    with BoostingRun(tasks) as run:
-        return run.grow()
+    """Train the models. Those of one training set share their passes; the sets run side by side."""
+    by_set = defaultdict(list)
+    for task in tasks:
+        by_set[task.data].append(task)
+
+    def fit(sharing: list[BoostingTask]) -> dict[BoostingTask, BoostedTrees]:
+        with BoostingRun(sharing) as run:
+            return dict(zip(sharing, run.grow()))
+
+    runs = [partial(fit, sharing) for sharing in by_set.values()]
+    fitted = reduce(dict.__or__, concurrently(tasks[0].data.rows.sparkSession, runs))
+    return [fitted[task] for task in tasks]
 
 
 class BoostingRun:
-    """Models in training and their cached rows; a context manager that frees the cache.
+    """Models in training on one set, and its cached rows; a context manager that frees the cache.
 
     The blocks' margins are brought up to date every few trees and checkpointed every few updates,
     so a lost executor costs a bounded amount of recomputation.
     """
 
     def __init__(self, tasks: Sequence[BoostingTask]) -> None:
-        self._spark = tasks[0].data.rows.sparkSession
+        (data,) = {task.data for task in tasks}
+        self._spark = data.rows.sparkSession
         shared_folder(self._spark)
         ship_library(self._spark)
         self._growers = [Grower(task) for task in tasks]
-        self._cells_per_node = max(len(task.data.binning.slot_of_cell) for task in tasks)
-        self._n_partitions = _partition_count(tasks, self._spark.sparkContext.defaultParallelism)
-        self._blocks = _distribute(tasks, self._n_partitions)
-        self._checkpointed = self._blocks
-        self._n_passes = 0
+        self._cells_per_node = len(data.binning.slot_of_cell)
+        self._n_partitions = _partition_count(data, len(tasks))
+        self._blocks = self._checkpointed = _blocks(data, self._n_partitions)
+        self._n_updates = 0
 
     def __enter__(self) -> BoostingRun:
         return self
@@ -83,14 +95,14 @@ class BoostingRun:
 
     def _grow_one_level(self, growing: dict[int, Grower]) -> None:
         outdated = self._blocks
-        if self._n_passes % _PASSES_PER_UPDATE == 0:
+        n_recent = sum(len(grower.recent_trees) for grower in growing.values())
+        if not self._n_updates or n_recent >= _TREES_WORTH_AN_UPDATE * math.sqrt(len(growing)):
             self._update_margins()
         measured = self._measure({model: grower.request() for model, grower in growing.items()})
         for model, grower in growing.items():
             grower.absorb(measured[model].dense())
         if outdated is not self._blocks:
             self._release(outdated)
-        self._n_passes += 1
 
     def _update_margins(self) -> None:
         """Define the next generation of blocks, which the coming pass computes and caches."""
@@ -98,10 +110,11 @@ class BoostingRun:
         for model, grower in enumerate(self._growers):
             if not grower.is_finished:
                 recent_trees[model], grower.recent_trees = grower.recent_trees, []
-        self._blocks = self._blocks.map(partial(advance, recent_trees))
+        self._blocks = self._blocks.mapPartitions(partial(advance, recent_trees))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        if self._n_passes % (_PASSES_PER_UPDATE * _UPDATES_PER_CHECKPOINT) == 0:
+        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
+        self._n_updates += 1
 
     def _release(self, outdated: RDD) -> None:
         outdated.unpersist()
@@ -112,56 +125,38 @@ class BoostingRun:
     def _measure(self, requests: dict[int, LevelRequest]) -> dict[int, Sums]:
         answers = self._blocks.mapPartitions(partial(measure, requests))
         n_cells = self._cells_per_node * sum(request.n_nodes for request in requests.values())
-        fan_in = min(_MAX_FAN_IN, max(4, _BYTES_PER_REDUCER // (n_cells * _BYTES_PER_CELL)))
+        fan_in = min(MAX_FAN_IN, max(4, _BYTES_PER_REDUCER // (n_cells * _BYTES_PER_CELL)))
         if self._n_partitions <= fan_in:
             return reduce(merge, answers.collect())
         return answers.treeReduce(merge, depth=math.ceil(math.log(self._n_partitions, fan_in)))
 
 
-def _partition_count(tasks: Sequence[BoostingTask], n_cores: int) -> int:
+def _partition_count(data: TrainingSet, n_models: int) -> int:
     """Balance the time to start a pass's tasks against their work, within a memory bound."""
-    row_visits = sum(task.data.counts.total for task in tasks)
-    n_values = sum(data.counts.total * data.binning.n_features for data in _sets_of(tasks))
-    for_speed = min(n_cores, round(math.sqrt(row_visits / _ROWS_WORTH_A_TASK)))
-    return max(2, for_speed, math.ceil((n_values + 8 * row_visits) / _BYTES_PER_PARTITION))
-
+    n_rows, n_cores = data.counts.total, data.rows.sparkSession.sparkContext.defaultParallelism
+    for_speed = min(n_cores, round(math.sqrt(n_rows * n_models / _ROWS_WORTH_A_TASK)))
+    n_bytes = n_rows * (data.binning.n_features + n_models * _BYTES_PER_MARGIN)
+    return max(2, for_speed, math.ceil(n_bytes / BYTES_PER_PARTITION))
 
-def _sets_of(tasks: Sequence[BoostingTask]) -> list[TrainingSet]:
-    return list(dict.fromkeys(task.data for task in tasks))
 
-
-def _distribute(tasks: Sequence[BoostingTask], n_partitions: int) -> RDD:
-    """Cut each training set into blocks at random and deal the blocks to the partitions."""
-    sets = _sets_of(tasks)
-    spread = max(2, math.ceil(n_partitions / len(sets)))
-    packed, first_block = [], 0
-    for data in sets:
-        n_values = data.counts.total * data.binning.n_features
-        n_blocks = spread * math.ceil(n_values / (spread * _VALUES_PER_BLOCK))
-        models = [model for model, task in enumerate(tasks) if task.data is data]
-        packed.append(_packed_blocks(data, models, range(first_block, first_block + n_blocks)))
-        first_block += n_blocks
-    numbered = reduce(DataFrame.union, packed).rdd.map(tuple)
-    return numbered.partitionBy(n_partitions, int).values().map(pickle.loads)
-
-
-def _packed_blocks(data: TrainingSet, models: Sequence[int], numbers: range) -> DataFrame:
+def _blocks(data: TrainingSet, n_partitions: int) -> RDD:
+    """Deal the rows evenly to the partitions, and bin each partition's rows into blocks."""
     binning = data.binning
 
-    def pack(key, rows):
-        block = Block(
-            bins=binning.bins(as_matrix(rows["features"])),
-            is_fraud=rows["label"].to_numpy() == 1,
-            draws=rows["draw"].to_numpy().astype(np.uint32),
-            first_cells=binning.first_cells,
-            margins={model: np.zeros(len(rows)) for model in models},
-        )
-        return pa.table({"block_no": [key[0].as_py()], "block": [pickle.dumps(block)]})
-
-    block_no = numbers.start + draw(0, "block", "row_id") % len(numbers)
-    row_draw = draw(0, "tree sample", "row_id", bits=32)
+    def pack(batches):
+        for rows in in_chunks(batches):
+            block = Block(
+                bins=binning.bins(as_matrix(rows["features"])),
+                is_fraud=rows["label"].to_numpy() == 1,
+                draws=rows["draw"].to_numpy().astype(np.uint32),
+                first_cells=binning.first_cells,
+                margins={},
+            )
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
     return (
-        data.rows.select("features", "label", row_draw.alias("draw"), block_no.alias("block_no"))
-        .groupBy("block_no")
-        .applyInArrow(pack, "block_no bigint, block binary")
+        data.rows.select("features", "label", draw(0, "tree sample", "row_id", bits=32).alias("draw"))
+        .repartition(n_partitions, F.col("draw"))
+        .mapInArrow(pack, "block binary")
+        .rdd.map(lambda row: pickle.loads(row.block))
     )

@@ -9,13 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rarefind.functions.matrices import as_matrix
+from rarefind.functions.matrices import as_matrix, in_chunks
 from rarefind.models.binning import Binning
 from rarefind.models.trees import Branch, route
 from rarefind.runtime import ship_library
 
-_BYTES_PER_CHUNK = 16 * 1024**2
-
 
 def binned(spark: SparkSession, binning: Binning) -> Column:
     """``features`` as one byte per feature."""
@@ -38,19 +36,8 @@ def chunks(
     batches: Iterable[pa.RecordBatch], n_features: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """A partition in chunks of bounded size, each with the matrix of its ``bins``."""
-
-    def joined(held: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
-        chunk = pa.concat_batches(held)
-        return chunk, unpacked(chunk["bins"].to_pylist(), n_features)
-
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= _BYTES_PER_CHUNK:
-            yield joined(held)
-            held = []
-    if held:
-        yield joined(held)
+    for chunk in in_chunks(batches):
+        yield chunk, unpacked(chunk["bins"].to_pylist(), n_features)
 
 
 def rows_by_leaf(

@@ -29,13 +29,13 @@ class NumericFeature(NamedTuple):
     @classmethod
     def from_summary(cls, feature: str, summary: ColumnSummary) -> NumericFeature:
         """Pool the present values' moments with the filled ones, which saves a pass."""
+        if not math.isfinite(summary.variance):
+            raise ValueError(f"The feature {feature!r} has values that are infinite or too large.")
         counts, fill = (summary.n_values, summary.n_missing), summary.quantile
         if summary.is_constant:
             return cls(feature, fill, fill, 1.0, *counts)
         missing, offset = summary.n_missing / sum(counts), fill - summary.mean
         spread = math.sqrt((1 - missing) * (summary.variance + missing * offset * offset))
-        if not math.isfinite(spread):
-            raise ValueError(f"The feature {feature!r} holds values that are infinite or too large.")
         return cls(feature, fill, summary.mean + missing * offset, spread or 1.0, *counts)
 
     def filled_sql(self) -> str:

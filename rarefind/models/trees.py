@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarefind.functions.labels import feature_name
 from rarefind.runtime import small_table
 
 # Trees are broadcast to score rows, so a model that is loaded may not be larger than this.
@@ -76,7 +77,7 @@ def choose(goes_right: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return left ^ ((left ^ right) * goes_right.view(np.uint8))
 
 
-def route(branch: Branch, columns: Sequence[np.ndarray], number_type: type) -> np.ndarray:
+def route(branch: Branch, columns: np.ndarray, number_type: type) -> np.ndarray:
     """The number of the leaf that each row reaches; a scalar if the tree has no split."""
     if isinstance(branch, int):
         return number_type(branch)
@@ -99,15 +100,15 @@ class Lookup(NamedTuple):
     def number_type(self) -> type:
         return np.min_scalar_type(len(self.outputs) - 1).type
 
-    def __call__(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+    def __call__(self, columns: np.ndarray) -> np.ndarray:
         return self.outputs.take(route(self.splits, columns, self.number_type))
 
 
 def add_up(lookups: Iterable[Lookup], columns: np.ndarray, start: Any = 0.0) -> np.ndarray:
     """Each row's sum of the trees' outputs, added to ``start`` in the trees' order."""
-    total, by_slot = np.zeros(columns.shape[1]) + start, list(columns)
+    total = np.full(columns.shape[1], start, dtype=float)
     for lookup in lookups:
-        total += lookup(by_slot)
+        total += lookup(columns)
     return total
 
 
@@ -130,7 +131,7 @@ def node_table(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
 
 def readable_nodes(nodes: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Name each split's ``feature``, and blank out whatever doesn't apply to a node."""
-    named = nodes.withColumn("slot", F.get(F.lit(list(feature_names)), "slot"))
+    named = nodes.withColumn("slot", feature_name(feature_names))
     is_leaf = F.col("is_leaf")
     applies = dict.fromkeys(("slot", "threshold", "left_id", "right_id", "gain"), ~is_leaf)
     applies["leaf_value"] = is_leaf

@@ -23,11 +23,11 @@ from rarefind.runtime import materialize, ship_library, small_table
 N_NEIGHBOURS = 5
 TILE_ROWS = 1024
 MAX_CELLS = 8192
+VISITORS_PER_TASK = 16_384
 
 _MIN_CELLS = 4
 _SAMPLED_ROWS_PER_CELL = 32
 _CENTRE_REFINEMENTS = 5
-_VISITORS_PER_TASK = 16_384
 _ROWS_AT_ONCE = 256
 
 # Distances from matrix products carry rounding errors, so every bound is widened by this share.
@@ -63,9 +63,9 @@ def approximate_reach(n_features: int) -> float:
     """A ``reach`` that finds nearly all true neighbours.
 
     In d dimensions, the step to a neighbour covers about ``1 / sqrt(d)`` of its length in the
-    direction of any one border, so it seldom crosses a border at twice that distance.
+    direction of any one border, so it seldom crosses a border 2.5 times as far away.
     """
-    return min(1.0, 2 / math.sqrt(n_features))
+    return min(1.0, 2.5 / math.sqrt(n_features))
 
 
 def _pairs_of_surplus_copies(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -102,7 +102,7 @@ def _search(points: DataFrame, k: int, reach: float, tile_rows: int) -> DataFram
         f"row_id {id_type}, features array<double>, radius double, cells array<bigint>",
     )
     visits = materialize(itineraries).withColumn("cell", F.explode("cells")).drop("cells")
-    shifts = _pieces_per_cell(visits, _VISITORS_PER_TASK)
+    shifts = _pieces_per_cell(visits, VISITORS_PER_TASK)
 
     task = ["cell", "tile", "shift"]
     visitors = _in_every_piece(_in_one_piece(visits, shifts, "shift"), tiles, "tile")

@@ -34,7 +34,9 @@ def _ranked_scores(predictions: DataFrame, by: Sequence[str], *more_counts: Colu
 
 def _areas(ranked: DataFrame, by: Sequence[str], *more_counts: str) -> DataFrame:
     """Sum ranked counts up to the step-wise precision-recall area and the ROC area."""
-    precisions = "sum(n_frauds * (running_n_frauds / running_n_rows))"
+    # Decimals add up the same in any order, so equal rankings get exactly equal areas.
+    weighted = "cast(n_frauds * (running_n_frauds / running_n_rows) AS decimal(38, 22))"
+    precisions = f"double(sum({weighted}) FILTER (WHERE n_frauds > 0))"
     pairs_won = "sum((n_rows - n_frauds) * (running_n_frauds - n_frauds / 2))"
     pairs = "double(sum(n_frauds)) * sum(n_rows - n_frauds)"
     return ranked.groupBy(*by).agg(

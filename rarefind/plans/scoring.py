@@ -4,16 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rarefind.functions.sql_text import quoted
 from rarefind.models.fraud_model import FraudModel
 from rarefind.models.isolation import ANOMALY_FEATURES
 from rarefind.operators.cleaning import distinct_rows
+from rarefind.sources.csv_files import CsvColumn, CsvFiles, read_lines
+from rarefind.sources.datasets import format_of
 from rarefind.sources.sinks import write_table
 
 
-def score_table(model: FraudModel, raw: DataFrame, keep: Sequence[str], output_dir: str) -> DataFrame:
+def read_unlabelled(spark: SparkSession, path: str, model: FraudModel) -> DataFrame:
+    """Read Parquet or CSV rows to score. CSV columns get the roles that they had in training."""
+    if format_of(path) == "parquet":
+        return spark.read.parquet(path)
+
+    def as_trained(column: CsvColumn) -> CsvColumn:
+        if column.name not in model.preprocessor.scaler.names:
+            return column._replace(type_name="string")
+        return column._replace(type_name="double") if column.type_name == "string" else column
+
+    files = CsvFiles.of(read_lines(spark, path))
+    return files.load([as_trained(column) for column in files.common_columns()])
+
+
+def score_table(
+    model: FraudModel, raw: DataFrame, keep: Sequence[str], output_dir: str
+) -> DataFrame:
     """Write and return one prediction per distinct row, replacing earlier ``scores``.
 
     Raises:

@@ -41,7 +41,7 @@ class DataSource:
         id_column: a column that identifies a distinct row. It is no feature, and the row's place
             in a split depends on it alone. Without one, a row is identified by all its values.
         keep_columns: columns that are no features but are copied to the predictions.
-        format: one of ``FORMATS``; by default 'parquet' for a path with that suffix, else 'csv'.
+        format: one of ``FORMATS``; by default the ``format_of`` the path.
         csv_columns: the CSV columns to load; by default all, with inferred types.
     """
 
@@ -107,12 +107,17 @@ def read_uploads(
     return accepted.load(columns or accepted.common_columns()), verdicts
 
 
+def format_of(path: str) -> str:
+    """'parquet' for a path with that suffix, and 'csv' for any other."""
+    return "parquet" if path.rstrip("/").endswith(".parquet") else "csv"
+
+
 def _identity(raw: DataFrame, id_column: str | None) -> Column:
     return F.col(quoted(id_column)) if id_column else fingerprint(raw.columns)
 
 
 def _read(spark: SparkSession, source: DataSource) -> tuple[DataFrame, DataFrame | None]:
-    match source.format or ("parquet" if source.path.rstrip("/").endswith(".parquet") else "csv"):
+    match source.format or format_of(source.path):
         case "parquet":
             return spark.read.parquet(source.path), None
         case "table":

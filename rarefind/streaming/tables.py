@@ -24,7 +24,10 @@ class BatchFolders:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's rows, unless an earlier attempt already has."""
         path = f"{self.folder}/batch-{batch_id}"
-        if not exists(rows.sparkSession, f"{path}/{_COMPLETE}"):
+        if exists(rows.sparkSession, f"{path}/{_COMPLETE}"):
+            # A stream's state only advances when its batch is computed.
+            rows.write.mode("append").format("noop").save()
+        else:
             rows.write.mode("overwrite").parquet(path)
             write_document(rows.sparkSession, {"batch": batch_id}, f"{path}/{_COMPLETE}")
 
