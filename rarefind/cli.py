@@ -93,7 +93,8 @@ def _source(args: Namespace) -> DataSource:
 
 def _settings(spark: SparkSession, args: Namespace) -> Settings:
     if args.classifier == "forest":
-        classifier = ForestParams(args.n_estimators or ForestParams.n_trees, max_depth=args.max_depth)
+        n_trees = ForestParams.n_trees if args.n_estimators is None else args.n_estimators
+        classifier = ForestParams(n_trees, max_depth=args.max_depth)
     else:
         given = {field.name: getattr(args, field.name) for field in fields(BoostingParams)}
         classifier = replace(

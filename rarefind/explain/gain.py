@@ -20,7 +20,8 @@ def gain_importance(
 
     The windows run over one row per feature, however large the data is.
     """
-    slots = small_table(split_gains.sparkSession, enumerate(feature_names), "slot int, feature string")
+    spark = split_gains.sparkSession
+    slots = small_table(spark, enumerate(feature_names), "slot int, feature string")
     gain = F.zeroifnull("gain")
     rank = F.row_number().over(Window.orderBy(gain.desc(), "slot"))
     return slots.join(split_gains, "slot", "left").select(

@@ -17,6 +17,7 @@ MISSING_SPELLINGS = (
 
 # Possessive quantifiers keep matching linear, and off the call stack, on very long fields.
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_BOOLEAN = r"\A(?i:true|false)\z"
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -41,7 +42,7 @@ def typed(field: Column, type_name: str) -> Column:
     """The field as a boolean, bigint, double or string; null if it is missing or doesn't fit."""
     match type_name:
         case "boolean":
-            return F.when(F.lower(field).isin("true", "false"), field.try_cast("boolean"))
+            return F.when(field.rlike(_BOOLEAN), field.try_cast("boolean"))
         case "bigint":
             return F.when(field.rlike(_WHOLE_NUMBER), field.try_cast("bigint"))
         case "double":

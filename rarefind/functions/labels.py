@@ -8,21 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
-# The accepted spellings of the two classes, once stripped and lower-cased.
+# The accepted spellings of the two classes, in any case and with any white space around them.
 NEGATIVE_WORDS = ("0", "false", "no", "non-fraud", "legit")
 POSITIVE_WORDS = ("1", "true", "yes", "fraud", "fraudulent")
 
-_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|\p{IsWhite_Space}++\z"
-
 
 def label_of_text(text: Column) -> Column:
     """0 or 1 for an accepted spelling, null for anything else."""
-    word = F.lower(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""))
-    labels = F.map_from_arrays(
-        F.lit([*NEGATIVE_WORDS, *POSITIVE_WORDS]),
-        F.lit([0] * len(NEGATIVE_WORDS) + [1] * len(POSITIVE_WORDS)),
-    )
-    return F.try_element_at(labels, word)
+
+    def is_one_of(words: Sequence[str]) -> Column:
+        space = r"\p{IsWhite_Space}*+"
+        return text.rlike(rf"\A{space}(?i:{'|'.join(words)}){space}\z")
+
+    return F.when(is_one_of(NEGATIVE_WORDS), 0).when(is_one_of(POSITIVE_WORDS), 1)
 
 
 def label_of(target: Column, data_type: DataType) -> Column:

@@ -27,10 +27,10 @@ def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One matrix row per array."""
+    """One matrix row per array, with NaN for null."""
     if isinstance(arrays, pa.ChunkedArray):
         arrays = arrays.combine_chunks()
-    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
 def as_columns(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -41,7 +41,8 @@ class Grower:
 
     def model(self) -> BoostedTrees:
         """The trees that are finished so far."""
-        return BoostedTrees([_rethreshold(tree, self._binning.lowest_value) for tree in self._trees])
+        in_values = self._binning.lowest_value
+        return BoostedTrees([_rethreshold(tree, in_values) for tree in self._trees])
 
     def request(self) -> LevelRequest:
         numbers = {position: number for number, position in enumerate(self._measured, 1)}

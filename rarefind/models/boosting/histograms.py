@@ -105,7 +105,9 @@ def advance(
         yield block._replace(margins=margins)
 
 
-def _accumulate(total: np.ndarray, block: Block, margins: np.ndarray, request: LevelRequest) -> None:
+def _accumulate(
+    total: np.ndarray, block: Block, margins: np.ndarray, request: LevelRequest
+) -> None:
     setup = request.setup
     sampled = block.draws * np.uint32(setup.scramble) <= setup.last_sampled
     nodes = route(request.splits, block.bins, np.min_scalar_type(request.n_nodes).type) * sampled

@@ -55,9 +55,10 @@ class SplitFinder:
                 slot = self._binning.slot_of_cell.item(cell)
                 first, end = self._binning.first_cells[slot : slot + 2].tolist()
                 left = complex(left_g.item(node, cell), left_h.item(node, cell))
+                left_bins, right_bins = cell + 1 - first, end - cell - 1
                 # Bins are quantiles, so the side with fewer of them tends to have fewer rows.
-                is_smaller = (cell + 1 - first, left.imag) <= (end - cell - 1, right_h.item(node, cell))
-                yield Split(node, slot, cell + 1 - first, gain, left, is_smaller)
+                is_smaller = (left_bins, left.imag) <= (right_bins, right_h.item(node, cell))
+                yield Split(node, slot, left_bins, gain, left, is_smaller)
 
     def _score(self, grad_sums: np.ndarray, covers: np.ndarray) -> np.ndarray:
         return grad_sums * grad_sums / (covers + self._penalty)

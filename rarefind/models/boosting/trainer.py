@@ -17,7 +17,6 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import functions as F
 
 from rarefind.functions.draws import draw
 from rarefind.functions.matrices import as_matrix, in_chunks
@@ -154,9 +153,10 @@ def _blocks(data: TrainingSet, n_partitions: int) -> RDD:
             )
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
+    row_draw = draw(0, "tree sample", "row_id", bits=32).alias("draw")
     return (
-        data.rows.select("features", "label", draw(0, "tree sample", "row_id", bits=32).alias("draw"))
-        .repartition(n_partitions, F.col("draw"))
+        data.rows.select("features", "label", row_draw)
+        .repartition(n_partitions, "draw")
         .mapInArrow(pack, "block binary")
         .rdd.map(lambda row: pickle.loads(row.block))
     )

@@ -53,7 +53,7 @@ class RandomForest:
         return keyed.join(probabilities, "bins_key").drop("bins_key", "bins")
 
     def split_gains(self, spark: SparkSession) -> DataFrame:
-        """Per ``slot``, its splits and its summed ``gain``: its share of each tree's impurity drop."""
+        """Per ``slot``, its splits and as ``gain`` its summed shares of the trees' purity gains."""
         upper = node_table(spark, self.crowns).select("tree_id", "slot", "gain")
         lower = self.subtrees.select("tree_id", F.inline(F.arrays_zip("slots", "gains")))
         per_tree = (
@@ -93,13 +93,13 @@ class RandomForest:
                 columns, everyone = matrix.T.copy(), np.arange(len(chunk))
                 for tree_id, (crown, fraud_shares) in enumerate(crowns.value):
                     for stem, rows in rows_by_leaf(crown, columns, everyone):
-                        keys = pa.ListArray.from_arrays([0, len(rows)], chunk["bins_key"].take(rows))
+                        keys = chunk["bins_key"].take(rows)
                         yield pa.record_batch(
                             {
                                 "tree_id": [tree_id],
                                 "stem": [stem],
                                 "fraud_share": [fraud_shares[stem]],
-                                "keys": keys,
+                                "keys": pa.ListArray.from_arrays([0, len(rows)], keys),
                                 "rows": [matrix[rows].tobytes()],
                             }
                         )

@@ -53,19 +53,16 @@ class FraudModel:
 
     def feature_names(self, spark: SparkSession) -> list[str]:
         """The report name of each of the classifier's features."""
-        return [*self.preprocessor.report_names(spark), *(ANOMALY_FEATURES if self.detector else ())]
+        names = self.preprocessor.report_names(spark)
+        return [*names, *ANOMALY_FEATURES] if self.detector else names
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save every fitted stage, replacing a model saved there before."""
-        stages = {
-            "preprocessor": self.preprocessor,
-            "detector": self.detector,
-            self.classifier.kind: self.classifier,
-        }
-        concurrently(
-            spark,
-            [partial(stage.save, spark, f"{folder}/{name}") for name, stage in stages.items() if stage],
-        )
+        stages = {"preprocessor": self.preprocessor, self.classifier.kind: self.classifier}
+        if self.detector:
+            stages["detector"] = self.detector
+        saves = [partial(stage.save, spark, f"{folder}/{name}") for name, stage in stages.items()]
+        concurrently(spark, saves)
         contents = {"classifier": self.classifier.kind, "is_hybrid": self.detector is not None}
         write_document(spark, contents, f"{folder}/model.json")
 

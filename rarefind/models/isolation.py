@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,7 +55,7 @@ class IsolationForest:
     def fit(
         cls, rows: DataFrame, seed: int, n_trees: int = N_TREES, sample_size: int = SAMPLE_SIZE
     ) -> IsolationForest:
-        """Grow each tree in a task, on its own sample of the rows' ``features``; labels are unused."""
+        """Grow each tree in a task, on its own sample of the ``features``; labels play no part."""
         ship_library(rows.sparkSession)
         schema = StructType.fromDDL(NODE_SCHEMA)
 
@@ -79,10 +78,7 @@ class IsolationForest:
         """Add ``mean_path``, ``anomaly_score`` and ``anomaly_flag`` to rows with ``features``."""
         usual = average_path(self.trees[0][0].cover)
         # Summing differences from the usual path scores indistinguishable rows at exactly 0.5.
-        lookups = [
-            Lookup(branches(tree), np.array([n.depth + average_path(n.cover) for n in tree]) - usual)
-            for tree in self.trees
-        ]
+        lookups = [Lookup(branches(tree), _path_lengths(tree) - usual) for tree in self.trees]
         excess = on_features(rows.sparkSession, partial(add_up, lookups))
         relative_path = F.col("mean_path") / usual if usual else F.lit(1.0)
         return (
@@ -125,6 +121,10 @@ def with_anomaly_features(scored: DataFrame) -> DataFrame:
     return scored.withColumn("features", F.concat("features", F.array(*ANOMALY_FEATURES)))
 
 
+def _path_lengths(tree: Tree) -> np.ndarray:
+    return np.array([node.depth + average_path(node.cover) for node in tree])
+
+
 def _sample_candidates(rows: DataFrame, seed: int, n_trees: int, sample_size: int) -> DataFrame:
     """Per tree, a few more rows than it needs; those of lowest ``priority`` are its sample.
 

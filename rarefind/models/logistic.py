@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rarefind.operators.balance import ClassCounts
+from rarefind.runtime import materialize
 
 MAX_ITERATIONS = 2000
 
 _TOLERANCE = 1e-13
 
 # Every iteration is a job, so partitions too small to be worth a task are merged beforehand.
-_MIN_ROWS_PER_TASK = 25_000
+_MIN_ROWS_PER_TASK = 150_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,7 +34,9 @@ class LogisticBaseline:
     @classmethod
     def fit(cls, rows: DataFrame) -> LogisticBaseline:
         """Fit on ``label`` and ``features``, which may be arrays or sparse vectors."""
-        counts = ClassCounts.of(rows)
+        # Without the checkpoint, the preprocessing plan would be shipped with every iteration.
+        vectors = materialize(_with_vector(rows).select("label", "_vector"))
+        counts = ClassCounts.of(vectors)
         if not min(counts):
             raise ValueError("Logistic regression needs training rows of both labels.")
         # MLlib averages the losses over the weights, which add up to the number of rows.
@@ -48,8 +51,9 @@ class LogisticBaseline:
             maxIter=MAX_ITERATIONS,
             tol=_TOLERANCE,
         )
-        weighted = _with_vector(rows).withColumn("_weight", counts.balanced_weight(F.col("label")))
-        return cls(estimator.fit(weighted.coalesce(1 + math.ceil(counts.total / _MIN_ROWS_PER_TASK))))
+        weighted = vectors.withColumn("_weight", counts.balanced_weight(F.col("label")))
+        n_tasks = 1 + math.ceil(counts.total / _MIN_ROWS_PER_TASK)
+        return cls(estimator.fit(weighted.coalesce(n_tasks)))
 
     @property
     def coefficients(self) -> list[float]:
@@ -77,4 +81,5 @@ class LogisticBaseline:
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     is_array = isinstance(rows.schema["features"].dataType, ArrayType)
-    return rows.withColumn("_vector", array_to_vector("features") if is_array else F.col("features"))
+    vector = array_to_vector("features") if is_array else F.col("features")
+    return rows.withColumn("_vector", vector)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -57,9 +57,15 @@ class NumericScaler:
         cls, rows: DataFrame, columns: Sequence[str], rank_error: float | None = None
     ) -> NumericScaler:
         """Fit exact medians, or in a single pass ones whose rank is off by ``rank_error``."""
-        summaries = summarize(rows, columns, rank_error=rank_error)
+        return cls.from_summaries(summarize(rows, columns, rank_error=rank_error), columns)
+
+    @classmethod
+    def from_summaries(
+        cls, summaries: Mapping[str, ColumnSummary], columns: Sequence[str]
+    ) -> NumericScaler:
+        kept = [name for name in columns if name in summaries]
         return cls(
-            tuple(NumericFeature.from_summary(*found) for found in summaries.items()),
+            tuple(NumericFeature.from_summary(name, summaries[name]) for name in kept),
             tuple(name for name in columns if name not in summaries),
         )
 

@@ -20,6 +20,7 @@ from rarefind.models.amounts import (
 from rarefind.models.categorical import CategoryEncoder
 from rarefind.models.numeric import NumericScaler
 from rarefind.operators.cleaning import column_roles
+from rarefind.operators.quantiles import summarize
 from rarefind.runtime import concurrently, small_table
 from rarefind.sources.storage import read_document, write_document
 
@@ -74,37 +75,34 @@ class Preprocessor:
             f"_number_{slot}": F.expr(fitted.scaled_sql())
             for slot, fitted in enumerate(self.scaler.features)
         }
-        # An unseen value takes one more index, which the encoder drops as the last category.
-        indexes = {
-            f"_index_{position}": (F.col("hot_indexes")[position], category.n_indicators)
-            for position, category in enumerate(self.encoder.features)
-        }
-        blocks = [f"{name}_block" for name in indexes]
         staged = self._encoded(rows).withColumns(numbers)
-        for name, (index, size) in indexes.items():
-            staged = staged.withColumn(name, F.coalesce(index, F.lit(size)))
-            staged = staged.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+        indexes = [f"_index_{position}" for position in range(len(self.encoder.features))]
+        blocks = [f"{name}_block" for name in indexes]
+        for position, category in enumerate(self.encoder.features):
+            # An unseen value takes one more index, which the encoder drops as the last category.
+            index = F.coalesce(F.col("hot_indexes")[position], F.lit(category.n_indicators))
+            size = {"ml_attr": {"type": "nominal", "num_vals": category.n_indicators + 1}}
+            staged = staged.select("*", index.alias(indexes[position], metadata=size))
         if indexes:
-            encoder = OneHotEncoder(inputCols=list(indexes), outputCols=blocks, dropLast=True)
+            encoder = OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True)
             staged = encoder.fit(staged).transform(staged)
         assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features")
         return assembler.transform(staged).drop("hot_indexes", *numbers, *indexes, *blocks)
 
     def transform_long(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One ``feature`` and ``value`` row per numeric feature and per indicator that is set."""
+
+        def entry(name: Column, value: str) -> Column:
+            return F.struct(name.alias("feature"), F.expr(value).alias("value"))
+
         numbers = [
-            F.struct(
-                F.lit(NUMERIC_PREFIX + fitted.feature).alias("feature"),
-                F.expr(fitted.scaled_sql()).alias("value"),
-            )
+            entry(F.lit(NUMERIC_PREFIX + fitted.feature), fitted.scaled_sql())
             for fitted in self.scaler.features
         ]
         indicators = [
-            F.struct(
-                F.concat(F.lit(f"{CATEGORICAL_PREFIX}{category.feature}_"), category.filled()).alias(
-                    "feature"
-                ),
-                F.when(F.col("hot_indexes")[position].isNotNull(), 1.0).alias("value"),
+            entry(
+                F.concat(F.lit(f"{CATEGORICAL_PREFIX}{category.feature}_"), category.filled()),
+                f"if(hot_indexes[{position}] IS NULL, NULL, 1D)",
             )
             for position, category in enumerate(self.encoder.features)
         ]
@@ -187,11 +185,17 @@ def _fit_numeric_steps(
     train: DataFrame, numeric: Sequence[str]
 ) -> tuple[AmountFeatures | None, HourlyFeatures | None, NumericScaler]:
     amount, time = amount_and_time(numeric)
-    amounts = AmountFeatures.fit(train, amount) if amount else None
+    if not amount:
+        return None, None, NumericScaler.fit(train, numeric)
     hourly = HourlyFeatures.fit(train, amount, time) if time else None
-    for step in filter(None, (amounts, hourly)):
-        train = step.transform(train)
-    return amounts, hourly, NumericScaler.fit(train, [*numeric, *derived_features(numeric)])
+    # The ratio to the median is summarised before it is divided, so one set of passes finds both.
+    derived = AmountFeatures(amount, 1.0).transform(hourly.transform(train) if hourly else train)
+    columns = [*numeric, *derived_features(numeric)]
+    summaries, median = summarize(derived, columns), 1.0
+    if amount in summaries:
+        median = summaries[amount].quantile
+        summaries["amount_to_median"] = summaries["amount_to_median"].divided_by(median or 1.0)
+    return AmountFeatures(amount, median), hourly, NumericScaler.from_summaries(summaries, columns)
 
 
 def _having(rows: DataFrame, needed: Sequence[str]) -> DataFrame:
@@ -203,5 +207,5 @@ def _having(rows: DataFrame, needed: Sequence[str]) -> DataFrame:
 
 
 def _indicators(index: str, size: int) -> Column:
-    one_hot = f"concat(array_repeat(0D, {index}), array(1D), array_repeat(0D, {size - 1} - {index}))"
-    return F.expr(f"coalesce({one_hot}, array_repeat(0D, {size}))")
+    before, after = f"array_repeat(0D, {index})", f"array_repeat(0D, {size - 1} - {index})"
+    return F.expr(f"coalesce(concat({before}, array(1D), {after}), array_repeat(0D, {size}))")

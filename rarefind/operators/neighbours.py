@@ -8,12 +8,11 @@ whose border lies within that radius, and each visited tile answers with its few
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarefind.functions.draws import draw, uniform
@@ -44,7 +43,7 @@ def nearest_neighbours(
     whose border lies beyond that share of a row's radius, see ``approximate_reach``.
     """
     ship_library(points.sparkSession)
-    points = materialize(points.select("row_id", "features"))
+    points = points.select("row_id", "features")
     # Of any number of equal rows, only the first k + 1 can be anyone's neighbours.
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
     candidates = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
@@ -93,20 +92,20 @@ def _search(points: DataFrame, k: int, reach: float, tile_rows: int) -> DataFram
         return pa.array(_closest_centre(as_matrix(features), centres))
 
     placed = materialize(points.withColumn("cell", F.arrow_udf(home_cell, "bigint")("features")))
-    tiles = _pieces_per_cell(placed, tile_rows)
-    residents = _in_one_piece(placed, tiles, "tile")
+    n_tiles = _pieces_of_cell(placed, tile_rows)
+    residents = placed.withColumn("tile", _one_piece("tile", n_tiles))
 
-    plan_visits = partial(_plan_visits, centres, k, reach)
     itineraries = residents.groupBy("cell", "tile").applyInArrow(
-        lambda tile: plan_visits(tile),
+        lambda tile: _plan_visits(tile, centres, k, reach),
         f"row_id {id_type}, features array<double>, radius double, cells array<bigint>",
     )
     visits = materialize(itineraries).withColumn("cell", F.explode("cells")).drop("cells")
-    shifts = _pieces_per_cell(visits, VISITORS_PER_TASK)
-
+    # A cell's visitors come in shifts of bounded size, and its tiles are copied for each shift.
+    n_shifts = _pieces_of_cell(visits, VISITORS_PER_TASK)
+    visitors = visits.withColumn("shift", _one_piece("shift", n_shifts))
+    visitors = visitors.withColumn("tile", _every_piece(n_tiles))
+    hosts = residents.withColumn("shift", _every_piece(n_shifts))
     task = ["cell", "tile", "shift"]
-    visitors = _in_every_piece(_in_one_piece(visits, shifts, "shift"), tiles, "tile")
-    hosts = _in_every_piece(residents, shifts, "shift")
     return (
         visitors.groupBy(*task)
         .cogroup(hosts.groupBy(*task))
@@ -132,27 +131,25 @@ def _centres(points: DataFrame, n_points: int, tile_rows: int) -> np.ndarray:
     return centres
 
 
-def _pieces_per_cell(rows: DataFrame, rows_per_piece: int) -> DataFrame:
-    """Into how many pieces each cell's rows must be cut: at most ``MAX_CELLS`` rows to broadcast."""
-    sizes: Mapping[int, int] = dict(rows.groupBy("cell").count().collect())
-    pieces = [(cell, math.ceil(size / rows_per_piece)) for cell, size in sizes.items()]
-    return F.broadcast(small_table(rows.sparkSession, pieces, "cell bigint, n_pieces bigint"))
+def _pieces_of_cell(rows: DataFrame, rows_per_piece: int) -> Column:
+    """Into how many pieces the given rows of a row's ``cell`` must be cut."""
+    sizes = dict(rows.groupBy("cell").count().collect())
+    pieces = (math.ceil(sizes.get(cell, 1) / rows_per_piece) for cell in range(max(sizes) + 1))
+    return F.expr(f"coalesce(get(array({', '.join(map(str, pieces))}), int(cell)), 1)")
 
 
-def _in_one_piece(rows: DataFrame, pieces: DataFrame, name: str) -> DataFrame:
-    piece = draw(0, name, "row_id") % F.col("n_pieces")
-    return rows.join(pieces, "cell").withColumn(name, piece).drop("n_pieces")
+def _one_piece(purpose: str, n_pieces: Column) -> Column:
+    return (draw(0, purpose, "row_id") % n_pieces).cast("int")
 
 
-def _in_every_piece(rows: DataFrame, pieces: DataFrame, name: str) -> DataFrame:
-    piece = F.expr("explode(sequence(0L, n_pieces - 1))")
-    return rows.join(pieces, "cell").withColumn(name, piece).drop("n_pieces")
+def _every_piece(n_pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_pieces - 1))
 
 
 def _squared_distances(
     rows: np.ndarray, others: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For a few rows at a time: their squared distances to ``others`` and each row's error bound."""
+    """For a few rows at a time: their squared distances to ``others`` and their error bounds."""
     middle = others.mean(axis=0)
     rows, others = rows - middle, others - middle
     row_norms, other_norms = (rows * rows).sum(axis=1), (others * others).sum(axis=1)
@@ -166,7 +163,8 @@ def _squared_distances(
 
 
 def _closest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([found.argmin(axis=1) for _, found, _ in _squared_distances(rows, centres)])
+    closest = [squared.argmin(axis=1) for _, squared, _ in _squared_distances(rows, centres)]
+    return np.concatenate(closest)
 
 
 def _kth_smallest(squared: np.ndarray, k: int) -> np.ndarray:
@@ -174,7 +172,7 @@ def _kth_smallest(squared: np.ndarray, k: int) -> np.ndarray:
     return np.partition(squared, k)[:, k] if squared.shape[1] > k else np.full(len(squared), np.inf)
 
 
-def _plan_visits(centres: np.ndarray, k: int, reach: float, tile: pa.Table) -> pa.Table:
+def _plan_visits(tile: pa.Table, centres: np.ndarray, k: int, reach: float) -> pa.Table:
     """Each row's search radius, and the cells that come within reach of it."""
     rows, home = as_matrix(tile["features"]), tile["cell"][0].as_py()
     bounds = [_kth_smallest(found, k) + error for _, found, error in _squared_distances(rows, rows)]
@@ -184,7 +182,8 @@ def _plan_visits(centres: np.ndarray, k: int, reach: float, tile: pa.Table) -> p
     cells = []
     for some, squared, errors in _squared_distances(rows, centres):
         allowance = 2 * reach * np.minimum(radii[some, None], np.finfo(np.float32).max) * spacing
-        cells.extend(map(np.flatnonzero, squared - squared[:, [home]] <= allowance + errors[:, None]))
+        is_in_reach = squared - squared[:, [home]] <= allowance + errors[:, None]
+        cells.extend(map(np.flatnonzero, is_in_reach))
     return pa.table(
         {"row_id": tile["row_id"], "features": tile["features"], "radius": radii, "cells": cells}
     )

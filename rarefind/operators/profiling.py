@@ -12,25 +12,15 @@ from rarefind.functions.sql_text import quoted
 _WIDTH_STANDARD_ERROR = 0.0125
 
 
-def profile_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Additive counts over distinct rows that carry ``label``, ``missing_cells`` and ``copies``."""
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("label") == 1).alias("n_positive"),
-        F.zeroifnull(F.sum("missing_cells")).alias("missing_values_total"),
-        F.zeroifnull(F.sum(F.col("copies") - 1)).alias("duplicate_rows_removed"),
-    )
-
-
 def dataset_summary(rows: DataFrame, n_columns: int, features: Sequence[str]) -> DataFrame:
-    """One row with the size, fraud rate, missing cells, repeats and features of a table."""
-    return profile_counts(rows).select(
-        "n_rows",
+    """Summarise distinct rows that carry ``label``, ``missing_cells`` and ``copies`` in one row."""
+    return rows.agg(
+        F.count("*").alias("n_rows"),
         F.lit(n_columns).alias("n_columns"),
         F.lit(list(features)).alias("feature_columns"),
-        F.try_divide("n_positive", "n_rows").alias("positive_class_rate"),
-        "missing_values_total",
-        "duplicate_rows_removed",
+        F.avg("label").alias("positive_class_rate"),
+        F.zeroifnull(F.sum("missing_cells")).alias("missing_values_total"),
+        F.zeroifnull(F.sum(F.col("copies") - 1)).alias("duplicate_rows_removed"),
     )
 
 

@@ -2,35 +2,27 @@
 
 Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here a sketch
 only brackets the quantile; each pass shrinks the bracket about a hundredfold, and a last pass
-counts the few values left in it. A million rows take two passes and a trillion take five.
+counts the few values left in it. A million rows take two passes and a trillion take five or six.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefind.functions.sql_text import array_of, double, number
+from rarefind.operators.sketches import RANK_ERROR_IN_STEPS, Sketch, sketch_slots
 
 MAX_COLLECTED_VALUES = 1_000_000
 
-_SKETCH_ACCURACY = 1000
-_SKETCH_STEPS = 500
-_RANK_SLACK = 2 / _SKETCH_ACCURACY
-_SHRINK_PER_PASS = 2 / _SKETCH_STEPS + 3 * _RANK_SLACK
-
-_MOMENTS = (
-    "count(value) AS n_values",
-    "count_if(value IS NULL) AS n_missing",
-    "avg(value) AS mean",
-    "var_pop(value) AS variance",
-    "min(value) = max(value) AS is_constant",
-)
+_SKETCH_POINTS = 1200
+_RANK_SLACK = (RANK_ERROR_IN_STEPS + 0.5) / _SKETCH_POINTS
+_SHRINK_PER_PASS = 4 * _RANK_SLACK
 
 
 @dataclass(frozen=True)
@@ -44,26 +36,18 @@ class ColumnSummary:
     is_constant: bool
     quantile: float
 
-
-@dataclass(frozen=True)
-class _Bracket:
-    """A closed range that holds the sorted values on both sides of a zero-based position."""
-
-    position: float
-    low: float = -math.inf
-    high: float = math.inf
-
-    def narrowed(self, n_up_to_low: int, n_inside: int, sketch: Sequence[float]) -> _Bracket:
-        """A tighter bracket, given evenly spaced quantiles of the values strictly inside."""
-        if not n_inside:
-            return self
-        rank = math.floor(self.position) - n_up_to_low
-        first = math.floor((rank / n_inside - _RANK_SLACK) * _SKETCH_STEPS)
-        last = math.ceil(((rank + 3) / n_inside + _RANK_SLACK) * _SKETCH_STEPS)
-        return _Bracket(
-            self.position,
-            self.low if first < 0 else sketch[min(first, _SKETCH_STEPS)],
-            self.high if last > _SKETCH_STEPS else sketch[max(last, 0)],
+    @classmethod
+    def of(cls, sketch: Sketch, quantile: float) -> ColumnSummary:
+        moments = sketch.mean, sketch.variance, sketch.lowest == sketch.highest
+        return cls(sketch.n_values, sketch.n_missing, *moments, quantile)
+
+    def divided_by(self, divisor: float) -> ColumnSummary:
+        """The summary of the column over a constant, provided that the quantile is the median."""
+        return replace(
+            self,
+            mean=self.mean / divisor,
+            variance=self.variance / divisor / divisor,
+            quantile=self.quantile / divisor,
         )
 
 
@@ -77,67 +61,59 @@ def summarize(
     """
     if not columns:
         return {}
-    as_doubles = array_of(map(number, columns))
-    values = rows.selectExpr(f"posexplode({as_doubles}) AS (slot, value)")
+    arrays = rows.selectExpr(f"{array_of(map(number, columns))} AS cells")
     if rank_error is None:
-        found = _per_slot(values, *_MOMENTS, _sketch_of("value"))
-        quantiles = _exact_quantiles(values, found, share)
+        sketches = list(sketch_slots(arrays, _SKETCH_POINTS).values())
+        quantiles = _exact_quantiles(arrays, sketches, share)
     else:
-        estimate = f"percentile_approx(value, {double(share)}, {math.ceil(2 / rank_error)})"
-        found = _per_slot(values, *_MOMENTS, f"{estimate} AS estimate")
-        quantiles = [row.estimate for row in found]
+        sketches = list(sketch_slots(arrays, math.ceil(RANK_ERROR_IN_STEPS / rank_error)).values())
+        quantiles = [sketch.at(share) if sketch.n_values else math.nan for sketch in sketches]
     return {
-        name: ColumnSummary(
-            row.n_values, row.n_missing, row.mean, row.variance, row.is_constant, quantile
-        )
-        for name, row, quantile in zip(columns, found, quantiles)
-        if row.n_values
+        name: ColumnSummary.of(sketch, quantile)
+        for name, sketch, quantile in zip(columns, sketches, quantiles)
+        if sketch.n_values
     }
 
 
-def _per_slot(values: DataFrame, *aggregates: str) -> list[Row]:
-    found = values.groupBy("slot").agg(*map(F.expr, aggregates)).collect()
-    return sorted(found, key=lambda row: row.slot)
+@dataclass(frozen=True)
+class _Bracket:
+    """A closed range that holds the sorted values on both sides of a zero-based position."""
 
+    position: float
+    low: float = -math.inf
+    high: float = math.inf
 
-def _sketch_of(value: str) -> str:
-    shares = ", ".join(f"{step / _SKETCH_STEPS}D" for step in range(_SKETCH_STEPS + 1))
-    return f"percentile_approx({value}, array({shares}), {_SKETCH_ACCURACY}) AS sketch"
+    def narrowed(self, inside: Sketch) -> _Bracket:
+        """A tighter bracket, given a sketch of the values strictly inside this one."""
+        if not inside.n_values:
+            return self
+        rank = math.floor(self.position) - inside.n_below
+        first = (rank + 0.5) / inside.n_values - _RANK_SLACK
+        last = (rank + 1.5) / inside.n_values + _RANK_SLACK
+        return _Bracket(
+            self.position,
+            self.low if first < 0 else inside.at(first),
+            self.high if last > 1 else inside.at(last),
+        )
 
 
-def _up_to_high(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    lows = array_of(double(bracket.low) for bracket in brackets)
-    highs = array_of(double(bracket.high) for bracket in brackets)
-    bounded = values.selectExpr("*", f"{lows}[slot] AS low", f"{highs}[slot] AS high")
-    return bounded.where("value <= high")
-
-
-def _exact_quantiles(values: DataFrame, sketched: Sequence[Row], share: float) -> list[float]:
-    if not any(row.n_values for row in sketched):
-        return [math.nan] * len(sketched)
-    brackets = [
-        _Bracket(share * (row.n_values - 1)).narrowed(0, row.n_values, row.sketch)
-        for row in sketched
-    ]
-    n_sketched = sum(row.n_values for row in sketched)
-    while n_sketched * _SHRINK_PER_PASS > MAX_COLLECTED_VALUES:
-        found = _per_slot(
-            _up_to_high(values, brackets),
-            "count_if(value <= low) AS n_up_to_low",
-            "count_if(value > low AND value < high) AS n_inside",
-            _sketch_of("if(value > low AND value < high, value, NULL)"),
-        )
-        for slot, n_up_to_low, n_inside, sketch in found:
-            brackets[slot] = brackets[slot].narrowed(n_up_to_low, n_inside, sketch)
-        n_sketched = sum(row.n_inside for row in found)
-    return _read_off(values, brackets)
+def _exact_quantiles(arrays: DataFrame, sketches: Sequence[Sketch], share: float) -> list[float]:
+    brackets = [_Bracket(share * (whole.n_values - 1)).narrowed(whole) for whole in sketches]
+    while sum(sketch.n_values for sketch in sketches) * _SHRINK_PER_PASS > MAX_COLLECTED_VALUES:
+        ranges = [(bracket.low, bracket.high) for bracket in brackets]
+        sketches = list(sketch_slots(arrays, _SKETCH_POINTS, ranges).values())
+        brackets = [bracket.narrowed(inside) for bracket, inside in zip(brackets, sketches)]
+    return _read_off(arrays, brackets)
 
 
-def _read_off(values: DataFrame, brackets: Sequence[_Bracket]) -> list[float]:
+def _read_off(arrays: DataFrame, brackets: Sequence[_Bracket]) -> list[float]:
     """Count each value in the brackets, and all lower ones together, to find the positions."""
+    lows = array_of(double(bracket.low) for bracket in brackets)
+    highs = array_of(double(bracket.high) for bracket in brackets)
     counted = (
-        _up_to_high(values, brackets)
-        .groupBy("slot", F.greatest("value", "low").alias("value"))
+        arrays.select(F.posexplode("cells").alias("slot", "value"))
+        .where(f"value <= {highs}[slot]")
+        .groupBy("slot", F.expr(f"greatest(value, {lows}[slot])").alias("value"))
         .count()
         .toArrow()
         .sort_by("value")

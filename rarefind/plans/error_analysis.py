@@ -27,10 +27,10 @@ def analyze_errors(
     vary most among the test rows. Derived features count and booleans don't.
     """
     prepared = prepare_hybrid(load_labelled(spark, source), settings)
-    (models,) = fit_models([prepared], ["hybrid"])
+    hybrid = fit_models(prepared, ["hybrid"])["hybrid"]
     numeric, _ = column_roles(prepared.data.rows.schema, prepared.data.features)
     derived = derived_features(numeric)
-    judged = with_outcome(classify(models["hybrid"], prepared.test)).select(
+    judged = with_outcome(classify(hybrid, prepared.test)).select(
         *prepared.references,
         *map(quoted, [*prepared.data.features, *derived]),
         *("true_label", "predicted_label", "predicted_probability", "outcome"),

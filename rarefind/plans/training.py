@@ -46,11 +46,11 @@ def train_and_evaluate(
     Running it again replaces the outputs of the same names.
     """
     prepared = prepare_hybrid(load_labelled(spark, source), settings)
-    (models,) = fit_models([prepared])
+    models = fit_models(prepared)
     predictions = materialize(predict(models, prepared.test, prepared.references))
     run = TrainedRun(prepared, models, predictions, materialize(evaluate(predictions, ["model"])))
 
-    tables, references = f"{output_dir}/tables", prepared.references
+    hybrid, tables, references = models["hybrid"], f"{output_dir}/tables", prepared.references
     explained, projected = (
         capped_sample(prepared.test, size, settings.seed)
         for size in (settings.explanation_sample_size, settings.projection_sample_size)
@@ -65,7 +65,7 @@ def train_and_evaluate(
             partial(_write_hybrid_tables, spark, run, tables),
             partial(write_curves, predictions, ["model"], tables),
             partial(write_projection, prepared.train, projected, references, tables),
-            partial(write_explanations, models["hybrid"], explained, references, settings.seed, tables),
+            partial(write_explanations, hybrid, explained, references, settings.seed, tables),
         ],
     )
     return run

@@ -63,7 +63,8 @@ def anomaly_flag_contamination(
     scored = forest.transform(preprocessor.transform(both))
     scores = materialize(scored.select("origin", "row_id", "anomaly_score"))
     calibrated = forest.calibrated(scores.where(F.col("origin") == "card_txns"), contamination)
-    return scores.withColumns({"cutoff": F.lit(calibrated.cutoff), "anomaly_flag": calibrated.flag()})
+    verdict = {"cutoff": F.lit(calibrated.cutoff), "anomaly_flag": calibrated.flag()}
+    return scores.withColumns(verdict)
 
 
 def approx_contamination_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ SELECT txn_id, class_label, {_SLOT_COLUMNS}, anomaly_score, anomaly_flag FROM {_
 
 ANOMALY_LABEL_SEGMENTS = """
 SELECT run_id,
-       if(true_label = 1, 'Fraud', 'Non-Fraud') || ' / ' || if(anomaly_flag = 1, 'Anomaly', 'Normal')
-           AS segment,
+       if(true_label = 1, 'Fraud', 'Non-Fraud') || ' / '
+           || if(anomaly_flag = 1, 'Anomaly', 'Normal') AS segment,
        count(*) AS n_rows,
        count(*) / sum(count(*)) OVER (PARTITION BY run_id, true_label) AS share_of_label,
        avg(anomaly_score) FILTER (isfinite(anomaly_score)) AS mean_anomaly_score,

@@ -15,7 +15,8 @@ SELECT count(*) AS n_rows,
        (SELECT len(names)::INT FROM described) AS n_columns,
        (SELECT array_to_string(
             [n FOR n IN names IF n NOT IN ('verdict', 'payment_id', 'account_id', 'memo')]
-            || ['amount_log', 'amount_to_median', 'hour', 'amount_hour_mean', 'amount_to_hour_mean'],
+            || ['amount_log', 'amount_to_median']
+            || ['hour', 'amount_hour_mean', 'amount_to_hour_mean'],
             ',') FROM described) AS feature_columns,
        avg({PAYMENT_LABEL}) AS positive_class_rate,
        {missing_total(("account_id", *PAYMENT_NUMBERS, *PAYMENT_TEXTS, "memo"))}

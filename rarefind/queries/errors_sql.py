@@ -47,7 +47,8 @@ FROM {_binned("scores", "run_id, outcome", 30)} GROUP BY ALL"""
 
 TOP_VARIANCE_FEATURES = f"""
 SELECT run_id,
-       row_number() OVER (PARTITION BY run_id ORDER BY var_samp(x) DESC, place)::INT AS variance_rank,
+       row_number() OVER (PARTITION BY run_id ORDER BY var_samp(x) DESC, place)::INT
+           AS variance_rank,
        feature, count(*) AS n_values, var_samp(x) AS variance
 FROM {_VALUES} GROUP BY run_id, place, feature HAVING n_values > 1 QUALIFY variance_rank <= 6"""
 

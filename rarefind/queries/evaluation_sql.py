@@ -46,7 +46,9 @@ FROM classes GROUP BY run_id, model"""
 THRESHOLD_SWEEP = f"""
 SELECT run_id, model, step_no, threshold, {MEASURES},
        (tp + fp) / (tp + fp + fn + tn) AS predicted_positive_rate
-FROM (SELECT run_id, model, step_no, threshold, {CELL_COUNTS} FROM {SWEPT_PREDICTIONS} GROUP BY ALL)"""
+FROM (
+    SELECT run_id, model, step_no, threshold, {CELL_COUNTS}
+    FROM {SWEPT_PREDICTIONS} GROUP BY ALL)"""
 
 PR_CURVE = f"""
 SELECT run_id, model, n_alerts, threshold, tp, tp / n_alerts AS "precision",
@@ -95,9 +97,11 @@ FROM {evaluated(f"saved_predictions JOIN {CARDS} USING (txn_id)", "model, mercha
 
 PREDICTIONS_CSV_ROUND_TRIP = """
 SELECT run_id, model, txn_id, true_label, predicted_label, predicted_probability,
-       CASE WHEN model = 'hybrid' AND isfinite(anomaly_score) THEN anomaly_score END AS anomaly_score,
+       CASE WHEN model = 'hybrid' AND isfinite(anomaly_score) THEN anomaly_score END
+           AS anomaly_score,
        CASE WHEN model = 'hybrid' THEN anomaly_flag END AS anomaly_flag
 FROM saved_predictions"""
 
 METRICS_JSON_REPORT = f"""
-SELECT run_id, model, {_METRICS}, (tp + tn) / n_rows AS accuracy, tn, fp, fn, tp FROM {RUN_METRICS}"""
+SELECT run_id, model, {_METRICS}, (tp + tn) / n_rows AS accuracy, tn, fp, fn, tp
+FROM {RUN_METRICS}"""

@@ -31,7 +31,8 @@ derived AS (
            amount / coalesce(nullif(typical, 0), 1) AS amount_to_median,
            coalesce(hour_mean, overall_mean, 0) AS amount_hour_mean,
            amount / if(amount_hour_mean = 0, 1, amount_hour_mean) AS amount_to_hour_mean
-    FROM raw LEFT JOIN (SELECT hour, avg(amount) AS hour_mean FROM train GROUP BY hour) USING (hour),
+    FROM raw
+    LEFT JOIN (SELECT hour, avg(amount) AS hour_mean FROM train GROUP BY hour) USING (hour),
          (SELECT median(amount) AS typical, avg(amount) AS overall_mean FROM train)),
 number_cells AS {cells("derived", "origin, payment_id", (*PAYMENT_NUMBERS, *_DERIVED))},
 numbers AS (
@@ -80,7 +81,8 @@ SELECT (row_number() OVER (ORDER BY feature_role DESC, place, hot_index) - 1)::I
        feature_role[:3] || '__' || report_name AS feature_name, report_name, feature_role,
        feature AS source_column
 FROM (
-    SELECT DISTINCT 'numeric' AS feature_role, place, 0 AS hot_index, feature, feature AS report_name
+    SELECT DISTINCT 'numeric' AS feature_role, place, 0 AS hot_index, feature,
+           feature AS report_name
     FROM numbers
     UNION ALL
     SELECT 'categorical', place, hot_index, feature, feature || '_' || filled FROM vocabulary)"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarefind.models.numeric import NumericScaler
 from rarefind.operators.cleaning import distinct_rows, nan_to_null
-from rarefind.runtime import materialize, scratch_path
+from rarefind.runtime import materialize, scratch_path, stacked
 from rarefind.sources.csv_files import CsvColumn
 from rarefind.sources.datasets import DataSource
 from rarefind.sources.tables import MEASURES, read_table, table_path
@@ -81,12 +81,11 @@ def scaled_cards(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Numeric
 
 
 def with_origin(id_name: str, **tables: DataFrame) -> DataFrame:
-    """Two tables' rows, with the table's name as ``origin`` and its id column as ``id_name``."""
-    first, second = (
+    """The tables' rows, with the table's name as ``origin`` and its id column as ``id_name``."""
+    return stacked(
         rows.select(F.lit(table).alias("origin"), "*").withColumnRenamed(_ROW_IDS[table], id_name)
         for table, rows in tables.items()
     )
-    return first.unionByName(second, allowMissingColumns=True)
 
 
 def saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from rarefind.operators import oversampling, profiling, sampling
 from rarefind.operators.cleaning import checked_label, distinct_rows
 from rarefind.operators.neighbours import approximate_reach, nearest_neighbours
-from rarefind.plans.fitting import stacked
 from rarefind.plans.settings import DEFAULTS, SEED, TEST_SHARE
 from rarefind.queries import inputs
-from rarefind.runtime import materialize
+from rarefind.runtime import materialize, stacked
 from rarefind.sources.sinks import write_table
 from rarefind.sources.tables import read_table
 

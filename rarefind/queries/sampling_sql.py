@@ -24,13 +24,15 @@ points AS (
 SELECT txn_id, row_number() OVER (PARTITION BY txn_id ORDER BY distance, neighbour_id)::INT
            AS neighbour_rank, neighbour_id, distance
 FROM (
-    SELECT one.txn_id, other.txn_id AS neighbour_id, list_distance(one.point, other.point) AS distance
+    SELECT one.txn_id, other.txn_id AS neighbour_id,
+           list_distance(one.point, other.point) AS distance
     FROM points AS one JOIN points AS other ON one.txn_id <> other.txn_id)
 QUALIFY neighbour_rank <= 5"""
 
 BALANCED_CV_FOLDS = f"""
 WITH dealt AS (
-    SELECT class_label, (row_number() OVER (ORDER BY class_label) - 1) % 3 AS own_fold FROM {CARDS}),
+    SELECT class_label, (row_number() OVER (ORDER BY class_label) - 1) % 3 AS own_fold
+    FROM {CARDS}),
 sides AS (
     SELECT fold::INT AS fold, if(fold = own_fold, 'validation', 'train') AS side, class_label,
            count(*) AS real_rows

@@ -15,7 +15,13 @@ from rarefind.operators.comparison import METRICS
 from rarefind.operators.ranking import evaluate
 from rarefind.plans.scoring import score_table
 from rarefind.plans.settings import SEED
-from rarefind.queries.inputs import CARD_NUMBERS, CARD_VALUES, distinct, labelled_cards, output_folder
+from rarefind.queries.inputs import (
+    CARD_NUMBERS,
+    CARD_VALUES,
+    distinct,
+    labelled_cards,
+    output_folder,
+)
 from rarefind.runtime import materialize
 from rarefind.sources.tables import DELIVERY_ORDER, read_table
 
@@ -46,7 +52,8 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's exact contribution to each new delivery's log-odds of fraud."""
     model = published_model(spark, data_dir)
     feed = model.inputs(distinct(spark, data_dir, "card_feed", *CARD_VALUES))
-    return shapley.shapley_values(feed, model.classifier, model.feature_names(spark), ["delivery_id"])
+    names = model.feature_names(spark)
+    return shapley.shapley_values(feed, model.classifier, names, ["delivery_id"])
 
 
 def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +69,9 @@ def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_rows(read_table(spark, data_dir, "card_feed"), "txn_id", DELIVERY_ORDER)
     alerts = model.transform(latest).where(F.col("predicted_label") == 1)
     reasons = shapley.top_reasons(alerts, model.classifier, model.feature_names(spark))
-    return reasons.select("txn_id", "reason_rank", "feature", "contribution", "predicted_probability")
+    return reasons.select(
+        "txn_id", "reason_rank", "feature", "contribution", "predicted_probability"
+    )
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -70,4 +79,5 @@ def permutation_importance(spark: SparkSession, data_dir: str, seed: int = SEED)
     model = published_model(spark, data_dir)
     cards = model.inputs(labelled_cards(spark, data_dir, *CARD_VALUES))
     rows = materialize(cards.select("row_id", "label", "features"))
-    return permutation.permutation_importance(rows, model.classifier, model.feature_names(spark), seed)
+    names = model.feature_names(spark)
+    return permutation.permutation_importance(rows, model.classifier, names, seed)

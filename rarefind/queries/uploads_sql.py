@@ -8,7 +8,8 @@ _PARSED = rf"""
 WITH split AS (
     SELECT file_id, line_no, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
            [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
-            FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
+            FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)]
+               AS fields
     FROM csv_lines WHERE line_text <> ''),
 headers AS (SELECT file_id, fields AS header FROM split WHERE is_header),
 records AS (SELECT * FROM split JOIN headers USING (file_id) WHERE NOT is_header),

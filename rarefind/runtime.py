@@ -10,6 +10,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from pathlib import Path
 from typing import Any
 
@@ -109,3 +110,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     """Fitted statistics or settings as a local relation, which needs no job to be read."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(arrow_table(rows, struct), struct)
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The parts' rows by column name, with nulls where a part lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -32,14 +32,14 @@ class BatchFolders:
             write_document(rows.sparkSession, {"batch": batch_id}, f"{path}/{_COMPLETE}")
 
     def paths(self, spark: SparkSession) -> dict[int, str]:
-        """The complete folders by batch."""
+        """The complete folders by batch, oldest first."""
         markers = matching(spark, f"{self.folder}/batch-*/{_COMPLETE}")
         folders = [marker.removesuffix(f"/{_COMPLETE}") for marker in markers]
-        return {int(path.rpartition("-")[2]): path for path in folders}
+        return dict(sorted((int(path.rpartition("-")[2]), path) for path in folders))
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The rows of the newest batch, for an output that is published whole each time."""
-        return _read(spark, self.folder, [path for _, path in sorted(self.paths(spark).items())[-1:]])
+        return _read(spark, self.folder, list(self.paths(spark).values())[-1:])
 
     def everything(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches, for an output that only grows."""

@@ -117,4 +117,4 @@ class HourlyAmountMeans(StreamJob):
 
 
 def _before(folders: BatchFolders, spark: SparkSession, batch_id: int) -> list[str]:
-    return [path for batch, path in sorted(folders.paths(spark).items()) if batch < batch_id]
+    return [path for batch, path in folders.paths(spark).items() if batch < batch_id]

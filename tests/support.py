@@ -51,7 +51,8 @@ def distinct_table(data_dir: str, name: str, key: str) -> pd.DataFrame:
 
 
 def read_csv_folder(folder: Path) -> pd.DataFrame:
-    parts = [pd.read_csv(part, float_precision="round_trip") for part in sorted(folder.glob("*.csv"))]
+    paths = sorted(folder.glob("*.csv"))
+    parts = [pd.read_csv(path, float_precision="round_trip") for path in paths]
     return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 

@@ -10,6 +10,7 @@ from rarefind.operators.balance import ClassCounts
 from rarefind.operators.cleaning import checked_label, column_roles, count_copies, fingerprint
 from rarefind.operators.profiling import encoding_width
 from rarefind.queries.cleaning import approx_encoding_width
+from rarefind.queries.inputs import PAYMENT_TEXTS
 from rarefind.runtime import small_table
 from rarefind.sources.tables import read_table
 from tests.support import frame
@@ -63,9 +64,10 @@ def test_null_and_nan_are_the_same_missing_value(spark):
 
 def test_fingerprints_tell_near_equal_rows_apart_in_any_column_order(spark):
     noon = dt.datetime(2025, 3, 3, 12)
+    later = noon.replace(microsecond=1)
     rows = small_table(
         spark,
-        [("1", None, noon), (None, "1", noon), ("1", "", noon), ("1", "", noon.replace(microsecond=1))],
+        [("1", None, noon), (None, "1", noon), ("1", "", noon), ("1", "", later)],
         "a string, b string, at timestamp_ntz",
     )
     prints = rows.select(fingerprint(["a", "b", "at"]), fingerprint(["at", "b", "a"])).collect()
@@ -90,14 +92,15 @@ def test_weights_of_eight_negatives_and_two_positives(spark):
 def test_encoding_width_is_close_to_the_number_of_values(spark, data_dir):
     payments = frame(read_table(spark, data_dir, "payments"))
     widths = approx_encoding_width(spark, data_dir).collect()
-    assert {row.source_column for row in widths} == {"channel", "category", "country", "device", "memo"}
+    assert {row.source_column for row in widths} == {*PAYMENT_TEXTS, "memo"}
     for column, n_values, n_indicators in widths:
         assert n_values == payments[column].count()
         assert n_indicators == pytest.approx(payments[column].nunique(), rel=0.05, abs=1)
 
 
 def test_encoding_width_counts_empty_text_but_not_nulls_or_repeats(spark):
-    rows = spark.range(40_000).selectExpr("string(id) AS many", "'' AS blank", "string(NULL) AS none")
+    ids = spark.range(40_000)
+    rows = ids.selectExpr("string(id) AS many", "'' AS blank", "string(NULL) AS none")
 
     def widths(table):
         return {name: width for name, _, width in encoding_width(table, table.columns).collect()}

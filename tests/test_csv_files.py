@@ -4,7 +4,6 @@ import csv
 import gzip
 import io
 
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,7 +18,7 @@ from rarefind.sources.csv_files import CsvFiles, read_lines
 from rarefind.sources.datasets import DataSource, load_labelled
 from tests.support import assert_same_table, read_csv_folder, write_upload_files
 
-FIELDS = st.text(alphabet='a,"\\ \t \U0001f381', max_size=5)
+FIELDS = st.text(alphabet='a,"\\ \t\u2028\U0001f381', max_size=5)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

@@ -18,8 +18,10 @@ from rarefind.models.boosting import (
     TrainingSet,
     fit_boosters,
 )
+from rarefind.models.published import published_model
 from rarefind.models.trees import Node
 from rarefind.queries import scoring
+from rarefind.queries.inputs import CARD_VALUES, labelled_cards
 from tests.support import (
     average_precision,
     distinct_table,
@@ -97,8 +99,8 @@ def test_feed_contributions_add_up_and_give_the_alert_reasons(spark, data_dir):
 
 
 def test_card_importance_is_the_mean_absolute_contribution(spark, tiny_dir):
-    hybrid = scoring.published_model(spark, tiny_dir)
-    cards = hybrid.inputs(scoring.labelled_cards(spark, tiny_dir, *scoring.CARD_VALUES))
+    hybrid = published_model(spark, tiny_dir)
+    cards = hybrid.inputs(labelled_cards(spark, tiny_dir, *CARD_VALUES))
     values = frame(shapley_values(cards, hybrid.classifier, hybrid.feature_names(spark), []))
     expected = values.contribution.abs().groupby(values.feature).mean()
     found = frame(scoring.shapley_importance(spark, tiny_dir), "importance_rank")
@@ -127,7 +129,8 @@ def test_all_ways_of_scoring_the_shuffles_agree(monkeypatch, rows, model):
         transform = staticmethod(model.transform)
 
     def importance(table, classifier):
-        return frame(permutation_importance(table, classifier, NAMES, 42), "feature").importance_mean
+        drops = permutation_importance(table, classifier, NAMES, 42)
+        return frame(drops, "feature").importance_mean
 
     results = [importance(rows, model), importance(rows.repartition(7), AnyClassifier())]
     monkeypatch.setattr(permutation, "MAX_BROADCAST_SCORES", 0)

@@ -46,7 +46,10 @@ def test_a_split_has_the_least_weighted_gini_impurity():
     weights = draws * np.where(is_fraud, 5.0, 2.0)
 
     def impurity(left):
-        shares = [(weights[s].sum(), np.average(is_fraud[s], weights=weights[s])) for s in (left, ~left)]
+        shares = [
+            (weights[side].sum(), np.average(is_fraud[side], weights=weights[side]))
+            for side in (left, ~left)
+        ]
         return sum(weight * share * (1 - share) for weight, share in shares)
 
     cuts = [row < value for row in bins for value in range(9) if 8 <= (row < value).sum() <= 52]

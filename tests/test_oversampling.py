@@ -51,7 +51,8 @@ def test_the_search_is_exact_across_many_tiles(spark, monkeypatch, matrix):
 
 def test_the_approximate_search_finds_nearly_all_neighbours(spark):
     matrix = np.random.default_rng(4).standard_t(4, size=(3000, 29))
-    pairs = nearest_neighbours(feature_rows(spark, matrix), reach=approximate_reach(29), tile_rows=64)
+    rows = feature_rows(spark, matrix)
+    pairs = nearest_neighbours(rows, reach=approximate_reach(29), tile_rows=64)
     found, (_, true_distances) = frame(pairs, "row_id", "neighbour_rank"), brute_force(matrix)
     distances = np.linalg.norm(matrix[found.row_id] - matrix[found.neighbour_id], axis=1)
     np.testing.assert_allclose(found.distance, distances)
@@ -63,7 +64,8 @@ def test_approximate_card_neighbours_are_close_to_the_exact_ones(spark, data_dir
     exact = frame(sampling.minority_neighbours(spark, data_dir), "txn_id", "neighbour_rank")
     found = frame(sampling.approx_minority_neighbours(spark, data_dir), "txn_id", "neighbour_rank")
     assert found.txn_id.equals(exact.txn_id)
-    assert (found.distance <= exact.groupby("txn_id").distance.transform("max") + 1e-9).mean() >= 0.9
+    fifth = exact.groupby("txn_id").distance.transform("max")
+    assert (found.distance <= fifth + 1e-9).mean() >= 0.9
     assert found.distance.sum() <= 1.05 * exact.distance.sum()
 
 
@@ -72,7 +74,7 @@ def test_synthetic_cards_balance_the_labels_between_true_neighbours(spark, data_
     is_fraud = cards.class_label == 1
     frauds, fraud_ids = standardise(cards[list(CARD_VALUES)])[is_fraud], cards.txn_id[is_fraud]
     new = frame(sampling.smote_oversample(spark, data_dir))
-    source, neighbour = (fraud_ids.searchsorted(new[name]) for name in ("source_id", "neighbour_id"))
+    source, neighbour = map(fraud_ids.searchsorted, (new.source_id, new.neighbour_id))
 
     assert len(new) + is_fraud.sum() == (~is_fraud).sum()
     assert set(new.class_label) == {1}
@@ -111,4 +113,5 @@ def test_validation_rows_stay_real_and_influence_nothing(spark):
 
     moved = F.when(F.col("row_id").isin(held_out), F.lit([9.0] * 3)).otherwise(F.col("features"))
     again = frame(balanced_folds(rows.withColumn("features", moved), 42)[0], "row_id")
-    np.testing.assert_allclose(np.stack(again.features[again.side == "train"]), np.stack(train.features))
+    unmoved = again.features[again.side == "train"]
+    np.testing.assert_allclose(np.stack(unmoved), np.stack(train.features))

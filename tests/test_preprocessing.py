@@ -37,9 +37,14 @@ def test_amount_features_by_hand(spark):
 def test_gaps_constants_and_unseen_values_by_hand(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(categorical, "MAX_BROADCAST_BYTES", broadcast_limit)
     schema = "id int, x int, same double, none double, text string, blank string"
-    train = [(0, 1, 0.1, None, "b", None), (1, 3, 0.1, None, "a", None), (2, None, None, None, None, None)]
-    new = [(0, 3, 0.1, 5.0, "b", "q"), (1, None, 1.1, None, "z", None), (2, 1, None, None, None, "")]
-    fitted = Preprocessor.fit(small_table(spark, train, schema), ["x", "same", "none", "text", "blank"])
+    train = [(0, 1, 0.1, None, "b", None), (1, 3, 0.1, None, "a", None), (2, *[None] * 5)]
+    new = [
+        (0, 3, 0.1, 5.0, "b", "q"),
+        (1, None, 1.1, None, "z", None),
+        (2, 1, None, None, None, ""),
+    ]
+    columns = ["x", "same", "none", "text", "blank"]
+    fitted = Preprocessor.fit(small_table(spark, train, schema), columns)
     rows, step = small_table(spark, new, schema), np.sqrt(1.5)
     expected = [[step, 0, 0, 1], [0, 1, 0, 0], [-step, 0, 1, 0]]
     assert fitted.report_names(spark) == ["x", "same", "text_a", "text_b"]
@@ -60,11 +65,14 @@ def test_odd_names_and_types_survive_saving_over_an_earlier_copy(spark, tmp_path
     loaded = Preprocessor.load(spark, str(tmp_path))
     names = ["till no.", "is `ok`", "a.day_2025-03-01", "a.day_2025-03-02", "value_x"]
     assert loaded.report_names(spark) == names
-    np.testing.assert_array_equal(matrix_of(loaded.transform(rows)), matrix_of(fitted.transform(rows)))
+    expected = matrix_of(fitted.transform(rows))
+    np.testing.assert_array_equal(matrix_of(loaded.transform(rows)), expected)
 
 
 def test_unusable_input_is_refused_clearly(spark, monkeypatch):
-    rows = spark.range(20).selectExpr("id", "string(id) code", "double(NULL) none", "double('inf') * id big")
+    rows = spark.range(20).selectExpr(
+        "id", "string(id) AS code", "double(NULL) AS none", "double('inf') * id AS big"
+    )
     fitted = Preprocessor.fit(rows, ["id", "code"])
     with pytest.raises(KeyError, match="lacks the columns.*code"):
         fitted.transform(rows.drop("code"))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rarefind.operators import quantiles
+from rarefind.operators import quantiles, sketches
 from rarefind.operators.ordering import number_rows, running_totals
 from rarefind.operators.quantiles import summarize
 from rarefind.runtime import small_table
@@ -38,10 +38,22 @@ def test_quantiles_are_exact_after_any_number_of_passes(
     monkeypatch.setattr(quantiles, "MAX_COLLECTED_VALUES", max_collected)
     schema = ", ".join(f"{name} double" for name in hard_columns)
     rows = small_table(spark, hard_columns.itertuples(index=False), schema)
-    found = {name: summary.quantile for name, summary in summarize(rows, rows.columns, share).items()}
+    summaries = summarize(rows, rows.columns, share)
+    found = {name: summary.quantile for name, summary in summaries.items()}
     assert found == pytest.approx(hard_columns.quantile(share).dropna().to_dict(), rel=1e-12)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_estimates_keep_their_rank_bound_through_every_level_of_merging(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_MERGE", 3)
+    values = np.random.default_rng(2).exponential(size=300_000)
+    rows = small_table(spark, zip(values), "x double").repartitionByRange(20, F.col("x") % 0.5)
+    for share in (0.02, 0.5):
+        found = summarize(rows, ["x"], share, rank_error=0.005)["x"]
+        assert (values < found.quantile).mean() == pytest.approx(share, abs=0.005)
+        assert (found.mean, found.variance) == pytest.approx((values.mean(), values.var()))
+
+
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(values=st.lists(st.none() | st.integers(-3, 3) | st.floats(-1e9, 1e9), max_size=12))
 def test_small_columns_have_their_interpolated_median(spark, values):

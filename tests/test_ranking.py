@@ -8,6 +8,8 @@ from rarefind.queries import evaluation
 from rarefind.runtime import small_table
 from tests.support import frame
 
+SCHEMA = "name string, true_label int, predicted_probability double"
+
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
@@ -20,8 +22,9 @@ def test_areas_by_hand(spark, measure):
         None: ([0, 0], [0.2, 0.3], 0.0, None),
     }
     rows = [(name, *row) for name, case in cases.items() for row in zip(*case[:2])]
-    predictions = small_table(spark, rows, "name string, true_label int, predicted_probability double")
-    found = {row.name: (row.pr_auc, row.roc_auc) for row in measure(predictions, ["name"]).collect()}
+    predictions = small_table(spark, rows, SCHEMA)
+    measured = measure(predictions, ["name"]).collect()
+    found = {row.name: (row.pr_auc, row.roc_auc) for row in measured}
     assert found == {name: pytest.approx(case[2:]) for name, case in cases.items()}
 
 
@@ -34,11 +37,12 @@ def test_estimates_hold_for_rare_frauds_and_crowded_scores(spark):
         "one tie": ("id % 4 = 0", "if(true_label = 1, u, 0.9995)"),
     }
     draws = spark.range(100_000).selectExpr("id", "rand(1) AS u", "rand(2) AS v")
-    predictions = small_table(spark, [], "shape string, true_label int, predicted_probability double")
+    predictions = small_table(spark, [], SCHEMA)
     for name, (is_fraud, score) in shapes.items():
-        predictions = predictions.union(draws.selectExpr(f"'{name}'", f"int({is_fraud}) true_label", score))
-    exact = frame(ranking_metrics(predictions, ["shape"]), "shape").set_index("shape")
-    estimated = frame(approx_ranking_metrics(predictions, ["shape"]), "shape").set_index("shape")
+        shaped = draws.selectExpr(f"'{name}'", f"int({is_fraud}) true_label", score)
+        predictions = predictions.union(shaped)
+    exact = frame(ranking_metrics(predictions, ["name"]), "name").set_index("name")
+    estimated = frame(approx_ranking_metrics(predictions, ["name"]), "name").set_index("name")
     np.testing.assert_allclose(estimated, exact, rtol=0, atol=0.002)
 
 

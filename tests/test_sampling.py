@@ -15,7 +15,8 @@ from tests.support import distinct_table, frame
 
 
 def labelled(spark, negatives, positives):
-    return spark.range(negatives + positives).selectExpr("id AS row_id", f"int(id >= {negatives}) label")
+    ids = spark.range(negatives + positives)
+    return ids.selectExpr("id AS row_id", f"int(id >= {negatives}) label")
 
 
 @pytest.mark.parametrize(
@@ -35,7 +36,8 @@ def test_test_rows_are_shared_by_largest_remainder(sizes, share, expected):
 
 @pytest.mark.parametrize(("negatives", "positives"), [(2, 2), (9, 4), (200_000, 3001)])
 def test_split_and_folds_have_exact_sizes(spark, negatives, positives):
-    rows = frame(stratified_folds(stratified_split(labelled(spark, negatives, positives), 0.2, 1), 3, 1))
+    split = stratified_split(labelled(spark, negatives, positives), 0.2, 1)
+    rows = frame(stratified_folds(split, 3, 1))
     held_out = Counter(held_out_counts({0: negatives, 1: positives}, 0.2))
     assert Counter(rows.label[rows.split == "test"]) == held_out
     dealt = Counter((int(at >= negatives), at % 3) for at in range(len(rows)))

@@ -52,7 +52,8 @@ def test_restarts_and_a_repeated_batch_lose_and_double_nothing(spark, tiny_dir,
 
 
 def test_the_training_table_holds_each_row_once(spark, tiny_dir, tmp_path):
-    cards, job = read_table(spark, tiny_dir, "card_txns"), TrainingTable(str(tmp_path), *CARD_COLUMNS)
+    cards = read_table(spark, tiny_dir, "card_txns")
+    job = TrainingTable(str(tmp_path), *CARD_COLUMNS)
     job.catch_up(replay(cards.union(cards)))
     assert len(job.rows.paths(spark)) == 3
     stored = job.rows.everything(spark).select("txn_id")

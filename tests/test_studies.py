@@ -73,7 +73,8 @@ def test_the_tuned_variant_has_the_written_settings(spark, tiny_dir, tmp_path):
     assert settings == {"default": asdict(SMALL.boosting), "tuned": best}
     for row in found.itertuples():
         rows = read_csv_folder(tmp_path / f"variant_predictions/variant={row.variant}")
-        assert row.pr_auc == pytest.approx(average_precision(rows.true_label, rows.predicted_probability))
+        recomputed = average_precision(rows.true_label, rows.predicted_probability)
+        assert row.pr_auc == pytest.approx(recomputed)
 
 
 def test_each_seed_is_a_fresh_run_and_the_summary_follows(spark, data_dir, cards, tmp_path):
@@ -85,7 +86,8 @@ def test_each_seed_is_a_fresh_run_and_the_summary_follows(spark, data_dir, cards
     np.testing.assert_allclose(summary.fp_std, found.groupby("model").fp.std(ddof=0))
     assert len(read_csv_folder(tmp_path / "tables/multiseed_variance")) == 15
 
-    alone = frame(classifiers.boosted_trees_classifier(spark, data_dir, SMALL)).query("split == 'test'")
+    single_fit = classifiers.boosted_trees_classifier(spark, data_dir, SMALL)
+    alone = frame(single_fit).query("split == 'test'")
     (shared,) = found.query("model == 'ablation' and seed == 42").pr_auc
     assert shared == pytest.approx(average_precision(alone.true_label, alone.predicted_probability))
     assert roc_area(alone.true_label, alone.predicted_probability) > 0.8
@@ -104,12 +106,14 @@ def test_both_remedies_are_tested_on_the_same_real_rows(spark, data_dir, cards,
 def test_error_densities_follow_from_the_written_rows(spark, data_dir, tmp_path):
     found = frame(studies.error_analysis_run(spark, data_dir, str(tmp_path), SMALL), "bin")
     rows = pd.read_parquet(tmp_path / "error_rows")
-    assert set(found.feature) == set(rows.loc[:, "time_s":"amount_to_hour_mean"].var().nlargest(6).index)
+    variances = rows.loc[:, "time_s":"amount_to_hour_mean"].var()
+    assert set(found.feature) == set(variances.nlargest(6).index)
     for (feature, outcome), bins in found.groupby(["feature", "outcome"]):
         edges = np.histogram_bin_edges(rows[feature].dropna(), 40)
         values = rows[feature][rows.outcome == outcome]
         np.testing.assert_allclose([*bins.bin_low, bins.bin_high.iloc[-1]], edges)
-        np.testing.assert_allclose(bins.density, np.histogram(values.dropna(), edges, density=True)[0])
+        density = np.histogram(values.dropna(), edges, density=True)[0]
+        np.testing.assert_allclose(bins.density, density)
         assert set(bins.outcome_rows) == {len(values)}
     counts = read_csv_folder(tmp_path / "error_outcome_counts")
     assert counts.n_rows.tolist() == rows.outcome.value_counts().tolist()
@@ -131,14 +135,16 @@ def test_the_node_table_obeys_the_boosting_equations(spark, tiny_dir):
     assert len(leaves) + len(splits) == len(nodes)
     np.testing.assert_allclose(leaves.leaf_value, -0.3 * leaves.grad_sum / (leaves.cover + 1))
     sums = nodes.assign(score=nodes.grad_sum**2 / (nodes.cover + 1))[["grad_sum", "cover", "score"]]
-    change = sums.loc[splits.left_id].values + sums.loc[splits.right_id].values - sums.loc[splits.index]
+    children = sums.loc[splits.left_id].values + sums.loc[splits.right_id].values
+    change = children - sums.loc[splits.index]
     assert not change[["grad_sum", "cover"]].any(axis=None)
     np.testing.assert_allclose(change.score, splits.gain, atol=1e-9)
 
 
 def test_a_resumed_run_keeps_its_trees_and_equals_an_unbroken_one(spark, tiny_dir, tmp_path):
     data = load_labelled(spark, card_source(tiny_dir))
-    assert len(boost_resumably(data, str(tmp_path), SMALL, 7, trees_per_save=5).classifier.trees) == 7
+    stopped = boost_resumably(data, str(tmp_path), SMALL, 7, trees_per_save=5)
+    assert len(stopped.classifier.trees) == 7
     assert not (tmp_path / "model").exists()
     with pytest.raises(ValueError, match="other rows or other settings"):
         boost_resumably(data, str(tmp_path), replace(SMALL, seed=1))
@@ -155,7 +161,8 @@ def test_a_resumed_run_keeps_its_trees_and_equals_an_unbroken_one(spark, tiny_di
 
 
 def test_the_loss_falls_through_both_attempts(spark, tiny_dir):
-    found = frame(classifiers.boosting_resume_after_stop(spark, tiny_dir, settings=SMALL), "n_trees")
+    losses = classifiers.boosting_resume_after_stop(spark, tiny_dir, settings=SMALL)
+    found = frame(losses, "n_trees")
     assert found.attempt.tolist() == [1] * 9 + [2] * 8
     assert found.log_loss[0] == pytest.approx(math.log(2))
     assert found.log_loss.is_monotonic_decreasing

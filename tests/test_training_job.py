@@ -75,7 +75,8 @@ def test_metrics_follow_from_the_written_predictions_of_the_saved_model(
     assert set(rows.index) == set(split.txn_id[split.split == "test"])
 
     (saved,) = folder.glob(f"models/{model}_*")
-    rescored = FraudModel.load(spark, str(saved)).transform(read_table(spark, data_dir, "card_txns"))
+    raw = read_table(spark, data_dir, "card_txns")
+    rescored = FraudModel.load(spark, str(saved)).transform(raw)
     again = dict(rescored.select("txn_id", "predicted_probability").collect())
     np.testing.assert_allclose(rows.index.map(again), score, rtol=1e-12)
 
@@ -120,7 +121,7 @@ def test_test_rows_influence_nothing_that_is_fitted(spark, tiny_dir):
 
     def fit(rows):
         prepared = prepare_hybrid(replace(data, rows=rows), replace(SMALL, contamination=0.1))
-        predictions = predict(fit_models([prepared])[0], prepared.train, ["row_id"])
+        predictions = predict(fit_models(prepared), prepared.train, ["row_id"])
         return frame(prepared.test).row_id.tolist(), frame(predictions, "model", "row_id")
 
     test_ids, before = fit(data.rows)
@@ -135,7 +136,8 @@ def test_test_rows_influence_nothing_that_is_fitted(spark, tiny_dir):
 def test_prepared_matrices_follow_from_the_training_rows(spark, data_dir, tmp_path):
     found = frame(studies.prepare_dataset(spark, data_dir, str(tmp_path)), "payment_id")
     payments, is_train = distinct_table(data_dir, "payments", "payment_id"), found.split == "train"
-    numbers = with_amount_features(payments[list(PAYMENT_NUMBERS)].astype(float), payments[is_train])
+    raw = payments[list(PAYMENT_NUMBERS)].astype(float)
+    numbers = with_amount_features(raw, payments[is_train])
     numbers["hour"] = numbers.time_s // 3600 % 24
     means = numbers[is_train].groupby("hour").amount.mean()
     numbers["hour_mean"] = numbers.hour.map(means).fillna(numbers.amount[is_train].mean())
@@ -145,7 +147,8 @@ def test_prepared_matrices_follow_from_the_training_rows(spark, data_dir, tmp_pa
         filled = text.fillna(text[is_train].mode()[0]).to_numpy()
         blocks.append(filled[:, None] == np.unique(filled[is_train]))
     np.testing.assert_allclose(np.stack(found.features), np.hstack(blocks), atol=1e-9)
-    assert read_csv_folder(tmp_path / "feature_names").slot.tolist() == [*range(len(found.features[0]))]
+    names = read_csv_folder(tmp_path / "feature_names")
+    assert names.slot.tolist() == [*range(len(found.features[0]))]
 
 
 def test_every_upload_gets_a_prediction_from_every_model(spark, data_dir, tmp_path):
@@ -164,8 +167,8 @@ def test_every_upload_gets_a_prediction_from_every_model(spark, data_dir, tmp_pa
 
 def test_a_reloaded_model_scores_new_payments_as_before(spark, tiny_dir, tmp_path):
     for seed in (1, 2):
-        found = classifiers.model_save_reload(spark, tiny_dir, str(tmp_path), replace(SMALL, seed=seed))
-        found = frame(found)
+        settings = replace(SMALL, seed=seed)
+        found = frame(classifiers.model_save_reload(spark, tiny_dir, str(tmp_path), settings))
         assert len(found) == len(distinct_table(tiny_dir, "new_payments", "payment_id"))
         assert found.unchanged.all()
         assert found.predicted_probability.nunique() > 1
