@@ -23,12 +23,17 @@ def label_of_text(text: Column) -> Column:
     return F.when(is_one_of(NEGATIVE_WORDS), 0).when(is_one_of(POSITIVE_WORDS), 1)
 
 
+def label_of_number(number: Column) -> Column:
+    """The numbers 0 and 1 as integers, null for any other."""
+    return F.when(number == 0, 0).when(number == 1, 1)
+
+
 def label_of(target: Column, data_type: DataType) -> Column:
     """The 0/1 label of a boolean, numeric or text target; null where it has none."""
     if isinstance(data_type, BooleanType):
         return target.cast("int")
     if isinstance(data_type, NumericType):
-        return F.when(target == 0, 0).when(target == 1, 1)
+        return label_of_number(target)
     return label_of_text(target.cast("string"))
 
 

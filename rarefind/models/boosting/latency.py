@@ -35,4 +35,7 @@ def _send_now() -> None:
 
 @cache
 def _connections() -> list[socket.socket]:
-    return [found for found in gc.get_objects() if type(found) is socket.socket]
+    connections = [found for found in gc.get_objects() if type(found) is socket.socket]
+    # A worker collects garbage after every task; this spares it rescanning the loaded modules.
+    gc.freeze()
+    return connections

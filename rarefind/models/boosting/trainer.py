@@ -16,7 +16,9 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
+from pyspark.sql import functions as F
 
 from rarefind.functions.draws import draw
 from rarefind.functions.matrices import as_matrix, in_chunks
@@ -24,7 +26,7 @@ from rarefind.models.boosting.growth import Grower
 from rarefind.models.boosting.histograms import Block, LevelRequest, Sums, advance, measure, merge
 from rarefind.models.boosting.model import BoostedTrees
 from rarefind.models.boosting.tasks import BoostingTask, TrainingSet
-from rarefind.runtime import concurrently, shared_folder, ship_library
+from rarefind.runtime import shared_folder, ship_library, stacked
 from rarefind.sources.storage import discard_checkpoint
 
 BYTES_PER_PARTITION = 256 * 1024**2
@@ -43,36 +45,26 @@ _UPDATES_PER_CHECKPOINT = 8
 
 
 def fit_boosters(tasks: Sequence[BoostingTask]) -> list[BoostedTrees]:
-    """Train the models. Those of one training set share their passes; the sets run side by side."""
-    by_set = defaultdict(list)
-    for task in tasks:
-        by_set[task.data].append(task)
-
-    def fit(sharing: list[BoostingTask]) -> dict[BoostingTask, BoostedTrees]:
-        with BoostingRun(sharing) as run:
-            return dict(zip(sharing, run.grow()))
-
-    runs = [partial(fit, sharing) for sharing in by_set.values()]
-    fitted = reduce(dict.__or__, concurrently(tasks[0].data.rows.sparkSession, runs))
-    return [fitted[task] for task in tasks]
+    """Train all models together, in as many passes as the longest one needs alone."""
+    with BoostingRun(tasks) as run:
+        return run.grow()
 
 
 class BoostingRun:
-    """Models in training on one set, and its cached rows; a context manager that frees the cache.
+    """Models in training and their cached rows; a context manager that frees the cache.
 
     The blocks' margins are brought up to date every few trees and checkpointed every few updates,
     so a lost executor costs a bounded amount of recomputation.
     """
 
     def __init__(self, tasks: Sequence[BoostingTask]) -> None:
-        (data,) = {task.data for task in tasks}
-        self._spark = data.rows.sparkSession
+        self._spark = tasks[0].data.rows.sparkSession
         shared_folder(self._spark)
         ship_library(self._spark)
         self._growers = [Grower(task) for task in tasks]
-        self._cells_per_node = len(data.binning.slot_of_cell)
-        self._n_partitions = _partition_count(data, len(tasks))
-        self._blocks = self._checkpointed = _blocks(data, self._n_partitions)
+        self._cells_per_node = max(len(task.data.binning.slot_of_cell) for task in tasks)
+        self._n_partitions = _partition_count(tasks, self._spark.sparkContext.defaultParallelism)
+        self._blocks = self._checkpointed = _blocks(tasks, self._n_partitions)
         self._n_updates = 0
 
     def __enter__(self) -> BoostingRun:
@@ -130,32 +122,48 @@ class BoostingRun:
         return answers.treeReduce(merge, depth=math.ceil(math.log(self._n_partitions, fan_in)))
 
 
-def _partition_count(data: TrainingSet, n_models: int) -> int:
+def _models_by_set(tasks: Sequence[BoostingTask]) -> dict[TrainingSet, list[int]]:
+    models = defaultdict(list)
+    for model, task in enumerate(tasks):
+        models[task.data].append(model)
+    return models
+
+
+def _partition_count(tasks: Sequence[BoostingTask], n_cores: int) -> int:
     """Balance the time to start a pass's tasks against their work, within a memory bound."""
-    n_rows, n_cores = data.counts.total, data.rows.sparkSession.sparkContext.defaultParallelism
-    for_speed = min(n_cores, round(math.sqrt(n_rows * n_models / _ROWS_WORTH_A_TASK)))
-    n_bytes = n_rows * (data.binning.n_features + n_models * _BYTES_PER_MARGIN)
-    return max(2, for_speed, math.ceil(n_bytes / BYTES_PER_PARTITION))
+    n_margins = sum(task.data.counts.total for task in tasks)
+    n_bins = sum(data.counts.total * data.binning.n_features for data in _models_by_set(tasks))
+    for_speed = min(n_cores, round(math.sqrt(n_margins / _ROWS_WORTH_A_TASK)))
+    for_memory = math.ceil((n_bins + n_margins * _BYTES_PER_MARGIN) / BYTES_PER_PARTITION)
+    return max(2, for_speed, for_memory)
 
 
-def _blocks(data: TrainingSet, n_partitions: int) -> RDD:
-    """Deal the rows evenly to the partitions, and bin each partition's rows into blocks."""
-    binning = data.binning
+def _blocks(tasks: Sequence[BoostingTask], n_partitions: int) -> RDD:
+    """Deal every set's rows evenly to the partitions, and bin them into blocks there."""
+    by_set = _models_by_set(tasks)
+    layouts = [(data.binning, models) for data, models in by_set.items()]
 
     def pack(batches):
-        for rows in in_chunks(batches):
-            block = Block(
-                bins=binning.bins(as_matrix(rows["features"])),
-                is_fraud=rows["label"].to_numpy() == 1,
-                draws=rows["draw"].to_numpy().astype(np.uint32),
-                first_cells=binning.first_cells,
-                margins={},
-            )
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+        for chunk in in_chunks(batches):
+            for set_no in chunk["set_no"].unique().to_pylist():
+                binning, models = layouts[set_no]
+                rows = chunk.filter(pc.equal(chunk["set_no"], set_no))
+                block = Block(
+                    bins=binning.bins(as_matrix(rows["features"])),
+                    is_fraud=rows["label"].to_numpy() == 1,
+                    draws=rows["draw"].to_numpy().astype(np.uint32),
+                    first_cells=binning.first_cells,
+                    margins={model: np.zeros(len(rows)) for model in models},
+                )
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     row_draw = draw(0, "tree sample", "row_id", bits=32).alias("draw")
+    rows_of_sets = [
+        data.rows.select(F.lit(set_no).alias("set_no"), "features", "label", row_draw)
+        for set_no, data in enumerate(by_set)
+    ]
     return (
-        data.rows.select("features", "label", row_draw)
+        stacked(rows_of_sets)
         .repartition(n_partitions, "draw")
         .mapInArrow(pack, "block binary")
         .rdd.map(lambda row: pickle.loads(row.block))

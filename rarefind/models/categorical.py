@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from rarefind.functions.sql_text import quoted
 from rarefind.operators.ordering import number_rows
-from rarefind.runtime import MAX_BROADCAST_BYTES, materialize, small_table
+from rarefind.runtime import BYTES_PER_BROADCAST_ROW, MAX_BROADCAST_BYTES, materialize, small_table
 from rarefind.sources.sinks import write_table
 from rarefind.sources.storage import read_document, write_document
 
-_BYTES_PER_ENTRY = 64
 _VOCABULARY_SCHEMA = "source_column string, value string, hot_index int"
 
 
@@ -51,7 +50,7 @@ class CategoryImputer:
         per_column = counts.groupBy("source_column").agg(
             F.min_by("value", F.struct(-F.col("count"), "value")),
             F.count("*"),
-            F.sum(F.octet_length("value") + _BYTES_PER_ENTRY),
+            F.sum(F.octet_length("value") + BYTES_PER_BROADCAST_ROW),
         )
         found = {row.source_column: Category(*row) for row in per_column.collect()}
         return cls(

@@ -1,8 +1,8 @@
 """Moments and an exact quantile of many columns at once, in bounded memory.
 
 Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here a sketch
-only brackets the quantile; each pass shrinks the bracket about a hundredfold, and a last pass
-counts the few values left in it. A million rows take two passes and a trillion take five or six.
+only brackets the quantile; each pass shrinks the bracket more than a hundredfold, until a sketch
+can hold all values that are left in it. A million rows take two passes and a trillion about five.
 """
 
 from __future__ import annotations
@@ -11,11 +11,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rarefind.functions.sql_text import array_of, double, number
+from rarefind.functions.sql_text import array_of, number
 from rarefind.operators.sketches import RANK_ERROR_IN_STEPS, Sketch, sketch_slots
 
 MAX_COLLECTED_VALUES = 1_000_000
@@ -63,10 +61,10 @@ def summarize(
         return {}
     arrays = rows.selectExpr(f"{array_of(map(number, columns))} AS cells")
     if rank_error is None:
-        sketches = list(sketch_slots(arrays, _SKETCH_POINTS).values())
+        sketches = sketch_slots(arrays, _SKETCH_POINTS)
         quantiles = _exact_quantiles(arrays, sketches, share)
     else:
-        sketches = list(sketch_slots(arrays, math.ceil(RANK_ERROR_IN_STEPS / rank_error)).values())
+        sketches = sketch_slots(arrays, math.ceil(RANK_ERROR_IN_STEPS / rank_error))
         quantiles = [sketch.at(share) if sketch.n_values else math.nan for sketch in sketches]
     return {
         name: ColumnSummary.of(sketch, quantile)
@@ -96,34 +94,23 @@ class _Bracket:
             self.high if last > 1 else inside.at(last),
         )
 
+    def quantile(self, inside: Sketch) -> float:
+        """The value at the position, given a sketch that holds every value strictly inside."""
+        values = [self.low, *inside.points, self.high]
+        below, above = (
+            values[min(max(rank - inside.n_below + 1, 0), len(values) - 1)]
+            for rank in (math.floor(self.position), math.ceil(self.position))
+        )
+        weight = self.position % 1
+        return float(below if below == above else (1 - weight) * below + weight * above)
+
 
 def _exact_quantiles(arrays: DataFrame, sketches: Sequence[Sketch], share: float) -> list[float]:
-    brackets = [_Bracket(share * (whole.n_values - 1)).narrowed(whole) for whole in sketches]
-    while sum(sketch.n_values for sketch in sketches) * _SHRINK_PER_PASS > MAX_COLLECTED_VALUES:
-        ranges = [(bracket.low, bracket.high) for bracket in brackets]
-        sketches = list(sketch_slots(arrays, _SKETCH_POINTS, ranges).values())
+    brackets = [_Bracket(share * (whole.n_values - 1)) for whole in sketches]
+    while thinned := [sketch.n_values for sketch in sketches if not sketch.is_complete]:
         brackets = [bracket.narrowed(inside) for bracket, inside in zip(brackets, sketches)]
-    return _read_off(arrays, brackets)
-
-
-def _read_off(arrays: DataFrame, brackets: Sequence[_Bracket]) -> list[float]:
-    """Count each value in the brackets, and all lower ones together, to find the positions."""
-    lows = array_of(double(bracket.low) for bracket in brackets)
-    highs = array_of(double(bracket.high) for bracket in brackets)
-    counted = (
-        arrays.select(F.posexplode("cells").alias("slot", "value"))
-        .where(f"value <= {highs}[slot]")
-        .groupBy("slot", F.expr(f"greatest(value, {lows}[slot])").alias("value"))
-        .count()
-        .toArrow()
-        .sort_by("value")
-    )
-    slots, distinct_values, counts = (column.to_numpy() for column in counted.columns)
-    quantiles = [math.nan] * len(brackets)
-    for slot in np.unique(slots):
-        own, position = slots == slot, brackets[slot].position
-        ranks = [math.floor(position), math.ceil(position)]
-        below, above = distinct_values[own][np.searchsorted(counts[own].cumsum(), ranks, "right")]
-        weight = position - ranks[0]
-        quantiles[slot] = float(below if below == above else (1 - weight) * below + weight * above)
-    return quantiles
+        most_inside = math.ceil(max(thinned) * _SHRINK_PER_PASS)
+        fits = most_inside * len(sketches) <= MAX_COLLECTED_VALUES
+        n_points = max(_SKETCH_POINTS, most_inside) if fits else _SKETCH_POINTS
+        sketches = sketch_slots(arrays, n_points, [(each.low, each.high) for each in brackets])
+    return [bracket.quantile(inside) for bracket, inside in zip(brackets, sketches)]

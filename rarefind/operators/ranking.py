@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rarefind.functions.measures import precision_recall_f1
 from rarefind.operators.confusion import CELLS, cell_counts
 from rarefind.operators.ordering import running_totals
+from rarefind.runtime import broadcast_if_small
 
 _SCORE = "predicted_probability"
 _COUNTS = ("n_rows", "n_frauds")
@@ -119,7 +120,7 @@ def approx_ranking_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFra
     )
 
     # A binary search for the number of edges below the score, unrolled to stay in generated code.
-    placed = scores.join(edges, "group", "left").withColumn("below", F.lit(0))
+    placed = scores.join(broadcast_if_small(edges), "group", "left").withColumn("below", F.lit(0))
     for stride in (2**step for step in reversed(range(_SEARCH_STEPS))):
         is_below = f"get(edges, below + {stride - 1}) < {_SCORE}"
         placed = placed.withColumn("below", F.expr(f"below + if({is_below}, {stride}, 0)"))

@@ -73,6 +73,11 @@ class Sketch(NamedTuple):
         moments = map(float, (mean, variance, min(lows), max(highs)))
         return cls(n_missing, n_below, n_values, *moments, thinned)
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether the points are all of the values."""
+        return len(self.points) == self.n_values
+
     def at(self, share: float) -> float:
         """The value that about this share of the values lies below."""
         return float(self.points[np.clip(int(share * len(self.points)), 0, len(self.points) - 1)])
@@ -80,7 +85,7 @@ class Sketch(NamedTuple):
 
 def sketch_slots(
     arrays: DataFrame, n_points: int, between: Sequence[tuple[float, float]] | None = None
-) -> dict[int, Sketch]:
+) -> list[Sketch]:
     """Sketch each position of a table's only column, an array of doubles, in one pass.
 
     With ``between``, only values strictly inside each position's range are sketched, and those
@@ -106,7 +111,7 @@ def sketch_slots(
         .repartition("slot", "group")
         .mapInArrow(lambda batches: iter(as_table(_sketches_in(batches)).to_batches()), schema)
     )
-    return _merged_by_slot(_sketches_in(grouped.toArrow().to_batches()), n_points)
+    return list(_merged_by_slot(_sketches_in(grouped.toArrow().to_batches()), n_points).values())
 
 
 def _middles(n_values: int, n_points: int) -> np.ndarray:

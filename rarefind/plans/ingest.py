@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefind.functions.labels import label_of
 from rarefind.functions.sql_text import quoted
-from rarefind.operators.cleaning import count_copies
+from rarefind.operators.cleaning import checked_label, count_copies
+from rarefind.runtime import materialize
 from rarefind.sources.csv_files import ACCEPTED, CsvColumn
 from rarefind.sources.datasets import read_uploads
 from rarefind.sources.sinks import write_csv, write_table
@@ -27,7 +27,8 @@ def ingest_uploads(
     records, verdicts = read_uploads(lines, target_header, columns)
     write_csv(verdicts.where(F.col("status") != ACCEPTED), output_dir, "refused_files")
     target = {column.header: column.name for column in columns}.get(target_header, target_header)
-    if target not in records.columns:
-        raise KeyError(f"No accepted file gives the target {target_header!r}.")
-    label = label_of(F.col(quoted(target)), records.schema[target].dataType)
-    return write_table(count_copies(records.withColumn("label", label)), output_dir, "records")
+    distinct = materialize(count_copies(records))
+    labelled = distinct.select(
+        *map(quoted, records.columns), checked_label(distinct, target), "copies"
+    )
+    return write_table(labelled, output_dir, "records")

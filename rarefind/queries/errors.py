@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.operators import confusion, diagnostics
+from rarefind.operators.cleaning import distinct_rows
 from rarefind.queries.inputs import (
     CARD_NUMBERS,
     RUN_AND_MODEL,
@@ -13,6 +14,8 @@ from rarefind.queries.inputs import (
     hybrid_predictions,
     saved_predictions,
 )
+from rarefind.runtime import broadcast_if_small, materialize
+from rarefind.sources.tables import read_table
 
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +25,12 @@ def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misclassified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hybrid's false alarms and missed frauds with their raw features."""
-    rows = _judged_cards(spark, data_dir, "merchant_id")
-    return rows.where(F.col("true_label") != F.col("predicted_label")).select(
-        *("run_id", "txn_id", "outcome", "predicted_probability", "anomaly_flag"),
-        *("merchant_id", *CARD_NUMBERS),
-    )
+    predictions = confusion.with_outcome(hybrid_predictions(spark, data_dir))
+    errors = broadcast_if_small(predictions.where(F.col("true_label") != F.col("predicted_label")))
+    # Errors are few, so repeated card rows are removed after the join rather than before it.
+    matched = read_table(spark, data_dir, "card_txns").join(errors, "txn_id")
+    verdict = ("run_id", "txn_id", "outcome", "predicted_probability", "anomaly_flag")
+    return distinct_rows(matched.select(*verdict, "merchant_id", *CARD_NUMBERS))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +46,11 @@ def top_variance_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_density_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw feature's distribution among the hybrid's hits, misses and false alarms."""
-    return diagnostics.feature_density(_judged_cards(spark, data_dir), CARD_NUMBERS, ["run_id"])
+    rows = materialize(_judged_cards(spark, data_dir))
+    return diagnostics.feature_density(rows, CARD_NUMBERS, ["run_id"])
 
 
-def _judged_cards(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    cards = distinct(spark, data_dir, "card_txns", *more_columns, *CARD_NUMBERS)
-    return confusion.with_outcome(hybrid_predictions(spark, data_dir)).join(cards, "txn_id")
+def _judged_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    cards = distinct(spark, data_dir, "card_txns", *CARD_NUMBERS)
+    predictions = confusion.with_outcome(hybrid_predictions(spark, data_dir))
+    return predictions.join(cards, "txn_id").select("run_id", "outcome", *CARD_NUMBERS)

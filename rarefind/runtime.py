@@ -17,6 +17,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_BROADCAST_BYTES = 64 * 1024**2
+BYTES_PER_BROADCAST_ROW = 64
 MAX_CONCURRENT_JOBS = 8
 
 _setup_lock = threading.Lock()
@@ -75,6 +77,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join, measure it, and mark it for broadcasting if its size allows.
+
+    Adaptive execution would decide the same, but only after shuffling the other side in vain. A
+    side that is too large is joined by a shuffle, whose skewed partitions are split adaptively.
+    """
+    stored = materialize(rows)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + BYTES_PER_BROADCAST_ROW
+    (n_bytes,) = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import this package even where it is not installed.
 

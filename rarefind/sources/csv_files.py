@@ -8,17 +8,19 @@ per file is gathered, so a file may be of any size.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.functions.csv_fields import present, split_fields, typed
-from rarefind.functions.labels import label_of_text
-from rarefind.runtime import MAX_BROADCAST_BYTES, materialize
+from rarefind.functions.labels import label_of_number, label_of_text
+from rarefind.runtime import broadcast_if_small, stacked
+from rarefind.sources.sinks import CSV_OPTIONS
 
 ACCEPTED = "accepted"
+MAX_COLUMNS = 10_000
 
 _NARROWEST_FIRST = ("boolean", "bigint", "double")
 _LATER_LINE = 2**63 - 1
@@ -32,18 +34,24 @@ class CsvColumn(NamedTuple):
     type_name: str
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A CSV file, or a folder of them, as a table of lines whose ``file_id`` is the file's path.
 
     Large files are still split among tasks, so ``line_no`` orders only the lines of a file's
-    first split, which is enough to find its header.
+    first split, which is enough to find its header. With ``multiline``, quoted fields may hold
+    line breaks; such files cannot be split, and all their records must be equally wide.
     """
+    if multiline:
+        files = spark.read.csv(path, multiLine=True, escape='"', mode="FAILFAST")
+        text = F.to_csv(F.struct(*files.columns), CSV_OPTIONS | {"quoteAll": "true"})
+    else:
+        files, text = spark.read.text(path), F.col("value")
     in_first_split = F.col("_metadata.file_block_start") == 0
     line_no = F.when(in_first_split, F.monotonically_increasing_id()).otherwise(_LATER_LINE)
-    return spark.read.text(path).select(
+    return files.select(
         F.col("_metadata.file_path").alias("file_id"),
         line_no.alias("line_no"),
-        F.col("value").alias("line_text"),
+        text.alias("line_text"),
     )
 
 
@@ -53,22 +61,18 @@ class CsvFiles:
 
     lines: DataFrame
     headers: DataFrame
-    header_bytes: int
 
     @classmethod
     def of(cls, lines: DataFrame) -> CsvFiles:
         first_filled = F.min(F.when(F.col("line_text") != "", F.col("line_no")))
-        firsts = lines.groupBy("file_id").agg(first_filled.alias("line_no"))
-        texts = lines.join(firsts, ["file_id", "line_no"], "left_semi").drop("line_no")
-        headers = materialize(
-            firsts.join(texts, "file_id", "left").select(
-                "file_id",
-                F.col("line_no").alias("header_no"),
-                split_fields(F.col("line_text")).alias("header"),
-            )
+        firsts = broadcast_if_small(lines.groupBy("file_id").agg(first_filled.alias("line_no")))
+        texts = lines.join(firsts, ["file_id", "line_no"], "left_semi")
+        headers = (
+            stacked([texts, firsts.where(F.col("line_no").isNull())])
+            .withColumn("header", split_fields(F.col("line_text")))
+            .select("file_id", F.col("line_no").alias("header_no"), "header")
         )
-        size = headers.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        return cls(lines, headers, size or 0)
+        return cls(lines, broadcast_if_small(headers))
 
     def column_types(self, target: str) -> DataFrame:
         """Per file and column, its values and gaps, the type that fits them all, and its role."""
@@ -96,15 +100,23 @@ class CsvFiles:
             .groupBy("column_name")
             .agg(F.min("at").alias("at"), *_fit_counts())
             .select("at", "column_name", _inferred_type())
+            .take(MAX_COLUMNS + 1)
         )
-        return [CsvColumn(name, name, type_name) for _, name, type_name in sorted(found.collect())]
-
-    def validate(self, target: str) -> DataFrame:
-        """Per file, its records by target value and a ``status``: 'accepted' or why it isn't."""
-        label = F.col("label")
+        if len(found) > MAX_COLUMNS:
+            raise ValueError(f"The files name over {MAX_COLUMNS} columns. Do they lack headers?")
+        return [CsvColumn(name, name, type_name) for _, name, type_name in sorted(found)]
+
+    def validate(self, target: str, allow_numbers: bool = False) -> DataFrame:
+        """Per file, its records by target value and a ``status``: 'accepted' or why it isn't.
+
+        With ``allow_numbers``, other spellings of the numbers 0 and 1, such as 1.0, are valid too.
+        """
+        label, parsed = F.col("label"), label_of_text(_field(target))
+        if allow_numbers:
+            parsed = F.coalesce(parsed, label_of_number(typed(_field(target), "double")))
         counted = (
             self._records()
-            .withColumn("label", label_of_text(_field(target)))
+            .withColumn("label", parsed)
             .groupBy("file_id")
             .agg(
                 F.count("*").alias("n_records"),
@@ -134,7 +146,8 @@ class CsvFiles:
     def accepted(self, verdicts: DataFrame) -> CsvFiles:
         """The files that ``validate`` accepted."""
         passed = verdicts.where(F.col("status") == ACCEPTED)
-        return replace(self, headers=self.headers.join(passed, "file_id", "left_semi"))
+        headers = self.headers.join(passed, "file_id", "left_semi")
+        return CsvFiles(self.lines, broadcast_if_small(headers))
 
     def load(self, columns: Sequence[CsvColumn]) -> DataFrame:
         """One row per record. Absent columns, and fields that don't fit their type, are null."""
@@ -149,11 +162,9 @@ class CsvFiles:
         )
 
     def _records(self) -> DataFrame:
-        """Headers too many to broadcast are joined by a shuffle that splits large files up."""
-        is_small = self.header_bytes <= MAX_BROADCAST_BYTES
         return (
             self.lines.where(F.col("line_text") != "")
-            .join(F.broadcast(self.headers) if is_small else self.headers, "file_id")
+            .join(self.headers, "file_id")
             .where(F.col("line_no") > F.col("header_no"))
             .select("file_id", "header", split_fields(F.col("line_text")).alias("fields"))
         )

@@ -18,7 +18,7 @@ from rarefind.operators.cleaning import (
 from rarefind.runtime import materialize
 from rarefind.sources.csv_files import ACCEPTED, CsvColumn, CsvFiles, read_lines
 
-FORMATS = ("csv", "csv_lines", "parquet", "table")
+FORMATS = ("csv", "multiline_csv", "csv_lines", "parquet", "table")
 
 # The columns that the jobs add to the rows; no feature may have one of these names.
 RESERVED_NAMES = frozenset(
@@ -102,7 +102,7 @@ def read_uploads(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate every file, then return the accepted files' typed records and all verdicts."""
     files = CsvFiles.of(lines)
-    verdicts = materialize(files.validate(target_header))
+    verdicts = materialize(files.validate(target_header, allow_numbers=not columns))
     accepted = files.accepted(verdicts)
     return accepted.load(columns or accepted.common_columns()), verdicts
 
@@ -124,6 +124,8 @@ def _read(spark: SparkSession, source: DataSource) -> tuple[DataFrame, DataFrame
             return spark.table(source.path), None
         case "csv":
             return _read_csv(read_lines(spark, source.path), source)
+        case "multiline_csv":
+            return _read_csv(read_lines(spark, source.path, multiline=True), source)
         case "csv_lines":
             return _read_csv(spark.read.parquet(source.path), source)
     raise ValueError(f"The format {source.format!r} is none of {FORMATS}.")

@@ -7,13 +7,15 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rarefind.runtime import scratch_path
+from rarefind.functions.matrices import in_chunks
+from rarefind.runtime import ship_library
 
-REPLAY_BATCHES = 3
+BACKFILL_BATCHES = 3
 
 # No row may be dropped for being late, so state has no expiry and has to live on disk.
 _STATE_DEFAULTS = {
@@ -41,18 +43,39 @@ class StreamJob(ABC):
     def result(self, spark: SparkSession) -> DataFrame:
         """The output as of the last batch."""
 
-    def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as '1 minute', or by default until no input is left."""
+    def start(
+        self, arriving: DataFrame, every: str | None = None, n_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at an interval such as '1 minute', or by default until no input is left.
+
+        The first start fixes the number of state partitions, by default the session's.
+        """
+        spark = arriving.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if n_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(n_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(arriving.sparkSession, _STATE_DEFAULTS):
+        with _temporarily(spark, settings):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, arriving: DataFrame) -> DataFrame:
+    def catch_up(self, arriving: DataFrame, n_partitions: int | None = None) -> DataFrame:
         """Process what has arrived, stop, and return the result."""
-        self.start(arriving).awaitTermination()
+        self.start(arriving, n_partitions=n_partitions).awaitTermination()
         return self.result(arriving.sparkSession)
 
+    def backfill(self, table: DataFrame, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
+        """Run a stored table through a new job in several batches, and return the result.
+
+        The file source cannot cut a file in two, so the rows are dealt unchanged into new files in
+        the job's ``landing`` folder. A stream of that folder carries on from there.
+        """
+        spark, landing = table.sparkSession, f"{self.folder}/landing"
+        files_per_batch = max(2, table.rdd.getNumPartitions())
+        table.repartition(n_batches * files_per_batch).write.parquet(landing)
+        arriving = file_stream(spark, landing, table.schema, files_per_batch)
+        return self.catch_up(arriving, max(files_per_batch, spark.sparkContext.defaultParallelism))
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
@@ -62,25 +85,32 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a job from history.
+def first_arrivals(arriving: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, however far apart its copies arrive.
 
-    The file source cannot cut a file in two, so the rows are dealt unchanged into new files.
+    On a stream Spark shuffles every row before it drops any, so a flood of copies would land in
+    one task. Each task therefore first removes the copies among its own rows.
     """
-    spark = table.sparkSession
-    landing, files_per_batch = scratch_path(spark, "replay"), max(2, table.rdd.getNumPartitions())
-    table.repartition(n_batches * files_per_batch).write.parquet(landing)
-    return file_stream(spark, landing, table.schema, files_per_batch)
+    ship_library(arriving.sparkSession)
+
+    def thin(batches):
+        for chunk in in_chunks(batches):
+            yield chunk.take(pc.index_in(pc.unique(chunk[key]), chunk[key]))
+
+    return arriving.mapInArrow(thin, arriving.schema).dropDuplicates([key])
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session doesn't have; a query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a starting query to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

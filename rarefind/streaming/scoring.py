@@ -15,9 +15,26 @@ from rarefind.functions.amounts import hour_number
 from rarefind.models.fraud_model import FraudModel
 from rarefind.operators.cleaning import latest_rows, nan_to_null
 from rarefind.sources.tables import DELIVERY_ORDER
-from rarefind.streaming.job import StreamJob
+from rarefind.streaming.job import StreamJob, first_arrivals
 from rarefind.streaming.tables import KeyedTable
 
+_ALERT_COLUMNS = (
+    "delivery_id",
+    "txn_id",
+    "merchant_id",
+    "predicted_probability",
+    "anomaly_score",
+    "anomaly_flag",
+)
+_SCORE_COLUMNS = (
+    "txn_id",
+    *DELIVERY_ORDER,
+    "amount",
+    "anomaly_score",
+    "predicted_probability",
+    "predicted_label",
+)
+
 
 @dataclass(frozen=True, eq=False)
 class FraudAlerts(StreamJob):
@@ -27,16 +44,9 @@ class FraudAlerts(StreamJob):
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         # Repeats are removed after scoring, so that the state holds only the alerts' ids.
-        alerts = (
-            self.model.transform(arriving)
-            .where(F.col("predicted_label") == 1)
-            .select(
-                *("delivery_id", "txn_id", "merchant_id"),
-                *("predicted_probability", "anomaly_score", "anomaly_flag"),
-            )
-            .dropDuplicates(["delivery_id"])
-        )
-        return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+        alerts = self.model.transform(arriving).where(F.col("predicted_label") == 1)
+        writer = first_arrivals(alerts.select(*_ALERT_COLUMNS), "delivery_id").writeStream
+        return writer.format("parquet").option("path", f"{self.folder}/alerts")
 
     def result(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/alerts")
@@ -53,10 +63,7 @@ class LatestScores(StreamJob):
         return KeyedTable(f"{self.folder}/scores", "txn_id", DELIVERY_ORDER)
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        scores = self.model.transform(nan_to_null(arriving)).select(
-            *("txn_id", *DELIVERY_ORDER, "amount"),
-            *("anomaly_score", "predicted_probability", "predicted_label"),
-        )
+        scores = self.model.transform(nan_to_null(arriving)).select(*_SCORE_COLUMNS)
         return scores.writeStream.foreachBatch(self._upsert)
 
     def result(self, spark: SparkSession) -> DataFrame:
@@ -77,14 +84,12 @@ class AlertRates(StreamJob):
         return KeyedTable(f"{self.folder}/hours", "hour_no", ["n_deliveries"])
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
+        hour_no = hour_number(F.col("time_s")).alias("hour_no")
+        scores = self.model.transform(arriving).select(
+            "delivery_id", hour_no, "anomaly_flag", "predicted_label", "predicted_probability"
+        )
         hours = (
-            self.model.transform(arriving)
-            .select(
-                "delivery_id",
-                hour_number(F.col("time_s")).alias("hour_no"),
-                *("anomaly_flag", "predicted_label", "predicted_probability"),
-            )
-            .dropDuplicates(["delivery_id"])
+            first_arrivals(scores, "delivery_id")
             .groupBy("hour_no")
             .agg(
                 F.count("*").alias("n_deliveries"),

@@ -12,7 +12,7 @@ from rarefind.functions.amounts import day_number
 from rarefind.models.amounts import HourlyFeatures, hour_totals
 from rarefind.operators.cleaning import checked_label, count_copies, missing_cells
 from rarefind.runtime import small_table
-from rarefind.streaming.job import StreamJob
+from rarefind.streaming.job import StreamJob, first_arrivals
 from rarefind.streaming.tables import BatchFolders
 
 
@@ -98,7 +98,7 @@ class HourlyAmountMeans(StreamJob):
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         needed = arriving.select(self.id_column, self.amount_column, self.time_column)
-        distinct = needed.dropDuplicates([self.id_column])
+        distinct = first_arrivals(needed, self.id_column)
         totals = hour_totals(distinct, self.amount_column, self.time_column)
         return totals.writeStream.outputMode("complete").foreachBatch(self._publish)
 

@@ -66,6 +66,13 @@ def test_files_are_united_by_column_name_whatever_their_encoding(spark, tmp_path
     ]
 
 
+def test_line_breaks_in_quotes_and_targets_written_as_decimals(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('note,x,Class\n" two\n""lines"" \\",1,1.0\n\n,NA,0.0\n')
+    data = load_labelled(spark, DataSource(str(tmp_path), format="multiline_csv"))
+    found = sorted(data.rows.select("label", "note", "x").collect())
+    assert found == [(0, None, None), (1, ' two\n"lines" \\', 1)]
+
+
 @pytest.mark.parametrize(
     ("text", "error", "message"),
     [

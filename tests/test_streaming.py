@@ -10,7 +10,7 @@ from rarefind.models.published import published_model
 from rarefind.queries import streams_sql
 from rarefind.runtime import small_table
 from rarefind.sources.tables import SCHEMAS, read_table, table_path
-from rarefind.streaming.job import file_stream, replay
+from rarefind.streaming.job import file_stream
 from rarefind.streaming.monitoring import ThresholdMonitor
 from rarefind.streaming.scoring import AlertRates, FraudAlerts, LatestScores
 from rarefind.streaming.tables import KeyedTable
@@ -54,7 +54,7 @@ def test_restarts_and_a_repeated_batch_lose_and_double_nothing(spark, tiny_dir,
 def test_the_training_table_holds_each_row_once(spark, tiny_dir, tmp_path):
     cards = read_table(spark, tiny_dir, "card_txns")
     job = TrainingTable(str(tmp_path), *CARD_COLUMNS)
-    job.catch_up(replay(cards.union(cards)))
+    job.backfill(cards.union(cards))
     assert len(job.rows.paths(spark)) == 3
     stored = job.rows.everything(spark).select("txn_id")
     assert sorted(stored.collect()) == sorted(cards.select("txn_id").distinct().collect())
@@ -64,7 +64,7 @@ def test_a_target_that_is_not_binary_stops_the_ingest(spark, tmp_path):
     rows = spark.range(9).selectExpr("id AS txn_id", "2 AS class_label", "0D AS time_s")
     job = TrainingTable(str(tmp_path), *CARD_COLUMNS)
     with pytest.raises(StreamingQueryException, match="not binary"):
-        job.catch_up(replay(rows))
+        job.backfill(rows)
     assert not job.rows.paths(spark)
 
 

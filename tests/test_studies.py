@@ -22,6 +22,8 @@ from rarefind.runtime import small_table
 from rarefind.sources.datasets import DataSource, load_labelled
 from tests.support import average_precision, distinct_table, frame, read_csv_folder, roc_area
 
+pytestmark = pytest.mark.slow
+
 SMALL = Settings(classifier=BoostingParams(16, 3, 0.3), isolation_trees=30)
 SEARCH = Search(3, {"n_estimators": (1, 12), "max_depth": (1, 3), "subsample": (0.8,)})
 

@@ -32,6 +32,8 @@ from tests.support import (
     with_amount_features,
 )
 
+pytestmark = pytest.mark.slow
+
 SMALL = Settings(
     classifier=BoostingParams(n_estimators=20, max_depth=3, learning_rate=0.3),
     isolation_trees=30,
