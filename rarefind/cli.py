@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -32,7 +33,11 @@ _SHOWN_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the start of its result."""
     args = _parser().parse_args(argv)
-    args.job(build_session(), args).show(_SHOWN_ROWS, truncate=False)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session()
+    spark.sparkContext.setLogLevel("WARN")
+    args.job(spark, args).show(_SHOWN_ROWS, truncate=False)
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:

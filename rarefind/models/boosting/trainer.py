@@ -8,6 +8,7 @@ passes, and a DataFrame pass costs several times as much to plan and start.
 
 from __future__ import annotations
 
+import logging
 import math
 import pickle
 from collections import defaultdict
@@ -43,6 +44,8 @@ _ROWS_WORTH_A_TASK = 30_000
 _TREES_WORTH_AN_UPDATE = 4
 _UPDATES_PER_CHECKPOINT = 8
 
+_log = logging.getLogger(__name__)
+
 
 def fit_boosters(tasks: Sequence[BoostingTask]) -> list[BoostedTrees]:
     """Train all models together, in as many passes as the longest one needs alone."""
@@ -112,6 +115,7 @@ class BoostingRun:
         if self._blocks.isCheckpointed():
             discard_checkpoint(self._spark, self._checkpointed)
             self._checkpointed = self._blocks
+            _log.info("Trees grown so far: %s", [grower.n_trees for grower in self._growers])
 
     def _measure(self, requests: dict[int, LevelRequest]) -> dict[int, Sums]:
         answers = self._blocks.mapPartitions(partial(measure, requests))

@@ -1,19 +1,21 @@
-"""A fitted forest, and scoring rows by joining them with its subtrees."""
+"""A fitted forest, and scoring rows with it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import partial
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarefind.functions.matrices import on_features
 from rarefind.models.binning import Binning
 from rarefind.models.forest.routing import binned, chunks, rows_by_leaf
-from rarefind.models.trees import Tree, branches, node_table, read_trees
+from rarefind.models.trees import Lookup, Tree, node_table, read_trees
 from rarefind.runtime import materialize
 from rarefind.sources.sinks import write_table
 from rarefind.sources.storage import read_document, write_document
@@ -24,6 +26,9 @@ SUBTREE_SCHEMA = (
     "lefts array<int>, fraud_shares array<double>, gains array<double>"
 )
 
+# At 18 bytes per node, a forest of this size is a broadcast of 180 MB.
+MAX_BROADCAST_NODES = 10_000_000
+
 # Votes are added as whole numbers, so that their sum doesn't depend on their order.
 _VOTE_UNIT = 2**40
 
@@ -39,18 +44,10 @@ class RandomForest:
     kind: ClassVar[str] = "random_forest"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_probability``. Rows that fall into the same bins are scored once."""
-        with_bins = rows.select("*", binned(rows.sparkSession, self.binning))
-        keyed = materialize(with_bins.withColumn("bins_key", F.unhex(F.md5("bins"))))
-        mean_vote = F.sum("vote") / (_VOTE_UNIT * len(self.crowns))
-        probabilities = (
-            self._parcels(keyed.select("bins_key", "bins").distinct())
-            .join(self.subtrees.drop("gains"), ["tree_id", "stem"], "left")
-            .mapInArrow(_votes, "bins_key binary, vote bigint")
-            .groupBy("bins_key")
-            .agg(mean_vote.alias("predicted_probability"))
-        )
-        return keyed.join(probabilities, "bins_key").drop("bins_key", "bins")
+        """Add ``predicted_probability``, by broadcasting a small forest or joining a large one."""
+        (n_nodes,) = self.subtrees.agg(F.zeroifnull(F.sum(F.size("slots")))).first()
+        is_small = n_nodes <= MAX_BROADCAST_NODES
+        return self._by_broadcast(rows) if is_small else self._by_join(rows)
 
     def split_gains(self, spark: SparkSession) -> DataFrame:
         """Per ``slot``, its splits and as ``gain`` its summed shares of the trees' purity gains."""
@@ -81,12 +78,36 @@ class RandomForest:
             materialize(spark.read.schema(SUBTREE_SCHEMA).parquet(f"{folder}/subtrees")),
         )
 
+    def _crown_lookups(self) -> list[Lookup]:
+        return [Lookup.of(crown) for crown in self.crowns]
+
+    def _by_broadcast(self, rows: DataFrame) -> DataFrame:
+        subtrees = {
+            (row["tree_id"].as_py(), row["stem"].as_py()): _Subtree.of(row)
+            for batch in self.subtrees.drop("gains").toArrow().to_batches()
+            for row in batch.to_struct_array()
+        }
+        mean_vote = partial(_mean_vote, self.binning, self._crown_lookups(), subtrees)
+        return rows.withColumn("predicted_probability", on_features(rows.sparkSession, mean_vote))
+
+    def _by_join(self, rows: DataFrame) -> DataFrame:
+        """Send the rows to their subtrees; rows that fall into the same bins travel only once."""
+        with_bins = rows.select("*", binned(rows.sparkSession, self.binning))
+        keyed = materialize(with_bins.withColumn("bins_key", F.unhex(F.md5("bins"))))
+        mean_vote = F.sum("vote") / (_VOTE_UNIT * len(self.crowns))
+        probabilities = (
+            self._parcels(keyed.select("bins_key", "bins").distinct())
+            .join(self.subtrees.drop("gains"), ["tree_id", "stem"], "left")
+            .mapInArrow(_votes, "bins_key binary, vote bigint")
+            .groupBy("bins_key")
+            .agg(mean_vote.alias("predicted_probability"))
+        )
+        return keyed.join(probabilities, "bins_key").drop("bins_key", "bins")
+
     def _parcels(self, distinct: DataFrame) -> DataFrame:
         """Per chunk of rows and crown leaf, the rows that reach the leaf and its fraud share."""
         n_features = self.binning.n_features
-        crowns = distinct.sparkSession.sparkContext.broadcast(
-            [(branches(tree), [node.leaf_value for node in tree]) for tree in self.crowns]
-        )
+        crowns = distinct.sparkSession.sparkContext.broadcast(self._crown_lookups())
 
         def send(batches):
             for chunk, matrix in chunks(batches, n_features):
@@ -108,28 +129,54 @@ class RandomForest:
         return distinct.mapInArrow(send, schema)
 
 
+class _Subtree(NamedTuple):
+    slots: np.ndarray
+    first_right_bins: np.ndarray
+    lefts: np.ndarray
+    fraud_shares: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> _Subtree:
+        return cls(*(row[name].values.to_numpy() for name in cls._fields))
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """The fraud share of the leaf that each row of a rows-by-features matrix reaches."""
+        reached, moving = np.zeros(len(bins), dtype=np.intp), np.arange(len(bins))
+        while len(moving := moving[self.lefts[reached[moving]] >= 0]):
+            at = reached[moving]
+            goes_right = bins[moving, self.slots[at]] >= self.first_right_bins[at]
+            reached[moving] = self.lefts[at] + goes_right
+        return self.fraud_shares[reached]
+
+
+def _as_votes(fraud_shares: np.ndarray) -> np.ndarray:
+    return np.rint(fraud_shares * _VOTE_UNIT).astype(np.int64)
+
+
+def _mean_vote(
+    binning: Binning,
+    crowns: Sequence[Lookup],
+    subtrees: Mapping[tuple[int, int], _Subtree],
+    columns: np.ndarray,
+) -> np.ndarray:
+    bins = binning.bins(columns.T)
+    by_row, everyone = bins.T.copy(), np.arange(bins.shape[1])
+    votes = np.zeros(len(everyone), dtype=np.int64)
+    for tree_id, (crown, fraud_shares) in enumerate(crowns):
+        for stem, rows in rows_by_leaf(crown, bins, everyone):
+            below = subtrees.get((tree_id, stem))
+            votes[rows] += _as_votes(below.predict(by_row[rows]) if below else fraud_shares[stem])
+    return votes / (_VOTE_UNIT * len(crowns))
+
+
 def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One vote per row of each parcel: by its subtree, or by its crown leaf if that has none."""
     for batch in batches:
         for parcel in batch.to_struct_array():
             keys = parcel["keys"].values
             if parcel["slots"].is_valid:
-                matrix = np.frombuffer(parcel["rows"].as_buffer(), np.uint8).reshape(len(keys), -1)
-                arrays = ("slots", "first_right_bins", "lefts", "fraud_shares")
-                *splits, fraud_shares = (parcel[name].values.to_numpy() for name in arrays)
-                shares = fraud_shares[_descend(matrix, *splits)]
+                bins = np.frombuffer(parcel["rows"].as_buffer(), np.uint8).reshape(len(keys), -1)
+                shares = _Subtree.of(parcel).predict(bins)
             else:
                 shares = np.full(len(keys), parcel["fraud_share"].as_py())
-            votes = np.rint(shares * _VOTE_UNIT).astype(np.int64)
-            yield pa.record_batch({"bins_key": keys, "vote": votes})
-
-
-def _descend(
-    matrix: np.ndarray, slots: np.ndarray, first_right_bins: np.ndarray, lefts: np.ndarray
-) -> np.ndarray:
-    """The position of the leaf that each row reaches in a tree of any depth."""
-    reached, moving = np.zeros(len(matrix), dtype=np.intp), np.arange(len(matrix))
-    while len(moving := moving[lefts[reached[moving]] >= 0]):
-        at = reached[moving]
-        reached[moving] = lefts[at] + (matrix[moving, slots[at]] >= first_right_bins[at])
-    return reached
+            yield pa.record_batch({"bins_key": keys, "vote": _as_votes(shares)})

@@ -64,7 +64,8 @@ class Sketch(NamedTuple):
             return cls(n_missing, n_below)
         _, _, sizes, means, variances, lows, highs, points = zip(*(p for p in parts if p.n_values))
         mean = np.average(means, weights=sizes)
-        variance = np.average(variances + (means - mean) ** 2, weights=sizes)
+        with np.errstate(invalid="ignore"):
+            variance = np.average(variances + (means - mean) ** 2, weights=sizes)
 
         lengths, pooled = list(map(len, points)), np.concatenate(points)
         order = pooled.argsort()

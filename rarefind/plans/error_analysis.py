@@ -31,7 +31,7 @@ def analyze_errors(
     numeric, _ = column_roles(prepared.data.rows.schema, prepared.data.features)
     derived = derived_features(numeric)
     judged = with_outcome(classify(hybrid, prepared.test)).select(
-        *prepared.references,
+        *prepared.id_columns,
         *map(quoted, [*prepared.data.features, *derived]),
         *("true_label", "predicted_label", "predicted_probability", "outcome"),
     )

@@ -42,9 +42,9 @@ class PreparedData:
         return self.rows.where(F.col("split") == "test")
 
     @property
-    def references(self) -> list[str]:
-        """The data's reference columns, ready to be selected."""
-        return [quoted(name) for name in self.data.references]
+    def id_columns(self) -> list[str]:
+        """The columns that identify a row to a reader, ready to be selected."""
+        return [quoted(name) for name in self.data.id_columns]
 
     def summary(self) -> dict[str, Any]:
         """The profile of the data set, of its split and of the matrix."""
@@ -84,7 +84,7 @@ def write_matrices(
 ) -> DataFrame:
     """Write the matrices by ``split``, their feature names, the preprocessor and a summary."""
     prepared = prepare(load_labelled(spark, source), settings)
-    matrix = prepared.rows.select(*prepared.references, "label", "features", "split")
+    matrix = prepared.rows.select(*prepared.id_columns, "label", "features", "split")
     layout = prepared.preprocessor.layout(spark).orderBy("slot")
     written, *_ = concurrently(
         spark,
@@ -95,4 +95,4 @@ def write_matrices(
             lambda: write_document(spark, prepared.summary(), f"{output_dir}/dataset_summary.json"),
         ],
     )
-    return written.select(*prepared.references, "label", "split", "features")
+    return written.select(*prepared.id_columns, "label", "split", "features")

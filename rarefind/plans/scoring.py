@@ -34,11 +34,13 @@ def score_table(
 ) -> DataFrame:
     """Write and return one prediction per distinct row, replacing earlier ``scores``.
 
+    Each prediction comes with the columns in ``keep``, or with its whole row if none is named.
+
     Raises:
         KeyError: the rows lack a column that the model needs.
     """
     scores = model.transform(distinct_rows(raw)).select(
-        *map(quoted, keep),
+        *map(quoted, keep or raw.columns),
         *(ANOMALY_FEATURES if model.detector else ()),
         "predicted_probability",
         "predicted_label",

@@ -47,10 +47,10 @@ def train_and_evaluate(
     """
     prepared = prepare_hybrid(load_labelled(spark, source), settings)
     models = fit_models(prepared)
-    predictions = materialize(predict(models, prepared.test, prepared.references))
+    predictions = materialize(predict(models, prepared.test, prepared.id_columns))
     run = TrainedRun(prepared, models, predictions, materialize(evaluate(predictions, ["model"])))
 
-    hybrid, tables, references = models["hybrid"], f"{output_dir}/tables", prepared.references
+    hybrid, tables, id_columns = models["hybrid"], f"{output_dir}/tables", prepared.id_columns
     explained, projected = (
         capped_sample(prepared.test, size, settings.seed)
         for size in (settings.explanation_sample_size, settings.projection_sample_size)
@@ -64,8 +64,8 @@ def train_and_evaluate(
             partial(_write_comparison, run.metrics, tables),
             partial(_write_hybrid_tables, spark, run, tables),
             partial(write_curves, predictions, ["model"], tables),
-            partial(write_projection, prepared.train, projected, references, tables),
-            partial(write_explanations, hybrid, explained, references, settings.seed, tables),
+            partial(write_projection, prepared.train, projected, id_columns, tables),
+            partial(write_explanations, hybrid, explained, id_columns, settings.seed, tables),
         ],
     )
     return run

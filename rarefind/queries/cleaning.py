@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,15 @@ from rarefind.sources.sinks import as_document
 from rarefind.sources.storage import write_document
 from rarefind.sources.tables import read_table
 
-_EXCLUDED_COLUMNS = ("txn_id", "time_s", "no_such_column")
 
+def drop_duplicate_rows(
+    spark: SparkSession, data_dir: str, excluded: Sequence[str] = ("txn_id", "time_s")
+) -> DataFrame:
+    """The distinct card rows with their copies.
 
-def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct card rows with their copies; excluded columns are dropped only afterwards."""
-    return count_copies(read_table(spark, data_dir, "card_txns")).drop(*_EXCLUDED_COLUMNS)
+    The excluded columns are dropped only afterwards, and unknown names among them are ignored.
+    """
+    return count_copies(read_table(spark, data_dir, "card_txns")).drop(*excluded)
 
 
 def coerce_binary_target(spark: SparkSession, data_dir: str) -> DataFrame:

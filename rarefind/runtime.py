@@ -77,6 +77,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table is small enough to be sent to every executor."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + BYTES_PER_BROADCAST_ROW
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute one side of a join, measure it, and mark it for broadcasting if its size allows.
 
@@ -84,9 +90,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     side that is too large is joined by a shuffle, whose skewed partitions are split adaptively.
     """
     stored = materialize(rows)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + BYTES_PER_BROADCAST_ROW
-    (n_bytes,) = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def ship_library(spark: SparkSession) -> None:

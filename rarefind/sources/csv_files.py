@@ -8,7 +8,7 @@ per file is gathered, so a file may be of any size.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rarefind.functions.csv_fields import present, split_fields, typed
 from rarefind.functions.labels import label_of_number, label_of_text
-from rarefind.runtime import broadcast_if_small, stacked
+from rarefind.runtime import fits_broadcast, materialize, stacked
 from rarefind.sources.sinks import CSV_OPTIONS
 
 ACCEPTED = "accepted"
@@ -61,18 +61,20 @@ class CsvFiles:
 
     lines: DataFrame
     headers: DataFrame
+    has_few_headers: bool
 
     @classmethod
     def of(cls, lines: DataFrame) -> CsvFiles:
         first_filled = F.min(F.when(F.col("line_text") != "", F.col("line_no")))
-        firsts = broadcast_if_small(lines.groupBy("file_id").agg(first_filled.alias("line_no")))
-        texts = lines.join(firsts, ["file_id", "line_no"], "left_semi")
-        headers = (
+        firsts = materialize(lines.groupBy("file_id").agg(first_filled.alias("line_no")))
+        wanted = F.broadcast(firsts) if fits_broadcast(firsts) else firsts
+        texts = lines.join(wanted, ["file_id", "line_no"], "left_semi")
+        headers = materialize(
             stacked([texts, firsts.where(F.col("line_no").isNull())])
             .withColumn("header", split_fields(F.col("line_text")))
             .select("file_id", F.col("line_no").alias("header_no"), "header")
         )
-        return cls(lines, broadcast_if_small(headers))
+        return cls(lines, headers, fits_broadcast(headers))
 
     def column_types(self, target: str) -> DataFrame:
         """Per file and column, its values and gaps, the type that fits them all, and its role."""
@@ -146,8 +148,7 @@ class CsvFiles:
     def accepted(self, verdicts: DataFrame) -> CsvFiles:
         """The files that ``validate`` accepted."""
         passed = verdicts.where(F.col("status") == ACCEPTED)
-        headers = self.headers.join(passed, "file_id", "left_semi")
-        return CsvFiles(self.lines, broadcast_if_small(headers))
+        return replace(self, headers=self.headers.join(passed, "file_id", "left_semi"))
 
     def load(self, columns: Sequence[CsvColumn]) -> DataFrame:
         """One row per record. Absent columns, and fields that don't fit their type, are null."""
@@ -162,9 +163,10 @@ class CsvFiles:
         )
 
     def _records(self) -> DataFrame:
+        """Headers too many to broadcast are joined by a shuffle that splits large files up."""
         return (
             self.lines.where(F.col("line_text") != "")
-            .join(self.headers, "file_id")
+            .join(F.broadcast(self.headers) if self.has_few_headers else self.headers, "file_id")
             .where(F.col("line_no") > F.col("header_no"))
             .select("file_id", "header", split_fields(F.col("line_text")).alias("fields"))
         )

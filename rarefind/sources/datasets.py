@@ -59,14 +59,14 @@ class LabelledData:
     """Distinct rows with ``row_id``, ``label``, ``missing_cells``, ``copies`` and raw features.
 
     Attributes:
-        references: the columns by which a reader of predictions recognises a row.
+        id_columns: the columns by which a reader of predictions recognises a row.
         n_columns: the number of columns in the source.
         refused_files: for CSV input, the files that were left out, with the reason.
     """
 
     rows: DataFrame
     features: list[str]
-    references: list[str]
+    id_columns: list[str]
     n_columns: int
     refused_files: DataFrame | None = None
 
@@ -80,10 +80,10 @@ def load_labelled(spark: SparkSession, source: DataSource) -> LabelledData:
     """
     raw, refused_files = _read(spark, source)
     label = checked_label(raw, source.target)
-    references = list(dict.fromkeys([source.id_column or "row_id", *source.keep_columns]))
+    id_columns = list(dict.fromkeys([source.id_column or "row_id", *source.keep_columns]))
     no_features = {source.target, *source.drop_columns, source.id_column, *source.keep_columns}
     features = [name for name in raw.columns if name not in no_features]
-    carried = [name for name in references if name != "row_id"] + features
+    carried = [name for name in id_columns if name != "row_id"] + features
     if clashing := [name for name in carried if name.lower() in RESERVED_NAMES]:
         raise ValueError(f"Rename or drop the columns {clashing}; the jobs use these names.")
 
@@ -94,7 +94,7 @@ def load_labelled(spark: SparkSession, source: DataSource) -> LabelledData:
         missing_cells(raw.columns).alias("missing_cells"),
     )
     rows = materialize(count_copies(narrowed))
-    return LabelledData(rows, features, references, len(raw.columns), refused_files)
+    return LabelledData(rows, features, id_columns, len(raw.columns), refused_files)
 
 
 def read_uploads(

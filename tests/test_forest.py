@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from rarefind.models.forest import ForestParams, RandomForest, fit_forest
+from rarefind.models.forest import ForestParams, RandomForest, fit_forest, model
 from rarefind.models.forest.splits import best_split, count_bins
 from tests.support import feature_rows, frame, nonlinear_problem, roc_area
 
@@ -15,6 +15,11 @@ def forest(spark):
     return fit_forest(feature_rows(spark, MATRIX, LABELS), ForestParams(n_trees=20), 42)
 
 
+@pytest.fixture(params=[model.MAX_BROADCAST_NODES, -1], ids=["broadcast", "join"])
+def either_way_of_scoring(request, monkeypatch):
+    monkeypatch.setattr(model, "MAX_BROADCAST_NODES", request.param)
+
+
 def probabilities(spark, forest, matrix):
     return frame(forest.transform(feature_rows(spark, matrix)), "row_id").predicted_probability
 
@@ -60,6 +65,7 @@ def test_a_split_has_the_least_weighted_gini_impurity():
     assert split.left == (draws[left & ~is_fraud].sum(), draws[left & is_fraud].sum(), left.sum())
 
 
+@pytest.mark.usefixtures("either_way_of_scoring")
 def test_predictions_are_the_mean_leaf_share_and_generalise(spark, forest):
     matrix, labels = nonlinear_problem(600, seed=1)
     matrix[1::3] = matrix[1]
@@ -93,6 +99,7 @@ def test_depth_is_unlimited_unless_a_limit_is_set(spark):
     assert walk(fit_forest(rows, ForestParams(n_trees=3, max_depth=4), 42), probe)[1].max() == 4
 
 
+@pytest.mark.usefixtures("either_way_of_scoring")
 def test_equal_rows_give_the_balanced_share(spark):
     matrix = np.ones((200, 4))
     rows = feature_rows(spark, matrix, [1] * 30 + [0] * 170)

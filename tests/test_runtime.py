@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from rarefind.runtime import concurrently, scratch_path, shared_folder
+from rarefind import runtime
+from rarefind.runtime import broadcast_if_small, concurrently, scratch_path, shared_folder
 
 
 def cluster_session(checkpoint_dir):
@@ -31,6 +32,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session(None))
 
 
+@pytest.mark.parametrize(("n_rows", "is_marked"), [(0, True), (10, True), (100, False)])
+def test_only_a_side_measured_as_small_is_broadcast(spark, monkeypatch, capsys, n_rows, is_marked):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    joined = spark.range(1000).join(broadcast_if_small(spark.range(n_rows)), "id")
+    joined.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_marked
+    assert joined.count() == n_rows
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
