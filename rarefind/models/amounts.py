@@ -27,9 +27,11 @@ def amount_and_time(numeric_features: Sequence[str]) -> tuple[str | None, str |
 
 
 def derived_features(numeric_features: Sequence[str]) -> list[str]:
-    """The names that deriving adds to the given features."""
+    """The names that deriving adds. A given feature of the same name is replaced."""
     amount, time = amount_and_time(numeric_features)
     derived = (AMOUNT_FEATURES if amount else ()) + (HOURLY_FEATURES if time else ())
+    if clashing := [name for name in set(numeric_features) - {*derived} if name.lower() in derived]:
+        raise ValueError(f"Rename or drop {clashing}; Spark cannot tell them from {derived}.")
     return [name for name in derived if name not in numeric_features]
 
 

@@ -92,17 +92,17 @@ class RandomForest:
 
     def _by_join(self, rows: DataFrame) -> DataFrame:
         """Send the rows to their subtrees; rows that fall into the same bins travel only once."""
-        with_bins = rows.select("*", binned(rows.sparkSession, self.binning))
-        keyed = materialize(with_bins.withColumn("bins_key", F.unhex(F.md5("bins"))))
+        with_bins = rows.withColumn("_bins", binned(rows.sparkSession, self.binning))
+        keyed = materialize(with_bins.withColumn("bins_key", F.unhex(F.md5("_bins"))))
         mean_vote = F.sum("vote") / (_VOTE_UNIT * len(self.crowns))
         probabilities = (
-            self._parcels(keyed.select("bins_key", "bins").distinct())
+            self._parcels(keyed.selectExpr("bins_key", "_bins AS bins").distinct())
             .join(self.subtrees.drop("gains"), ["tree_id", "stem"], "left")
             .mapInArrow(_votes, "bins_key binary, vote bigint")
             .groupBy("bins_key")
             .agg(mean_vote.alias("predicted_probability"))
         )
-        return keyed.join(probabilities, "bins_key").drop("bins_key", "bins")
+        return keyed.join(probabilities, "bins_key").drop("bins_key", "_bins")
 
     def _parcels(self, distinct: DataFrame) -> DataFrame:
         """Per chunk of rows and crown leaf, the rows that reach the leaf and its fraud share."""

@@ -33,7 +33,10 @@ def analyze_errors(
     judged = with_outcome(classify(hybrid, prepared.test)).select(
         *prepared.id_columns,
         *map(quoted, [*prepared.data.features, *derived]),
-        *("true_label", "predicted_label", "predicted_probability", "outcome"),
+        "true_label",
+        "predicted_label",
+        "predicted_probability",
+        "outcome",
     )
     rows = write_table(judged, output_dir, "error_rows")
     counts = outcome_counts(rows, [])

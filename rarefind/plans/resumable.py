@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict
 from typing import Any
 
@@ -26,7 +25,7 @@ def boost_resumably(
     data: LabelledData,
     output_dir: str,
     settings: Settings = DEFAULTS,
-    stop_after: float = math.inf,
+    stop_after: int | None = None,
     trees_per_save: int = TREES_PER_SAVE,
 ) -> FraudModel:
     """Fit class-weighted boosted trees on all rows, starting from any progress in ``output_dir``.
@@ -43,7 +42,7 @@ def boost_resumably(
     preprocessor = model.preprocessor if model else Preprocessor.fit(data.rows, data.features)
     grown = model.classifier.trees if model else []
 
-    goal = min(stop_after, params.n_estimators)
+    goal = min(stop_after or params.n_estimators, params.n_estimators)
     if len(grown) < goal:
         rows = TrainingSet.of(preprocessor.transform(data.rows))
         with BoostingRun([BoostingTask(rows, params, settings.seed, grown=grown)]) as run:

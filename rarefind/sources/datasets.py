@@ -23,7 +23,7 @@ FORMATS = ("csv", "multiline_csv", "csv_lines", "parquet", "table")
 # The columns that the jobs add to the rows; no feature may have one of these names.
 RESERVED_NAMES = frozenset(
     "row_id label copies missing_cells split fold features hot_indexes mean_path anomaly_score "
-    "anomaly_flag true_label predicted_label predicted_probability".split()
+    "anomaly_flag true_label predicted_label predicted_probability outcome".split()
 )
 
 _EXAMPLES_IN_ERRORS = 5

@@ -41,8 +41,12 @@ class TrainingTable(StreamJob):
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.profiles.latest(spark).selectExpr(
-            *("day_no", "n_rows", "n_positive", "n_positive / n_rows AS positive_class_rate"),
-            *("missing_values_total", "duplicate_rows_removed"),
+            "day_no",
+            "n_rows",
+            "n_positive",
+            "n_positive / n_rows AS positive_class_rate",
+            "missing_values_total",
+            "duplicate_rows_removed",
         )
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
