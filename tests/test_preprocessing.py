@@ -80,6 +80,9 @@ def test_unusable_input_is_refused_clearly(spark, monkeypatch):
         Preprocessor.fit(rows, ["none"])
     with pytest.raises(ValueError, match="infinite"):
         Preprocessor.fit(rows, ["big"])
+    with pytest.raises(ValueError, match="Rename or drop.*Hour"):
+        timed = rows.selectExpr("id AS Amount", "id AS Time", "id AS Hour")
+        Preprocessor.fit(timed, timed.columns)
     monkeypatch.setattr(preprocessor, "MAX_DENSE_FEATURES", 10)
     with pytest.raises(ValueError, match="identifiers.*'code': 20"):
         fitted.transform(rows)
