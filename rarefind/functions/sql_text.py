@@ -14,6 +14,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """A name for a working column that differs from all taken ones, whatever their case."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def double(value: float) -> str:
     """A double literal that keeps every bit."""
     return f"double('{float(value)!r}')"

@@ -71,6 +71,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -83,14 +88,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_fits(stored: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read, and mark it for broadcasting if its size allows."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute one side of a join, measure it, and mark it for broadcasting if its size allows.
 
     Adaptive execution would decide the same, but only after shuffling the other side in vain. A
     side that is too large is joined by a shuffle, whose skewed partitions are split adaptively.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    return broadcast_if_fits(materialize(rows))
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -9,27 +9,28 @@ from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
 def write_document(spark: SparkSession, document: Any, path: str) -> None:
     """Write one JSON file. NaN is refused, since it is not valid JSON."""
     content = json.dumps(document, indent=2, allow_nan=False) + "\n"
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content.encode())
@@ -39,7 +40,7 @@ def write_document(spark: SparkSession, document: Any, path: str) -> None:
 
 def read_document(spark: SparkSession, path: str) -> Any:
     """Read one JSON file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -50,5 +51,5 @@ def read_document(spark: SparkSession, path: str) -> Any:
 def discard_checkpoint(spark: SparkSession, superseded: RDD) -> None:
     """Remove the files to which this run checkpointed an RDD that it no longer needs."""
     if superseded.isCheckpointed():
-        file_system, location = _locate(spark, superseded.getCheckpointFile())
+        file_system, location = locate(spark, superseded.getCheckpointFile())
         file_system.delete(location, True)
