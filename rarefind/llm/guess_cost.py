@@ -145,9 +145,10 @@ def _walks(ahead: str) -> Iterator[tuple[int, int]]:
         here, there = _KEYS.get(ahead[size - 2]), _KEYS.get(ahead[size - 1])
         if not here or not there:
             return
-        move = (there[0] - here[0], there[1] - here[1])
-        if not 0 < max(map(abs, move)) <= 1:
+        down, across = there[0] - here[0], there[1] - here[1]
+        if not 0 < max(abs(down), abs(across)) <= 1:
             return
+        move = down, across > 0
         guesses *= (1 if move == heading else _NEIGHBOURS_PER_KEY) * (1 + (here[2] != there[2]))
         heading = move
         if size >= MIN_PATTERN:
