@@ -1,48 +1,63 @@
-"""The streaming jobs, backfilled from stored tables in several batches."""
+"""The streaming jobs, backfilled from stored tables in several batches.
+
+Given the ``output_dir`` of an earlier call, each query resumes from the progress saved there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rarefind.models.published import published_model
-from rarefind.runtime import scratch_path
+from rarefind.queries.inputs import output_folder
 from rarefind.sources.tables import read_table
 from rarefind.streaming.monitoring import ThresholdMonitor
 from rarefind.streaming.scoring import AlertRates, FraudAlerts, LatestScores
 from rarefind.streaming.training_data import HourlyAmountMeans, TrainingTable
 
 
-def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fraud_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The feed's deliveries that the published model takes for fraud, each exactly once."""
-    job = FraudAlerts(scratch_path(spark, "alerts"), published_model(spark, data_dir))
+    job = FraudAlerts(output_folder(spark, output_dir), published_model(spark, data_dir))
     return job.backfill(read_table(spark, data_dir, "card_feed"))
 
 
-def stream_upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_latest_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each transaction's current score, as late and corrected deliveries arrive."""
-    job = LatestScores(scratch_path(spark, "scores"), published_model(spark, data_dir))
+    job = LatestScores(output_folder(spark, output_dir), published_model(spark, data_dir))
     return job.backfill(read_table(spark, data_dir, "card_feed"))
 
 
-def stream_alert_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_rate_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The published model's anomaly and alert rates per hour of transaction time."""
-    job = AlertRates(scratch_path(spark, "alert-rates"), published_model(spark, data_dir))
+    job = AlertRates(output_folder(spark, output_dir), published_model(spark, data_dir))
     return job.backfill(read_table(spark, data_dir, "card_feed"))
 
 
-def stream_training_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_training_table_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The daily profile of a training table that takes each arriving card transaction once."""
-    job = TrainingTable(scratch_path(spark, "training-table"), "txn_id", "class_label", "time_s")
+    job = TrainingTable(output_folder(spark, output_dir), "txn_id", "class_label", "time_s")
     return job.backfill(read_table(spark, data_dir, "card_txns"))
 
 
-def stream_hourly_amount_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_amount_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The mean amount per hour of the day over the distinct payments that have arrived."""
-    job = HourlyAmountMeans(scratch_path(spark, "hour-means"), "payment_id", "amount", "time_s")
+    job = HourlyAmountMeans(output_folder(spark, output_dir), "payment_id", "amount", "time_s")
     return job.backfill(read_table(spark, data_dir, "payments"))
 
 
-def stream_threshold_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_threshold_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each model's counts and measures at 19 cut-offs over the predictions that have arrived."""
-    job = ThresholdMonitor(scratch_path(spark, "monitor"))
+    job = ThresholdMonitor(output_folder(spark, output_dir))
     return job.backfill(read_table(spark, data_dir, "saved_predictions"))

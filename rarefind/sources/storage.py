@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from typing import Any
 
 from pyspark import RDD
@@ -48,6 +49,24 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def intact_documents(spark: SparkSession, pattern: str) -> dict[str, Any]:
+    """The JSON files that match a pattern by sorted path, without any that a crash left torn."""
+    documents = {}
+    for path in matching(spark, pattern):
+        with suppress(json.JSONDecodeError):
+            documents[path] = read_document(spark, path)
+    return documents
+
+
+def claim(spark: SparkSession, description: Any, path: str) -> None:
+    """Note what some saved progress belongs to, and refuse it if it belongs to other work."""
+    noted = list(intact_documents(spark, path).values())
+    if not noted:
+        write_document(spark, description, path)
+    elif noted != [description]:
+        raise ValueError(f"The progress noted in {path} belongs to other rows or other settings.")
+
+
 def discard_checkpoint(spark: SparkSession, superseded: RDD) -> None:
     """Remove the files to which this run checkpointed an RDD that it no longer needs."""
     if superseded.isCheckpointed():

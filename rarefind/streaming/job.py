@@ -14,9 +14,12 @@ from pyspark.sql.types import StructType
 
 from rarefind.functions.matrices import in_chunks
 from rarefind.runtime import ship_library
+from rarefind.sources.storage import exists, write_document
 
 BACKFILL_BATCHES = 3
 
+_LANDED = "_landed.json"
+
 # No row may be dropped for being late, so state has no expiry and has to live on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,14 +68,17 @@ class StreamJob(ABC):
         return self.result(arriving.sparkSession)
 
     def backfill(self, table: DataFrame, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Run a stored table through a new job in several batches, and return the result.
+        """Run a stored table through the job in several batches, and return the result.
 
         The file source cannot cut a file in two, so the rows are dealt unchanged into new files in
-        the job's ``landing`` folder. A stream of that folder carries on from there.
+        the job's ``landing`` folder. A stream of that folder carries on from there, and so does
+        this method when it is called again after a stop.
         """
         spark, landing = table.sparkSession, f"{self.folder}/landing"
         files_per_batch = max(2, table.rdd.getNumPartitions())
-        table.repartition(n_batches * files_per_batch).write.parquet(landing)
+        if not exists(spark, f"{landing}/{_LANDED}"):
+            table.repartition(n_batches * files_per_batch).write.mode("overwrite").parquet(landing)
+            write_document(spark, {}, f"{landing}/{_LANDED}")
         arriving = file_stream(spark, landing, table.schema, files_per_batch)
         return self.catch_up(arriving, max(files_per_batch, spark.sparkContext.defaultParallelism))
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rarefind.operators.cleaning import latest_rows
-from rarefind.sources.storage import exists, matching, write_document
+from rarefind.sources.storage import intact_documents, write_document
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -17,41 +17,42 @@ _COMPLETE = "_complete.json"
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """One folder of rows per batch, which readers see only once it is complete."""
+    """The rows of the last few batches, each of which readers see only once it is complete.
+
+    The batches take turns in ``n_kept`` folders, so neither the storage nor a listing grows.
+    """
 
     folder: str
+    n_kept: int = 4
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's rows, unless an earlier attempt already has."""
-        path = f"{self.folder}/batch-{batch_id}"
-        if exists(rows.sparkSession, f"{path}/{_COMPLETE}"):
+        spark, path = rows.sparkSession, f"{self.folder}/turn-{batch_id % self.n_kept}"
+        markers = intact_documents(spark, f"{path}/{_COMPLETE}").values()
+        if any(marker["batch"] >= batch_id for marker in markers):
             # A stream's state only advances when its batch is computed.
             rows.write.mode("append").format("noop").save()
         else:
             rows.write.mode("overwrite").parquet(path)
-            write_document(rows.sparkSession, {"batch": batch_id}, f"{path}/{_COMPLETE}")
+            write_document(spark, {"batch": batch_id}, f"{path}/{_COMPLETE}")
 
     def paths(self, spark: SparkSession) -> dict[int, str]:
         """The complete folders by batch, oldest first."""
-        markers = matching(spark, f"{self.folder}/batch-*/{_COMPLETE}")
-        folders = [marker.removesuffix(f"/{_COMPLETE}") for marker in markers]
-        return dict(sorted((int(path.rpartition("-")[2]), path) for path in folders))
+        markers = intact_documents(spark, f"{self.folder}/turn-*/{_COMPLETE}")
+        found = ((marker["batch"], path.rpartition("/")[0]) for path, marker in markers.items())
+        return dict(sorted(found))
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The rows of the newest batch, for an output that is published whole each time."""
         return _read(spark, self.folder, list(self.paths(spark).values())[-1:])
 
-    def everything(self, spark: SparkSession) -> DataFrame:
-        """The rows of all batches, for an output that only grows."""
-        return _read(spark, self.folder, list(self.paths(spark).values()))
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that holds, per ``key``, the row with the greatest ``version`` ever upserted.
 
     An upsert writes only the batch's own rows, and a read merges them. Every so often the merged
-    table is written as a snapshot, after which older folders are no longer read.
+    table is written as a snapshot. Two snapshots are kept, and the changes since the older one.
     """
 
     folder: str
@@ -61,23 +62,23 @@ class KeyedTable:
 
     @property
     def _changes(self) -> BatchFolders:
-        return BatchFolders(f"{self.folder}/changes")
+        return BatchFolders(f"{self.folder}/changes", 2 * self.batches_per_snapshot)
 
     @property
     def _snapshots(self) -> BatchFolders:
-        return BatchFolders(f"{self.folder}/snapshots")
+        return BatchFolders(f"{self.folder}/snapshots", 2)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         self._changes.write(rows, batch_id)
-        if (batch_id + 1) % self.batches_per_snapshot == 0:
-            self._snapshots.write(self.read(rows.sparkSession), batch_id)
+        snapshot_no, remainder = divmod(batch_id + 1, self.batches_per_snapshot)
+        if not remainder:
+            self._snapshots.write(self.read(rows.sparkSession), snapshot_no)
 
     def read(self, spark: SparkSession) -> DataFrame:
         snapshots = self._snapshots.paths(spark)
-        merged_up_to = max(snapshots, default=-1)
-        paths = [path for batch, path in self._changes.paths(spark).items() if batch > merged_up_to]
-        if snapshots:
-            paths.append(snapshots[merged_up_to])
+        n_merged = max(snapshots, default=0) * self.batches_per_snapshot
+        paths = [path for batch, path in self._changes.paths(spark).items() if batch >= n_merged]
+        paths += list(snapshots.values())[-1:]
         return latest_rows(_read(spark, self.folder, paths), self.key, self.version)
 
 

@@ -12,25 +12,30 @@ from rarefind.functions.amounts import day_number
 from rarefind.models.amounts import HourlyFeatures, hour_totals
 from rarefind.operators.cleaning import checked_label, count_copies, missing_cells
 from rarefind.runtime import small_table
+from rarefind.sources.storage import exists
 from rarefind.streaming.job import StreamJob, first_arrivals
 from rarefind.streaming.tables import BatchFolders
 
+# What Spark calls the folder of the rows whose partition value is null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True, eq=False)
 class TrainingTable(StreamJob):
     """Adds each distinct labelled row to a table once, and keeps a profile of it per day.
 
-    The stored table is its own record of what has been seen. Copies share their time, so a batch
-    is compared only with the ids of the days that it spans.
+    The stored table is its own record of what has been seen. It is divided by day, and copies share
+    their time, so a batch opens only the folders of the days that occur in it.
     """
 
     id_column: str
     target: str
     time_column: str
 
-    @property
-    def rows(self) -> BatchFolders:
-        return BatchFolders(f"{self.folder}/rows")
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The distinct rows of all finished batches."""
+        finished = F.col("batch") <= max(self.profiles.paths(spark), default=-1)
+        return spark.read.parquet(f"{self.folder}/rows").where(finished).drop("batch")
 
     @property
     def profiles(self) -> BatchFolders:
@@ -53,10 +58,13 @@ class TrainingTable(StreamJob):
         """Apply a batch. It looks only at earlier batches, so applying it again changes nothing."""
         spark, label = batch.sparkSession, checked_label(batch, self.target)
         distinct = count_copies(batch).withColumn("day_no", day_number(F.col(self.time_column)))
-        marked = self._with_is_new(distinct, batch, batch_id).persist()
+        seen = self.seen_before(batch, batch_id).withColumn("is_new", F.lit(False))
+        marked = distinct.join(seen, self.id_column, "left").fillna(True, ["is_new"]).persist()
         try:
             unseen = marked.where("is_new").drop("is_new", "copies")
-            self.rows.write(unseen.sortWithinPartitions("day_no"), batch_id)
+            writer = unseen.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day_no").write
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day_no", "batch").parquet(f"{self.folder}/rows")
 
             is_new = F.col("is_new").cast("bigint")
             counts = {
@@ -73,19 +81,15 @@ class TrainingTable(StreamJob):
         finally:
             marked.unpersist()
 
-    def _with_is_new(self, distinct: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = _before(self.rows, batch.sparkSession, batch_id)
-        if not earlier:
-            return distinct.withColumn("is_new", F.lit(True))
-        day = day_number(F.col(self.time_column))
-        first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
-        reader = batch.sparkSession.read.schema(distinct.select(self.id_column, "day_no").schema)
-        seen = (
-            reader.parquet(*earlier)
-            .where(F.col("day_no").between(first_day, last_day))
-            .select(self.id_column, F.lit(False).alias("is_new"))
-        )
-        return distinct.join(seen, self.id_column, "left").fillna(True, ["is_new"])
+    def seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The ids that earlier batches stored for the days of a batch."""
+        spark, root, ids = batch.sparkSession, f"{self.folder}/rows", batch.select(self.id_column)
+        days = batch.select(day_number(F.col(self.time_column))).distinct().collect()
+        folders = [f"{root}/day_no={_NULL_FOLDER if day is None else day}" for (day,) in days]
+        if not (present := [folder for folder in folders if exists(spark, folder)]):
+            return ids.limit(0)
+        reader = spark.read.schema(f"{ids.schema.toDDL()}, batch bigint").option("basePath", root)
+        return reader.parquet(*present).where(F.col("batch") < batch_id).select(self.id_column)
 
 
 @dataclass(frozen=True, eq=False)

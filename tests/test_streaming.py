@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rarefind.models.published import published_model
-from rarefind.queries import streams_sql
+from rarefind.queries import streams, streams_sql
 from rarefind.runtime import small_table
 from rarefind.sources.tables import SCHEMAS, read_table, table_path
 from rarefind.streaming.job import file_stream
@@ -51,21 +51,38 @@ def test_restarts_and_a_repeated_batch_lose_and_double_nothing(spark, tiny_dir,
     assert_same_table(deliver_and_run("empty", []).toArrow(), run_sql(sql, tiny_dir))
 
 
-def test_the_training_table_holds_each_row_once(spark, tiny_dir, tmp_path):
+@pytest.mark.slow
+@pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
+def test_each_query_resumes_on_its_folder(spark, tiny_dir, tmp_path, name):
+    query = getattr(streams, name)
+    query(spark, tiny_dir, str(tmp_path))
+    # As if the job had died before noting its last batch.
+    for commit in (tmp_path / "progress/commits").glob("*2*"):
+        commit.unlink()
+    expected = run_sql(getattr(streams_sql, name.upper()), tiny_dir)
+    assert_same_table(query(spark, tiny_dir, str(tmp_path)).toArrow(), expected)
+
+
+def test_the_training_table_holds_each_row_once_and_a_batch_opens_only_its_days(
+    spark, tiny_dir, tmp_path
+):
     cards = read_table(spark, tiny_dir, "card_txns")
     job = TrainingTable(str(tmp_path), *CARD_COLUMNS)
     job.backfill(cards.union(cards))
-    assert len(job.rows.paths(spark)) == 3
-    stored = job.rows.everything(spark).select("txn_id")
+    assert len(job.profiles.paths(spark)) == 3
+    stored = job.rows(spark).select("txn_id")
     assert sorted(stored.collect()) == sorted(cards.select("txn_id").distinct().collect())
 
+    opened = job.seen_before(cards.where("floor(time_s / 86400) IN (2, 25)"), 3).inputFiles()
+    assert {path.split("/")[-3] for path in opened} == {"day_no=2", "day_no=25"}
+
 
 def test_a_target_that_is_not_binary_stops_the_ingest(spark, tmp_path):
     rows = spark.range(9).selectExpr("id AS txn_id", "2 AS class_label", "0D AS time_s")
     job = TrainingTable(str(tmp_path), *CARD_COLUMNS)
     with pytest.raises(StreamingQueryException, match="not binary"):
         job.backfill(rows)
-    assert not job.rows.paths(spark)
+    assert not (tmp_path / "rows").exists()
 
 
 def test_older_versions_never_replace_newer_ones_across_snapshots(spark, tmp_path):
@@ -74,4 +91,11 @@ def test_older_versions_never_replace_newer_ones_across_snapshots(spark, tmp_pat
     for batch_id, rows in [*enumerate(batches), (1, batches[1])]:
         table.upsert(small_table(spark, rows, "key int, version int, note string"), batch_id)
     assert sorted(table.read(spark).collect()) == [(1, 5, "new"), (2, 2, None), (3, 1, "only")]
-    assert not any("batch-0" in path for path in table.read(spark).inputFiles())
+    assert not any("changes/turn-0" in path for path in table.read(spark).inputFiles())
+
+    for batch_id in range(3, 9):
+        table.upsert(
+            small_table(spark, [(3, batch_id, "x")], "key int, version int, note string"), batch_id
+        )
+    assert sorted(table.read(spark).collect()) == [(1, 5, "new"), (2, 2, None), (3, 8, "x")]
+    assert len(list(tmp_path.glob("*/turn-*"))) == 6
