@@ -6,14 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from rarefind.functions.sql_text import unused_name
+from rarefind.functions.sql_text import quoted, unused_name
 from rarefind.runtime import fits_broadcast, shuffle_partitions
 
 ROWS_PER_SALT = 128
 MAX_SALTED_KEYS = 65_536
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """A ``spread`` for rows that have no id: all of their plain columns."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.struct(*map(quoted, plain))
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
 ) -> DataFrame:
