@@ -16,8 +16,9 @@ from rarefind.operators.profiling import split_summary
 from rarefind.plans.error_analysis import analyze_errors
 from rarefind.plans.ingest import ingest_uploads
 from rarefind.plans.preparation import write_matrices
+from rarefind.plans.promotion import retrain_and_promote
 from rarefind.plans.reporting import rebuild_report
-from rarefind.plans.scoring import read_unlabelled, score_table
+from rarefind.plans.scoring import score_files
 from rarefind.plans.seed_study import SEEDS, study_seeds
 from rarefind.plans.settings import DEFAULTS, Settings
 from rarefind.plans.training import train_and_evaluate
@@ -74,15 +75,20 @@ def _imbalance(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the report's tables from a saved run, without training."""
-    settings = Settings(seed=args.seed)
-    return rebuild_report(spark, args.saved_dir, _source(args), args.output_dir, settings)
+    return rebuild_report(spark, args.saved_dir, _source(args), args.output_dir, args.seed)
+
+
+def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain the hybrid and put it, or the current model if that is better, into service."""
+    current, settings = FraudModel.load(spark, args.model), _settings(spark, args)
+    compared = retrain_and_promote(spark, _source(args), current, args.output_dir, settings)
+    return compared.select("model", "pr_auc", "in_service").distinct()
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score new raw rows with a saved model."""
-    model = FraudModel.load(spark, args.model)
-    rows = read_unlabelled(spark, args.data, model)
-    return score_table(model, rows, args.keep_columns, args.output_dir)
+    kept = args.keep_columns
+    return score_files(spark, args.model, args.data, args.output_dir, args.format, kept)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -106,7 +112,13 @@ def _settings(spark: SparkSession, args: Namespace) -> Settings:
             tuned_params(spark, args.tuned_from) if args.tuned_from else BoostingParams(),
             **{name: value for name, value in given.items() if value is not None},
         )
-    return Settings(args.test_share, args.seed, classifier, contamination=args.contamination)
+    return Settings(
+        args.test_share,
+        args.seed,
+        classifier,
+        contamination=args.contamination,
+        approximate_neighbours=args.approximate_neighbours,
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -115,8 +127,8 @@ def _parser() -> ArgumentParser:
     paths.add_argument("--output-dir", default="artifacts", help="where the results are written")
     target.add_argument("--target", default=DataSource.target, help="the binary class column")
     kept.add_argument("--keep-columns", nargs="*", default=[], help="copied to the predictions")
+    kept.add_argument("--format", choices=FORMATS, help="by default told from the path")
 
-    columns.add_argument("--format", choices=FORMATS, help="by default told from the path")
     columns.add_argument("--drop-columns", nargs="*", default=[], help="not used as features")
     columns.add_argument("--id-column", help="identifies a distinct row")
     columns.add_argument("--seed", type=int, default=DEFAULTS.seed)
@@ -125,6 +137,9 @@ def _parser() -> ArgumentParser:
     training.add_argument("--contamination", type=float, help="the share of rows to flag as odd")
     training.add_argument("--classifier", choices=("boosting", "forest"), default="boosting")
     training.add_argument("--tuned-from", help="a search's output folder, to use its best settings")
+    training.add_argument(
+        "--approximate-neighbours", action="store_true", help="oversample a large rare class faster"
+    )
     for field in fields(BoostingParams):
         training.add_argument(f"--{field.name.replace('_', '-')}", type=type(field.default))
 
@@ -150,5 +165,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--saved-dir", required=True, help="the output folder of a training run")
     score = add("score", _score, kept)
     score.add_argument("--model", required=True, help="the folder of a saved model")
+    promote = add("promote", _promote, *labelled, training)
+    promote.add_argument("--model", required=True, help="the folder of the current model")
     add("ingest", _ingest, target)
     return parser

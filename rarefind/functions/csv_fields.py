@@ -15,15 +15,32 @@ MISSING_SPELLINGS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+TYPES = ("boolean", "bigint", "double", "string")
+
 # Possessive quantifiers keep matching linear, and off the call stack, on very long fields.
-_FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
+_FIELD_AFTER_COMMA = rf',("{_UP_TO_CLOSING_QUOTE}(?=,|\z)|[^,]*+)'
+_WHOLE_FIELD = rf'(?:"{_UP_TO_CLOSING_QUOTE}|(?!"))[^,\n]*+'
+_WHOLE_RECORD = rf"\A(?:{_WHOLE_FIELD},)*+{_WHOLE_FIELD}\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
+def is_broken(record: Column) -> Column:
+    """Whether a text ends inside a quoted field, or has a line end outside one."""
+    return record.contains('"') & ~record.rlike(_WHOLE_RECORD)
+
+
+def toggles_quotes(line: Column) -> Column:
+    """Whether a line opens a quoted field that it doesn't close, or closes an earlier line's."""
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    closes = line.rlike(rf"\A{_UP_TO_CLOSING_QUOTE}(?:,|\z)")
+    return (n_quotes % 2 == 1) & (is_broken(line) | closes)
+
+
 def split_fields(line: Column) -> Column:
-    """The fields of one line, without their quotes."""
+    """The fields of one record, without their quotes."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
     return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(line, ","))
 

@@ -1,13 +1,20 @@
-"""Applying NumPy to Arrow batches of equally long feature arrays."""
+"""Applying NumPy to Arrow batches of features.
+
+A ``features`` column is *dense*, an array of all features, or *sparse*: a struct whose ``hot``
+names the slot of the one indicator that each text column sets, or -1 if it sets none. The
+indicators take ``n_indicators`` slots from ``first_indicator``, and ``numbers`` fills the others.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rarefind.runtime import ship_library
 
@@ -44,19 +51,103 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+@dataclass(frozen=True, eq=False)
+class Features:
+    """A batch of dense or sparse features. ``numbers`` and ``hot`` have one column per row."""
+
+    numbers: np.ndarray
+    hot: np.ndarray
+    indicators: range
+
+    @classmethod
+    def of(cls, column: pa.Array | pa.ChunkedArray) -> Features:
+        if not pa.types.is_struct(column.type):
+            return cls.of_columns(as_columns(column))
+        numbers, hot, firsts, sizes = column.flatten()
+        first = firsts[0].as_py()
+        return cls(as_columns(numbers), as_columns(hot), range(first, first + sizes[0].as_py()))
+
+    @classmethod
+    def of_columns(cls, columns: np.ndarray) -> Features:
+        """From a features-by-rows matrix."""
+        return cls(columns, np.empty((0, columns.shape[1]), np.int32), range(0))
+
+    @classmethod
+    def of_first(cls, rows: DataFrame) -> Features:
+        """One row of a table, which tells the layout of all."""
+        return cls.of(rows.select("features").limit(1).toArrow()["features"])
+
+    @property
+    def n_rows(self) -> int:
+        return self.numbers.shape[1]
+
+    @property
+    def width(self) -> int:
+        return len(self.numbers) + len(self.indicators)
+
+    @property
+    def number_slots(self) -> np.ndarray:
+        return np.r_[: self.indicators.start, self.indicators.stop : self.width]
+
+    def __getitem__(self, slot: int) -> np.ndarray:
+        """All rows' values of one feature."""
+        if slot >= self.indicators.stop:
+            return self.numbers[slot - len(self.indicators)]
+        if slot >= self.indicators.start:
+            return (self.hot == slot).any(axis=0)
+        return self.numbers[slot]
+
+    def at(self, slots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each of the rows, its value in a slot of its own."""
+        values = (self.hot[:, rows] == slots).any(axis=0).astype(self.numbers.dtype)
+        is_later = slots >= self.indicators.stop
+        plain = np.flatnonzero(is_later | (slots < self.indicators.start))
+        values[plain] = self.numbers[(slots - is_later * len(self.indicators))[plain], rows[plain]]
+        return values
+
+    def take(self, rows: np.ndarray) -> Features:
+        return Features(self.numbers.take(rows, 1), self.hot.take(rows, 1), self.indicators)
+
+    def dense(self, slots: Iterable[int] | None = None) -> np.ndarray:
+        """The features-by-rows matrix of some slots, by default of all."""
+        columns = [self[slot] for slot in (range(self.width) if slots is None else slots)]
+        return np.array(columns, self.numbers.dtype).reshape(-1, self.n_rows)
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum, added in a fixed order so that equal rows get equal sums."""
+        total, padded = np.zeros(self.n_rows), np.append(weights, 0.0)
+        for weight, values in zip(weights[self.number_slots], self.numbers):
+            total += weight * values
+        for slots in self.hot:
+            total += padded[slots]
+        return total
+
+
+def is_sparse(rows: DataFrame) -> bool:
+    """Whether the rows' ``features`` are sparse."""
+    return isinstance(rows.schema["features"].dataType, StructType)
+
+
+def densified(rows: DataFrame) -> DataFrame:
+    """The rows with dense ``features``, for steps that blend or rescale indicators."""
+    if not is_sparse(rows):
+        return rows
+    dense = on_features(rows.sparkSession, Features.dense, "array<double>")
+    return rows.withColumn("features", dense)
+
+
 def on_features(
-    spark: SparkSession, compute: Callable[[np.ndarray], np.ndarray], returns: str = "double"
+    spark: SparkSession, compute: Callable[[Features], np.ndarray], returns: str = "double"
 ) -> Column:
     """Broadcast a fitted model's ``compute`` and evaluate it on the ``features`` column.
 
-    ``compute`` gets a features-by-rows matrix and returns one value per row, or a values-by-rows
-    matrix if ``returns`` is an array type.
+    ``compute`` gives one value per row, or a values-by-rows matrix if ``returns`` is an array type.
     """
     ship_library(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     def apply_model(features: pa.Array) -> pa.Array:
-        result = shared.value(as_columns(features))
+        result = shared.value(Features.of(features))
         return pa.array(result) if result.ndim == 1 else as_arrays(result.T)
 
     # The mark keeps Catalyst from copying this costly call into filters on its result.

@@ -1,63 +1,75 @@
-"""Quantile bins, which shrink a feature value to one byte and bound the candidate splits."""
+"""Quantile bins, which shrink a feature value to one byte and bound the candidate splits.
+
+The edges come from all rows. Each feature's values are counted in cells of equal leading bits, as
+fine as ``MAX_CELLS`` allows. Such counts merge to the same result in any order, so the edges don't
+depend on the partitioning and a run can be repeated and resumed exactly.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefind.functions.draws import uniform
+from rarefind.functions.matrices import Features, in_chunks
+from rarefind.runtime import ship_library
 
 MAX_BINS = 256
+MAX_CELLS = 16_384
 
-_SAMPLED_ROWS_PER_BIN = 200
+_PARTITIONS_PER_MERGE = 256
+_COUNTS_SCHEMA = "slot bigint, dropped_bits bigint, lowest array<double>, counts array<bigint>"
+_SIZING_STEPS = 100
 
 
 class Binning:
     """Each feature's bin edges, and the layout of all bins as consecutive histogram cells."""
 
-    def __init__(self, edges: Sequence[Sequence[float]]) -> None:
+    def __init__(self, edges: Sequence[Sequence[float]], indicators: range = range(0)) -> None:
         self.edges = [np.array(cuts, dtype=float) for cuts in edges]
+        self.indicators = indicators
         sizes = [len(cuts) + 1 for cuts in self.edges]
         self.first_cells = np.cumsum([0, *sizes])
         self.slot_of_cell = np.repeat(np.arange(len(sizes)), sizes)
 
     @classmethod
-    def fit(cls, rows: DataFrame, n_rows: int, max_bins: int = MAX_BINS) -> Binning:
-        """Place edges at a feature's distinct values if they are few, else at its quantiles.
-
-        The edges come from a seeded sample of bounded size. Unlike a sketch it gives the same
-        edges however the rows are partitioned, so a run can be repeated and resumed exactly.
-        """
+    def fit(cls, rows: DataFrame, max_bins: int = MAX_BINS) -> Binning:
+        """Give each value of a feature its own bin if they are few, else cut at its quantiles."""
         if not 2 <= max_bins <= MAX_BINS:
             raise ValueError(f"A feature can have 2 to {MAX_BINS} bins, not {max_bins}.")
-        share = max_bins * _SAMPLED_ROWS_PER_BIN / n_rows
-        sample = rows.where(uniform(0, "bin edges", "row_id") < share)
-        quantiles = (
-            f"transform(sequence(0L, {max_bins - 1}), bin -> "
-            f"ordered[int(bin * size(ordered) DIV {max_bins})])"
-        )
-        lowest_of_bins = (
-            sample.select(F.posexplode("features").alias("slot", "value"))
+        ship_library(rows.sparkSession)
+
+        def edges_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = _merged(batches)
+            yield pa.record_batch({"slot": [cells.slot], "edges": [cells.edges(max_bins)]})
+
+        features = rows.select("features")
+        found = dict(
+            features.mapInArrow(_count_values, _COUNTS_SCHEMA)
+            .withColumn("merge_no", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
+            .groupBy("slot", "merge_no")
+            .applyInArrow(_merge, _COUNTS_SCHEMA)
             .groupBy("slot")
-            .agg(F.sort_array(F.collect_list("value")).alias("ordered"))
-            .withColumn("seen", F.array_distinct("ordered"))
-            .selectExpr("slot", f"if(size(seen) <= {max_bins}, seen, {quantiles})")
+            .applyInArrow(edges_of, "slot bigint, edges array<double>")
+            .collect()
         )
-        return cls([np.unique(lowest)[1:] for _, lowest in sorted(lowest_of_bins.collect())])
+        layout = Features.of_first(features)
+        return cls([found.get(slot, [1.0]) for slot in range(layout.width)], layout.indicators)
 
     @property
     def n_features(self) -> int:
         return len(self.edges)
 
-    def bins(self, matrix: np.ndarray) -> np.ndarray:
-        """A rows-by-features matrix as a features-by-rows matrix of bin numbers."""
-        binned = np.empty(matrix.shape[::-1], dtype=np.uint8)
-        for slot, cuts in enumerate(self.edges):
-            binned[slot] = np.searchsorted(cuts, matrix[:, slot], "right")
-        return binned
+    def bins(self, features: Features) -> Features:
+        """The bin numbers of some rows. An indicator is its own bin number."""
+        binned = np.empty(features.numbers.shape, dtype=np.uint8)
+        for target, slot, values in zip(binned, features.number_slots, features.numbers):
+            target[:] = np.searchsorted(self.edges[slot], values, "right")
+        return Features(binned, features.hot, features.indicators)
 
     def lowest_value(self, slot: int, bin_number: int) -> float:
         """The threshold that separates a bin from those below it."""
@@ -65,3 +77,63 @@ class Binning:
 
     def bin_of(self, slot: int, value: float) -> int:
         return int(np.searchsorted(self.edges[slot], value, "right"))
+
+
+class _Cells(NamedTuple):
+    """A feature's values, grouped by all but their last bits: each group's lowest, and its rows."""
+
+    slot: int
+    dropped_bits: int = 0
+    lowest: np.ndarray = np.empty(0)
+    counts: np.ndarray = np.empty(0, np.int64)
+
+    def plus(self, other: _Cells) -> _Cells:
+        values = np.concatenate([self.lowest, other.lowest])
+        order = np.argsort(values, kind="stable")
+        bits = values[order].view(np.uint64)
+        differences = bits[1:] ^ bits[:-1]
+        dropped = max(self.dropped_bits, other.dropped_bits)
+        if len(differences) >= MAX_CELLS:
+            too_fine = np.partition(differences, -MAX_CELLS)[-MAX_CELLS]
+            dropped = max(dropped, int(too_fine).bit_length())
+        firsts = np.append(0, np.flatnonzero(differences >> np.uint64(dropped)) + 1)
+        counts = np.add.reduceat(np.concatenate([self.counts, other.counts])[order], firsts)
+        return _Cells(self.slot, dropped, values[order[firsts]], counts)
+
+    def edges(self, max_bins: int) -> np.ndarray:
+        """A very common value counts as two bins' worth, which leaves the others their bins."""
+        if len(self.lowest) <= max_bins:
+            return self.lowest[1:]
+        weights = self.counts
+        for _ in range(_SIZING_STEPS):
+            weights = np.minimum(self.counts, 2 * weights.sum() / max_bins)
+        bins = (weights.cumsum() - weights / 2) * max_bins // weights.sum()
+        return self.lowest[1:][np.diff(bins) > 0]
+
+    def as_batch(self) -> pa.RecordBatch:
+        return pa.record_batch({name: [value] for name, value in self._asdict().items()})
+
+
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = {}
+    for chunk in in_chunks(batches):
+        features = Features.of(chunk["features"])
+        for slot, values in zip(features.number_slots.tolist(), features.numbers):
+            # Adding zero turns -0.0, whose bits differ, into 0.0.
+            own = _Cells(slot, 0, *np.unique(values + 0.0, return_counts=True))
+            counted[slot] = counted.get(slot, _Cells(slot)).plus(own)
+    return map(_Cells.as_batch, counted.values())
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> _Cells:
+    total = None
+    for batch in batches:
+        for slot, dropped, *arrays in zip(*batch.select(_Cells._fields).columns):
+            lowest, counts = (array.values.to_numpy() for array in arrays)
+            cells = _Cells(slot.as_py(), dropped.as_py(), lowest, counts)
+            total = cells if total is None else total.plus(cells)
+    return total
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _merged(batches).as_batch()

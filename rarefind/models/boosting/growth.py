@@ -10,12 +10,23 @@ import numpy as np
 from rarefind.functions.draws import generator
 from rarefind.models.boosting.histograms import LevelRequest, TreeSetup
 from rarefind.models.boosting.model import BoostedTrees
-from rarefind.models.boosting.splits import Split, SplitFinder
+from rarefind.models.boosting.splits import Split, SplitFinder, Total
 from rarefind.models.boosting.tasks import BoostingTask
-from rarefind.models.trees import Lookup, Node, Tree, branches, divide
+from rarefind.models.trees import Lookup, Node, Tree, divide, routes
 
-_EXACT_BITS = 52
-_LEAST_FRACTION_BITS = 24
+_DOUBLE_BITS = 52
+_INTEGER_BITS = 62
+_USUAL_FRACTION_BITS = 24
+
+
+def derivative_grid(total_weight: float) -> float:
+    """The step in which derivatives are counted, such that no sum can overflow 64 bits.
+
+    Up to a weight of some hundred million, every sum is even exact as a double.
+    """
+    whole_bits = math.ceil(total_weight).bit_length()
+    wanted = max(_DOUBLE_BITS - whole_bits, _USUAL_FRACTION_BITS)
+    return 2.0 ** -min(wanted, _INTEGER_BITS - whole_bits)
 
 
 class Grower:
@@ -27,6 +38,7 @@ class Grower:
 
     def __init__(self, task: BoostingTask) -> None:
         self._task, self._params, self._binning = task, task.params, task.data.binning
+        self._grid = derivative_grid(task.total_weight)
         self._trees = [_rethreshold(tree, self._binning.bin_of) for tree in task.grown]
         self.recent_trees = [Lookup.of(tree) for tree in self._trees]
         self._start_tree()
@@ -46,31 +58,30 @@ class Grower:
 
     def request(self) -> LevelRequest:
         numbers = {position: number for number, position in enumerate(self._measured, 1)}
-        splits = branches(self._tree, lambda position: numbers.get(position, 0))
+        splits = routes(self._tree, lambda position: numbers.get(position, 0))
         return LevelRequest(self._setup, self.recent_trees, splits, len(numbers))
 
     def absorb(self, measured: np.ndarray) -> None:
         """Split the open nodes, given the histograms that ``request`` asked for."""
-        histograms = measured.reshape(len(self._measured), -1)
+        histograms = np.split(measured[:, :-1], len(self._measured), axis=1)
+        rights = [self._finder.right_sides(histogram) for histogram in histograms]
         if self._siblings:
-            histograms = np.concatenate([histograms, self._parents - histograms])
+            rights += [parent - child for parent, child in zip(self._parents, rights)]
         else:
-            one_feature = self._binning.slot_of_cell == self._setup.slots[0]
-            self._tree = [self._leaf(0, complex(measured[one_feature].sum()))]
+            self._totals = [Total(*measured[:, -1].tolist())]
+            self._tree = [self._leaf(0, self._totals[0])]
 
         positions = self._measured + self._siblings
-        totals = [complex(self._tree[at].grad_sum, self._tree[at].cover) for at in positions]
-        self._measured, self._siblings, parents = [], [], []
-        for split in self._finder.best_splits(histograms, totals):
-            children = self._divide(positions[split.node], totals[split.node], split)
+        self._measured, self._siblings, self._parents = [], [], []
+        for split in self._finder.best_splits(rights, [self._totals[at] for at in positions]):
+            children = self._divide(positions[split.node], split)
             if any(self._may_split(self._tree[child]) for child in children):
                 smaller, larger = children if split.left_is_smaller else children[::-1]
                 self._measured.append(smaller)
                 self._siblings.append(larger)
-                parents.append(split.node)
-        self._parents = histograms[parents]
+                self._parents.append(rights[split.node])
 
-        if not parents:
+        if not self._parents:
             self._trees.append(self._tree)
             self.recent_trees = [*self.recent_trees, Lookup.of(self._tree)]
             self._start_tree()
@@ -81,26 +92,29 @@ class Grower:
         scramble = int(random.integers(2**31)) * 2 + 1
         n_features = task.n_features or self._binning.n_features
         n_sampled = max(1, int(params.colsample_bytree * n_features))
-        fraction_bits = _EXACT_BITS - math.ceil(n_sampled * task.total_weight).bit_length()
+        slots = np.sort(random.choice(n_features, n_sampled, replace=False))
+        indicators = self._binning.indicators
         self._setup = TreeSetup(
-            slots=sorted(random.choice(n_features, n_sampled, replace=False).tolist()),
+            slots=slots[(slots < indicators.start) | (slots >= indicators.stop)],
             scramble=scramble,
             last_sampled=math.ceil(params.subsample * 2**32) - 1,
             fraud_weight=task.fraud_weight,
-            grid=2.0 ** -max(fraction_bits, _LEAST_FRACTION_BITS),
+            grid=self._grid,
         )
-        self._finder = SplitFinder(self._binning, self._setup.slots, params)
-        self._tree = [Node(0, 0.0)]
-        self._measured, self._siblings, self._parents = [0], [], None
+        self._finder = SplitFinder(self._binning, slots, params, self._grid)
+        self._tree, self._totals = [Node(0, 0.0)], []
+        self._measured, self._siblings, self._parents = [0], [], []
 
-    def _leaf(self, depth: int, total: complex) -> Node:
-        curvature = total.imag + self._params.reg_lambda
-        value = -self._params.learning_rate * total.real / curvature if curvature else 0.0
-        return Node(depth, total.imag, total.real, value)
+    def _leaf(self, depth: int, total: Total) -> Node:
+        grad_sum, cover = total.gradient * self._grid, total.hessian * self._grid
+        curvature = cover + self._params.reg_lambda
+        value = -self._params.learning_rate * grad_sum / curvature if curvature else 0.0
+        return Node(depth, cover, grad_sum, value)
 
-    def _divide(self, position: int, total: complex, split: Split) -> tuple[int, int]:
+    def _divide(self, position: int, split: Split) -> tuple[int, int]:
         depth = self._tree[position].depth + 1
-        leaves = self._leaf(depth, split.left_sum), self._leaf(depth, total - split.left_sum)
+        leaves = self._leaf(depth, split.left), self._leaf(depth, split.right)
+        self._totals += [split.left, split.right]
         return divide(self._tree, position, split.slot, split.first_right_bin, split.gain, leaves)
 
     def _may_split(self, node: Node) -> bool:

@@ -1,7 +1,8 @@
 """The executors' share of boosting: summing the derivatives of their rows per node and bin.
 
-A histogram cell is a complex number, with the first derivative of the loss as its real part and
-the second as its imaginary part, so that one scatter-add accumulates both.
+A histogram has one row for the first derivative of the loss and one for the second. Both are whole
+numbers, so their sums are exact and don't depend on the order of rows or partitions. After the
+cells of all nodes comes one more, for the total of their rows.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rarefind.models.boosting.latency import promptly
-from rarefind.models.trees import Branch, Lookup, add_up, route
+from rarefind.functions.matrices import Features
+from rarefind.models.trees import Branch, Levels, Lookup, add_up, route
 
 _CELLS_PER_SCATTER = 16_384
 _MAX_MARGIN = 700.0
@@ -21,7 +22,7 @@ _MAX_MARGIN = 700.0
 class Block(NamedTuple):
     """A bounded batch of binned training rows, with their margins under each model in training."""
 
-    bins: np.ndarray
+    bins: Features
     is_fraud: np.ndarray
     draws: np.ndarray
     first_cells: np.ndarray
@@ -32,11 +33,11 @@ class TreeSetup(NamedTuple):
     """What stays the same while one tree grows.
 
     A row is sampled if its draw, multiplied by ``scramble`` modulo 2 ** 32, is at most
-    ``last_sampled``. Derivatives are rounded to multiples of ``grid``, which makes their sums
-    exact and therefore independent of the order in which rows and partitions are added.
+    ``last_sampled``. Derivatives are counted in steps of ``grid``. ``slots`` are the sampled
+    features other than sparse indicators, which are cheaper to count all than to choose among.
     """
 
-    slots: list[int]
+    slots: np.ndarray
     scramble: int
     last_sampled: int
     fraud_weight: float
@@ -48,7 +49,7 @@ class LevelRequest(NamedTuple):
 
     setup: TreeSetup
     recent_trees: Sequence[Lookup]
-    splits: Branch
+    splits: Branch | Levels
     n_nodes: int
 
 
@@ -61,17 +62,17 @@ class Sums(NamedTuple):
 
     @classmethod
     def of(cls, dense: np.ndarray) -> Sums:
-        cells = np.flatnonzero(dense.imag > 0)
-        return cls(len(dense), cells.astype(np.min_scalar_type(len(dense))), dense.take(cells))
+        size, cells = dense.shape[1], np.flatnonzero(dense[1] > 0)
+        return cls(size, cells.astype(np.min_scalar_type(size)), dense.take(cells, axis=1))
 
     def dense(self) -> np.ndarray:
-        dense = np.zeros(self.size, dtype=complex)
-        np.add.at(dense, self.cells.astype(np.intp), self.values)
+        dense = np.zeros((2, self.size), np.int64)
+        _scatter(dense, self.cells.astype(np.intp), self.values)
         return dense
 
     def plus(self, other: Sums) -> Sums:
         cells = np.concatenate([self.cells, other.cells])
-        both = Sums(self.size, cells, np.concatenate([self.values, other.values]))
+        both = Sums(self.size, cells, np.concatenate([self.values, other.values], axis=1))
         return Sums.of(both.dense()) if len(cells) > 3 * self.size else both
 
 
@@ -80,11 +81,11 @@ def measure(
 ) -> Iterator[dict[int, Sums]]:
     """Answer every model's request from one pass over a partition."""
     totals = {}
-    for block in promptly(blocks):
+    for block in blocks:
         for model in block.margins.keys() & requests.keys():
             request = requests[model]
             if model not in totals:
-                totals[model] = np.zeros(request.n_nodes * block.first_cells[-1], dtype=complex)
+                totals[model] = np.zeros((2, request.n_nodes * block.first_cells[-1] + 1), np.int64)
             _accumulate(totals[model], block, block.margins[model], request)
     yield {model: Sums.of(dense) for model, dense in totals.items()}
 
@@ -98,7 +99,7 @@ def advance(
     recent_trees: Mapping[int, Sequence[Lookup]], blocks: Iterable[Block]
 ) -> Iterator[Block]:
     """Fold finished trees into a partition's margins, and forget the models that aren't listed."""
-    for block in promptly(blocks):
+    for block in blocks:
         margins = {
             model: add_up(recent_trees[model], block.bins, start=block.margins[model])
             for model in block.margins.keys() & recent_trees.keys()
@@ -115,24 +116,35 @@ def _accumulate(
     rows = np.flatnonzero(nodes > 0)
     if not len(rows):
         return
-    bins = block.bins.take(rows, axis=1)
+    bins = block.bins.take(rows)
     margins = add_up(request.recent_trees, bins, start=margins.take(rows))
     derivatives = _derivatives(margins, block.is_fraud.take(rows), setup)
+    total[:, -1] += derivatives.sum(axis=1)
 
     node_cells = (nodes.take(rows).astype(np.intp) - 1) * block.first_cells[-1]
-    at_once = min(len(setup.slots), max(1, _CELLS_PER_SCATTER // len(rows)))
+    places = setup.slots - (setup.slots >= bins.indicators.stop) * len(bins.indicators)
+    at_once = max(1, min(len(setup.slots), _CELLS_PER_SCATTER // len(rows)))
     repeated = np.tile(derivatives, at_once)
     for start in range(0, len(setup.slots), at_once):
-        slots = setup.slots[start : start + at_once]
-        cells = bins[slots] + node_cells
-        cells += block.first_cells[slots, None]
-        np.add.at(total, cells.ravel(), repeated[: cells.size])
+        some = slice(start, start + at_once)
+        cells = bins.numbers[places[some]] + node_cells
+        cells += block.first_cells[setup.slots[some], None]
+        _scatter(total, cells.ravel(), repeated[:, : cells.size])
+    for slots in bins.hot:
+        is_set = slots >= 0
+        _scatter(total, node_cells + (block.first_cells[slots] + 1) * is_set, derivatives * is_set)
+
+
+def _scatter(histogram: np.ndarray, cells: np.ndarray, derivatives: np.ndarray) -> None:
+    for sums, values in zip(histogram, derivatives):
+        # NumPy's fast loop needs its own dtype object, which an unpickled array doesn't have.
+        np.add.at(sums, cells, values.view(np.int64))
 
 
 def _derivatives(margins: np.ndarray, is_fraud: np.ndarray, setup: TreeSetup) -> np.ndarray:
     probability = 1 / (1 + np.exp(np.minimum(-margins, _MAX_MARGIN)))
     steps = (1 + (setup.fraud_weight - 1) * is_fraud) / setup.grid
-    derivatives = np.empty(len(margins), dtype=complex)
-    derivatives.real = np.rint(steps * (probability - is_fraud)) * setup.grid
-    derivatives.imag = np.maximum(np.rint(steps * probability * (1 - probability)), 1) * setup.grid
+    derivatives = np.empty((2, len(margins)), np.int64)
+    derivatives[0] = np.rint(steps * (probability - is_fraud))
+    derivatives[1] = np.maximum(np.rint(steps * probability * (1 - probability)), 1)
     return derivatives

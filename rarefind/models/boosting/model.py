@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefind.functions.matrices import as_columns, on_features
+from rarefind.functions.matrices import Features, on_features
 from rarefind.models.trees import MAX_NODES, Lookup, Tree, add_up, node_table, read_trees
 from rarefind.runtime import ship_library
-from rarefind.sources.sinks import write_table
+from rarefind.sources.sinks import read_classifier, write_classifier
 
 
 @dataclass(frozen=True)
@@ -99,11 +99,11 @@ class BoostedTrees:
         return cls(read_trees(nodes))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_table(self.nodes(spark).coalesce(1), folder, "nodes")
+        write_classifier(self.nodes(spark).coalesce(1), folder, self.kind)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
-        return cls.from_nodes(spark.read.parquet(f"{folder}/nodes"))
+        return cls.from_nodes(read_classifier(spark, folder, cls.kind))
 
 
 def mean_split_gains(nodes: DataFrame) -> DataFrame:
@@ -127,17 +127,17 @@ def _probability(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
-def _margins_of_each(models: Sequence[Sequence[Lookup]], columns: np.ndarray) -> np.ndarray:
-    return np.stack([add_up(lookups, columns) for lookups in models])
+def _margins_of_each(models: Sequence[Sequence[Lookup]], features: Features) -> np.ndarray:
+    return np.stack([add_up(lookups, features) for lookups in models])
 
 
 def _staged_losses(lookups: Sequence[Lookup], batch: pa.RecordBatch) -> pa.RecordBatch:
-    columns, weights = as_columns(batch["features"]), batch["weight"].to_numpy()
+    features, weights = Features.of(batch["features"]), batch["weight"].to_numpy()
     against_label = 1 - 2 * batch["label"].to_numpy()
     margins = np.zeros(len(batch))
     losses = [weights.sum() * np.log(2)]
     for lookup in lookups:
-        margins += lookup(columns)
+        margins += lookup(features)
         losses.append(weights @ np.logaddexp(0, against_label * margins))
     return pa.record_batch(
         {

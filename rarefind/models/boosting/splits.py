@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,6 +11,16 @@ from rarefind.models.binning import Binning
 from rarefind.models.boosting.model import BoostingParams
 
 
+class Total(NamedTuple):
+    """The summed first and second derivatives of some rows, in whole steps of a grid."""
+
+    gradient: int
+    hessian: int
+
+    def without(self, other: Total) -> Total:
+        return Total(self.gradient - other.gradient, self.hessian - other.hessian)
+
+
 class Split(NamedTuple):
     """The best split of the node at position ``node`` among a level's histograms."""
 
@@ -19,46 +28,65 @@ class Split(NamedTuple):
     slot: int
     first_right_bin: int
     gain: float
-    left_sum: complex
+    left: Total
+    right: Total
     left_is_smaller: bool
 
 
 class SplitFinder:
     """Scores a cut after every bin of the features that one tree has sampled.
 
-    Every row of a node counts once per sampled feature. A running sum over the node's cells
-    therefore is a cut's left side, plus the node's total for each earlier sampled feature.
+    A cut's left side is the node's total minus its right side. No feature's first bin is therefore
+    needed, and the rows in which an indicator is not set cost nothing.
     """
 
-    def __init__(self, binning: Binning, slots: Sequence[int], params: BoostingParams) -> None:
-        self._binning, self._penalty = binning, params.reg_lambda
-        self._least_cover = max(params.min_child_weight, math.ulp(0.0))
-        earlier_features = np.searchsorted(slots, np.arange(binning.n_features + 1))
-        self._earlier_features = earlier_features.astype(float)[binning.slot_of_cell]
-        self._is_no_cut = (np.diff(earlier_features) == 0)[binning.slot_of_cell]
-        self._is_no_cut[binning.first_cells[1:] - 1] = True
+    def __init__(
+        self, binning: Binning, slots: np.ndarray, params: BoostingParams, grid: float
+    ) -> None:
+        self._binning, self._grid = binning, grid
+        self._penalty = params.reg_lambda / grid
+        self._least_cover = max(params.min_child_weight / grid, 1.0)
+        self._sizes = np.diff(binning.first_cells)
+        is_left_out = np.ones(binning.n_features, bool)
+        is_left_out[slots] = False
+        self._is_left_out = is_left_out.repeat(self._sizes)
 
-    def best_splits(self, histograms: np.ndarray, totals: Sequence[complex]) -> Iterator[Split]:
-        """Per node, the split of highest positive gain whose children are heavy enough, if any."""
-        total, running = np.array(totals)[:, None], histograms.cumsum(axis=1)
-        left_g = running.real - self._earlier_features * total.real
-        left_h = running.imag - self._earlier_features * total.imag
-        right_h = total.imag - left_h
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = self._score(left_g, left_h) + self._score(total.real - left_g, right_h)
-            unsplit = self._score(total.real, total.imag)
-        is_too_light = np.minimum(left_h, right_h) < self._least_cover
-        np.putmask(scores, is_too_light | self._is_no_cut, -np.inf)
+    def right_sides(self, histogram: np.ndarray) -> np.ndarray:
+        """For each cell of one node, the sums of its feature's later cells."""
+        # The running sums may wrap around, which leaves their differences exact.
+        running = histogram.cumsum(axis=1)
+        at_ends = running[:, self._binning.first_cells[1:] - 1].repeat(self._sizes, axis=1)
+        return np.subtract(at_ends, running, out=running)
 
-        for node, cell in enumerate(scores.argmax(axis=1).tolist()):
-            if (gain := scores.item(node, cell) - unsplit.item(node)) > 0:
+    def best_splits(
+        self, right_sides: Sequence[np.ndarray], totals: Sequence[Total]
+    ) -> Iterator[Split]:
+        """Per node, the split of highest positive gain whose children are heavy enough, if any."""
+        for node, (rights, total) in enumerate(zip(right_sides, totals, strict=True)):
+            if total.hessian < 2 * self._least_cover:
+                continue
+            scores = self._scores(rights, total)
+            cell = int(scores.argmax())
+            unsplit = float(total.gradient) ** 2 / (total.hessian + self._penalty)
+            if (gain := (scores.item(cell) - unsplit) * self._grid) > 0:
                 slot = self._binning.slot_of_cell.item(cell)
                 first, end = self._binning.first_cells[slot : slot + 2].tolist()
-                left = complex(left_g.item(node, cell), left_h.item(node, cell))
-                left_bins, right_bins = cell + 1 - first, end - cell - 1
+                right = Total(*rights[:, cell].tolist())
+                left, left_bins = total.without(right), cell + 1 - first
                 # Bins are quantiles, so the side with fewer of them tends to have fewer rows.
-                is_smaller = (left_bins, left.imag) <= (right_bins, right_h.item(node, cell))
-                yield Split(node, slot, left_bins, gain, left, is_smaller)
+                is_smaller = (left_bins, left.hessian) <= (end - cell - 1, right.hessian)
+                yield Split(node, slot, left_bins, gain, left, right, is_smaller)
 
-    def _score(self, grad_sums: np.ndarray, covers: np.ndarray) -> np.ndarray:
-        return grad_sums * grad_sums / (covers + self._penalty)
+    def _scores(self, rights: np.ndarray, total: Total) -> np.ndarray:
+        sides = np.empty((2, *rights.shape))
+        sides[:, 0] = rights
+        sides[:, 1] = np.array(total)[:, None] - rights
+        gradients, hessians = sides
+        is_excluded = (np.minimum(*hessians) < self._least_cover) | self._is_left_out
+        gradients *= gradients
+        hessians += self._penalty
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gradients /= hessians
+        scores = np.add(*gradients)
+        np.putmask(scores, is_excluded, -np.inf)
+        return scores

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rarefind.models.binning import MAX_BINS, Binning
+from rarefind.models.binning import Binning
 from rarefind.models.boosting.model import BoostingParams
 from rarefind.models.trees import Tree
 from rarefind.operators.balance import ClassCounts
@@ -22,11 +22,11 @@ class TrainingSet:
     binning: Binning
 
     @classmethod
-    def of(cls, rows: DataFrame, max_bins: int = MAX_BINS) -> TrainingSet:
+    def of(cls, rows: DataFrame) -> TrainingSet:
         counts = ClassCounts.of(rows)
         if not counts.total:
             raise ValueError("Boosted trees cannot be fitted without rows.")
-        return cls(rows, counts, Binning.fit(rows, counts.total, max_bins))
+        return cls(rows, counts, Binning.fit(rows))
 
 
 @dataclass(frozen=True, eq=False)

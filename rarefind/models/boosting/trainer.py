@@ -22,7 +22,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import functions as F
 
 from rarefind.functions.draws import draw
-from rarefind.functions.matrices import as_matrix, in_chunks
+from rarefind.functions.matrices import Features, in_chunks
 from rarefind.models.boosting.growth import Grower
 from rarefind.models.boosting.histograms import Block, LevelRequest, Sums, advance, measure, merge
 from rarefind.models.boosting.model import BoostedTrees
@@ -37,8 +37,8 @@ _BYTES_PER_REDUCER = 256 * 1024**2
 _BYTES_PER_CELL = 20
 _BYTES_PER_MARGIN = 8
 
-# Starting one more task takes as long as summing this many rows for one model.
-_ROWS_WORTH_A_TASK = 30_000
+# With fewer rows, starting a task and fetching its histograms takes longer than filling them.
+ROWS_PER_TASK = 32_768
 
 # Updating the cached margins takes as long as letting this many trees of one model pile up.
 _TREES_WORTH_AN_UPDATE = 4
@@ -134,10 +134,14 @@ def _models_by_set(tasks: Sequence[BoostingTask]) -> dict[TrainingSet, list[int]
 
 
 def _partition_count(tasks: Sequence[BoostingTask], n_cores: int) -> int:
-    """Balance the time to start a pass's tasks against their work, within a memory bound."""
+    """A task for every ``ROWS_PER_TASK`` while there are cores, and more if memory needs them."""
+    sets = _models_by_set(tasks)
     n_margins = sum(task.data.counts.total for task in tasks)
-    n_bins = sum(data.counts.total * data.binning.n_features for data in _models_by_set(tasks))
-    for_speed = min(n_cores, round(math.sqrt(n_margins / _ROWS_WORTH_A_TASK)))
+    n_bins = sum(
+        data.counts.total * (data.binning.n_features - len(data.binning.indicators))
+        for data in sets
+    )
+    for_speed = min(n_cores, math.ceil(sum(data.counts.total for data in sets) / ROWS_PER_TASK))
     for_memory = math.ceil((n_bins + n_margins * _BYTES_PER_MARGIN) / BYTES_PER_PARTITION)
     return max(2, for_speed, for_memory)
 
@@ -153,7 +157,7 @@ def _blocks(tasks: Sequence[BoostingTask], n_partitions: int) -> RDD:
                 binning, models = layouts[set_no]
                 rows = chunk.filter(pc.equal(chunk["set_no"], set_no))
                 block = Block(
-                    bins=binning.bins(as_matrix(rows["features"])),
+                    bins=binning.bins(Features.of(rows[f"features_{set_no}"])),
                     is_fraud=rows["label"].to_numpy() == 1,
                     draws=rows["draw"].to_numpy().astype(np.uint32),
                     first_cells=binning.first_cells,
@@ -164,6 +168,8 @@ def _blocks(tasks: Sequence[BoostingTask], n_partitions: int) -> RDD:
     row_draw = draw(0, "tree sample", "row_id", bits=32).alias("draw")
     rows_of_sets = [
         data.rows.select(F.lit(set_no).alias("set_no"), "features", "label", row_draw)
+        # One set's features may be sparse and another's dense, so they cannot share a column.
+        .withColumnRenamed("features", f"features_{set_no}")
         for set_no, data in enumerate(by_set)
     ]
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.functions.sql_text import quoted
+from rarefind.operators.joins import salted_join, whole_row
 from rarefind.operators.ordering import number_rows
 from rarefind.runtime import BYTES_PER_BROADCAST_ROW, MAX_BROADCAST_BYTES, materialize, small_table
 from rarefind.sources.sinks import write_table
@@ -89,25 +90,26 @@ class CategoryEncoder:
         """Add ``hot_indexes``, with one place per feature; it is null for an unseen value.
 
         A vocabulary is broadcast if its measured size allows. A larger one is joined through a
-        shuffle, in which adaptive execution splits the partitions of very common values.
+        shuffle, in which the rows of very common values are spread over several tasks.
         """
         rows = rows.withColumn("hot_indexes", F.array().cast("array<int>"))
         for category in self.features:
             lookup = self.vocabulary.where(F.col("source_column") == category.feature).select(
-                F.col("value").alias("_known_value"), F.col("hot_index").alias("_known_index")
+                F.col("value").alias("_value"), F.col("hot_index").alias("_index")
             )
+            rows = rows.withColumn("_value", category.filled())
             if category.n_bytes <= MAX_BROADCAST_BYTES:
-                lookup = F.broadcast(lookup)
-            rows = (
-                rows.join(lookup, category.filled() == F.col("_known_value"), "left")
-                .withColumn("hot_indexes", F.array_append("hot_indexes", F.col("_known_index")))
-                .drop("_known_value", "_known_index")
-            )
+                rows = rows.join(F.broadcast(lookup), "_value", "left")
+            elif rows.isStreaming:
+                rows = rows.join(lookup, "_value", "left")
+            else:
+                rows = salted_join(rows, lookup, ["_value"], whole_row(rows), "left")
+            rows = rows.withColumn("hot_indexes", F.array_append("hot_indexes", F.col("_index")))
+            rows = rows.drop("_value", "_index")
         return rows
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        if self.features:
-            write_table(self.vocabulary, folder, "vocabulary")
+        write_table(self.vocabulary, folder, "vocabulary")
         features = [category._asdict() for category in self.features]
         write_document(spark, features, f"{folder}/categorical.json")
 

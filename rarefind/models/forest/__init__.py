@@ -3,7 +3,8 @@
 Such a forest grows with its training data, so unlike MLlib's, which also stops at depth 30, it
 need not fit in one place. As in Panda et al. (2009), the top of each tree, its *crown*, is grown
 from histograms over all rows. Below the crown every node's rows fit into one task, which grows
-that *subtree* to the end. The subtrees stay a distributed table, which rows can be joined with.
+that *subtree* to the end. Trees are grown in waves, which bounds the shuffled copies of the rows
+and the crowns held in memory. The forest is a distributed table, which rows can be joined with.
 """
 
 from rarefind.models.forest.model import RandomForest

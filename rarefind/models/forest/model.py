@@ -4,33 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import ClassVar, NamedTuple
+from functools import cached_property, partial
+from itertools import batched
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rarefind.functions.matrices import on_features
+from rarefind.functions.matrices import Features, on_features
 from rarefind.models.binning import Binning
-from rarefind.models.forest.routing import binned, chunks, rows_by_leaf
-from rarefind.models.trees import Lookup, Tree, node_table, read_trees
-from rarefind.runtime import materialize
-from rarefind.sources.sinks import write_table
+from rarefind.models.forest.routing import (
+    CROWN_NODES_AT_A_TIME,
+    TREES_PER_WAVE,
+    ArrayTree,
+    binned,
+    chunks,
+)
+from rarefind.operators.joins import salted_join, whole_row
+from rarefind.sources.sinks import classifier_path, read_classifier, write_classifier
 from rarefind.sources.storage import read_document, write_document
+from rarefind.sources.workspace import Workspace, stored
 
-# One row per subtree, with one array element per node. A node's right child follows its left one.
-SUBTREE_SCHEMA = (
+# One row per crown and per subtree; a subtree's ``stem`` is the crown's leaf that it replaces.
+PART_SCHEMA = (
     "tree_id bigint, stem bigint, slots array<int>, first_right_bins array<smallint>, "
     "lefts array<int>, fraud_shares array<double>, gains array<double>"
 )
+CROWN = -1
 
-# At 18 bytes per node, a forest of this size is a broadcast of 180 MB.
-MAX_BROADCAST_NODES = 10_000_000
+# At 18 bytes per node, this is a broadcast of 63 MB.
+MAX_BROADCAST_NODES = 3_500_000
 
 # Votes are added as whole numbers, so that their sum doesn't depend on their order.
 _VOTE_UNIT = 2**40
+_BIN_EDGES = "_bin_edges.json"
+
+_Parts = Mapping[tuple[int, int], ArrayTree]
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,23 +49,21 @@ class RandomForest:
     """The probability of fraud is the mean over the trees of a leaf's weighted fraud share."""
 
     binning: Binning
-    crowns: list[Tree]
-    subtrees: DataFrame
+    parts: DataFrame
 
     kind: ClassVar[str] = "random_forest"
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_probability``, by broadcasting a small forest or joining a large one."""
-        (n_nodes,) = self.subtrees.agg(F.zeroifnull(F.sum(F.size("slots")))).first()
-        is_small = n_nodes <= MAX_BROADCAST_NODES
-        return self._by_broadcast(rows) if is_small else self._by_join(rows)
+        if self._size.n_nodes <= MAX_BROADCAST_NODES:
+            return rows.withColumn("predicted_probability", self._broadcast_vote)
+        return self._by_join(rows)
 
     def split_gains(self, spark: SparkSession) -> DataFrame:
         """Per ``slot``, its splits and as ``gain`` its summed shares of the trees' purity gains."""
-        upper = node_table(spark, self.crowns).select("tree_id", "slot", "gain")
-        lower = self.subtrees.select("tree_id", F.inline(F.arrays_zip("slots", "gains")))
         per_tree = (
-            upper.union(lower)
+            self.parts.select("tree_id", F.inline(F.arrays_zip("slots", "gains")))
+            .toDF("tree_id", "slot", "gain")
             .where("slot >= 0")
             .groupBy("tree_id", "slot")
             .agg(F.count("*").alias("n_splits"), F.sum("gain").alias("gain"))
@@ -65,108 +74,98 @@ class RandomForest:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_table(node_table(spark, self.crowns).coalesce(1), folder, "crowns")
-        write_table(self.subtrees, folder, "subtrees")
+        write_classifier(self.parts, folder, self.kind)
         edges = [cuts.tolist() for cuts in self.binning.edges]
-        write_document(spark, edges, f"{folder}/bin_edges.json")
+        write_document(spark, edges, f"{classifier_path(folder, self.kind)}/{_BIN_EDGES}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RandomForest:
-        return cls(
-            Binning(read_document(spark, f"{folder}/bin_edges.json")),
-            read_trees(spark.read.parquet(f"{folder}/crowns")),
-            materialize(spark.read.schema(SUBTREE_SCHEMA).parquet(f"{folder}/subtrees")),
-        )
-
-    def _crown_lookups(self) -> list[Lookup]:
-        return [Lookup.of(crown) for crown in self.crowns]
-
-    def _by_broadcast(self, rows: DataFrame) -> DataFrame:
-        subtrees = {
-            (row["tree_id"].as_py(), row["stem"].as_py()): _Subtree.of(row)
-            for batch in self.subtrees.drop("gains").toArrow().to_batches()
-            for row in batch.to_struct_array()
-        }
-        mean_vote = partial(_mean_vote, self.binning, self._crown_lookups(), subtrees)
-        return rows.withColumn("predicted_probability", on_features(rows.sparkSession, mean_vote))
+        edges = read_document(spark, f"{classifier_path(folder, cls.kind)}/{_BIN_EDGES}")
+        # The copy keeps this forest working when a newer one is saved to the same folder.
+        return cls(Binning(edges), stored(read_classifier(spark, folder, cls.kind), "forest"))
+
+    @cached_property
+    def _size(self) -> Row:
+        crown_nodes = F.when(F.col("stem") == CROWN, F.size("slots"))
+        return self.parts.agg(
+            F.sum(F.size("slots")).alias("n_nodes"),
+            F.count(crown_nodes).alias("n_trees"),
+            F.max(crown_nodes).alias("largest_crown"),
+        ).first()
+
+    @cached_property
+    def _broadcast_vote(self) -> Column:
+        mean_vote = partial(_mean_vote, self.binning, _fetched(self.parts), self._size.n_trees)
+        return on_features(self.parts.sparkSession, mean_vote)
 
     def _by_join(self, rows: DataFrame) -> DataFrame:
-        """Send the rows to their subtrees; rows that fall into the same bins travel only once."""
-        with_bins = rows.withColumn("_bins", binned(rows.sparkSession, self.binning))
-        keyed = materialize(with_bins.withColumn("bins_key", F.unhex(F.md5("_bins"))))
-        mean_vote = F.sum("vote") / (_VOTE_UNIT * len(self.crowns))
-        probabilities = (
-            self._parcels(keyed.selectExpr("bins_key", "_bins AS bins").distinct())
-            .join(self.subtrees.drop("gains"), ["tree_id", "stem"], "left")
-            .mapInArrow(_votes, "bins_key binary, vote bigint")
-            .groupBy("bins_key")
-            .agg(mean_vote.alias("predicted_probability"))
+        """Send the rows to their subtrees, a few trees at a time; equal bins travel only once."""
+        spark, n_trees = rows.sparkSession, self._size.n_trees
+        keyed = stored(rows.withColumn("_bins", binned(spark, self.binning)), "binned-rows")
+        keyed = keyed.withColumn("_key", F.unhex(F.md5("_bins")))
+        wave_size = max(1, min(TREES_PER_WAVE, CROWN_NODES_AT_A_TIME // self._size.largest_crown))
+        with Workspace(spark, "forest-votes") as workspace:
+            distinct = workspace.step(keyed.selectExpr("_key", "_bins AS bins").distinct())
+            votes = distinct.selectExpr("_key", "0L AS vote")
+            for wave in batched(range(n_trees), wave_size):
+                cast = self._votes_of(wave, distinct).union(votes)
+                votes = workspace.step(cast.groupBy("_key").agg(F.sum("vote").alias("vote")))
+            votes = workspace.result(votes.withColumnRenamed("vote", "_vote"))
+        return (
+            salted_join(keyed, votes, ["_key"], whole_row(keyed))
+            .withColumn("predicted_probability", F.col("_vote") / (_VOTE_UNIT * n_trees))
+            .drop("_key", "_bins", "_vote")
         )
-        return keyed.join(probabilities, "bins_key").drop("bins_key", "_bins")
 
-    def _parcels(self, distinct: DataFrame) -> DataFrame:
-        """Per chunk of rows and crown leaf, the rows that reach the leaf and its fraud share."""
-        n_features = self.binning.n_features
-        crowns = distinct.sparkSession.sparkContext.broadcast(self._crown_lookups())
+    def _votes_of(self, wave: Sequence[int], distinct: DataFrame) -> DataFrame:
+        """Pack each chunk's rows by the crown leaf that they reach, and let its subtree vote."""
+        parts = self.parts.where(F.col("tree_id").between(wave[0], wave[-1])).drop("gains")
+        context, n_features = distinct.sparkSession.sparkContext, self.binning.n_features
+        crowns = context.broadcast(_fetched(parts.where(F.col("stem") == CROWN)))
 
         def send(batches):
             for chunk, matrix in chunks(batches, n_features):
-                columns, everyone = matrix.T.copy(), np.arange(len(chunk))
-                for tree_id, (crown, fraud_shares) in enumerate(crowns.value):
-                    for stem, rows in rows_by_leaf(crown, columns, everyone):
-                        keys = chunk["bins_key"].take(rows)
+                for (tree_id, _), crown in crowns.value.items():
+                    for stem, rows in crown.rows_by_leaf(matrix, np.arange(len(chunk))):
+                        keys = chunk["_key"].take(rows)
                         yield pa.record_batch(
                             {
                                 "tree_id": [tree_id],
                                 "stem": [stem],
-                                "fraud_share": [fraud_shares[stem]],
+                                "fraud_share": [crown.fraud_shares[stem]],
                                 "keys": pa.ListArray.from_arrays([0, len(rows)], keys),
                                 "rows": [matrix[rows].tobytes()],
                             }
                         )
 
         schema = "tree_id bigint, stem bigint, fraud_share double, keys array<binary>, rows binary"
-        return distinct.mapInArrow(send, schema)
+        parcels = distinct.mapInArrow(send, schema).join(parts, ["tree_id", "stem"], "left")
+        return parcels.mapInArrow(_votes, "_key binary, vote bigint")
 
 
-class _Subtree(NamedTuple):
-    slots: np.ndarray
-    first_right_bins: np.ndarray
-    lefts: np.ndarray
-    fraud_shares: np.ndarray
-
-    @classmethod
-    def of(cls, row: pa.StructScalar) -> _Subtree:
-        return cls(*(row[name].values.to_numpy() for name in cls._fields))
-
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        """The fraud share of the leaf that each row of a rows-by-features matrix reaches."""
-        reached, moving = np.zeros(len(bins), dtype=np.intp), np.arange(len(bins))
-        while len(moving := moving[self.lefts[reached[moving]] >= 0]):
-            at = reached[moving]
-            goes_right = bins[moving, self.slots[at]] >= self.first_right_bins[at]
-            reached[moving] = self.lefts[at] + goes_right
-        return self.fraud_shares[reached]
+def _fetched(parts: DataFrame) -> _Parts:
+    return {
+        (row["tree_id"].as_py(), row["stem"].as_py()): ArrayTree.of_row(row)
+        for batch in parts.drop("gains").toArrow().to_batches()
+        for row in batch.to_struct_array()
+    }
 
 
 def _as_votes(fraud_shares: np.ndarray) -> np.ndarray:
     return np.rint(fraud_shares * _VOTE_UNIT).astype(np.int64)
 
 
-def _mean_vote(
-    binning: Binning,
-    crowns: Sequence[Lookup],
-    subtrees: Mapping[tuple[int, int], _Subtree],
-    columns: np.ndarray,
-) -> np.ndarray:
-    bins = binning.bins(columns.T)
-    by_row, everyone = bins.T.copy(), np.arange(bins.shape[1])
+def _mean_vote(binning: Binning, parts: _Parts, n_trees: int, features: Features) -> np.ndarray:
+    bins, everyone = binning.bins(features).dense().T.copy(), np.arange(features.n_rows)
     votes = np.zeros(len(everyone), dtype=np.int64)
-    for tree_id, (crown, fraud_shares) in enumerate(crowns):
-        for stem, rows in rows_by_leaf(crown, bins, everyone):
-            below = subtrees.get((tree_id, stem))
-            votes[rows] += _as_votes(below.predict(by_row[rows]) if below else fraud_shares[stem])
-    return votes / (_VOTE_UNIT * len(crowns))
+    for tree_id in range(n_trees):
+        crown = parts[tree_id, CROWN]
+        for stem, rows in crown.rows_by_leaf(bins, everyone):
+            if below := parts.get((tree_id, stem)):
+                votes[rows] += _as_votes(below.fraud_shares[below.leaves(bins, rows)])
+            else:
+                votes[rows] += _as_votes(crown.fraud_shares[stem])
+    return votes / (_VOTE_UNIT * n_trees)
 
 
 def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +175,8 @@ def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = parcel["keys"].values
             if parcel["slots"].is_valid:
                 bins = np.frombuffer(parcel["rows"].as_buffer(), np.uint8).reshape(len(keys), -1)
-                shares = _Subtree.of(parcel).predict(bins)
+                subtree = ArrayTree.of_row(parcel)
+                shares = subtree.fraud_shares[subtree.leaves(bins, np.arange(len(keys)))]
             else:
                 shares = np.full(len(keys), parcel["fraud_share"].as_py())
-            yield pa.record_batch({"bins_key": keys, "vote": _as_votes(shares)})
+            yield pa.record_batch({"_key": keys, "vote": _as_votes(shares)})

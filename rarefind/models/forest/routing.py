@@ -1,26 +1,67 @@
-"""Binned rows as bytes, and sorting a batch of them by the crown leaf that each reaches."""
+"""Binned rows as bytes, and trees as arrays through which they move one level at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rarefind.functions.matrices import as_matrix, in_chunks
+from rarefind.functions.matrices import Features, in_chunks
 from rarefind.models.binning import Binning
-from rarefind.models.trees import Branch, route
+from rarefind.models.trees import Tree
 from rarefind.runtime import ship_library
 
+# Each tree's rows are shuffled once, so this bounds the copies of the data that exist at a time.
+TREES_PER_WAVE = 32
+
+# Crowns grow with the rows, so only as many are held in memory as have about this many nodes.
+CROWN_NODES_AT_A_TIME = 1_000_000
+
+
+class ArrayTree(NamedTuple):
+    """One array element per node. A right child follows its sibling; a leaf's ``lefts`` is -1."""
+
+    slots: np.ndarray
+    first_right_bins: np.ndarray
+    lefts: np.ndarray
+    fraud_shares: np.ndarray
+
+    @classmethod
+    def of_row(cls, row: pa.StructScalar) -> ArrayTree:
+        return cls(*(row[name].values.to_numpy() for name in cls._fields))
+
+    @classmethod
+    def of_nodes(cls, tree: Tree) -> ArrayTree:
+        nodes = ((node.slot, int(node.threshold), node.left, node.leaf_value) for node in tree)
+        return cls(*map(np.array, zip(*nodes)))
+
+    def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaf that each of the given rows of a rows-by-features matrix reaches."""
+        reached, moving = np.zeros(len(rows), dtype=np.intp), np.arange(len(rows))
+        while len(moving := moving[self.lefts[reached[moving]] >= 0]):
+            at = reached[moving]
+            goes_right = bins[rows[moving], self.slots[at]] >= self.first_right_bins[at]
+            reached[moving] = self.lefts[at] + goes_right
+        return reached
+
+    def rows_by_leaf(self, bins: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The given rows, grouped by the leaf that they reach."""
+        leaves = self.leaves(bins, rows)
+        order = np.argsort(leaves.astype(np.min_scalar_type(len(self.lefts))), kind="stable")
+        starts = np.flatnonzero(np.diff(leaves[order], prepend=-1))
+        return zip(leaves[order[starts]].tolist(), np.split(rows[order], starts[1:]))
+
 
 def binned(spark: SparkSession, binning: Binning) -> Column:
     """``features`` as one byte per feature."""
     ship_library(spark)
 
     def pack(features: pa.Array) -> pa.Array:
-        content = pa.py_buffer(binning.bins(as_matrix(features)).T.tobytes())
+        content = pa.py_buffer(binning.bins(Features.of(features)).dense().T.tobytes())
         rows = pa.Array.from_buffers(pa.binary(binning.n_features), len(features), [None, content])
         return rows.cast(pa.binary())
 
@@ -38,13 +79,3 @@ def chunks(
     """A partition in chunks of bounded size, each with the matrix of its ``bins``."""
     for chunk in in_chunks(batches):
         yield chunk, unpacked(chunk["bins"].to_pylist(), n_features)
-
-
-def rows_by_leaf(
-    crown: Branch, columns: np.ndarray, rows: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The given rows of a features-by-rows matrix, grouped by the leaf that they reach."""
-    leaves = np.broadcast_to(route(crown, columns, np.uint32), columns.shape[1])[rows]
-    order = np.argsort(leaves, kind="stable")
-    reached, starts = np.unique(leaves[order], return_index=True)
-    return zip(reached.tolist(), np.split(rows[order], starts[1:]))

@@ -1,4 +1,7 @@
-"""Choosing a forest node's split by Gini impurity, from counts per feature bin."""
+"""Choosing a forest node's split by Gini impurity, from counts per feature bin.
+
+A ``Tally`` or a ``Split`` describes one node, or with arrays as its fields several nodes at once.
+"""
 
 from __future__ import annotations
 
@@ -37,11 +40,12 @@ class Tally(NamedTuple):
 
     def fraud_share(self, class_weights: tuple[float, float]) -> float:
         frauds = self.positives * class_weights[1]
-        return frauds / (frauds + self.negatives * class_weights[0]) if frauds else 0.0
+        return frauds / (frauds + self.negatives * class_weights[0])
 
     def may_split(self, depth: int, params: ForestParams) -> bool:
-        is_mixed = self.negatives > 0 and self.positives > 0
-        return is_mixed and self.n_rows >= 2 * params.min_leaf_rows and depth != params.max_depth
+        is_mixed = (self.negatives > 0) & (self.positives > 0)
+        is_shallow = depth < (math.inf if params.max_depth is None else params.max_depth)
+        return is_mixed & (self.n_rows >= 2 * params.min_leaf_rows) & is_shallow
 
 
 class Split(NamedTuple):
@@ -60,18 +64,22 @@ def candidate_slots(random: np.random.Generator, n_features: int) -> list[np.nda
     return [shuffled[start : start + size] for start in range(0, n_features, size)]
 
 
-def count_bins(bins: np.ndarray, is_fraud: np.ndarray, draws: np.ndarray) -> np.ndarray:
+def count_bins(
+    bins: np.ndarray, is_fraud: np.ndarray, draws: np.ndarray, nodes: np.ndarray | int = 0
+) -> np.ndarray:
     """Rows of cell, negatives, positives and distinct rows, for the cells that aren't empty.
 
-    ``bins`` has a row per candidate feature, and a cell is ``candidate * MAX_BINS + bin``.
+    ``bins`` has a row per candidate feature. Cells count through the rows' ``nodes``, within a node
+    through its candidates, and within a candidate through ``MAX_BINS`` bins.
     """
-    cells = (bins + np.arange(0, len(bins) * MAX_BINS, MAX_BINS)[:, None]).ravel()
-    n_rows = np.bincount(cells)
-    by_class = np.zeros(len(n_rows), dtype=complex)
-    np.add.at(by_class, cells, np.tile(np.where(is_fraud, 1j, 1) * draws, len(bins)))
-    filled = n_rows.nonzero()[0]
-    by_class = by_class[filled]
-    return np.array([filled, by_class.real, by_class.imag, n_rows[filled]])
+    cells = (nodes * len(bins) + np.arange(len(bins))[:, None]) * MAX_BINS + bins
+    # Each cell carries its row's label and draws through the sort in its lowest five bits.
+    packed = np.sort((cells << 5 | is_fraud << 4 | draws).ravel())
+    cells, drawn = packed >> 5, packed & 15
+    bounds = np.flatnonzero(np.diff(cells, prepend=-1, append=-1))
+    all_draws = np.add.reduceat(drawn, bounds[:-1])
+    positives = np.add.reduceat(drawn * (packed >> 4 & 1), bounds[:-1])
+    return np.array([cells[bounds[:-1]], all_draws - positives, positives, np.diff(bounds)])
 
 
 def total_of(counts: np.ndarray, n_candidates: int) -> Tally:
@@ -82,26 +90,45 @@ def total_of(counts: np.ndarray, n_candidates: int) -> Tally:
 def best_split(
     counts: np.ndarray, slots: np.ndarray, class_weights: tuple[float, float], params: ForestParams
 ) -> Split | None:
-    """The split of least weighted impurity among those that leave both sides enough rows."""
-    candidates, bins = np.divmod(counts[0].astype(int), MAX_BINS)
-    running = counts[1:].cumsum(axis=1)
-    total = running[:, -1:] / len(slots)
-    left = running - candidates * total
-    right = total - left
-    allowed = (np.minimum(left[2], right[2]) >= params.min_leaf_rows).nonzero()[0]
-    if not len(allowed):
+    """The one of ``best_splits`` for a single node, if it has any."""
+    found, splits = best_splits(counts, slots[None], class_weights, params)
+    if not len(found):
         return None
+    sides = (Tally(*(count.item() for count in side)) for side in (splits.left, splits.right))
+    return Split(*(field.item() for field in splits[:3]), *sides)
+
+
+def best_splits(
+    counts: np.ndarray, slots: np.ndarray, class_weights: tuple[float, float], params: ForestParams
+) -> tuple[np.ndarray, Split]:
+    """The nodes that can leave both sides enough rows, and their splits of least weighted impurity.
+
+    ``slots`` has each node's candidate features in a row.
+    """
 
     def impurity(tallies: np.ndarray) -> np.ndarray:
         negatives, positives = tallies[0] * class_weights[0], tallies[1] * class_weights[1]
         return negatives * positives / (negatives + positives)
 
-    remaining = impurity(left[:, allowed]) + impurity(right[:, allowed])
-    best = allowed[remaining.argmin()]
-    return Split(
-        slot=int(slots[candidates[best]]),
-        first_right_bin=int(bins[best] + bins[best + 1] + 1) // 2,
-        gain=float(impurity(total[:, 0]) - remaining.min()),
-        left=Tally(*left[:, best].tolist()),
-        right=Tally(*right[:, best].tolist()),
+    candidates = counts[0] // MAX_BINS
+    bounds = np.searchsorted(candidates, np.arange(slots.size + 1))
+    running = np.zeros((3, counts.shape[1] + 1), np.int64)
+    counts[1:].cumsum(axis=1, out=running[:, 1:])
+    left = running[:, 1:] - running[:, bounds[:-1]].repeat(np.diff(bounds), axis=1)
+    right = running[:, bounds[1:]].repeat(np.diff(bounds), axis=1) - running[:, 1:]
+    allowed = np.flatnonzero(np.minimum(left[2], right[2]) >= params.min_leaf_rows)
+    remaining = impurity(left[:2].take(allowed, 1)) + impurity(right[:2].take(allowed, 1))
+
+    nodes = candidates[allowed] // slots.shape[1]
+    least = np.full(len(slots), np.inf)
+    np.minimum.at(least, nodes, remaining)
+    winners = np.flatnonzero(remaining == least[nodes])
+    found, firsts = np.unique(nodes[winners], return_index=True)
+    best = allowed[winners[firsts]]
+    return found, Split(
+        slot=slots.ravel()[candidates[best]],
+        first_right_bin=(counts[0, best] + counts[0, best + 1] + 1) // 2 % MAX_BINS,
+        gain=impurity(left[:, best] + right[:, best]) - least[found],
+        left=Tally(*left[:, best]),
+        right=Tally(*right[:, best]),
     )

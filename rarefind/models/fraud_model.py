@@ -15,10 +15,13 @@ from rarefind.models.isolation import ANOMALY_FEATURES, IsolationForest, with_an
 from rarefind.models.logistic import LogisticBaseline
 from rarefind.models.preprocessor import Preprocessor
 from rarefind.runtime import concurrently
-from rarefind.sources.storage import read_document, write_document
+from rarefind.sources.storage import exists, intact_documents, read_document, write_document
 
 Classifier = LogisticBaseline | BoostedTrees | RandomForest
 
+VERSIONS = "versions"
+
+_INDEX = "model.json"
 _CLASSIFIERS = {kind.kind: kind for kind in (LogisticBaseline, BoostedTrees, RandomForest)}
 
 
@@ -40,11 +43,8 @@ class FraudModel:
 
     def inputs(self, raw: DataFrame) -> DataFrame:
         """Add the ``features`` that the classifier sees."""
-        if self.detector:
-            return with_anomaly_features(self.detector.transform(self.preprocessor.transform(raw)))
-        if isinstance(self.classifier, LogisticBaseline):
-            return self.preprocessor.transform_sparse(raw)
-        return self.preprocessor.transform(raw)
+        rows = self.preprocessor.transform_sparse(raw)
+        return with_anomaly_features(self.detector.transform(rows)) if self.detector else rows
 
     def classify(self, inputs: DataFrame) -> DataFrame:
         """Predict rows that already have the classifier's ``features``."""
@@ -58,20 +58,35 @@ class FraudModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save every fitted stage, replacing a model saved there before."""
-        stages = {"preprocessor": self.preprocessor, self.classifier.kind: self.classifier}
+        saves = [
+            partial(self.preprocessor.save, spark, f"{folder}/preprocessor"),
+            partial(self.classifier.save, spark, folder),
+        ]
         if self.detector:
-            stages["detector"] = self.detector
-        saves = [partial(stage.save, spark, f"{folder}/{name}") for name, stage in stages.items()]
+            saves.append(partial(self.detector.save, spark, f"{folder}/detector"))
         concurrently(spark, saves)
         contents = {"classifier": self.classifier.kind, "is_hybrid": self.detector is not None}
-        write_document(spark, contents, f"{folder}/model.json")
+        write_document(spark, contents, f"{folder}/{_INDEX}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FraudModel:
-        contents = read_document(spark, f"{folder}/model.json")
-        kind = contents["classifier"]
+        """Load a saved model, or the one in service from a folder that has ``versions``."""
+        if not exists(spark, f"{folder}/{_INDEX}"):
+            if in_service := cls.load_latest(spark, f"{folder}/{VERSIONS}/*"):
+                return in_service
+            raise FileNotFoundError(f"No model is saved in {folder}.")
+        contents = read_document(spark, f"{folder}/{_INDEX}")
         return cls(
             Preprocessor.load(spark, f"{folder}/preprocessor"),
-            _CLASSIFIERS[kind].load(spark, f"{folder}/{kind}"),
+            _CLASSIFIERS[contents["classifier"]].load(spark, folder),
             IsolationForest.load(spark, f"{folder}/detector") if contents["is_hybrid"] else None,
         )
+
+    @classmethod
+    def load_latest(cls, spark: SparkSession, folders: str) -> FraudModel | None:
+        """The last complete save among the folders that match a pattern, if there is one.
+
+        A model's index is written last, so a save that broke off has none or a torn one.
+        """
+        complete = list(intact_documents(spark, f"{folders}/{_INDEX}"))
+        return cls.load(spark, complete[-1].removesuffix(f"/{_INDEX}")) if complete else None

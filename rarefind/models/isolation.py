@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rarefind.functions.draws import generator, uniform
-from rarefind.functions.matrices import as_matrix, on_features
+from rarefind.functions.matrices import Features, is_sparse, on_features
 from rarefind.models.trees import (
     NODE_SCHEMA,
     Lookup,
@@ -61,7 +61,7 @@ class IsolationForest:
 
         def grow(key, candidates):
             tree_id = key[0].as_py()
-            sample = as_matrix(candidates.sort_by("priority")["features"][:sample_size])
+            sample = Features.of(candidates.sort_by("priority")["features"][:sample_size])
             tree = _isolate(sample, generator(seed, "isolation", tree_id))
             return arrow_table(node_rows(tree_id, tree, 0), schema)
 
@@ -118,7 +118,11 @@ def require_valid_contamination(contamination: float) -> None:
 
 def with_anomaly_features(scored: DataFrame) -> DataFrame:
     """Append the anomaly score and flag, unscaled, to ``features``."""
-    return scored.withColumn("features", F.concat("features", F.array(*ANOMALY_FEATURES)))
+    added = F.array(*ANOMALY_FEATURES)
+    if not is_sparse(scored):
+        return scored.withColumn("features", F.concat("features", added))
+    numbers = F.concat("features.numbers", added)
+    return scored.withColumn("features", F.col("features").withField("numbers", numbers))
 
 
 def _path_lengths(tree: Tree) -> np.ndarray:
@@ -146,19 +150,20 @@ def _sample_candidates(rows: DataFrame, seed: int, n_trees: int, sample_size: in
     )
 
 
-def _isolate(sample: np.ndarray, random: np.random.Generator) -> Tree:
+def _isolate(sample: Features, random: np.random.Generator) -> Tree:
     """Split a sample at random until its rows are apart or the depth limit is reached."""
-    depth_limit = math.ceil(math.log2(len(sample)))
-    tree, queue = [], [(0, sample)]
+    depth_limit = math.ceil(math.log2(sample.n_rows))
+    slots = np.union1d(sample.number_slots, sample.hot[sample.hot >= 0]).tolist()
+    tree, queue = [], [(0, sample.dense(slots).T.copy())]
     for depth, members in queue:
         low, high = members.min(axis=0), members.max(axis=0)
         varying = np.flatnonzero(low < high)
         node = Node(depth, len(members))
         if depth < depth_limit and len(varying):
-            slot = int(varying[random.integers(len(varying))])
-            cut = random.uniform(np.nextafter(low[slot], np.inf), high[slot])
-            node = node._replace(slot=slot, threshold=cut, left=len(queue), right=len(queue) + 1)
-            goes_left = members[:, slot] < cut
+            at, left = varying[random.integers(len(varying))], len(queue)
+            cut = random.uniform(np.nextafter(low[at], np.inf), high[at])
+            node = node._replace(slot=slots[at], threshold=cut, left=left, right=left + 1)
+            goes_left = members[:, at] < cut
             queue.extend((depth + 1, members[side]) for side in (goes_left, ~goes_left))
         tree.append(node)
     return tree

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from operator import methodcaller
 from typing import ClassVar
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
+from rarefind.functions.matrices import is_sparse, on_features
 from rarefind.operators.balance import ClassCounts
-from rarefind.runtime import materialize
+from rarefind.runtime import scratch_path, small_table
+from rarefind.sources.sinks import read_classifier, write_classifier
 
 MAX_ITERATIONS = 2000
 
@@ -27,59 +32,71 @@ _MIN_ROWS_PER_TASK = 150_000
 class LogisticBaseline:
     """Minimises the weighted sum of log-losses plus half the sum of squared coefficients."""
 
-    fitted: LogisticRegressionModel
+    coefficients: list[float]
+    intercept: float
 
     kind: ClassVar[str] = "logistic_regression"
 
     @classmethod
     def fit(cls, rows: DataFrame) -> LogisticBaseline:
-        """Fit on ``label`` and ``features``, which may be arrays or sparse vectors."""
-        # Without the checkpoint, the preprocessing plan would be shipped with every iteration.
-        vectors = materialize(_with_vector(rows).select("label", "_vector"))
+        """Fit on ``label`` and dense or sparse ``features``."""
+        vectors = _stored_vectors(rows)
         counts = ClassCounts.of(vectors)
         if not min(counts):
             raise ValueError("Logistic regression needs training rows of both labels.")
         # MLlib averages the losses over the weights, which add up to the number of rows.
         estimator = LogisticRegression(
-            featuresCol="_vector",
-            weightCol="_weight",
-            rawPredictionCol="_margins",
-            probabilityCol="_probabilities",
-            predictionCol="_prediction",
+            weightCol="weight",
             regParam=1 / counts.total,
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=_TOLERANCE,
         )
-        weighted = vectors.withColumn("_weight", counts.balanced_weight(F.col("label")))
+        weighted = vectors.withColumn("weight", counts.balanced_weight(F.col("label")))
         n_tasks = 1 + math.ceil(counts.total / _MIN_ROWS_PER_TASK)
-        return cls(estimator.fit(weighted.coalesce(n_tasks)))
-
-    @property
-    def coefficients(self) -> list[float]:
-        return self.fitted.coefficients.toArray().tolist()
-
-    @property
-    def intercept(self) -> float:
-        return self.fitted.intercept
+        fitted = estimator.fit(weighted.coalesce(n_tasks))
+        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_probability`` to rows with ``features``."""
-        return (
-            self.fitted.transform(_with_vector(rows))
-            .withColumn("predicted_probability", vector_to_array("_probabilities")[1])
-            .drop("_vector", "_margins", "_probabilities", "_prediction")
-        )
+        weigh = methodcaller("dot", np.array(self.coefficients))
+        margin = on_features(rows.sparkSession, weigh) + self.intercept
+        return rows.withColumn("predicted_probability", 1.0 / (1.0 + F.exp(-margin)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.fitted.write().overwrite().save(f"{folder}/mllib")
+        terms = [(self.coefficients, self.intercept)]
+        table = small_table(spark, terms, "coefficients array<double>, intercept double")
+        write_classifier(table, folder, self.kind)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticBaseline:
-        return cls(LogisticRegressionModel.load(f"{folder}/mllib"))
+        return cls(*read_classifier(spark, folder, cls.kind).first())
+
 
+def _stored_vectors(rows: DataFrame) -> DataFrame:
+    """The features as MLlib vectors in a table, so that no iteration repeats the preprocessing.
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    is_array = isinstance(rows.schema["features"].dataType, ArrayType)
-    vector = array_to_vector("features") if is_array else F.col("features")
-    return rows.withColumn("_vector", vector)
+    Sparse features are written in the form in which MLlib stores a sparse vector.
+    """
+
+    def around_indicators(values: str, middle: str) -> str:
+        before, after = "1, first_indicator", f"first_indicator + 1, size({values})"
+        return f"concat(slice({values}, {before}), {middle}, slice({values}, {after}))"
+
+    if is_sparse(rows):
+        vectors = rows.select("label", "features.*").selectExpr(
+            "*",
+            "array_remove(hot, -1) AS ones",
+            "transform(numbers, (_, i) -> if(i < first_indicator, i, i + n_indicators)) AS slots",
+        )
+        vector = F.expr(
+            "struct(0Y AS type, size(numbers) + n_indicators AS size, "
+            f"{around_indicators('slots', 'ones')} AS indices, "
+            f"{around_indicators('numbers', 'array_repeat(1D, size(ones))')} AS values)"
+        )
+    else:
+        vectors, vector = rows, array_to_vector("features")
+    path = scratch_path(rows.sparkSession, "vectors")
+    vectors.select(F.col("label").cast("int"), vector.alias("features")).write.parquet(path)
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return rows.sparkSession.read.schema(schema).parquet(path)

@@ -7,10 +7,11 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarefind.functions.names import given_name, working_name
+from rarefind.functions.sql_text import quoted
 from rarefind.models.amounts import (
     AmountFeatures,
     HourlyFeatures,
@@ -22,24 +23,30 @@ from rarefind.models.numeric import NumericScaler
 from rarefind.operators.cleaning import column_roles
 from rarefind.operators.quantiles import summarize
 from rarefind.runtime import concurrently, small_table
+from rarefind.sources.csv_files import CsvColumn
 from rarefind.sources.storage import read_document, write_document
 
 NUMERIC_PREFIX = "num__"
 CATEGORICAL_PREFIX = "cat__"
-MAX_DENSE_FEATURES = 8192
 
 
 @dataclass(frozen=True, eq=False)
 class Preprocessor:
-    """Turns raw rows into a matrix: the scaled numeric features, then the 0/1 indicators."""
+    """Turns raw rows into a matrix: the scaled numeric features, then the 0/1 indicators.
+
+    ``columns`` records the source's columns and their roles, so that new files are read alike.
+    """
 
     amounts: AmountFeatures | None
     hourly: HourlyFeatures | None
     scaler: NumericScaler
     encoder: CategoryEncoder
+    columns: tuple[CsvColumn, ...]
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str]) -> Preprocessor:
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], source_columns: Sequence[CsvColumn] = ()
+    ) -> Preprocessor:
         """Fit every step on the training rows, which are read several times."""
         numeric, categorical = column_roles(train.schema, features)
         numeric_steps, encoder = concurrently(
@@ -49,7 +56,14 @@ class Preprocessor:
                 partial(CategoryEncoder.fit, train, categorical),
             ],
         )
-        fitted = cls(*numeric_steps, encoder)
+        columns = {column.name: column for column in source_columns}
+        for name, type_name in train.select(*map(quoted, features)).dtypes:
+            if type_name != "boolean":
+                type_name = "double" if name in numeric else "string"
+            given = given_name(name)
+            header = columns[given].header if given in columns else given
+            columns[given] = CsvColumn(header, given, type_name, is_feature=True)
+        fitted = cls(*numeric_steps, encoder, tuple(columns.values()))
         if not fitted.width:
             raise ValueError(f"None of the features {list(features)} has a training value.")
         return fitted
@@ -60,8 +74,7 @@ class Preprocessor:
         return self._first_slots()[-1]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` as a dense array, the input of the tree models."""
-        self._require_dense_width()
+        """Add ``features`` as a dense array."""
         blocks = [
             _indicators(f"hot_indexes[{position}]", category.n_indicators)
             for position, category in enumerate(self.encoder.features)
@@ -70,24 +83,18 @@ class Preprocessor:
         return self._encoded(rows).withColumn("features", features).drop("hot_indexes")
 
     def transform_sparse(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` as an ML vector that stores only the indicators that are set."""
-        numbers = {
-            f"_number_{slot}": F.expr(fitted.scaled_sql())
-            for slot, fitted in enumerate(self.scaler.features)
-        }
-        staged = self._encoded(rows).withColumns(numbers)
-        indexes = [f"_index_{position}" for position in range(len(self.encoder.features))]
-        blocks = [f"{name}_block" for name in indexes]
-        for position, category in enumerate(self.encoder.features):
-            # An unseen value takes one more index, which the encoder drops as the last category.
-            index = F.coalesce(F.col("hot_indexes")[position], F.lit(category.n_indicators))
-            size = {"ml_attr": {"type": "nominal", "num_vals": category.n_indicators + 1}}
-            staged = staged.select("*", index.alias(indexes[position], metadata=size))
-        if indexes:
-            encoder = OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True)
-            staged = encoder.fit(staged).transform(staged)
-        assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features")
-        return assembler.transform(staged).drop("hot_indexes", *numbers, *indexes, *blocks)
+        """Add ``features`` that store only the indicators that are set, if there are any."""
+        if not self.encoder.features:
+            return self.transform(rows)
+        *firsts, width = self._first_slots()
+        hot = (f"coalesce(hot_indexes[{at}] + {first}, -1)" for at, first in enumerate(firsts))
+        features = F.struct(
+            self.scaler.scaled_array().alias("numbers"),
+            F.expr(f"array({', '.join(hot)})").alias("hot"),
+            F.lit(firsts[0]).alias("first_indicator"),
+            F.lit(width - firsts[0]).alias("n_indicators"),
+        )
+        return self._encoded(rows).withColumn("features", features).drop("hot_indexes")
 
     def transform_long(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One ``feature`` and ``value`` row per numeric feature and per indicator that is set."""
@@ -115,31 +122,33 @@ class Preprocessor:
             spark,
             [
                 (slot, NUMERIC_PREFIX + name, name, "numeric", name)
-                for slot, name in enumerate(self.scaler.names)
+                for slot, name in enumerate(map(given_name, self.scaler.names))
             ],
             "slot int, feature_name string, report_name string, feature_role string, "
             "source_column string",
         )
         first_slots = small_table(
             spark,
-            zip((category.feature for category in self.encoder.features), self._first_slots()),
-            "source_column string, first_slot int",
+            [
+                (category.feature, given_name(category.feature), first_slot)
+                for category, first_slot in zip(self.encoder.features, self._first_slots())
+            ],
+            "source_column string, given_name string, first_slot int",
         )
-        report_name = F.concat_ws("_", "source_column", "value")
+        report_name = F.concat_ws("_", "given_name", "value")
         categorical = self.encoder.vocabulary.join(first_slots, "source_column").select(
             F.col("first_slot") + F.col("hot_index"),
             F.concat(F.lit(CATEGORICAL_PREFIX), report_name),
             report_name,
             F.lit("categorical"),
-            "source_column",
+            "given_name",
         )
         return numeric.union(categorical)
 
     def report_names(self, spark: SparkSession) -> list[str]:
-        """The names that reports show for the columns of the dense matrix, in order."""
+        """The names that reports show for the columns of the matrix, in order."""
         if not self.encoder.features:
-            return self.scaler.names
-        self._require_dense_width()
+            return list(map(given_name, self.scaler.names))
         named = self.layout(spark).select("slot", "report_name").collect()
         return [name for _, name in sorted(named)]
 
@@ -149,6 +158,8 @@ class Preprocessor:
         steps = {"amounts": self.amounts, "hourly": self.hourly}
         document = {name: asdict(step) for name, step in steps.items() if step}
         write_document(spark, document, f"{folder}/derived.json")
+        columns = [column._asdict() for column in self.columns]
+        write_document(spark, columns, f"{folder}/columns.json")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preprocessor:
@@ -158,28 +169,24 @@ class Preprocessor:
             HourlyFeatures(**steps["hourly"]) if "hourly" in steps else None,
             NumericScaler.load(spark, folder),
             CategoryEncoder.load(spark, folder),
+            tuple(CsvColumn(**column) for column in read_document(spark, f"{folder}/columns.json")),
         )
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
+        needed = [*self.scaler.names, *(category.feature for category in self.encoder.features)]
+        lacking = set(needed) - set(rows.columns)
+        clashing = [name for name in rows.columns if working_name(name) in lacking]
+        rows = rows.withColumns({working_name(name): F.col(quoted(name)) for name in clashing})
         if self.amounts:
             rows = self.amounts.transform(_having(rows, [self.amounts.amount_column]))
         if self.hourly:
             rows = self.hourly.transform(_having(rows, [self.hourly.time_column]))
-        needed = [*self.scaler.names, *(category.feature for category in self.encoder.features)]
         return self.encoder.transform(_having(rows, needed))
 
     def _first_slots(self) -> list[int]:
         sizes = (category.n_indicators for category in self.encoder.features)
         return list(accumulate(sizes, initial=len(self.scaler.features)))
 
-    def _require_dense_width(self) -> None:
-        if self.width > MAX_DENSE_FEATURES:
-            sizes = {category.feature: category.n_indicators for category in self.encoder.features}
-            raise ValueError(
-                f"{self.width} features are too many for dense rows. Drop the columns that are "
-                f"identifiers rather than categories; their numbers of values are {sizes}."
-            )
-
 
 def _fit_numeric_steps(
     train: DataFrame, numeric: Sequence[str]
@@ -200,7 +207,7 @@ def _fit_numeric_steps(
 
 def _having(rows: DataFrame, needed: Sequence[str]) -> DataFrame:
     available = set(rows.columns)
-    lacking = [name for name in needed if name not in available]
+    lacking = [given_name(name) for name in needed if name not in available]
     if lacking:
         raise KeyError(f"The input lacks the columns {lacking}, which the model needs.")
     return rows

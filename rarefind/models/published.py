@@ -6,22 +6,25 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from rarefind.models.amounts import AmountFeatures
+from rarefind.models.amounts import AMOUNT_FEATURES, AmountFeatures
 from rarefind.models.boosting import BoostedTrees
 from rarefind.models.categorical import CategoryEncoder
 from rarefind.models.fraud_model import FraudModel
 from rarefind.models.isolation import IsolationForest
 from rarefind.models.numeric import NumericFeature, NumericScaler
-from rarefind.models.preprocessor import MAX_DENSE_FEATURES, NUMERIC_PREFIX, Preprocessor
+from rarefind.models.preprocessor import NUMERIC_PREFIX, Preprocessor
 from rarefind.runtime import concurrently
+from rarefind.sources.csv_files import CsvColumn
 from rarefind.sources.tables import read_table
 
+MAX_FEATURES = 100_000
+
 
 def published_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
     """The model's amount features, fill values and scaling."""
     table = read_table(spark, folder, "saved_features")
-    slots = sorted(table.take(MAX_DENSE_FEATURES + 1), key=lambda row: row.slot)
-    if len(slots) > MAX_DENSE_FEATURES or [row.slot for row in slots] != list(range(len(slots))):
+    slots = sorted(table.take(MAX_FEATURES + 1), key=lambda row: row.slot)
+    if len(slots) > MAX_FEATURES or [row.slot for row in slots] != list(range(len(slots))):
         raise ValueError("The saved features are too many, or their slots have gaps or repeats.")
     features = tuple(
         NumericFeature(
@@ -31,7 +34,10 @@ def published_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
     )
     medians = {fitted.feature: fitted.fill_value for fitted in features}
     amounts = AmountFeatures("amount", medians["amount"])
-    return Preprocessor(amounts, None, NumericScaler(features), CategoryEncoder.empty(spark))
+    given = [name for name in medians if name not in AMOUNT_FEATURES]
+    columns = tuple(CsvColumn(name, name, "double", is_feature=True) for name in given)
+    scaler = NumericScaler(features)
+    return Preprocessor(amounts, None, scaler, CategoryEncoder.empty(spark), columns)
 
 
 def published_detector(spark: SparkSession, folder: str) -> IsolationForest:

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.functions.labels import feature_name
+from rarefind.functions.matrices import Features
 from rarefind.runtime import small_table
 
 # Trees are broadcast to score rows, so a model that is loaded may not be larger than this.
 MAX_NODES = 2_000_000
 
+# Moving each row down by one level takes about as long as testing this many splits on all rows.
+SPLITS_WORTH_A_LEVEL = 24
+
 NODE_SCHEMA = (
     "tree_id int, node_id bigint, node_depth int, is_leaf boolean, slot int, threshold double, "
     "left_id bigint, right_id bigint, leaf_value double, grad_sum double, cover double, gain double"
@@ -77,38 +81,70 @@ def choose(goes_right: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return left ^ ((left ^ right) * goes_right.view(np.uint8))
 
 
-def route(branch: Branch, columns: np.ndarray, number_type: type) -> np.ndarray:
+class Levels(NamedTuple):
+    """A tree's splits as arrays by node position, in which a leaf leads to itself."""
+
+    slots: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    numbers: np.ndarray
+
+
+def routes(tree: Tree, number: Callable[[int], int] = int) -> Branch | Levels:
+    """The tree's splits in the form in which ``route`` is faster for a tree of its size."""
+    if len(tree) // 2 <= SPLITS_WORTH_A_LEVEL * max(node.depth for node in tree):
+        return branches(tree, number)
+    children = [
+        (at, at) if node.is_leaf else (node.left, node.right) for at, node in enumerate(tree)
+    ]
+    slots, thresholds = zip(*((node.slot, node.threshold) for node in tree))
+    numbers = [number(at) for at in range(len(tree))]
+    return Levels(*map(np.array, (slots, thresholds, children, numbers)))
+
+
+def route(splits: Branch | Levels, features: Features, number_type: type) -> np.ndarray:
     """The number of the leaf that each row reaches; a scalar if the tree has no split."""
-    if isinstance(branch, int):
-        return number_type(branch)
-    slot, threshold, left, right = branch
-    reached = route(left, columns, number_type), route(right, columns, number_type)
-    return choose(columns[slot] >= threshold, *reached)
+    if isinstance(splits, int):
+        return number_type(splits)
+    if isinstance(splits, Levels):
+        return _descend(splits, features).astype(number_type)
+    slot, threshold, left, right = splits
+    reached = route(left, features, number_type), route(right, features, number_type)
+    return choose(features[slot] >= threshold, *reached)
+
+
+def _descend(levels: Levels, features: Features) -> np.ndarray:
+    reached, moving = np.zeros(features.n_rows, np.intp), np.arange(features.n_rows)
+    while len(moving := moving[levels.children[reached[moving], 0] != reached[moving]]):
+        at = reached[moving]
+        goes_right = features.at(levels.slots[at], moving) >= levels.thresholds[at]
+        reached[moving] = levels.children[at, goes_right.view(np.uint8)]
+    return levels.numbers[reached]
 
 
 class Lookup(NamedTuple):
     """A tree reduced to its splits and to one output per node position."""
 
-    splits: Branch
+    splits: Branch | Levels
     outputs: np.ndarray
 
     @classmethod
-    def of(cls, tree: Tree) -> Lookup:
-        return cls(branches(tree), np.array([node.leaf_value for node in tree]))
+    def of(cls, tree: Tree, form: Callable[[Tree], Branch | Levels] = routes) -> Lookup:
+        return cls(form(tree), np.array([node.leaf_value for node in tree]))
 
     @property
     def number_type(self) -> type:
         return np.min_scalar_type(len(self.outputs) - 1).type
 
-    def __call__(self, columns: np.ndarray) -> np.ndarray:
-        return self.outputs.take(route(self.splits, columns, self.number_type))
+    def __call__(self, features: Features) -> np.ndarray:
+        return self.outputs.take(route(self.splits, features, self.number_type))
 
 
-def add_up(lookups: Iterable[Lookup], columns: np.ndarray, start: Any = 0.0) -> np.ndarray:
+def add_up(lookups: Iterable[Lookup], features: Features, start: Any = 0.0) -> np.ndarray:
     """Each row's sum of the trees' outputs, added to ``start`` in the trees' order."""
-    total = np.full(columns.shape[1], start, dtype=float)
+    total = np.full(features.n_rows, start, dtype=float)
     for lookup in lookups:
-        total += lookup(columns)
+        total += lookup(features)
     return total
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefind.functions.sql_text import quoted
+from rarefind.functions.names import given_name
+from rarefind.functions.sql_text import quoted, unused_name
 from rarefind.models.amounts import derived_features
 from rarefind.operators.cleaning import column_roles
 from rarefind.operators.confusion import outcome_counts, with_outcome
@@ -30,22 +31,21 @@ def analyze_errors(
     hybrid = fit_models(prepared, ["hybrid"])["hybrid"]
     numeric, _ = column_roles(prepared.data.rows.schema, prepared.data.features)
     derived = derived_features(numeric)
+    added = [*derived, "true_label", "predicted_label", "predicted_probability", "outcome"]
     judged = with_outcome(classify(hybrid, prepared.test)).select(
-        *prepared.id_columns,
-        *map(quoted, [*prepared.data.features, *derived]),
-        "true_label",
-        "predicted_label",
-        "predicted_probability",
-        "outcome",
+        *prepared.id_columns, *map(quoted, prepared.data.features), *added
     )
-    rows = write_table(judged, output_dir, "error_rows")
+    shown = {name: unused_name(given_name(name), added) for name in prepared.data.features}
+    written = write_table(judged.withColumnsRenamed(shown), output_dir, "error_rows")
+    rows = written.toDF(*judged.columns)
     counts = outcome_counts(rows, [])
     write_report(counts, output_dir, "error_outcome_counts", "size_rank")
 
     types = dict(rows.dtypes)
     candidates = [name for name in [*numeric, *derived] if types[name] != "boolean"]
     chosen = [row.feature for row in sorted(top_variance_features(rows, candidates, []).collect())]
-    densities = materialize(_with_bin_edges(feature_density(rows, chosen, []), counts))
+    densities = feature_density(rows, chosen, []).replace(shown, subset="feature")
+    densities = materialize(_with_bin_edges(densities, counts))
     ordered = densities.repartition("feature").sortWithinPartitions("feature", "outcome", "bin")
     write_csv(ordered, output_dir, "feature_densities", "feature")
     return densities

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefind.functions.sql_text import quoted
-from rarefind.operators.cleaning import checked_label, count_copies
-from rarefind.runtime import materialize
+from rarefind.functions.labels import label_of
+from rarefind.functions.sql_text import quoted, unused_name
+from rarefind.operators.cleaning import count_copies
 from rarefind.sources.csv_files import ACCEPTED, CsvColumn
 from rarefind.sources.datasets import read_uploads
 from rarefind.sources.sinks import write_csv, write_table
@@ -22,13 +22,14 @@ def ingest_uploads(
     """Write the ``refused_files`` with their reason and the other files' distinct ``records``.
 
     ``lines`` is a table of lines, or ``read_lines`` of a folder of CSV files. A file is refused
-    whole if a record is longer than its header or if its target is absent or not binary.
+    whole if it ends inside quotes, a record is longer than its header, or its target is absent or
+    not binary. The files' own columns named ``label`` or ``copies`` get an underscore added.
     """
-    records, verdicts = read_uploads(lines, target_header, columns)
+    records, headers, verdicts = read_uploads(lines, target_header, columns)
     write_csv(verdicts.where(F.col("status") != ACCEPTED), output_dir, "refused_files")
-    target = {column.header: column.name for column in columns}.get(target_header, target_header)
-    distinct = materialize(count_copies(records))
-    labelled = distinct.select(
-        *map(quoted, records.columns), checked_label(distinct, target), "copies"
-    )
+    names = {header: unused_name(name, ["label", "copies"]) for name, header in headers.items()}
+    distinct = count_copies(records.toDF(*names.values()))
+    target = distinct.schema[names[target_header]]
+    label = label_of(F.col(quoted(target.name)), target.dataType).alias("label")
+    labelled = distinct.select(*map(quoted, names.values()), label, "copies")
     return write_table(labelled, output_dir, "records")

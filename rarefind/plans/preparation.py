@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarefind.functions.names import given_name
 from rarefind.functions.sql_text import quoted
 from rarefind.models.amounts import derived_features
 from rarefind.models.isolation import IsolationForest
@@ -17,10 +18,11 @@ from rarefind.operators.cleaning import column_roles
 from rarefind.operators.profiling import dataset_summary, split_summary
 from rarefind.operators.sampling import stratified_split
 from rarefind.plans.settings import DEFAULTS, Settings
-from rarefind.runtime import concurrently, materialize
+from rarefind.runtime import concurrently
 from rarefind.sources.datasets import DataSource, LabelledData, load_labelled
 from rarefind.sources.sinks import as_document, write_csv, write_table
 from rarefind.sources.storage import write_document
+from rarefind.sources.workspace import stored
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,21 +60,25 @@ class PreparedData:
 def profile(data: LabelledData) -> DataFrame:
     """The one-row summary of a data set; its features include those that will be derived."""
     numeric, _ = column_roles(data.rows.schema, data.features)
-    return dataset_summary(data.rows, data.n_columns, [*data.features, *derived_features(numeric)])
+    features = [*map(given_name, data.features), *derived_features(numeric)]
+    return dataset_summary(data.rows, data.n_columns, features)
 
 
-def prepare(data: LabelledData, settings: Settings) -> PreparedData:
+def prepare(data: LabelledData, settings: Settings, dense: bool = False) -> PreparedData:
     """Split the rows, fit the preprocessor on the training rows and apply it to all."""
     rows = stratified_split(data.rows, settings.test_share, settings.seed)
-    preprocessor = Preprocessor.fit(rows.where(F.col("split") == "train"), data.features)
-    return PreparedData(data, settings, preprocessor.transform(rows), preprocessor)
+    train = rows.where(F.col("split") == "train")
+    preprocessor = Preprocessor.fit(train, data.features, data.source_columns)
+    transform = preprocessor.transform if dense else preprocessor.transform_sparse
+    return PreparedData(data, settings, transform(rows), preprocessor)
 
 
 def prepare_hybrid(data: LabelledData, settings: Settings) -> PreparedData:
     """``prepare``, then fit an isolation forest on the training rows and score all rows once."""
     prepared = prepare(data, settings)
     detector = IsolationForest.fit(prepared.train, settings.seed, settings.isolation_trees)
-    scored = replace(prepared, rows=materialize(detector.transform(prepared.rows)))
+    by_split = stored(detector.transform(prepared.rows), "prepared-rows", ["split"])
+    scored = replace(prepared, rows=by_split)
     if settings.contamination is not None:
         detector = detector.calibrated(scored.train, settings.contamination)
     flagged = scored.rows.withColumn("anomaly_flag", detector.flag())
@@ -83,7 +89,7 @@ def write_matrices(
     spark: SparkSession, source: DataSource, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the matrices by ``split``, their feature names, the preprocessor and a summary."""
-    prepared = prepare(load_labelled(spark, source), settings)
+    prepared = prepare(load_labelled(spark, source), settings, dense=True)
     matrix = prepared.rows.select(*prepared.id_columns, "label", "features", "split")
     layout = prepared.preprocessor.layout(spark).orderBy("slot")
     written, *_ = concurrently(

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefind.functions.sql_text import quoted
 from rarefind.models.boosting import BoostingRun, BoostingTask, TrainingSet
 from rarefind.models.fraud_model import FraudModel
 from rarefind.models.preprocessor import Preprocessor
 from rarefind.operators.balance import ClassCounts
 from rarefind.plans.settings import DEFAULTS, Settings
 from rarefind.sources.datasets import LabelledData
-from rarefind.sources.storage import exists, matching, read_document, write_document
+from rarefind.sources.storage import claim
 
 TREES_PER_SAVE = 50
 
@@ -37,14 +34,17 @@ def boost_resumably(
         ValueError: the saved progress stems from other rows or other settings.
     """
     spark, params, progress = data.rows.sparkSession, settings.boosting, f"{output_dir}/progress"
-    _claim(spark, progress, _description(data, settings))
-    model = _latest_progress(spark, progress)
-    preprocessor = model.preprocessor if model else Preprocessor.fit(data.rows, data.features)
-    grown = model.classifier.trees if model else []
+    description = {"params": asdict(params), "seed": settings.seed, **data.signature()}
+    claim(spark, description, f"{progress}/training.json")
+    model = FraudModel.load_latest(spark, f"{progress}/trees-*")
+    if model:
+        preprocessor, grown = model.preprocessor, model.classifier.trees
+    else:
+        preprocessor, grown = Preprocessor.fit(data.rows, data.features, data.source_columns), []
 
     goal = min(stop_after or params.n_estimators, params.n_estimators)
     if len(grown) < goal:
-        rows = TrainingSet.of(preprocessor.transform(data.rows))
+        rows = TrainingSet.of(preprocessor.transform_sparse(data.rows))
         with BoostingRun([BoostingTask(rows, params, settings.seed, grown=grown)]) as run:
             for n_trees in [*range(len(grown) + trees_per_save, goal, trees_per_save), goal]:
                 model = FraudModel(preprocessor, *run.grow(up_to=n_trees))
@@ -58,31 +58,3 @@ def training_losses(data: LabelledData, model: FraudModel) -> DataFrame:
     """The class-weighted log-loss over all rows after each number of trees."""
     weight = ClassCounts.of(data.rows).boosting_weight(F.col("label"))
     return model.classifier.loss_curve(model.inputs(data.rows), weight)
-
-
-def _description(data: LabelledData, settings: Settings) -> dict[str, Any]:
-    checksum = F.bit_xor(F.xxhash64("row_id", "label", *map(quoted, data.features)))
-    return {
-        "params": asdict(settings.boosting),
-        "seed": settings.seed,
-        "features": data.features,
-        "checksum": data.rows.agg(checksum).first()[0],
-    }
-
-
-def _claim(spark: SparkSession, progress: str, description: dict[str, Any]) -> None:
-    path = f"{progress}/training.json"
-    if not exists(spark, path):
-        write_document(spark, description, path)
-    elif read_document(spark, path) != description:
-        raise ValueError(f"The progress in {progress} belongs to other rows or other settings.")
-
-
-def _latest_progress(spark: SparkSession, progress: str) -> FraudModel | None:
-    """The newest complete save. A model's index is written last, so a torn save has none."""
-    for index in reversed(matching(spark, f"{progress}/trees-*/model.json")):
-        try:
-            return FraudModel.load(spark, index.removesuffix("/model.json"))
-        except json.JSONDecodeError:
-            continue
-    return None

@@ -1,32 +1,57 @@
-"""Scoring a table of new raw rows with a saved model."""
+"""Scoring new raw rows with a saved model."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rarefind.functions.sql_text import quoted
+from rarefind.functions.sql_text import quoted, unused_name
 from rarefind.models.fraud_model import FraudModel
 from rarefind.models.isolation import ANOMALY_FEATURES
 from rarefind.operators.cleaning import distinct_rows
-from rarefind.sources.csv_files import CsvColumn, CsvFiles, read_lines
-from rarefind.sources.datasets import format_of
-from rarefind.sources.sinks import write_table
+from rarefind.runtime import materialize
+from rarefind.sources.csv_files import ACCEPTED, CsvColumn, CsvFiles
+from rarefind.sources.datasets import CSV_FORMATS, format_of, read_as
+from rarefind.sources.sinks import write_csv, write_table
 
 
-def read_unlabelled(spark: SparkSession, path: str, model: FraudModel) -> DataFrame:
-    """Read Parquet or CSV rows to score. CSV columns get the roles that they had in training."""
-    if format_of(path) == "parquet":
-        return spark.read.parquet(path)
+def score_files(
+    spark: SparkSession,
+    model_dir: str,
+    path: str,
+    output_dir: str,
+    format: str | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Load a model and score the CSV files or the table at ``path``; see ``DataSource.format``."""
+    model, format = FraudModel.load(spark, model_dir), format or format_of(path)
+    score = score_uploads if format in CSV_FORMATS else score_table
+    return score(model, read_as(spark, path, format), keep, output_dir)
+
 
-    def as_trained(column: CsvColumn) -> CsvColumn:
-        if column.name not in model.preprocessor.scaler.names:
-            return column._replace(type_name="string")
-        return column._replace(type_name="double") if column.type_name == "string" else column
+def score_uploads(
+    model: FraudModel, lines: DataFrame, keep: Sequence[str], output_dir: str
+) -> DataFrame:
+    """Write the ``refused_files`` with their reason, and ``scores`` for all other files' records.
 
-    files = CsvFiles.of(read_lines(spark, path))
-    return files.load([as_trained(column) for column in files.common_columns()])
+    A file is refused whole if it lacks a feature, has a record longer than its header, or ends
+    inside quotes. Each field is read by the role that its column had in training, and one that
+    doesn't fit counts as missing, so no record can change another's score. A prediction comes with
+    its file and line, the columns of the training files, and those in ``keep`` as text.
+    """
+    columns = list(model.preprocessor.columns)
+    known = [column.header for column in columns]
+    for header in dict.fromkeys(name for name in keep if name not in known):
+        name = unused_name(header, (column.name for column in columns))
+        columns.append(CsvColumn(header, name, "string"))
+    files = CsvFiles.of(lines).parsed()
+    needed = [column.header for column in columns if column.is_feature]
+    verdicts = materialize(files.check_columns(needed))
+    write_csv(verdicts.where(F.col("status") != ACCEPTED), output_dir, "refused_files")
+    records = files.accepted(verdicts).load(columns, with_origin=True)
+    return _write_scores(model, records, (), output_dir)
 
 
 def score_table(
@@ -39,10 +64,16 @@ def score_table(
     Raises:
         KeyError: the rows lack a column that the model needs.
     """
-    scores = model.transform(distinct_rows(raw)).select(
-        *map(quoted, keep or raw.columns),
-        *(ANOMALY_FEATURES if model.detector else ()),
-        "predicted_probability",
-        "predicted_label",
-    )
-    return write_table(scores, output_dir, "scores")
+    return _write_scores(model, distinct_rows(raw), keep, output_dir)
+
+
+def _write_scores(
+    model: FraudModel, raw: DataFrame, keep: Sequence[str], output_dir: str
+) -> DataFrame:
+    """A kept column that is named like a result gets an underscore added."""
+    anomaly_columns = ANOMALY_FEATURES if model.detector else ()
+    results = [*anomaly_columns, "predicted_probability", "predicted_label"]
+    names, packed = keep or raw.columns, unused_name("kept", raw.columns)
+    scored = model.transform(raw.withColumn(packed, F.struct(*map(quoted, names))))
+    kept = (F.col(packed)[name].alias(unused_name(name, results)) for name in names)
+    return write_table(scored.select(*kept, *results), output_dir, "scores")

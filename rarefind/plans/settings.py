@@ -24,9 +24,7 @@ class Settings:
         isolation_trees: the size of the hybrid's isolation forest.
         contamination: the share of training rows to flag as anomalies; by default the rows
             that score above 0.5.
-        neighbour_reach: 1 for an exact neighbour search in oversampling, less for a faster one.
-        projection_sample_size: the most rows in the two-component projection.
-        explanation_sample_size: the most rows that are explained.
+        approximate_neighbours: let oversampling use the search whose cost is linear in the rows.
         top_features: how many features the importance table marks as the top.
     """
 
@@ -35,9 +33,7 @@ class Settings:
     classifier: BoostingParams | ForestParams = BoostingParams()
     isolation_trees: int = N_TREES
     contamination: float | None = None
-    neighbour_reach: float = 1.0
-    projection_sample_size: int = 5000
-    explanation_sample_size: int = 2000
+    approximate_neighbours: bool = False
     top_features: int = TOP_FEATURES
 
     def __post_init__(self) -> None:

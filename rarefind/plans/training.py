@@ -14,18 +14,19 @@ from rarefind.operators.comparison import METRICS, metric_comparison, nested_met
 from rarefind.operators.confusion import threshold_sweep
 from rarefind.operators.diagnostics import score_histogram
 from rarefind.operators.ranking import evaluate
-from rarefind.operators.sampling import capped_sample
-from rarefind.plans.charts import write_curves, write_explanations, write_projection
+from rarefind.plans.charts import write_curves, write_explanation, write_projection
 from rarefind.plans.fitting import fit_models, predict
 from rarefind.plans.preparation import PreparedData, prepare_hybrid
 from rarefind.plans.settings import DEFAULTS, Settings
 from rarefind.runtime import concurrently, materialize
 from rarefind.sources.datasets import DataSource, load_labelled
 from rarefind.sources.predictions import write_predictions
-from rarefind.sources.sinks import as_document, write_csv, write_report
+from rarefind.sources.sinks import as_document, write_csv, write_report, write_table
 from rarefind.sources.storage import write_document
 
 RUN_INDEX = "run.json"
+TEST_ROWS = "test_rows"
+GAIN_TABLE = "hybrid_feature_importance"
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,7 +44,8 @@ def train_and_evaluate(
 ) -> TrainedRun:
     """Train the baseline, the ablation and the hybrid, and write all results to ``output_dir``.
 
-    Running it again replaces the outputs of the same names.
+    Explanations and charts cover all test rows. The outputs have the same names whatever the source
+    and the classifier, so running the job again replaces every one of them.
     """
     prepared = prepare_hybrid(load_labelled(spark, source), settings)
     models = fit_models(prepared)
@@ -51,37 +53,38 @@ def train_and_evaluate(
     run = TrainedRun(prepared, models, predictions, materialize(evaluate(predictions, ["model"])))
 
     hybrid, tables, id_columns = models["hybrid"], f"{output_dir}/tables", prepared.id_columns
-    explained, projected = (
-        capped_sample(prepared.test, size, settings.seed)
-        for size in (settings.explanation_sample_size, settings.projection_sample_size)
-    )
     concurrently(
         spark,
         [
             partial(_save_models, spark, run, output_dir),
+            partial(write_table, prepared.test.select("row_id"), output_dir, TEST_ROWS),
             partial(_write_summaries, spark, run, output_dir),
             partial(write_predictions, predictions, output_dir),
             partial(_write_comparison, run.metrics, tables),
             partial(_write_hybrid_tables, spark, run, tables),
             partial(write_curves, predictions, ["model"], tables),
-            partial(write_projection, prepared.train, projected, id_columns, tables),
-            partial(write_explanations, hybrid, explained, id_columns, settings.seed, tables),
+            partial(write_projection, prepared.train, prepared.test, id_columns, tables),
+            partial(write_explanation, hybrid, prepared.test, settings.seed, tables),
         ],
     )
     return run
 
 
 def model_folder(name: str, model: FraudModel) -> str:
-    """Where a run keeps a model; the name tells its classifier."""
+    """Where a job that fits a single model keeps it; the name tells its classifier."""
     return f"models/{name}_{model.classifier.kind}"
 
 
 def _save_models(spark: SparkSession, run: TrainedRun, output_dir: str) -> None:
-    folders = {name: model_folder(name, model) for name, model in run.models.items()}
+    folders = {name: f"models/{name}" for name in run.models}
     run.prepared.preprocessor.save(spark, f"{output_dir}/models/preprocessor")
     for name, model in run.models.items():
         model.save(spark, f"{output_dir}/{folders[name]}")
-    index = {"models": folders, "prediction_schema": run.predictions.schema.toNullable().toDDL()}
+    index = {
+        "models": folders,
+        "data": run.prepared.data.signature(),
+        "prediction_schema": run.predictions.schema.toNullable().toDDL(),
+    }
     write_document(spark, index, f"{output_dir}/{RUN_INDEX}")
 
 
@@ -90,8 +93,7 @@ def _write_summaries(spark: SparkSession, run: TrainedRun, output_dir: str) -> N
     metrics_summary = {"dataset_summary": summary, **reports["models"]}
     write_document(spark, summary, f"{output_dir}/dataset_summary.json")
     write_document(spark, metrics_summary, f"{output_dir}/metrics_summary.json")
-    if run.prepared.data.refused_files is not None:
-        write_csv(run.prepared.data.refused_files, output_dir, "refused_files")
+    write_csv(run.prepared.data.refused_files, output_dir, "refused_files")
 
 
 def _write_comparison(metrics: DataFrame, folder: str) -> None:
@@ -103,7 +105,7 @@ def _write_hybrid_tables(spark: SparkSession, run: TrainedRun, folder: str) -> N
     hybrid, predictions = run.models["hybrid"], run.predictions.where(F.col("model") == "hybrid")
     gains, names = hybrid.classifier.split_gains(spark), hybrid.feature_names(spark)
     importance = gain_importance(gains, names, run.prepared.settings.top_features)
-    write_report(importance, folder, "hybrid_feature_importance", "importance_rank")
+    write_report(importance, folder, GAIN_TABLE, "importance_rank")
     write_report(threshold_sweep(predictions, []), folder, "hybrid_threshold_sweep", "step_no")
     histogram = score_histogram(predictions, [])
     write_report(histogram, folder, "hybrid_score_histogram", "outcome", "bin")

@@ -12,7 +12,7 @@ from rarefind.runtime import materialize
 from rarefind.sources.predictions import (
     read_predictions,
     read_run_reports,
-    write_predictions,
+    write_run_predictions,
     write_run_reports,
 )
 
@@ -83,7 +83,7 @@ def predictions_csv_round_trip(
 ) -> DataFrame:
     """Export the predictions as one CSV folder per run and model, and read them back."""
     predictions, folder = saved_predictions(spark, data_dir), output_folder(spark, output_dir)
-    write_predictions(predictions, folder, ["run_id"])
+    write_run_predictions(predictions, folder)
     return read_predictions(spark, folder, predictions.schema)
 
 

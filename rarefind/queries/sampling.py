@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rarefind.operators import oversampling, profiling, sampling
 from rarefind.operators.cleaning import checked_label, distinct_rows
-from rarefind.operators.neighbours import approximate_reach, nearest_neighbours
-from rarefind.plans.settings import DEFAULTS, SEED, TEST_SHARE
+from rarefind.operators.neighbours import nearest_neighbours
+from rarefind.plans.reporting import PROJECTED_ROWS
+from rarefind.plans.settings import SEED, TEST_SHARE
 from rarefind.queries import inputs
 from rarefind.runtime import materialize, stacked
 from rarefind.sources.sinks import write_table
@@ -41,20 +42,20 @@ def capped_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     """A repeatable uniform sample of at most 5000 card transactions, for charts."""
     details = ("merchant_id", "time_s", "amount")
     cards = materialize(inputs.labelled_cards(spark, data_dir, *details))
-    sample = sampling.capped_sample(cards, DEFAULTS.projection_sample_size, seed)
+    sample = sampling.capped_sample(cards, PROJECTED_ROWS, seed)
     return inputs.with_card_names(sample.select("row_id", *details, "label"))
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
+def minority_neighbours(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
     """Each rare-class transaction's five nearest rare-class transactions, exactly."""
     cards, _ = inputs.scaled_cards(spark, data_dir)
     minority = oversampling.minority_rows(cards)
-    return inputs.with_card_names(nearest_neighbours(minority, reach=reach))
+    return inputs.with_card_names(nearest_neighbours(minority, approximate=approximate))
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours each, from a search that leaves out unpromising cells."""
-    return minority_neighbours(spark, data_dir, approximate_reach(len(inputs.CARD_VALUES)))
+    """Five near neighbours each, from a search whose cost is linear in the rows."""
+    return minority_neighbours(spark, data_dir, approximate=True)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

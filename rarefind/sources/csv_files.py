@@ -1,8 +1,9 @@
 """Reading many CSV files at once, each by its own header.
 
 The input is a table of lines: ``file_id``, ``line_no`` and ``line_text``. A file's first non-empty
-line is its header and every later one is a record. Lines are parsed where they lie; only one row
-per file is gathered, so a file may be of any size.
+line is its header. A record ends at the first line end outside quotes, and empty lines between
+records are skipped. Lines are parsed where they lie; only one row per file and the lines of one
+record are gathered, so a file may be of any size.
 """
 
 from __future__ import annotations
@@ -11,70 +12,88 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarefind.functions.csv_fields import present, split_fields, typed
+from rarefind.functions.csv_fields import is_broken, present, split_fields, toggles_quotes, typed
 from rarefind.functions.labels import label_of_number, label_of_text
-from rarefind.runtime import fits_broadcast, materialize, stacked
-from rarefind.sources.sinks import CSV_OPTIONS
+from rarefind.functions.sql_text import unused_name
+from rarefind.operators.joins import salted_join
+from rarefind.operators.ordering import number_rows
+from rarefind.runtime import broadcast_if_fits, broadcast_if_small, fits_broadcast, materialize
+from rarefind.sources.workspace import stored
 
 ACCEPTED = "accepted"
 MAX_COLUMNS = 10_000
 
+# A quote that stays open for more lines than this counts as never closed.
+MAX_RECORD_LINES = 100_000
+
 _NARROWEST_FIRST = ("boolean", "bigint", "double")
-_LATER_LINE = 2**63 - 1
+_LINE = ["file_id", "line_no"]
 
 
 class CsvColumn(NamedTuple):
-    """A column to load: its name in the header, its name in the table and its type."""
+    """A column to load: its name in the header, its name in the table, its type and its role."""
 
     header: str
     name: str
     type_name: str
+    is_feature: bool = False
 
 
-def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or a folder of them, as a table of lines whose ``file_id`` is the file's path.
 
-    Large files are still split among tasks, so ``line_no`` orders only the lines of a file's
-    first split, which is enough to find its header. With ``multiline``, quoted fields may hold
-    line breaks; such files cannot be split, and all their records must be equally wide.
+    Large files are split among tasks; a split's lines are numbered after those of earlier splits.
     """
-    if multiline:
-        files = spark.read.csv(path, multiLine=True, escape='"', mode="FAILFAST")
-        text = F.to_csv(F.struct(*files.columns), CSV_OPTIONS | {"quoteAll": "true"})
-    else:
-        files, text = spark.read.text(path), F.col("value")
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    line_no = F.when(in_first_split, F.monotonically_increasing_id()).otherwise(_LATER_LINE)
-    return files.select(
+    placed = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_id"),
-        line_no.alias("line_no"),
-        text.alias("line_text"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    placed = stored(placed, "csv-lines")
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = placed.groupBy("file_id", "split").agg((last_line_no - F.max("place")).alias("shift"))
+    return placed.join(broadcast_if_small(shifts), ["file_id", "split"]).select(
+        "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
 @dataclass(frozen=True, eq=False)
 class CsvFiles:
-    """A table of lines and the ``header`` of each of its files, null for a file without text."""
+    """The ``fields`` of all non-empty ``rows``, and each file's ``header``, null if it has none."""
 
-    lines: DataFrame
+    rows: DataFrame
     headers: DataFrame
     has_few_headers: bool
 
     @classmethod
     def of(cls, lines: DataFrame) -> CsvFiles:
-        first_filled = F.min(F.when(F.col("line_text") != "", F.col("line_no")))
-        firsts = materialize(lines.groupBy("file_id").agg(first_filled.alias("line_no")))
-        wanted = F.broadcast(firsts) if fits_broadcast(firsts) else firsts
-        texts = lines.join(wanted, ["file_id", "line_no"], "left_semi")
+        text = F.col("line_text")
+        firsts = materialize(
+            lines.groupBy("file_id").agg(
+                F.min(F.when(text != "", F.col("line_no"))).alias("line_no"),
+                F.bool_or(toggles_quotes(text)).alias("has_long_records"),
+            )
+        )
+        first_lines = lines.join(broadcast_if_fits(firsts), _LINE, "left_semi")
         headers = materialize(
-            stacked([texts, firsts.where(F.col("line_no").isNull())])
-            .withColumn("header", split_fields(F.col("line_text")))
-            .select("file_id", F.col("line_no").alias("header_no"), "header")
+            first_lines.unionByName(firsts.where(F.col("line_no").isNull()), True).select(
+                "file_id", F.col("line_no").alias("header_no"), split_fields(text).alias("header")
+            )
+        )
+        if not firsts.where("has_long_records").isEmpty():
+            lines = _joined_within_quotes(lines)
+        rows = lines.where(text != "").select(
+            *_LINE, split_fields(text).alias("fields"), is_broken(text).alias("is_broken")
         )
-        return cls(lines, headers, fits_broadcast(headers))
+        return cls(rows, headers, fits_broadcast(headers))
+
+    def parsed(self) -> CsvFiles:
+        """The same files with their fields stored, so that further steps cut no line again."""
+        return replace(self, rows=stored(self.rows, "csv-fields"))
 
     def column_types(self, target: str) -> DataFrame:
         """Per file and column, its values and gaps, the type that fits them all, and its role."""
@@ -96,7 +115,10 @@ class CsvFiles:
         )
 
     def common_columns(self) -> list[CsvColumn]:
-        """Every column that a record has, with the type that fits its values in all files."""
+        """Every column that a record has, with the type that fits its values in all files.
+
+        Of headers that differ only in case, the later ones get underscores added to their name.
+        """
         found = (
             self._cells()
             .groupBy("column_name")
@@ -106,70 +128,92 @@ class CsvFiles:
         )
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The files name over {MAX_COLUMNS} columns. Do they lack headers?")
-        return [CsvColumn(name, name, type_name) for _, name, type_name in sorted(found)]
+        columns = []
+        for _, header, type_name in sorted(found):
+            name = unused_name(header, (column.name for column in columns))
+            columns.append(CsvColumn(header, name, type_name))
+        return columns
 
     def validate(self, target: str, allow_numbers: bool = False) -> DataFrame:
         """Per file, its records by target value and a ``status``: 'accepted' or why it isn't.
 
         With ``allow_numbers``, other spellings of the numbers 0 and 1, such as 1.0, are valid too.
         """
-        label, parsed = F.col("label"), label_of_text(_field(target))
+        label, parsed = F.col("label"), label_of_text(_field(0))
         if allow_numbers:
-            parsed = F.coalesce(parsed, label_of_number(typed(_field(target), "double")))
-        counted = (
-            self._records()
-            .withColumn("label", parsed)
-            .groupBy("file_id")
-            .agg(
-                F.count("*").alias("n_records"),
-                F.count_if(F.size("fields") > F.size("header")).alias("n_too_wide"),
-                F.count_if(label == 1).alias("n_positive"),
-                F.count_if(label == 0).alias("n_negative"),
-                F.count_if(label.isNull()).alias("n_bad"),
-            )
-        )
+            parsed = F.coalesce(parsed, label_of_number(typed(_field(0), "double")))
+        by_label = {"n_positive": label == 1, "n_negative": label == 0, "n_bad": label.isNull()}
         has_target = F.coalesce(F.array_contains("header", target), F.lit(False))
         status = (
-            F.when(F.col("n_too_wide") > 0, "too_wide")
+            _malformation()
             .when(~has_target, "no_target")
             .when(F.col("n_bad") > 0, "bad_target")
             .otherwise(ACCEPTED)
         )
-        return self.headers.join(counted, "file_id", "left").select(
+        return self._counted(self._records([target]).withColumn("label", parsed), by_label).select(
             "file_id",
-            *(F.zeroifnull(name).alias(name) for name in ("n_records", "n_too_wide")),
-            *(
-                F.when(has_target, F.zeroifnull(name)).alias(name)
-                for name in ("n_positive", "n_negative", "n_bad")
-            ),
+            "n_records",
+            "n_too_wide",
+            *(F.when(has_target, F.col(name)).alias(name) for name in by_label),
+            status.alias("status"),
+        )
+
+    def check_columns(self, needed: Sequence[str]) -> DataFrame:
+        """Per file, its records, the needed columns that it lacks, and a ``status`` as above."""
+        wanted = F.lit(list(needed)).cast("array<string>")
+        lacking = F.coalesce(F.array_except(wanted, "header"), wanted)
+        status = _malformation().when(F.size(lacking) > 0, "missing_column").otherwise(ACCEPTED)
+        return self._counted(self._records(), {}).select(
+            "file_id",
+            "n_records",
+            F.array_join(lacking, ", ").alias("missing_columns"),
             status.alias("status"),
         )
 
     def accepted(self, verdicts: DataFrame) -> CsvFiles:
-        """The files that ``validate`` accepted."""
+        """The files that ``validate`` or ``check_columns`` accepted."""
         passed = verdicts.where(F.col("status") == ACCEPTED)
         return replace(self, headers=self.headers.join(passed, "file_id", "left_semi"))
 
-    def load(self, columns: Sequence[CsvColumn]) -> DataFrame:
-        """One row per record. Absent columns, and fields that don't fit their type, are null."""
-        texts = self._records().select(
-            *(_field(column.header).alias(f"field_{at}") for at, column in enumerate(columns))
+    def load(self, columns: Sequence[CsvColumn], with_origin: bool = False) -> DataFrame:
+        """One row per record. Absent columns, and fields that don't fit their type, are null.
+
+        ``with_origin`` puts the record's file and first line in front, as ``file_id`` and
+        ``line_no`` unless loaded columns have those names.
+        """
+        texts = self._records([column.header for column in columns]).select(
+            *_LINE, *(_field(at).alias(f"field_{at}") for at in range(len(columns)))
         )
+        names = [column.name for column in columns]
         return texts.select(
+            *(F.col(name).alias(unused_name(name, names)) for name in _LINE if with_origin),
             *(
                 typed(F.col(f"field_{at}"), column.type_name).alias(column.name)
                 for at, column in enumerate(columns)
-            )
+            ),
         )
 
-    def _records(self) -> DataFrame:
-        """Headers too many to broadcast are joined by a shuffle that splits large files up."""
-        return (
-            self.lines.where(F.col("line_text") != "")
-            .join(F.broadcast(self.headers) if self.has_few_headers else self.headers, "file_id")
-            .where(F.col("line_no") > F.col("header_no"))
-            .select("file_id", "header", split_fields(F.col("line_text")).alias("fields"))
-        )
+    def _records(self, wanted: Sequence[str] = ()) -> DataFrame:
+        """The records with their header and the ``places`` of the wanted columns in it."""
+        places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in wanted))
+        headers = self.headers.withColumn("places", places)
+        if self.has_few_headers:
+            rows = self.rows.join(F.broadcast(headers), "file_id")
+        else:
+            rows = salted_join(self.rows, headers, ["file_id"], "line_no")
+        return rows.where(F.col("line_no") > F.col("header_no"))
+
+    def _counted(self, records: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+        """Each file's header, and how many of its records are malformed or meet the conditions."""
+        conditions = {
+            "n_records": F.lit(True),
+            "n_too_wide": F.size("fields") > F.size("header"),
+            "n_broken": F.col("is_broken"),
+            **conditions,
+        }
+        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+        counted = records.groupBy("file_id").agg(*counts)
+        return self.headers.join(counted, "file_id", "left").fillna(0, list(conditions))
 
     def _cells(self) -> DataFrame:
         columns = F.posexplode("header").alias("at", "column_name")
@@ -177,8 +221,35 @@ class CsvFiles:
         return cells.withColumn("field", F.get("fields", "at"))
 
 
-def _field(header_name: str) -> Column:
-    return F.get("fields", (F.array_position("header", header_name) - 1).cast("int"))
+def _joined_within_quotes(lines: DataFrame) -> DataFrame:
+    """Make one line of each record that spans several. Only those lines are shuffled.
+
+    The lines that open or close a quoted field across a line end alternate within a file.
+    """
+    toggling = lines.where(toggles_quotes(F.col("line_text"))).select(_LINE)
+    members = (
+        number_rows(materialize(toggling), ["file_id"], "line_no", "turn")
+        .groupBy("file_id", F.floor(F.col("turn") / 2))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
+        .select("file_id", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    )
+    marked = lines.join(broadcast_if_small(members), _LINE, "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = (
+        marked.where(F.col("first").isNotNull())
+        .groupBy("file_id", "first")
+        .agg(F.array_join(in_order, "\n"))
+    )
+    return marked.where(F.col("first").isNull()).select(*_LINE, "line_text").union(joined)
+
+
+def _malformation() -> Column:
+    return F.when(F.col("n_broken") > 0, "open_quote").when(F.col("n_too_wide") > 0, "too_wide")
+
+
+def _field(wanted_no: int) -> Column:
+    return F.get("fields", F.col("places")[wanted_no])
 
 
 def _fit_counts() -> list[Column]:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarefind.functions.csv_fields import TYPES
+from rarefind.functions.names import working_name
 from rarefind.functions.sql_text import quoted
 from rarefind.operators.cleaning import (
     checked_label,
@@ -15,16 +18,12 @@ from rarefind.operators.cleaning import (
     missing_cells,
     nan_to_null,
 )
-from rarefind.runtime import materialize
+from rarefind.runtime import materialize, small_table
 from rarefind.sources.csv_files import ACCEPTED, CsvColumn, CsvFiles, read_lines
+from rarefind.sources.workspace import stored
 
-FORMATS = ("csv", "multiline_csv", "csv_lines", "parquet", "table")
-
-# The columns that the jobs add to the rows; no feature may have one of these names.
-RESERVED_NAMES = frozenset(
-    "row_id label copies missing_cells split fold features hot_indexes mean_path anomaly_score "
-    "anomaly_flag true_label predicted_label predicted_probability outcome".split()
-)
+CSV_FORMATS = ("csv", "csv_lines")
+FORMATS = (*CSV_FORMATS, "parquet", "table")
 
 _EXAMPLES_IN_ERRORS = 5
 
@@ -59,52 +58,90 @@ class LabelledData:
     """Distinct rows with ``row_id``, ``label``, ``missing_cells``, ``copies`` and raw features.
 
     Attributes:
+        features: the features' ``working_name`` in the rows.
         id_columns: the columns by which a reader of predictions recognises a row.
-        n_columns: the number of columns in the source.
-        refused_files: for CSV input, the files that were left out, with the reason.
+        source_columns: all of the source's columns but the target, as they would stand in CSV.
+        refused_files: the CSV files that were left out, with the reason.
     """
 
     rows: DataFrame
     features: list[str]
     id_columns: list[str]
-    n_columns: int
-    refused_files: DataFrame | None = None
+    source_columns: list[CsvColumn]
+    refused_files: DataFrame
+
+    @property
+    def n_columns(self) -> int:
+        """The number of columns in the source."""
+        return len(self.source_columns) + 1
+
+    def signature(self) -> dict[str, Any]:
+        """What tells these rows from others, in whatever order they come."""
+        values = (F.xxhash64(quoted(name)) for name in self.features)
+        checksum = F.bit_xor(F.xxhash64("row_id", "label", *values))
+        return {"features": self.features, "checksum": self.rows.agg(checksum).first()[0]}
 
 
 def load_labelled(spark: SparkSession, source: DataSource) -> LabelledData:
     """Read a source once. Rows count as repeats only if they are equal in dropped columns too.
 
+    Features may have any names.
+
     Raises:
         KeyError: the target is absent.
-        ValueError: the target is not binary, or a feature has a reserved name.
+        ValueError: the target is not binary, the id is null or shared by different rows, or an id
+            or kept column is named like a column of the predictions.
     """
-    raw, refused_files = _read(spark, source)
+    raw, headers, refused_files = _read(spark, source)
     label = checked_label(raw, source.target)
     id_columns = list(dict.fromkeys([source.id_column or "row_id", *source.keep_columns]))
+    carried = [name for name in id_columns if name != "row_id"]
+    if clashing := [name for name in carried if working_name(name) != name]:
+        raise ValueError(f"Rename the id or kept columns {clashing}; the jobs use these names.")
     no_features = {source.target, *source.drop_columns, source.id_column, *source.keep_columns}
     features = [name for name in raw.columns if name not in no_features]
-    carried = [name for name in id_columns if name != "row_id"] + features
-    if clashing := [name for name in carried if name.lower() in RESERVED_NAMES]:
-        raise ValueError(f"Rename or drop the columns {clashing}; the jobs use these names.")
+    left_out = [name for name in raw.columns if name in no_features - {*carried}]
 
     narrowed = nan_to_null(raw).select(
         _identity(raw, source.id_column).alias("row_id"),
-        *map(quoted, carried),
+        *(F.col(quoted(name)).alias(working_name(name)) for name in [*carried, *features]),
         label,
         missing_cells(raw.columns).alias("missing_cells"),
+        F.xxhash64(*(F.xxhash64(quoted(name)) for name in left_out)).alias("_left_out"),
     )
-    rows = materialize(count_copies(narrowed))
-    return LabelledData(rows, features, id_columns, len(raw.columns), refused_files)
+    rows = stored(count_copies(narrowed).drop("_left_out"), "labelled-rows")
+    if source.id_column:
+        _require_unique_ids(rows, source.id_column)
+    source_columns = [
+        CsvColumn(headers.get(name, name), name, type_name if type_name in TYPES else "string")
+        for name, type_name in raw.dtypes
+        if name != source.target
+    ]
+    working_names = list(map(working_name, features))
+    return LabelledData(rows, working_names, id_columns, source_columns, refused_files)
 
 
 def read_uploads(
     lines: DataFrame, target_header: str, columns: tuple[CsvColumn, ...] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Validate every file, then return the accepted files' typed records and all verdicts."""
-    files = CsvFiles.of(lines)
+) -> tuple[DataFrame, dict[str, str], DataFrame]:
+    """The typed records of the valid files, each column's header, and every file's verdict."""
+    files = CsvFiles.of(lines).parsed()
     verdicts = materialize(files.validate(target_header, allow_numbers=not columns))
     accepted = files.accepted(verdicts)
-    return accepted.load(columns or accepted.common_columns()), verdicts
+    loaded = columns or accepted.common_columns()
+    return accepted.load(loaded), {column.name: column.header for column in loaded}, verdicts
+
+
+def read_as(spark: SparkSession, path: str, format: str) -> DataFrame:
+    """A table's rows, or for one of the ``CSV_FORMATS`` the files' lines."""
+    match format:
+        case "parquet" | "csv_lines":
+            return spark.read.parquet(path)
+        case "table":
+            return spark.table(path)
+        case "csv":
+            return read_lines(spark, path)
+    raise ValueError(f"The format {format!r} is none of {FORMATS}.")
 
 
 def format_of(path: str) -> str:
@@ -116,28 +153,24 @@ def _identity(raw: DataFrame, id_column: str | None) -> Column:
     return F.col(quoted(id_column)) if id_column else fingerprint(raw.columns)
 
 
-def _read(spark: SparkSession, source: DataSource) -> tuple[DataFrame, DataFrame | None]:
-    match source.format or format_of(source.path):
-        case "parquet":
-            return spark.read.parquet(source.path), None
-        case "table":
-            return spark.table(source.path), None
-        case "csv":
-            return _read_csv(read_lines(spark, source.path), source)
-        case "multiline_csv":
-            return _read_csv(read_lines(spark, source.path, multiline=True), source)
-        case "csv_lines":
-            return _read_csv(spark.read.parquet(source.path), source)
-    raise ValueError(f"The format {source.format!r} is none of {FORMATS}.")
-
-
-def _read_csv(lines: DataFrame, source: DataSource) -> tuple[DataFrame, DataFrame]:
-    headers = {column.name: column.header for column in source.csv_columns}
-    target_header = headers.get(source.target, source.target)
-    records, verdicts = read_uploads(lines, target_header, source.csv_columns)
+def _require_unique_ids(rows: DataFrame, id_column: str) -> None:
+    faulty = rows.groupBy("row_id").count().where("count > 1 OR row_id IS NULL")
+    if examples := [row.row_id for row in faulty.take(_EXAMPLES_IN_ERRORS)]:
+        raise ValueError(f"The id {id_column!r} is null or names different rows: {examples}.")
+
+
+def _read(spark: SparkSession, source: DataSource) -> tuple[DataFrame, dict[str, str], DataFrame]:
+    """The source's rows, the header of each CSV column, and the refused files."""
+    format = source.format or format_of(source.path)
+    content = read_as(spark, source.path, format)
+    if format not in CSV_FORMATS:
+        return content, {}, small_table(spark, [], "file_id string, status string")
+    declared = {column.name: column.header for column in source.csv_columns}
+    target_header = declared.get(source.target, source.target)
+    records, headers, verdicts = read_uploads(content, target_header, source.csv_columns)
     refused = verdicts.where(F.col("status") != ACCEPTED)
     if verdicts.where((F.col("status") == ACCEPTED) & (F.col("n_records") > 0)).isEmpty():
         reasons = dict(refused.select("file_id", "status").take(_EXAMPLES_IN_ERRORS))
         error = KeyError if set(reasons.values()) == {"no_target"} else ValueError
         raise error(f"No file has well-formed records with a binary {target_header!r}: {reasons}")
-    return records, refused
+    return records, headers, refused

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Standard CSV: a header, doubled quotes, and text kept exactly as it is.
@@ -24,6 +24,21 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_classifier(table: DataFrame, folder: str, kind: str) -> None:
+    """Write a model's classifier under the name of its kind, in place of one of any kind."""
+    write_table(table.withColumn("kind", F.lit(kind)), folder, "classifier", "kind")
+
+
+def classifier_path(folder: str, kind: str) -> str:
+    """Where ``write_classifier`` puts its files."""
+    return f"{folder}/classifier/kind={kind}"
+
+
+def read_classifier(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Read what ``write_classifier`` wrote."""
+    return spark.read.parquet(classifier_path(folder, kind))
+
+
 def write_csv(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
     """Write a table of any size as CSV, one file per partition."""
     writer = rows.write.mode("overwrite").partitionBy(*partition_by)

@@ -31,8 +31,9 @@ SCHEMAS = {
     # Payments with numeric and text features, with and without a verdict.
     "payments": f"{_PAYMENT_COLUMNS}, verdict string",
     "new_payments": _PAYMENT_COLUMNS,
-    # Uploaded CSV files, one row per line.
+    # Uploaded CSV files with and without a target, one row per line.
     "csv_lines": "file_id bigint, line_no bigint, line_text string",
+    "new_csv_lines": "file_id bigint, line_no bigint, line_text string",
     # The test predictions of earlier runs.
     "saved_predictions": (
         "run_id bigint, model string, txn_id bigint, true_label int, predicted_label int, "

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rarefind.functions.matrices import Features
+from rarefind.models import trees as tree_forms
 from rarefind.models.boosting import (
     BoostedTrees,
     BoostingParams,
@@ -15,6 +17,7 @@ from rarefind.models.boosting import (
     fit_boosters,
     trainer,
 )
+from rarefind.operators.balance import ClassCounts
 from tests.support import feature_rows, frame, margins, nonlinear_problem, roc_area
 
 MATRIX, LABELS = nonlinear_problem(1500)
@@ -82,6 +85,24 @@ def test_many_partitions_and_a_reduction_tree_give_the_same_model(monkeypatch, d
     assert fit_boosters([BoostingTask(scattered, SMALL, 42)])[0].trees == small_model.trees
 
 
+def test_sums_do_not_depend_on_their_order_at_a_huge_total_weight(monkeypatch, data):
+    heavy = replace(data, counts=ClassCounts(10**13, data.counts.positives))
+    fitted = []
+    for n_partitions in (1, 7):
+        monkeypatch.setattr(trainer, "_partition_count", lambda *_, count=n_partitions: count)
+        fitted += fit_boosters([BoostingTask(heavy, SMALL, 42)])
+    assert fitted[0].trees == fitted[1].trees
+    assert fitted[0].trees[0][0].cover == pytest.approx(0.9 * 0.25 * 10**13, rel=0.1)
+
+
+def test_routing_level_by_level_reaches_the_same_leaves(monkeypatch, small_model):
+    monkeypatch.setattr(tree_forms, "SPLITS_WORTH_A_LEVEL", 0)
+    lookups = small_model.lookups()
+    assert all(isinstance(lookup.splits, tree_forms.Levels) for lookup in lookups)
+    found = tree_forms.add_up(lookups, Features.of_columns(MATRIX.T))
+    np.testing.assert_allclose(found, margins(small_model.trees, MATRIX))
+
+
 def test_every_setting_takes_effect_and_models_do_not_disturb_each_other(data, small_model):
     changes = {
         "n_estimators": 4,

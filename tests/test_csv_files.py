@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rarefind import runtime
 from rarefind.functions.csv_fields import MISSING_SPELLINGS, split_fields
 from rarefind.plans.ingest import ingest_uploads
 from rarefind.queries import uploads
@@ -68,9 +69,33 @@ def test_files_are_united_by_column_name_whatever_their_encoding(spark, tmp_path
 
 def test_line_breaks_in_quotes_and_targets_written_as_decimals(spark, tmp_path):
     (tmp_path / "a.csv").write_text('note,x,Class\n" two\n""lines"" \\",1,1.0\n\n,NA,0.0\n')
-    data = load_labelled(spark, DataSource(str(tmp_path), format="multiline_csv"))
+    (tmp_path / "b.csv").write_text('Class,note\n1,a 5" disk\n')
+    data = load_labelled(spark, DataSource(str(tmp_path)))
     found = sorted(data.rows.select("label", "note", "x").collect())
-    assert found == [(0, None, None), (1, ' two\n"lines" \\', 1)]
+    assert found == [(0, None, None), (1, ' two\n"lines" \\', 1), (1, 'a 5" disk', None)]
+
+
+def test_records_span_lines_across_the_splits_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
+    notes = ["plain", "n,note\n\n7,x", '"\n"', 'a,"b"\n' * 40]
+    records = [(n, notes[n % 4]) for n in range(200)]
+    with (tmp_path / "a.csv").open("w") as file:
+        csv.writer(file, lineterminator="\n").writerows([("n", "note"), *records])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3_000)
+    try:
+        files = CsvFiles.of(read_lines(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = files.load(files.common_columns(), with_origin=True).sort("line_no").collect()
+    assert [(row.n, row.note) for row in found] == records
+    assert [row.line_no for row in found[:5]] == [2, 3, 6, 8, 49]
+
+
+@pytest.mark.parametrize("records", ["1,5,a,0\n1,5,b,0", "1,5,a,0\n1,6,a,0", ",5,a,0"])
+def test_an_id_must_name_one_distinct_row(spark, tmp_path, records):
+    (tmp_path / "data.csv").write_text(f"id,x,memo,Class\n{records}")
+    with pytest.raises(ValueError, match="null or names different rows"):
+        load_labelled(spark, DataSource(str(tmp_path), drop_columns=("memo",), id_column="id"))
 
 
 @pytest.mark.parametrize(
@@ -80,7 +105,7 @@ def test_line_breaks_in_quotes_and_targets_written_as_decimals(spark, tmp_path):
         ("x,Class\n1,0\n2,2", ValueError, "bad_target"),
         ("x,Class\n1,0,9", ValueError, "too_wide"),
         ("x,Class", ValueError, "No file has"),
-        ("Split,Class\n1,0", ValueError, "Rename or drop"),
+        ('Class,x\n0,"broke\noff', ValueError, "open_quote"),
     ],
 )
 def test_unusable_input_fails_with_its_reason(spark, tmp_path, text, error, message):

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rarefind.explain import permutation
+from rarefind.explain import permutation, shapley
 from rarefind.explain.permutation import permutation_importance
 from rarefind.explain.shapley import shapley_values
 from rarefind.models.boosting import (
@@ -71,7 +71,9 @@ def shapley_by_definition(trees, row):
     ]
 
 
-def test_shapley_values_match_their_definition(spark, model):
+@pytest.mark.parametrize("room", [shapley.MAX_BROADCAST_ENTRIES, 15_000, 0])
+def test_shapley_values_match_their_definition(spark, model, monkeypatch, room):
+    monkeypatch.setattr(shapley, "MAX_BROADCAST_ENTRIES", room)
     explained = shapley_values(feature_rows(spark, MATRIX[:25]), model, NAMES, ["row_id"])
     found = frame(explained, "row_id", "feature")
     bases, values = zip(*(shapley_by_definition(model.trees, row) for row in MATRIX[:25]))
@@ -81,6 +83,19 @@ def test_shapley_values_match_their_definition(spark, model):
     assert not found.contribution[found.feature == "f"].any()
 
 
+@pytest.mark.slow
+def test_six_hundred_full_trees_of_depth_eight_can_be_explained(spark):
+    random = np.random.default_rng(0)
+    tree = [Node(8, 1.0, leaf_value=value) for value in random.normal(size=511).tolist()]
+    for at in range(255):
+        depth, cut = (at + 1).bit_length() - 1, random.normal()
+        tree[at] = Node(depth, 256 / 2**depth, 0, 0, 1, at % 6, cut, 2 * at + 1, 2 * at + 2)
+    rows = feature_rows(spark, MATRIX[:9]).coalesce(1)
+    found = frame(shapley_values(rows, BoostedTrees([tree] * 600), NAMES, ["row_id"]))
+    totals = found.groupby("row_id").contribution.sum() + found.base_value[0]
+    np.testing.assert_allclose(totals, 600 * margins([tree], MATRIX[:9]))
+
+
 def test_feed_contributions_add_up_and_give_the_alert_reasons(spark, data_dir):
     values = frame(scoring.shapley_values(spark, data_dir))
     scores = frame(scoring.batch_score_saved_model(spark, data_dir), "delivery_id")
@@ -109,7 +124,11 @@ def test_card_importance_is_the_mean_absolute_contribution(spark, tiny_dir):
     assert found.importance_rank.tolist() == list(range(1, 34))
 
 
-def test_shuffling_within_blocks_estimates_a_global_shuffle(rows, model):
+@pytest.mark.parametrize("values_per_block", [500_000, 300], ids=["2 blocks", "32 blocks"])
+def test_shuffling_within_blocks_estimates_a_global_shuffle(
+    rows, model, monkeypatch, values_per_block
+):
+    monkeypatch.setattr(permutation, "_VALUES_PER_BLOCK", values_per_block)
     found = frame(permutation_importance(rows, model, NAMES, 42, n_repeats=20), "feature")
     base, random = average_precision(LABELS, margins(model.trees, MATRIX)), np.random.default_rng(8)
 
@@ -120,7 +139,8 @@ def test_shuffling_within_blocks_estimates_a_global_shuffle(rows, model):
 
     expected = [np.mean([drop(slot) for _ in range(20)]) for slot in range(6)]
     np.testing.assert_allclose(found.base_pr_auc, base)
-    np.testing.assert_allclose(found.importance_mean, expected, atol=0.02)
+    tolerance = 0.02 if values_per_block > MATRIX.size else 0.75 / np.sqrt(LABELS.sum())
+    np.testing.assert_allclose(found.importance_mean, expected, atol=tolerance)
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -9,7 +9,7 @@ from rarefind.models.published import published_model
 from rarefind.plans.scoring import score_table
 from rarefind.queries import evaluation, scoring
 from rarefind.queries.inputs import saved_predictions
-from rarefind.sources.predictions import read_predictions, write_predictions
+from rarefind.sources.predictions import read_predictions, write_run_predictions
 from rarefind.sources.tables import read_table
 from tests.support import read_csv_folder
 
@@ -17,9 +17,9 @@ from tests.support import read_csv_folder
 def test_writing_a_run_again_replaces_only_that_run_and_loses_no_bit(spark, tiny_dir, tmp_path):
     predictions = saved_predictions(spark, tiny_dir)
     run_id = predictions.agg(F.min("run_id")).first()[0]
-    rerun = predictions.where(f"run_id = {run_id} AND true_label = 1")
-    write_predictions(predictions, str(tmp_path), ["run_id"])
-    write_predictions(rerun, str(tmp_path), ["run_id"])
+    rerun = predictions.where(f"run_id = {run_id} AND true_label = 1 AND model <> 'ablation'")
+    write_run_predictions(predictions, str(tmp_path))
+    write_run_predictions(rerun, str(tmp_path))
 
     expected = predictions.where(F.col("run_id") != run_id).union(rerun)
     found = read_predictions(spark, str(tmp_path), predictions.schema)

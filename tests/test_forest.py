@@ -3,7 +3,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from rarefind.models.forest import ForestParams, RandomForest, fit_forest, model
+from rarefind.functions.matrices import Features
+from rarefind.models.forest import ForestParams, RandomForest, fit_forest, model, trainer
 from rarefind.models.forest.splits import best_split, count_bins
 from tests.support import feature_rows, frame, nonlinear_problem, roc_area
 
@@ -18,6 +19,7 @@ def forest(spark):
 @pytest.fixture(params=[model.MAX_BROADCAST_NODES, -1], ids=["broadcast", "join"])
 def either_way_of_scoring(request, monkeypatch):
     monkeypatch.setattr(model, "MAX_BROADCAST_NODES", request.param)
+    monkeypatch.setattr(model, "TREES_PER_WAVE", 12)
 
 
 def probabilities(spark, forest, matrix):
@@ -26,22 +28,24 @@ def probabilities(spark, forest, matrix):
 
 def walk(forest, matrix):
     """Every row's fraud share and depth in every tree, one node at a time."""
-    subtrees = {(row.tree_id, row.stem): row for row in forest.subtrees.collect()}
+    parts = {(row.tree_id, row.stem): row for row in forest.parts.collect()}
 
-    def reach(tree_id, bins):
-        crown, at = forest.crowns[tree_id], 0
-        while not (node := crown[at]).is_leaf:
-            at = node.left if bins[node.slot] < node.threshold else node.right
-        if (tree_id, at) not in subtrees:
-            return node.leaf_value, node.depth
-        below, at, depth = subtrees[tree_id, at], 0, node.depth
-        while below.lefts[at] >= 0:
-            at = below.lefts[at] + (bins[below.slots[at]] >= below.first_right_bins[at])
+    def descend(part, bins):
+        at, depth = 0, 0
+        while part.lefts[at] >= 0:
+            at = part.lefts[at] + (bins[part.slots[at]] >= part.first_right_bins[at])
             depth += 1
-        return below.fraud_shares[at], depth
+        return at, part.fraud_shares[at], depth
+
+    def reach(tree_id, bins):
+        stem, share, depth = descend(parts[tree_id, model.CROWN], bins)
+        if (tree_id, stem) not in parts:
+            return share, depth
+        _, share, further = descend(parts[tree_id, stem], bins)
+        return share, depth + further
 
-    rows = forest.binning.bins(matrix).T.tolist()
-    return np.array([[reach(tree, row) for row in rows] for tree in range(len(forest.crowns))]).T
+    rows = forest.binning.bins(Features.of_columns(matrix.T)).dense().T.tolist()
+    return np.array([[reach(tree, row) for row in rows] for tree in {tree for tree, _ in parts}]).T
 
 
 def test_a_split_has_the_least_weighted_gini_impurity():
@@ -82,7 +86,9 @@ def test_the_deciding_features_gain_most(spark, forest):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_partitioning_and_saving_change_nothing(spark, forest, tmp_path):
+def test_partitioning_waves_and_saving_change_nothing(spark, forest, tmp_path, monkeypatch):
+    monkeypatch.setattr(trainer, "CROWN_NODES_AT_A_TIME", 200)
+    monkeypatch.setattr(trainer, "TREES_PER_WAVE", 8)
     rows = feature_rows(spark, MATRIX, LABELS).repartition(3)
     fit_forest(rows, ForestParams(n_trees=20), 42).save(spark, str(tmp_path))
     loaded = RandomForest.load(spark, str(tmp_path))

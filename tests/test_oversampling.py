@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rarefind.operators import neighbours
-from rarefind.operators.neighbours import approximate_reach, nearest_neighbours
+from rarefind.operators.neighbours import exact as exact_search
+from rarefind.operators.neighbours import nearest_neighbours
 from rarefind.operators.oversampling import balanced_folds, synthetic_rows
 from rarefind.queries import sampling
 from rarefind.queries.inputs import CARD_VALUES
@@ -42,22 +42,34 @@ def clusters_with_a_crowd_and_outliers():
     ids=["clusters", "grid of ties", "all equal", "three rows", "one row"],
 )
 def test_the_search_is_exact_across_many_tiles(spark, monkeypatch, matrix):
-    monkeypatch.setattr(neighbours, "VISITORS_PER_TASK", 50)
-    pairs = nearest_neighbours(feature_rows(spark, matrix), tile_rows=16)
+    monkeypatch.setattr(exact_search, "VISITORS_PER_TASK", 50)
+    monkeypatch.setattr(exact_search, "TILE_ROWS", 16)
+    pairs = nearest_neighbours(feature_rows(spark, matrix))
     found, (ids, distances) = frame(pairs, "row_id", "neighbour_rank"), brute_force(matrix)
     assert found.neighbour_id.tolist() == ids.ravel().tolist()
     np.testing.assert_allclose(found.distance, distances.ravel(), rtol=1e-12, atol=0)
 
 
-def test_the_approximate_search_finds_nearly_all_neighbours(spark):
-    matrix = np.random.default_rng(4).standard_t(4, size=(3000, 29))
-    rows = feature_rows(spark, matrix)
-    pairs = nearest_neighbours(rows, reach=approximate_reach(29), tile_rows=64)
-    found, (_, true_distances) = frame(pairs, "row_id", "neighbour_rank"), brute_force(matrix)
+@pytest.mark.slow
+def test_the_approximate_search_finds_nearly_all_neighbours_of_forty_thousand_rows(spark):
+    matrix = np.random.default_rng(4).standard_t(4, size=(40_000, 29))
+    pairs = nearest_neighbours(feature_rows(spark, matrix), approximate=True)
+    found = frame(pairs, "row_id", "neighbour_rank")
     distances = np.linalg.norm(matrix[found.row_id] - matrix[found.neighbour_id], axis=1)
     np.testing.assert_allclose(found.distance, distances)
-    assert (distances.reshape(3000, 5) <= true_distances[:, -1:] + 1e-9).mean() > 0.95
-    assert distances.sum() <= 1.01 * true_distances.sum()
+    assert distances.all() and not found.duplicated(["row_id", "neighbour_id"]).any()
+
+    checked = distances.reshape(len(matrix), 5)[::80]
+    true = np.array([np.sort(np.linalg.norm(matrix - row, axis=1))[1:6] for row in matrix[::80]])
+    assert (checked <= true[:, -1:] + 1e-9).mean() > 0.95
+    assert checked.sum() <= 1.01 * true.sum()
+
+
+def test_the_approximate_search_leaves_no_row_short_of_neighbours(spark):
+    matrix = np.arange(7.0)[:, None] ** 2
+    pairs = nearest_neighbours(feature_rows(spark, matrix), approximate=True)
+    found = frame(pairs, "row_id", "neighbour_rank")
+    assert found.neighbour_id.tolist() == brute_force(matrix)[0].ravel().tolist()
 
 
 def test_approximate_card_neighbours_are_close_to_the_exact_ones(spark, data_dir):

@@ -5,9 +5,9 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 
-from rarefind.models import categorical, preprocessor
+from rarefind.functions.matrices import densified
+from rarefind.models import categorical
 from rarefind.models.preprocessor import Preprocessor
 from rarefind.queries import features
 from rarefind.queries.inputs import CARD_NUMBERS, CARD_VALUES
@@ -49,8 +49,7 @@ def test_gaps_constants_and_unseen_values_by_hand(spark, monkeypatch, broadcast_
     expected = [[step, 0, 0, 1], [0, 1, 0, 0], [-step, 0, 1, 0]]
     assert fitted.report_names(spark) == ["x", "same", "text_a", "text_b"]
     np.testing.assert_allclose(matrix_of(fitted.transform(rows)), expected)
-    sparse = fitted.transform_sparse(rows).withColumn("features", vector_to_array("features"))
-    np.testing.assert_allclose(matrix_of(sparse), expected)
+    np.testing.assert_allclose(matrix_of(densified(fitted.transform_sparse(rows))), expected)
 
 
 def test_odd_names_and_types_survive_saving_over_an_earlier_copy(spark, tmp_path):
@@ -69,7 +68,7 @@ def test_odd_names_and_types_survive_saving_over_an_earlier_copy(spark, tmp_path
     np.testing.assert_array_equal(matrix_of(loaded.transform(rows)), expected)
 
 
-def test_unusable_input_is_refused_clearly(spark, monkeypatch):
+def test_unusable_input_is_refused_clearly(spark):
     rows = spark.range(20).selectExpr(
         "id", "string(id) AS code", "double(NULL) AS none", "double('inf') * id AS big"
     )
@@ -83,9 +82,6 @@ def test_unusable_input_is_refused_clearly(spark, monkeypatch):
     with pytest.raises(ValueError, match="Rename or drop.*Hour"):
         timed = rows.selectExpr("id AS Amount", "id AS Time", "id AS Hour")
         Preprocessor.fit(timed, timed.columns)
-    monkeypatch.setattr(preprocessor, "MAX_DENSE_FEATURES", 10)
-    with pytest.raises(ValueError, match="identifiers.*'code': 20"):
-        fitted.transform(rows)
 
 
 def test_approximate_medians_keep_their_rank_bound(spark, data_dir):

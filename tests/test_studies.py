@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict, replace
+from dataclasses import asdict, astuple, replace
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,8 @@ from rarefind.models.fraud_model import FraudModel
 from rarefind.plans.error_analysis import analyze_errors
 from rarefind.plans.resumable import boost_resumably
 from rarefind.plans.settings import Settings
-from rarefind.plans.tuning import FULL_SEARCH, SEARCH_SPACE, Search, rank_candidates
+from rarefind.plans.trials import trial_log
+from rarefind.plans.tuning import FULL_SEARCH, SEARCH_SPACE, Search, rank_candidates, tune_hybrid
 from rarefind.queries import classifiers, studies
 from rarefind.queries.inputs import card_source
 from rarefind.runtime import small_table
@@ -43,28 +44,60 @@ def test_candidates_are_different_points_of_the_space():
 
 def test_tied_candidates_share_the_best_rank(spark):
     rows = [
-        (candidate, fold, side, score + bonus)
+        (candidate, fold, *astuple(BoostingParams()), score, score + 0.25, 4.0 * fold, 1.0)
         for candidate, scores in enumerate([(0.2, 0.4), (0.5, 0.7), (0.5, 0.7)])
         for fold, score in enumerate(scores)
-        for side, bonus in (("validation", 0), ("train", 0.25))
     ]
-    scores = small_table(spark, rows, "candidate int, fold int, side string, pr_auc double")
-    found = frame(rank_candidates(scores, 2), "candidate")
+    measures = "test_score double, train_score double, fit_seconds double, score_seconds double"
+    trials = small_table(
+        spark, rows, f"candidate int, fold int, {BoostingParams.SCHEMA}, {measures}"
+    )
+    found = frame(rank_candidates(trials, 2), "candidate")
+    assert found.filter(like="seconds").loc[0].tolist() == [2, 2, 1, 0]
     assert found.rank_test_score.tolist() == [3, 1, 1]
     np.testing.assert_allclose(found.std_test_score, 0.1)
     np.testing.assert_allclose(found.mean_train_score, [0.55, 0.85, 0.85])
 
 
-def test_the_search_writes_and_refits_its_best_candidate(spark, data_dir, cards, tmp_path):
-    found = studies.tune_hybrid_search(spark, data_dir, str(tmp_path), SMALL, SEARCH)
-    found = frame(found, "rank_test_score", "candidate")
-    result = json.loads((tmp_path / "tuning_results.json").read_text())
+@pytest.fixture(scope="module")
+def unbroken_search(spark, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("search")
+    found = studies.tune_hybrid_search(spark, data_dir, str(folder), SMALL, SEARCH)
+    return folder, frame(found, "rank_test_score", "candidate")
+
+
+def test_a_stopped_search_finishes_from_its_record(
+    spark, data_dir, cards, unbroken_search, tmp_path
+):
+    source, folder = card_source(data_dir, keep_time=True), str(tmp_path)
+    stopped = frame(
+        tune_hybrid(spark, source, folder, SMALL, SEARCH, stop_after=4), "candidate", "fold"
+    )
+    assert len(stopped) == 4 and not (tmp_path / "tuning_results.json").exists()
+    with pytest.raises(ValueError, match="other rows or other settings"):
+        tune_hybrid(spark, source, folder, SMALL, replace(SEARCH, trials=2))
+
+    tune_hybrid(spark, source, folder, SMALL, SEARCH)
+    finished = frame(trial_log(spark, folder), "attempt", "candidate", "fold")
+    pd.testing.assert_frame_equal(finished[:4], stopped)
+    assert finished.attempt.tolist() == [1] * 4 + [2] * 5
+    assert (finished.filter(like="seconds") > 0).all(axis=None)
+    assert set(finished.groupby("candidate").validation_rows.sum()) == {len(cards) * 4 // 5}
+    folders = folder, str(unbroken_search[0])
+    logs = (frame(trial_log(spark, own), "candidate", "fold") for own in folders)
+    pd.testing.assert_frame_equal(*(log.loc[:, :"train_score"] for log in logs))
+
+
+def test_the_search_writes_and_refits_its_best_candidate(spark, cards, unbroken_search):
+    folder, found = unbroken_search
+    result = json.loads((folder / "tuning_results.json").read_text())
     np.testing.assert_allclose(found.filter(like="fold").mean(axis=1), found.mean_test_score)
     assert result["best_score"] == found.mean_test_score.max() > 5 * cards.class_label.mean()
     assert result["best_params"] == found.loc[0, list(SEARCH_SPACE)].to_dict()
     assert found.mean_train_score[0] > found.mean_test_score[0]
-    assert "fold2_train_score" in read_csv_folder(tmp_path / "tuning_cv_results")
-    refitted = FraudModel.load(spark, str(tmp_path / "models/oversampled_hybrid_boosted_trees"))
+    written = read_csv_folder(folder / "tuning_cv_results")
+    assert {"fold2_train_score", "mean_fit_seconds", "std_score_seconds"} <= set(written)
+    refitted = FraudModel.load(spark, str(folder / "models/oversampled_hybrid_boosted_trees"))
     assert len(refitted.classifier.trees) == result["best_params"]["n_estimators"] == 12
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 from dataclasses import replace
 
@@ -11,16 +12,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarefind.cli import main
-from rarefind.models.boosting import BoostingParams
+from rarefind.functions.csv_fields import MISSING_SPELLINGS
+from rarefind.models.boosting import BoostedTrees, BoostingParams
 from rarefind.models.fraud_model import FraudModel
 from rarefind.plans.fitting import fit_models, predict
 from rarefind.plans.preparation import prepare_hybrid
+from rarefind.plans.promotion import retrain_and_promote
 from rarefind.plans.reporting import rebuild_report
+from rarefind.plans.scoring import score_files
 from rarefind.plans.settings import Settings
 from rarefind.queries import classifiers, sampling, studies, uploads
-from rarefind.queries.inputs import CARD_VALUES, PAYMENT_NUMBERS, card_source, payment_source
+from rarefind.queries.inputs import (
+    CARD_VALUES,
+    PAYMENT_NUMBERS,
+    UPLOAD_COLUMNS,
+    card_source,
+    payment_source,
+)
 from rarefind.sources.datasets import load_labelled
-from rarefind.sources.tables import read_table
+from rarefind.sources.tables import read_table, table_path
 from tests.support import (
     average_precision,
     distinct_table,
@@ -37,8 +47,6 @@ pytestmark = pytest.mark.slow
 SMALL = Settings(
     classifier=BoostingParams(n_estimators=20, max_depth=3, learning_rate=0.3),
     isolation_trees=30,
-    projection_sample_size=500,
-    explanation_sample_size=200,
 )
 
 
@@ -76,7 +84,7 @@ def test_metrics_follow_from_the_written_predictions_of_the_saved_model(
     split = frame(sampling.stratified_split(spark, data_dir))
     assert set(rows.index) == set(split.txn_id[split.split == "test"])
 
-    (saved,) = folder.glob(f"models/{model}_*")
+    saved = folder / f"models/{model}"
     raw = read_table(spark, data_dir, "card_txns")
     rescored = FraudModel.load(spark, str(saved)).transform(raw)
     again = dict(rescored.select("txn_id", "predicted_probability").collect())
@@ -102,20 +110,80 @@ def test_the_run_writes_its_summaries_and_chart_tables(card_run):
         "hybrid_threshold_sweep": 19,
         "hybrid_score_histogram": 4 * 30,
         "hybrid_feature_importance": 33,
-        "shap_importance": 33,
-        "shap_values": 200 * 33,
-        "projection": 500,
+        "hybrid_explanation": 33,
+        "projection": summary["test_rows"],
     }
 
 
-def test_the_report_is_rebuilt_from_the_output_folder(spark, data_dir, card_run, tmp_path):
+def test_the_report_is_rebuilt_on_the_split_of_the_run(
+    spark, data_dir, tiny_dir, card_run, tmp_path
+):
     folder, metrics = card_run
-    figures = rebuild_report(spark, str(folder), card_source(data_dir), str(tmp_path), SMALL)
-    areas = dict(figures.where("item = 'pr_auc'").select("subject", "value").collect())
-    assert areas == metrics.pr_auc[["baseline", "hybrid"]].to_dict()
+    files_before = sorted(folder.rglob("*"))
+    figures = frame(rebuild_report(spark, str(folder), card_source(data_dir), str(tmp_path)))
+    sections = {
+        name: rows.pivot(index="subject", columns="item", values="value")
+        for name, rows in figures.groupby("section")
+    }
+    assert sorted(folder.rglob("*")) == files_before
+    np.testing.assert_allclose(sections["ranking"].pr_auc, metrics.pr_auc[["baseline", "hybrid"]])
     top = read_csv_folder(folder / "tables/hybrid_feature_importance").feature[:15]
-    assert read_csv_folder(tmp_path / "tables/top_feature_importance").feature.equals(top)
-    assert len(read_csv_folder(tmp_path / "tables/projection")) == 500
+    assert read_csv_folder(tmp_path / "report/top_feature_importance").feature.equals(top)
+    assert set(sections["importance"]) == set(top)
+
+    cards = distinct_table(data_dir, "card_txns", "txn_id").set_index("txn_id")
+    tested = sections["test_row"].rename(index=int)
+    assert set(tested.index) == set(predictions_of(folder, "hybrid").txn_id)
+    assert tested.shape[1] == 6 and tested.notna().all(axis=None)
+    trained_on = cards.drop(tested.index)
+    train, test = (
+        with_amount_features(rows[list(CARD_VALUES)], trained_on)
+        for rows in (trained_on, cards.loc[tested.index])
+    )
+    axes = np.linalg.eigh(np.cov(standardise(train).T))[1][:, [-1, -2]]
+    axes *= np.sign(axes[np.abs(axes).argmax(axis=0), [0, 1]])
+    np.testing.assert_allclose(tested[["pc1", "pc2"]], standardise(train, test) @ axes, atol=1e-8)
+
+    values = read_csv_folder(tmp_path / "report/shap_values")
+    assert len(values) == 33 * len(tested)
+    means = values.contribution.abs().groupby(values.feature).mean()
+    np.testing.assert_allclose(sections["shapley"].loc["hybrid"], means)
+    with pytest.raises(ValueError, match="other rows"):
+        rebuild_report(spark, str(folder), card_source(tiny_dir), str(tmp_path))
+
+
+def test_the_report_on_a_published_model_draws_its_samples(spark, data_dir, tmp_path):
+    studies.report_from_saved_run(spark, data_dir, str(tmp_path))
+    explained = read_csv_folder(tmp_path / "report/shap_values").txn_id.value_counts()
+    assert explained.tolist() == [33] * 2_000
+    projected = read_csv_folder(tmp_path / "report/projection")
+    assert projected.txn_id.nunique() == len(projected.dropna()) == 5_000
+
+
+def test_only_a_better_model_that_was_saved_whole_goes_into_service(
+    spark, data_dir, card_run, tmp_path, monkeypatch
+):
+    hybrid, service = FraudModel.load(spark, str(card_run[0] / "models/hybrid")), str(tmp_path)
+    weak = replace(hybrid, classifier=BoostedTrees(hybrid.classifier.trees[:1]))
+    compared = frame(retrain_and_promote(spark, card_source(data_dir), weak, service, SMALL))
+    assert (compared.in_service == (compared.model == "retrained")).all()
+    for _, rows in compared.groupby("model"):
+        recomputed = average_precision(rows.true_label, rows.predicted_probability)
+        np.testing.assert_allclose(rows.pr_auc, recomputed)
+    rescored = FraudModel.load(spark, service).transform(read_table(spark, data_dir, "card_txns"))
+    again = dict(rescored.select("txn_id", "predicted_probability").collect())
+    winner = compared.query("in_service")
+    np.testing.assert_allclose(winner.txn_id.map(again), winner.predicted_probability, rtol=1e-12)
+
+    def fail(*_):
+        raise OSError("a made-up failure")
+
+    monkeypatch.setattr(BoostedTrees, "save", fail)
+    with pytest.raises(OSError):
+        retrain_and_promote(spark, card_source(data_dir), hybrid, service, SMALL)
+    on_a_tie = json.loads((tmp_path / "versions/000002/decision.json").read_text())
+    assert on_a_tie["in_service"] == "saved"
+    assert len(FraudModel.load(spark, service).classifier.trees) == 20
 
 
 def test_test_rows_influence_nothing_that_is_fitted(spark, tiny_dir):
@@ -153,8 +221,63 @@ def test_prepared_matrices_follow_from_the_training_rows(spark, data_dir, tmp_pa
     assert names.slot.tolist() == [*range(len(found.features[0]))]
 
 
-def test_every_upload_gets_a_prediction_from_every_model(spark, data_dir, tmp_path):
-    found = frame(studies.train_evaluate_from_csv(spark, data_dir, str(tmp_path), SMALL))
+@pytest.fixture(scope="module")
+def upload_run(spark, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("upload-run")
+    return folder, frame(studies.train_evaluate_from_csv(spark, data_dir, str(folder), SMALL))
+
+
+def test_new_uploads_are_read_as_the_standard_parser_reads_them(
+    spark, data_dir, upload_run, tmp_path
+):
+    path, model = table_path(data_dir, "new_csv_lines"), str(upload_run[0] / "models/hybrid")
+    features, expected, refused = {column.header for column in UPLOAD_COLUMNS[1:10]}, [], set()
+    for file_id, lines in pd.read_parquet(path).sort_values("line_no").groupby("file_id").line_text:
+        reader = csv.reader(lines + "\n", strict=True)
+        try:
+            ends, records = zip(*((reader.line_num, record) for record in reader))
+        except csv.Error:
+            ends, records = (), ()
+        numbered = [(end + 1, record) for end, record in zip([0, *ends], records) if record]
+        header = numbered[0][1] if numbered else []
+        if not features <= set(header) or any(len(record) > len(header) for record in records):
+            refused.add(file_id)
+            continue
+        for line_no, record in numbered[1:]:
+            memo = dict(zip(header, record)).get("memo")
+            expected.append((file_id, line_no, None if memo in MISSING_SPELLINGS else memo))
+
+    scores = score_files(spark, model, path, str(tmp_path), "csv_lines")
+    assert sorted(scores.select("file_id", "line_no", "memo").collect()) == expected
+    assert any("\n" in (memo or "") for *_, memo in expected)
+    assert set(read_csv_folder(tmp_path / "refused_files").file_id) == refused
+    assert frame(scores).predicted_probability.between(0, 1).all()
+
+
+def test_a_stray_word_changes_only_its_own_row(spark, upload_run, tmp_path):
+    header = ",".join(column.header for column in UPLOAD_COLUMNS[1:10])
+    records = [f"5,9.5,3.0,0,2,{member},web,toys,DE" for member in ("TRUE", "false", "hm", "")]
+    files = {
+        "good": [header, *records],
+        "too_wide": [header, "1,2,3,4,5,true,a,b,c,d"],
+        "open_quote": [header, '1,2,3,4,5,true,a,b,"c'],
+        "missing_column": [header.lower(), "1"],
+    }
+    (tmp_path / "new").mkdir()
+    for name, lines in files.items():
+        (tmp_path / f"new/{name}").write_text("\n".join(lines))
+    model = str(upload_run[0] / "models/baseline")
+    scores = frame(score_files(spark, model, str(tmp_path / "new"), str(tmp_path)), "line_no")
+    assert scores.is_member.tolist() == [True, False, None, None]
+    assert set(scores.account_age_days) == {3}
+    member, other, stray, missing = scores.predicted_probability
+    assert member != other and stray == missing
+    refused = read_csv_folder(tmp_path / "refused_files")
+    assert len(refused) == 3 and refused.file_id.str.rpartition("/")[2].equals(refused.status)
+
+
+def test_every_upload_gets_a_prediction_from_every_model(spark, data_dir, upload_run):
+    folder, found = upload_run
     records = frame(uploads.csv_ingest(spark, data_dir))
     assert found.predicted_probability.between(0, 1).all()
     assert (found.anomaly_score.notna() == (found.model == "hybrid")).all()
@@ -164,7 +287,7 @@ def test_every_upload_gets_a_prediction_from_every_model(spark, data_dir, tmp_pa
         np.testing.assert_array_equal(np.sort(rows.payment_id), np.sort(records.payment_id))
         assert len(test) == -(-len(records) // 5)
         assert roc_area(test.true_label, test.predicted_probability) > 0.7
-    assert len(read_csv_folder(tmp_path / "refused_files"))
+    assert len(read_csv_folder(folder / "refused_files"))
 
 
 def test_a_reloaded_model_scores_new_payments_as_before(spark, tiny_dir, tmp_path):
@@ -184,16 +307,7 @@ def test_the_forest_hybrid_finds_held_out_frauds(spark, data_dir, tmp_path):
     assert (tmp_path / "models/hybrid_random_forest/model.json").exists()
 
 
-@pytest.mark.parametrize(
-    ("classifier", "kind", "explanation"),
-    [
-        ("boosting", "boosted_trees", "shap_importance"),
-        ("forest", "random_forest", "permutation_importance"),
-    ],
-)
-def test_the_command_line_trains_on_any_csv_and_scores_another(
-    spark, tmp_path, capsys, classifier, kind, explanation
-):
+def test_the_command_line_trains_on_any_csv_scores_another_and_reruns(spark, tmp_path, capsys):
     matrix, labels = nonlinear_problem(600)
     table = pd.DataFrame(matrix, columns=["a.b", "till no", "Amount", "Time", "x`y", "ref.no"])
     table = table.assign(code=np.resize(["007", "x"], 600), Verdict=np.where(labels, "yes", "No"))
@@ -201,13 +315,21 @@ def test_the_command_line_trains_on_any_csv_and_scores_another(
     table[:10:2].drop(columns="Verdict").to_csv(tmp_path / "new.csv", index=False)
     shared = ["--output-dir", str(tmp_path), "--keep-columns", "ref.no"]
 
-    options = f"--target Verdict --drop-columns Time --n-estimators 8 --classifier {classifier}"
-    main(["train", "--data", str(tmp_path / "old.csv"), *shared, *options.split()])
-    assert "hybrid" in capsys.readouterr().out
-    assert "code_007" in set(read_csv_folder(tmp_path / "tables" / explanation).feature)
-
-    model = str(tmp_path / f"models/hybrid_{kind}")
-    main(["score", "--data", str(tmp_path / "new.csv"), "--model", model, *shared])
-    expected = FraudModel.load(spark, model).transform(spark.createDataFrame(table[:10:2]))
-    scores = pd.read_parquet(tmp_path / "scores").predicted_probability
-    assert sorted(scores) == sorted(frame(expected).predicted_probability)
+    model = str(tmp_path / "models/hybrid")
+    for classifier, kind, measure in (
+        ("boosting", "boosted_trees", "mean_abs_shap"),
+        ("forest", "random_forest", "importance_mean"),
+    ):
+        earlier = set(tmp_path.rglob("part-*"))
+        options = f"--target Verdict --drop-columns Time --n-estimators 8 --classifier {classifier}"
+        main(["train", "--data", str(tmp_path / "old.csv"), *shared, *options.split()])
+        assert "hybrid" in capsys.readouterr().out
+        explanation = read_csv_folder(tmp_path / "tables/hybrid_explanation")
+        assert "code_007" in set(explanation.feature) and measure in explanation
+        assert (tmp_path / f"models/hybrid/classifier/kind={kind}").exists()
+
+        main(["score", "--data", str(tmp_path / "new.csv"), "--model", model, *shared])
+        expected = FraudModel.load(spark, model).transform(spark.createDataFrame(table[:10:2]))
+        scores = pd.read_parquet(tmp_path / "scores").predicted_probability
+        assert sorted(scores) == sorted(frame(expected).predicted_probability)
+        assert not earlier & set(tmp_path.rglob("part-*"))
