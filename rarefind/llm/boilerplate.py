@@ -47,7 +47,8 @@ def remove_boilerplate(
             .agg(F.collect_set("line_no").alias("removed"))
         )
 
-    rows = lookup_join(wrapped(docs, identity=identity), removals, ["identity"], "doc.doc_id", "left")
+    rows = wrapped(docs, identity=identity)
+    rows = lookup_join(rows, removals, ["identity"], "doc.doc_id", "left")
     rows = rows.withColumn("lines", F.split(text_or_empty("doc.text"), "\n"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(remaining, lambda line_no: F.get("lines", line_no)), "\n")

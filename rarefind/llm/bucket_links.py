@@ -40,7 +40,8 @@ def verified_links(
     ``vectors_of`` gives the weighted shingles of a table of ``text_no``. It is asked only for the
     texts that share a bucket.
     """
-    banded = signatures.select("text_no", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    each_band = F.posexplode("bands").alias("band", "bucket")
+    banded = signatures.select("text_no", "n_shingles", each_band)
     shared = workspace.step(banded.groupBy("bucket").count().where(F.col("count") > 1))
     members = workspace.step(lookup_join(banded, shared, ["bucket"], "text_no"))
     # The text that meets the most others is likely the one from which they were copied.
@@ -114,7 +115,8 @@ def _tiles(circled: DataFrame, workspace: Workspace) -> DataFrame:
         )
         .where(F.col("n_outer") > 0)
     )
-    inside, n_outer, lot = F.col("circle") == F.col("largest"), F.col("n_outer"), F.xxhash64("text_no")
+    inside = F.col("circle") == F.col("largest")
+    n_outer, lot = F.col("n_outer"), F.xxhash64("text_no")
     own_slice = F.when(inside, n_outer + F.pmod(lot, "n_inner")).otherwise(F.pmod(lot, n_outer))
     slices_met = F.when(inside, n_outer).otherwise(n_outer + F.col("n_inner"))
     return (

@@ -32,7 +32,7 @@ def unescape(text: Column) -> Column:
 def format_chats(
     messages: DataFrame, branches_per_tree: int = 1, trained_role: str = "assistant"
 ) -> DataFrame:
-    """One row per chosen path: ``tree_id``, ``branch``, ``branch_score``, ``formatted``, ``loss_spans``.
+    """One row per chosen path, with its ``formatted`` text and its ``loss_spans``.
 
     See ``best_branches`` for the input and the choice of paths. The spans mark the texts of
     ``trained_role`` in code points of ``formatted``, from 0 and with the end excluded. A null role
@@ -40,7 +40,7 @@ def format_chats(
     """
     branch = ["tree_id", "branch", "branch_score"]
     header = F.concat(F.lit(TURN_START), F.url_encode(text_or_empty("role")), F.lit("\n"))
-    so_far = Window.partitionBy(*branch).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*branch).orderBy("position")
     turns = (
         best_branches(messages, branches_per_tree)
         .withColumn("text", escape(text_or_empty()))

@@ -31,7 +31,8 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     components = merges.pop() if merges else edges
     for merged in reversed(merges):
         later = lookup_join(merged, components.toDF("leader", "final"), ["leader"], "node", "left")
-        components = workspace.step(later.select("node", F.coalesce("final", "leader").alias("leader")))
+        leader = F.coalesce("final", "leader").alias("leader")
+        components = workspace.step(later.select("node", leader))
     return components.toDF("node", "component")
 
 

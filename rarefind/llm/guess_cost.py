@@ -28,7 +28,9 @@ KEYBOARD_ROWS = (
     ("zxcvbnm,./", "ZXCVBNM<>?", 2.25),
 )
 # Digits and signs that stand for the letters they look like.
-LOOKALIKES = {"4": "a", "@": "a", "3": "e", "1": "i", "!": "i", "0": "o", "5": "s", "$": "s", "7": "t"}
+LOOKALIKES = {
+    "4": "a", "@": "a", "3": "e", "1": "i", "!": "i", "0": "o", "5": "s", "$": "s", "7": "t",
+}
 
 MIN_PATTERN, MAX_PATTERN = 3, 32
 JOINT_COST = 0.5

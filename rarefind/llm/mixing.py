@@ -90,7 +90,7 @@ def choose_exponent(sizes: np.ndarray, n_sources: np.ndarray, params: MixingPara
         return (budget * weights(exponent) / sizes).max() <= params.max_epochs + _SLACK
 
     if not fresh_enough(1.0):
-        raise ValueError(f"{params.max_epochs} epochs of {total:.0f} tokens are less than {budget}.")
+        raise ValueError(f"{params.max_epochs} epochs of {total:.0f} tokens cannot fill {budget}.")
     return max(_farthest(even_enough, 0.0, 1.0), _farthest(fresh_enough, 1.0, 0.0))
 
 

@@ -21,13 +21,14 @@ from rarefind.sources.workspace import Workspace
 
 
 def mark_near_duplicates(docs: DataFrame, params: MinHashParams = MinHashParams()) -> DataFrame:
-    """Add ``class_id``, the smallest id in the document's class, and whether it is the one ``kept``.
+    """Add ``class_id``, the smallest id in a document's class, and whether it is ``kept``.
 
     Null, empty and blank texts form one class. A null id leads a class only if the class has no
     other. Repeated rows are all marked alike.
     """
     rows = _classified(docs, params)
-    return unwrapped(rows, {"class_id": F.coalesce("class_id", "doc.doc_id"), "kept": F.col("kept")})
+    class_id = F.coalesce("class_id", "doc.doc_id")
+    return unwrapped(rows, {"class_id": class_id, "kept": F.col("kept")})
 
 
 def drop_near_duplicates(docs: DataFrame, params: MinHashParams = MinHashParams()) -> DataFrame:

@@ -44,7 +44,9 @@ def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate(docs).select("doc_id", "text", "n_lines", "n_removed")
 
 
-def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the documents' token ids; tell from the files where each starts and its checksum."""
     path = output_dir or scratch_path(spark, "token-files")
     docs = read_corpus_table(spark, data_dir, "documents")

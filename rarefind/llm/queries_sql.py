@@ -13,7 +13,8 @@ WITH split AS (
     HAVING count(*) >= 5
 ), cleaned AS (
     SELECT doc_id,
-           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (removed IS NULL), '') AS text,
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (removed IS NULL), '')
+               AS text,
            count(*) AS n_lines,
            count(removed) AS n_removed
     FROM lines LEFT JOIN widespread USING (line)

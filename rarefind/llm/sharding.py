@@ -50,7 +50,7 @@ def shard_documents(
 
 
 def rebalance(docs: DataFrame, slot_map: SlotMap, params: ShardingParams) -> SlotMap:
-    """The next version of a map, for these documents. One total per slot is all that is collected."""
+    """The next version of a map, for these documents. Only one total per slot is collected."""
     slot_bytes = _bytes_per_slot(docs, slot_map, params)
     share = sum(slot_bytes) / params.n_shards
     if overfull := [slot for slot, size in enumerate(slot_bytes) if size > share]:

@@ -72,7 +72,8 @@ class Signer:
             .join(signatures, "text_no")
             .mapInArrow(
                 self._weigh,
-                "text_no bigint, bands array<bigint>, shingles array<bigint>, weights array<double>",
+                "text_no bigint, bands array<bigint>, "
+                "shingles array<bigint>, weights array<double>",
             )
         )
 
@@ -106,7 +107,8 @@ class Signer:
             sizes.append(len(shingles))
             places.append(np.flatnonzero(shared))
             frequencies.append(totals[found])
-            bands.append(sampler.bands(shingles, self._weights(counts, places[-1], frequencies[-1])))
+            weights = self._weights(counts, places[-1], frequencies[-1])
+            bands.append(sampler.bands(shingles, weights))
         return pa.table(
             {
                 "text_no": texts["text_no"],

@@ -1,7 +1,7 @@
 """Encode texts with the tokenizers library, asking it only once for each common word.
 
 A byte-level BPE never merges across the end of a word. A text can therefore be cut before white
-space and sentence punctuation, and the ids of the fragments, laid end to end, are those of the text.
+space and sentence punctuation, and the fragments' ids, laid end to end, are those of the text.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ class TokenEncoder:
 
 
 class _Memory:
-    """The ids of fragments by their exact bytes. Of two keys that want one slot, the newer stays."""
+    """The ids of fragments by their exact bytes. Of two keys for one slot, the newer stays."""
 
     def __init__(self, least_room: int):
         n_entries = max(_MAX_FRAGMENTS, least_room)

@@ -61,12 +61,13 @@ def write_token_files(
     """Encode every text, append ``end_id``, and write a new folder in ascending ``doc_id`` order.
 
     ``tokenizer`` is a JSON file of the tokenizers library, which only this process must be able to
-    read. A null or empty text gives the end id alone. Every row is written: null ids first, and rows
-    that share an id in an order fixed by their texts. Other columns are ignored.
+    read. A null or empty text gives the end id alone. Every row is written: null ids first, and
+    rows that share an id in an order fixed by their texts. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_library(spark)
-    encoder = spark.sparkContext.broadcast(TokenEncoder(Path(tokenizer).read_text(encoding="utf-8")))
+    definition = Path(tokenizer).read_text(encoding="utf-8")
+    encoder = spark.sparkContext.broadcast(TokenEncoder(definition))
     order = ["doc_id", F.xxhash64("text")]
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     (
@@ -86,7 +87,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_starts(stored: DataFrame) -> DataFrame:
-    """Add ``start``, the number of ids in all earlier documents. Drop ``ids`` first: this shuffles."""
+    """Add ``start``, the ids of all earlier documents. This shuffles, so drop ``ids`` first."""
     totals = running_totals(stored, [], "sequence", ["n_tokens"])
     start = F.col("running_n_tokens") - F.col("n_tokens")
     return totals.select(*stored.columns, start.alias("start"))

@@ -1,4 +1,4 @@
-"""TF-IDF weighted word shingles, their consistent samples, and their weighted Jaccard similarity."""
+"""TF-IDF weighted word shingles, their consistent samples, and their Jaccard similarity."""
 
 from __future__ import annotations
 
@@ -22,8 +22,8 @@ _JUST_BELOW_ONE = np.nextafter(np.float32(1), np.float32(0))
 class MinHashParams:
     """Texts are near copies if their shingles' weighted Jaccard similarity reaches ``threshold``.
 
-    A pair of similarity ``s`` shares a band with probability ``1 - (1 - s ** band_size) ** n_bands``:
-    by default 99.9% at 0.8 and 1.6% at 0.3.
+    A pair of similarity ``s`` shares a band with probability
+    ``1 - (1 - s ** band_size) ** n_bands``: by default 99.9% at 0.8 and 1.6% at 0.3.
     """
 
     shingle_words: int = 5

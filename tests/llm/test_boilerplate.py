@@ -39,7 +39,9 @@ def test_the_threshold_is_exact_where_sketches_are_not(spark):
 
     docs = documents(spark, [page(site, range(10, 900, 2)) for site in range(900)])
     cleaned = by_id(remove_boilerplate(docs, F.col("doc_id"), min_sites=400, sketch_bits=7))
-    assert [row["text"] for row in cleaned] == [page(site, range(10, 400, 2)) for site in range(900)]
+    assert [row["text"] for row in cleaned] == [
+        page(site, range(10, 400, 2)) for site in range(900)
+    ]
 
 
 def test_the_query_equals_its_sql(spark, data_dir):

@@ -11,7 +11,7 @@ from rarefind.llm.documents import SCHEMAS
 from rarefind.llm.reply_trees import best_branches, chain_turns
 from rarefind.runtime import small_table
 
-MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string, score double"
 
 
 def read_back(chats):
@@ -53,7 +53,9 @@ def test_odd_trees(spark):
         (None, 1, None, "user", "in no tree", 1.0),
         (4, None, None, "user", "without an id", 1.0),
     ]
-    messages = small_table(spark, rows, MESSAGES).withColumns(dict.fromkeys(["branch", "end"], F.lit("x")))
+    messages = small_table(spark, rows, MESSAGES).withColumns(
+        dict.fromkeys(["branch", "end"], F.lit("x"))
+    )
     chats = format_chats(messages)
     first, second = read_back(chats)
     assert first.formatted == (

@@ -45,7 +45,9 @@ def test_the_index_loses_no_pair_that_tiling_would_accept(items, docs):
     found = SeedIndex(table, TilingParams(min_match=3)).matches(written(docs))
     for doc, matches in zip(docs, found):
         tiled = [sum(t[2] for t in tiles_by_trying_everything(item, doc, 3)) for item in items]
-        expected = {n: size / len(items[n]) for n, size in enumerate(tiled) if 2 * size >= len(items[n]) > 0}
+        expected = {
+            n: size / len(items[n]) for n, size in enumerate(tiled) if 2 * size >= len(items[n]) > 0
+        }
         assert {match["item_id"]: match["coverage"] for match in matches} == expected
 
 

@@ -27,7 +27,9 @@ def segmentations(word: bytes) -> list[list[int]]:
 def test_the_lattice_sums_over_every_segmentation():
     words, copies = [b"ab", b"ababbaab", b"b", b"aaaaa", b"bb"], np.array([3, 1, 2, 5, 1])
     sizes = np.array([len(word) for word in words])
-    lattice = Lattice(np.frombuffer(b"".join(words), np.uint8), sizes.cumsum() - sizes, sizes, PIECES)
+    lattice = Lattice(
+        np.frombuffer(b"".join(words), np.uint8), sizes.cumsum() - sizes, sizes, PIECES
+    )
     chances = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 2).T
 
     likelihoods, uses = [], np.zeros(len(PIECES))
@@ -56,7 +58,9 @@ def model(spark):
     langs = ["xx", "yy"] * 10
     texts = [prose(80, seed, SYLLABLES[lang]) for seed, lang in enumerate(langs)]
     docs = documents(spark, [*texts, "unlabelled", None, "123"], langs=[*langs, None, "xx", "zz"])
-    return fit_language_model(docs, tokenizer_file(queries.LANGUAGE_VOCABULARY), docs_per_language=6)
+    return fit_language_model(
+        docs, tokenizer_file(queries.LANGUAGE_VOCABULARY), docs_per_language=6
+    )
 
 
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, model):

@@ -24,7 +24,9 @@ def classes_of_all_pairs(texts: list[str]) -> list[int]:
         bags[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
     frequency = Counter(shingle for bag in bags.values() for shingle in bag)
     weighted = {
-        text: Counter({s: n * (1 + math.log(len(bags) / frequency[s], len(bags))) for s, n in bag.items()})
+        text: Counter(
+            {s: n * (1 + math.log(len(bags) / frequency[s], len(bags))) for s, n in bag.items()}
+        )
         for text, bag in bags.items()
     }
     leader = {text: texts.index(text) for text in bags}
@@ -51,8 +53,12 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(n_shingles):
 
     sampler = WeightedSampler(MinHashParams(n_bands=3000, band_size=2))
     one, other = (shingles, weights), (shingles[shared], other_weights)
-    assert np.mean(sampler.samples(*one) == sampler.samples(*other)) == pytest.approx(exact, abs=0.03)
-    assert np.mean(sampler.bands(*one) == sampler.bands(*other)) == pytest.approx(exact**2, abs=0.03)
+    assert np.mean(sampler.samples(*one) == sampler.samples(*other)) == pytest.approx(
+        exact, abs=0.03
+    )
+    assert np.mean(sampler.bands(*one) == sampler.bands(*other)) == pytest.approx(
+        exact**2, abs=0.03
+    )
 
 
 def test_classes_equal_those_of_comparing_all_pairs_also_when_buckets_are_tiled(spark, monkeypatch):
@@ -64,7 +70,9 @@ def test_classes_equal_those_of_comparing_all_pairs_also_when_buckets_are_tiled(
         chain.append(edited(chain[-1], 4, seed))
     passage = prose(60, 2)
     strangers = [f"{prose(90, seed)} {passage}" for seed in range(10, 30)]
-    texts = [*crowd, *chain, *strangers, *[strangers[0]] * 3, "Two Words", "two  words", "two birds"]
+    texts = [
+        *crowd, *chain, *strangers, *[strangers[0]] * 3, "Two Words", "two  words", "two birds"
+    ]
 
     expected = classes_of_all_pairs(texts)
     marked = by_id(mark_near_duplicates(documents(spark, texts).repartition(3)))

@@ -16,7 +16,9 @@ from rarefind.llm.quality_statistics import count_texts
 from rarefind.runtime import small_table
 from tests.llm.corpus import by_id, documents, prose
 
-PARTS = ["a", "b", "a b a ", " ", "\n", "\r", "\x0b", "\u00a0", "#", "<>", "é😀", "longer-than-eight"]
+PARTS = [
+    "a", "b", "a b a ", " ", "\n", "\r", "\x0b", "\u00a0", "#", "<>", "é😀", "longer-than-eight"
+]
 
 
 def plain_counts(text: str | None) -> dict[str, int]:

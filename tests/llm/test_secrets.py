@@ -32,7 +32,9 @@ def found_in(text: str) -> list[tuple[str, str]]:
     return [(found.kind, text[found.start : found.end]) for found in find_secrets(text, ranks(), 8)]
 
 
-@given(st.lists(st.sampled_from(["cat", "1999", "qwe", "aa", "Z", "#", "é"]), max_size=4).map("".join))
+@given(
+    st.lists(st.sampled_from(["cat", "1999", "qwe", "aa", "Z", "#", "é"]), max_size=4).map("".join)
+)
 @settings(deadline=None)
 def test_the_cost_is_that_of_the_cheapest_of_all_cuts(value):
     options = list(segments(value, ranks()))
@@ -98,7 +100,8 @@ def test_the_quick_filter_lets_every_kind_through(spark):
 
 
 def test_the_query_digests_what_the_fixed_patterns_find(spark, data_dir):
-    assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)(?:{names})["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     texts = pq.read_table(table_path(data_dir, "documents")).sort_by("doc_id")["text"].to_pylist()
     rows = by_id(queries.secret_spans(spark, data_dir))

@@ -13,7 +13,9 @@ TEXTS = st.lists(st.none() | st.text() | st.text("ab \n\t\x00é\u00a0😀"), max
 
 
 def pieces(batch: TextBatch, spans: Spans) -> list[list[str]]:
-    found = [batch.data[start:end].tobytes().decode() for start, end in zip(spans.starts, spans.ends)]
+    found = [
+        batch.data[start:end].tobytes().decode() for start, end in zip(spans.starts, spans.ends)
+    ]
     return [found[start:end] for start, end in zip(spans.bounds, spans.bounds[1:])]
 
 

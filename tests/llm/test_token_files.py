@@ -18,9 +18,11 @@ from rarefind.llm.documents import tokenizer_file
 from rarefind.llm.token_encoder import TokenEncoder
 from rarefind.llm.token_files import OrcLayout, read_token_files, with_starts, write_token_files
 from rarefind.sources.tables import table_path
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import documents, prose
 
-TRICKY = [" ", "  ", "\n", "\t", "'s", "'", ".", "!?", "a", "Zebra", "12", "é", "\u00a0", "\x00", "😀"]
+TRICKY = [
+    " ", "  ", "\n", "\t", "'s", "'", ".", "!?", "a", "Zebra", "12", "é", "\u00a0", "\x00", "😀"
+]
 TRICKY += ["<|endoftext|>", "fifteenletterss", "\u2003", "\x1f", "\x85"]
 
 
@@ -56,7 +58,9 @@ def test_a_full_memory_starts_afresh(monkeypatch):
 
 
 def test_odd_rows_read_back_in_order(spark, tmp_path, many_partitions):
-    rows = [(None, "nameless"), (-3, None), (1, ""), (4, "twice"), (4, "twice"), (9, prose(50_000, 0))]
+    rows = [
+        (None, "nameless"), (-3, None), (1, ""), (4, "twice"), (4, "twice"), (9, prose(50_000, 0))
+    ]
     ids, texts = zip(*reversed(rows))
     docs = documents(spark, texts, ids).withColumnsRenamed({"lang": "ids", "source": "sequence"})
     for name, table in (("all", docs), ("none", docs.limit(0))):
@@ -86,7 +90,9 @@ def test_files_have_stripes_run_lengths_indexes_and_bloom_filters(spark, tmp_pat
     reader = orc.createReader(location, orc.readerOptions(hadoop))
     footer = reader.rows().readStripeFooter(reader.getStripes()[0])
     streams = {(stream.getColumn(), stream.getKind().name()) for stream in footer.getStreamsList()}
-    doc_id, ids = (reader.getSchema().findSubtype(name).getMaximumId() for name in ("doc_id", "ids"))
+    doc_id, ids = (
+        reader.getSchema().findSubtype(name).getMaximumId() for name in ("doc_id", "ids")
+    )
     assert {(doc_id, "ROW_INDEX"), (doc_id, "BLOOM_FILTER_UTF8")} <= streams
     assert footer.getColumns(ids).getKind().name() == "DIRECT_V2"
 
@@ -103,4 +109,4 @@ def test_the_query_describes_every_document(spark, tiny_dir):
         ids = np.array([*plain_ids(doc["text"]), 2], "<u4")
         expected.append((doc["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert [tuple(row.values()) for row in by_id(queries.token_file_index(spark, tiny_dir))] == expected
+    assert sorted(queries.token_file_index(spark, tiny_dir).collect()) == expected
