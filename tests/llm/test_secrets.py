@@ -68,7 +68,7 @@ def test_patterns_are_cheap_to_guess(value, kind):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'😀 Token = "{HEX}"', [("assign", HEX), ("hex", HEX)]),
+        (f'😀 Token = "{HEX}"', [("assign", HEX), ("hex", HEX), ("credential", HEX)]),
         (f"{ACCESS_KEY} {ACCESS_KEY[:-1]} {HEX[:23]}", [("access", ACCESS_KEY)]),
         ("API_KEY':changeme secret=short", [("assign", "changeme")]),
         ("ſecret=changeme", []),
@@ -86,8 +86,8 @@ def test_the_quick_filter_lets_every_kind_through(spark):
     texts = [
         f"{prose(80_000, 0)} {HEX}",
         ACCESS_KEY,
-        "PASSWD:abcdef",
-        "ApiKey=abcdef",
+        "PASSWD:example",
+        "ApiKey=example",
         f"x://ann:{RANDOM}@host",
         "Authorization: Bearer xK9mQ2vL8pz",
         "",
