@@ -98,6 +98,12 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap, params: ShardingParams) ->
     return unwrapped(numbered, {**added, "position": F.col("offset") + F.col("place") - 1})
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write a new Parquet table with one folder per shard, whose files follow ``position``."""
+    ordered = sharded.repartitionByRange("shard", "position")
+    ordered.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
+
+
 def _virtual_slot(slot_map: SlotMap, params: ShardingParams) -> Column:
     key_hash = F.xxhash64(params.key)
     spread = F.when(key_hash.isin(slot_map.spread_keys), F.col("doc_id"))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rarefind.llm import queries
-from rarefind.llm.sharding import ShardingParams, assign_shards, shard_documents
+from rarefind.llm.sharding import ShardingParams, assign_shards, shard_documents, write_shards
 from rarefind.llm.slot_map import SlotMap
 from rarefind.sources.tables import table_path
 from tests.llm.corpus import documents, prose
@@ -58,6 +58,17 @@ def test_versions_are_kept_and_an_old_one_gives_its_old_answer(spark, tmp_path):
         old.save(spark, folder)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_each_written_shard_reads_back_in_order(spark, tmp_path):
+    docs = documents(spark, [prose(9, seed) for seed in range(300)])
+    sharded = shard_documents(docs, str(tmp_path / "maps"), ShardingParams(2))
+    write_shards(sharded, str(tmp_path / "shards"))
+    for shard, rows in frame(sharded, "position").groupby("shard"):
+        files = sorted((tmp_path / f"shards/shard={shard}").glob("*.parquet"))
+        assert len(files) > 1
+        assert pq.read_table(files)["doc_id"].to_pylist() == rows.doc_id.tolist()
+
+
 def test_the_query_numbers_every_document_without_gaps(spark, data_dir):
     docs = pq.read_table(table_path(data_dir, "documents")).sort_by("doc_id")
     encoded = [text.encode() for text in docs["text"].to_pylist()]
