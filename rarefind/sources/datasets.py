@@ -100,7 +100,7 @@ def load_labelled(spark: SparkSession, source: DataSource) -> LabelledData:
         raise ValueError(f"Rename the id or kept columns {clashing}; the jobs use these names.")
     no_features = {source.target, *source.drop_columns, source.id_column, *source.keep_columns}
     features = [name for name in raw.columns if name not in no_features]
-    left_out = [name for name in raw.columns if name in no_features - {*carried}]
+    left_out = [name for name in raw.columns if name in no_features]
 
     narrowed = nan_to_null(raw).select(
         _identity(raw, source.id_column).alias("row_id"),

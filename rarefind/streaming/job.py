@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,12 +15,10 @@ from pyspark.sql.types import StructType
 
 from rarefind.functions.matrices import in_chunks
 from rarefind.runtime import ship_library
-from rarefind.sources.storage import exists, write_document
+from rarefind.sources.storage import intact_documents, read_document, write_document
 
 BACKFILL_BATCHES = 3
 
-_LANDED = "_landed.json"
-
 # No row may be dropped for being late, so state has no expiry and has to live on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,15 +69,17 @@ class StreamJob(ABC):
     def backfill(self, table: DataFrame, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Run a stored table through the job in several batches, and return the result.
 
-        The file source cannot cut a file in two, so the rows are dealt unchanged into new files in
-        the job's ``landing`` folder. A stream of that folder carries on from there, and so does
-        this method when it is called again after a stop.
+        The file source cannot cut a file in two, so the rows are dealt unchanged into the files of
+        a new landing folder. Called again after a stop, this carries on with that folder, or with
+        a fresh one if the first was never completed.
         """
-        spark, landing = table.sparkSession, f"{self.folder}/landing"
+        spark, note = table.sparkSession, f"{self.folder}/landing.json"
         files_per_batch = max(2, table.rdd.getNumPartitions())
-        if not exists(spark, f"{landing}/{_LANDED}"):
-            table.repartition(n_batches * files_per_batch).write.mode("overwrite").parquet(landing)
-            write_document(spark, {}, f"{landing}/{_LANDED}")
+        if not intact_documents(spark, note):
+            name = f"landing-{uuid.uuid4().hex}"
+            table.repartition(n_batches * files_per_batch).write.parquet(f"{self.folder}/{name}")
+            write_document(spark, {"folder": name}, note)
+        landing = f"{self.folder}/{read_document(spark, note)['folder']}"
         arriving = file_stream(spark, landing, table.schema, files_per_batch)
         return self.catch_up(arriving, max(files_per_batch, spark.sparkContext.defaultParallelism))
 
