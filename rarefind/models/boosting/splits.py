@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -45,7 +46,7 @@ class SplitFinder:
     ) -> None:
         self._binning, self._grid = binning, grid
         self._penalty = params.reg_lambda / grid
-        self._least_cover = max(params.min_child_weight / grid, 1.0)
+        self._least_cover = max(math.ceil(params.min_child_weight / grid), 1)
         self._sizes = np.diff(binning.first_cells)
         is_left_out = np.ones(binning.n_features, bool)
         is_left_out[slots] = False
@@ -63,30 +64,39 @@ class SplitFinder:
     ) -> Iterator[Split]:
         """Per node, the split of highest positive gain whose children are heavy enough, if any."""
         for node, (rights, total) in enumerate(zip(right_sides, totals, strict=True)):
-            if total.hessian < 2 * self._least_cover:
+            if (cell := self._best_cell(rights, total)) is None:
                 continue
-            scores = self._scores(rights, total)
-            cell = int(scores.argmax())
-            unsplit = float(total.gradient) ** 2 / (total.hessian + self._penalty)
-            if (gain := (scores.item(cell) - unsplit) * self._grid) > 0:
+            right = Total(*rights[:, cell].tolist())
+            left = total.without(right)
+            if (gain := self._score(left) + self._score(right) - self._score(total)) > 0:
                 slot = self._binning.slot_of_cell.item(cell)
                 first, end = self._binning.first_cells[slot : slot + 2].tolist()
-                right = Total(*rights[:, cell].tolist())
-                left, left_bins = total.without(right), cell + 1 - first
-                # Bins are quantiles, so the side with fewer of them tends to have fewer rows.
-                is_smaller = (left_bins, left.hessian) <= (end - cell - 1, right.hessian)
-                yield Split(node, slot, left_bins, gain, left, right, is_smaller)
-
-    def _scores(self, rights: np.ndarray, total: Total) -> np.ndarray:
-        sides = np.empty((2, *rights.shape))
-        sides[:, 0] = rights
-        sides[:, 1] = np.array(total)[:, None] - rights
-        gradients, hessians = sides
-        is_excluded = (np.minimum(*hessians) < self._least_cover) | self._is_left_out
-        gradients *= gradients
-        hessians += self._penalty
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gradients /= hessians
-        scores = np.add(*gradients)
-        np.putmask(scores, is_excluded, -np.inf)
-        return scores
+                # Bins are quantiles, so the side that fills fewer of them tends to have fewer rows.
+                is_filled = rights[1, first : end - 1] != rights[1, first + 1 : end]
+                n_left = 1 + np.count_nonzero(is_filled[: cell - first])
+                n_right = np.count_nonzero(is_filled[cell - first :])
+                is_smaller = (n_left, left.hessian) <= (n_right, right.hessian)
+                yield Split(node, slot, cell + 1 - first, gain, left, right, is_smaller)
+
+    def _score(self, total: Total) -> float:
+        return total.gradient**2 / (total.hessian + self._penalty) * self._grid
+
+    def _best_cell(self, rights: np.ndarray, total: Total) -> int | None:
+        """The allowed cut of highest gain, by a form of the gain that takes few steps per cell.
+
+        With the penalty in each side's ``h``, it rises with ``(g - G h / H)^2 / (h (H - h))``.
+        """
+        spare_cover = total.hessian - 2 * self._least_cover
+        if spare_cover < 0:
+            return None
+        # A side that is too light wraps around to a huge unsigned number.
+        is_excluded = (rights[1] - self._least_cover).view(np.uint64) > spare_cover
+        is_excluded |= self._is_left_out
+        both_sides, one_side = total.hessian + 2 * self._penalty, rights[1] + self._penalty
+        scores = rights[0] - total.gradient / both_sides * one_side
+        scores *= scores
+        one_side *= both_sides - one_side
+        np.putmask(scores, is_excluded, -1.0)
+        with np.errstate(divide="ignore"):
+            cell = int(np.divide(scores, one_side, out=scores).argmax())
+        return None if is_excluded[cell] else cell
