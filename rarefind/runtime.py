@@ -29,7 +29,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, every Python task waits 40 ms for a delayed acknowledgement.
+    # Over TCP, a Python task can wait 40 ms for a delayed acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
 }
 MAX_BROADCAST_BYTES = 64 * 1024**2
