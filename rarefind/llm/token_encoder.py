@@ -7,23 +7,26 @@ space and sentence punctuation, and the fragments' ids, laid end to end, are tho
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from rarefind.llm.arrays import GOLDEN, bounds_of, ranges, scramble
+from rarefind.llm.arrays import GOLDEN, bounds_of, find_sorted, ranges, scramble
 from rarefind.llm.text import Spans, TextBatch
 
 _VISIBLE = r"[^\s\p{Z}\p{C}]"
+_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-ҁ]+\z"
+_WORDS_PER_STRING = 32
 _KEY_BYTES = 15
 _SLOT_BITS = 23
 _MAX_FRAGMENTS = 2**21
 _MAX_IDS = 2**23
-_FRAGMENTS_PER_CALL = 1_024
+_STRINGS_PER_CALL = 64
 
 
 class TokenEncoder:
@@ -41,10 +44,22 @@ class TokenEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The same merges without the search for words, which takes as long as they do."""
+        merger = Tokenizer(self._tokenizer.model)
+        merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return merger
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._merger.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without added special tokens, and the texts' bounds."""
         if not self._by_fragment:
-            return self._encode_each(texts.to_pylist())
+            return _encode_each(self._tokenizer, texts)
         batch = TextBatch(texts)
         fragments = _fragments(batch)
         if self._memory is None or not self._memory.has_room(fragments):
@@ -58,24 +73,42 @@ class TokenEncoder:
         offsets = pa.py_buffer(bounds_of(sizes))
         data = pa.py_buffer(batch.data[ranges(fragments.starts[missed], sizes)])
         unknown = pa.LargeStringArray.from_buffers(len(missed), offsets, data).dictionary_encode()
-        first = memory.append(*self._encode_each(unknown.dictionary.to_pylist()))
-        entries[missed] = first + unknown.indices.to_numpy()
+        entries[missed] = self._learn(unknown.dictionary)[unknown.indices.to_numpy()]
         memory.file(keys[:, missed], entries[missed])
 
         starts = memory.bounds[entries]
         lengths = memory.bounds[entries + 1] - starts
         return memory.ids[ranges(starts, lengths)], bounds_of(lengths)[fragments.bounds]
 
-    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            encoding.ids
-            for start in range(0, len(texts), _FRAGMENTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _FRAGMENTS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64))
-        return np.fromiter(chain.from_iterable(ids), np.int32), bounds
+    def _learn(self, fragments: pa.Array) -> np.ndarray:
+        """Encode and store fragments, and return their entries."""
+        is_plain = np.array(pc.match_substring_regex(fragments, _PLAIN_WORD))
+        words, others = fragments.filter(is_plain), fragments.filter(~is_plain)
+        entries = np.empty(len(fragments), np.intp)
+        entries[is_plain] = self._memory.append(*self._encode_words(words))
+        entries[~is_plain] = self._memory.append(*_encode_each(self._tokenizer, others))
+        return entries
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode plain words many to a string, which is valid if no token spans two of them."""
+        groups = np.append(np.arange(0, len(words), _WORDS_PER_STRING), len(words))
+        strings = pc.binary_join(pa.ListArray.from_arrays(groups, words.cast(pa.string())), "")
+        ids, _ = _encode_each(self._merger, strings)
+        word_ends = bounds_of(pc.binary_length(words).to_numpy())
+        between_tokens, bounds = find_sorted(bounds_of(self._token_bytes[ids]), word_ends)
+        return (ids, bounds) if between_tokens.all() else _encode_each(self._tokenizer, words)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids = [
+        encoding.ids
+        for start in range(0, len(texts), _STRINGS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(
+            texts[start : start + _STRINGS_PER_CALL].to_pylist(), add_special_tokens=False
+        )
+    ]
+    bounds = bounds_of(np.fromiter(map(len, ids), np.int64))
+    return np.fromiter(chain.from_iterable(ids), np.int32), bounds
 
 
 class _Memory:
@@ -102,13 +135,13 @@ class _Memory:
         same = (self._keys[0][entries] == keys[0]) & (self._keys[1][entries] == keys[1])
         return np.where(same, entries, -1)
 
-    def append(self, ids: np.ndarray, bounds: np.ndarray) -> int:
-        """Store lists of ids as new entries and return the number of the first."""
+    def append(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Store lists of ids as new entries and return their numbers."""
         first, used = self._size, self.bounds[self._size]
         self.ids[used : used + len(ids)] = ids
         self.bounds[first : first + len(bounds)] = used + bounds
         self._size += len(bounds) - 1
-        return first
+        return np.arange(first, self._size)
 
     def file(self, keys: np.ndarray, entries: np.ndarray) -> None:
         """Let the keys find these entries."""
@@ -150,7 +183,8 @@ def _can_be_cut(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and definition["model"].get("type") == "BPE"
+        and not any(map(definition["model"].get, ("dropout", "ignore_merges")))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and len(_fragments(TextBatch(contents)).starts) == len(added)
     )
