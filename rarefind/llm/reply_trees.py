@@ -1,6 +1,6 @@
 """Choose the best root-to-leaf paths of reply trees, with DataFrame operations only.
 
-A table of messages has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+A message has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
 Each self-join doubles how far up every message has looked, so a depth of ``d`` takes ``log2(d)``
 joins. They carry ids and sums only; texts are fetched last, and only for the chosen paths.
 """
@@ -58,33 +58,44 @@ def best_branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
     )
 
 
-def _rooted(levels: list[DataFrame]) -> list[DataFrame]:
-    return [level.where(F.col("ancestor").isNull()) for level in levels]
+def _rooted(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("ancestor").isNull())
 
 
 def _climb(links: DataFrame, workspace: Workspace) -> list[DataFrame]:
     """Level ``k`` has each still climbing message's ancestor ``2 ** k`` steps up.
 
-    A null ancestor means that the root was reached; ``length`` and ``total`` then describe the whole
-    path. When a join brings no message to a root, only loops remain.
+    A null ancestor means that the root was reached; ``length`` and ``total`` then describe the
+    whole path. A tree leaves the joins once all its messages are there, so a few deep trees don't
+    make the shallow ones cost more. When a join brings no message to a root, only loops remain.
     """
-    levels, before = [links], None
+    levels, known, before = [links], links, None
     while True:
         climbing = levels[-1].where(F.col("ancestor").isNotNull())
         if (remaining := climbing.count()) in (0, before):
             return levels
+        if before is not None:
+            updated, open_trees = _rooted(known).union(levels[-1]), climbing.select("tree_id")
+            known = workspace.step(
+                salted_join(updated, open_trees.distinct(), ["tree_id"], "message_id", "left_semi")
+            )
+        levels.append(workspace.step(_doubled(climbing, known)))
         before = remaining
-        known = stacked([*_rooted(levels[:-1]), levels[-1]]).select(
-            "tree_id",
-            F.col("message_id").alias("ancestor"),
-            F.struct("ancestor", "length", "total").alias("above"),
-        )
-        doubled = salted_join(climbing, known, ["tree_id", "ancestor"], "message_id", "left").select(
-            *_MESSAGE,
-            "above.ancestor",
-            *((F.col(name) + F.zeroifnull(f"above.{name}")).alias(name) for name in ("length", "total")),
-        )
-        levels.append(workspace.step(doubled))
+
+
+def _doubled(climbing: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each message's stretch of path by its ancestor's."""
+    above = known.select(
+        "tree_id",
+        F.col("message_id").alias("ancestor"),
+        F.struct("ancestor", "length", "total").alias("above"),
+    )
+    return salted_join(climbing, above, ["tree_id", "ancestor"], "message_id", "left").select(
+        *_MESSAGE,
+        "above.ancestor",
+        (F.col("length") + F.zeroifnull("above.length")).alias("length"),
+        (F.col("total") + F.zeroifnull("above.total")).alias("total"),
+    )
 
 
 def _best_leaves(levels: list[DataFrame], branches_per_tree: int) -> DataFrame:
@@ -94,7 +105,7 @@ def _best_leaves(levels: list[DataFrame], branches_per_tree: int) -> DataFrame:
         F.desc("branch_score"), F.desc("length"), "message_id"
     )
     return (
-        stacked(_rooted(levels))
+        stacked(map(_rooted, levels))
         .join(answered, _MESSAGE, "left_anti")
         .withColumn("branch_score", F.col("total") / F.col("length"))
         .withColumn("branch", F.row_number().over(ranking))
@@ -104,17 +115,19 @@ def _best_leaves(levels: list[DataFrame], branches_per_tree: int) -> DataFrame:
 
 
 def _descend(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Fill in each path from its leaf, with the longest jumps first."""
-    paths = leaves
+    """Fill in each path from its leaf, starting with the longest jump that fits into it."""
+    paths = leaves.limit(0)
     for power, level in reversed(list(enumerate(levels[:-1]))):
+        entering = leaves.where(F.shiftright("position", power) == 1)
         jumped = (F.col("position") - 2**power).alias("position")
         both = F.array(
             F.struct("message_id", "position"),
             F.struct(F.col("ancestor").alias("message_id"), jumped),
         )
         paths = (
-            paths.join(level.select(*_MESSAGE, "ancestor"), _MESSAGE, "left")
+            paths.unionByName(entering)
+            .join(level.select(*_MESSAGE, "ancestor"), _MESSAGE, "left")
             .select("tree_id", "branch", "branch_score", F.inline(both))
             .where(F.col("position") >= 0)
         )
-    return paths
+    return paths.unionByName(leaves.where(F.col("position") == 0))
