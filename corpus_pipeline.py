@@ -1,7 +1,10 @@
 """From raw documents to a de-duplicated, decontaminated, mixed and sharded training corpus.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names.
+
+Null and empty texts go in the first stage, and repeated rows in the second. Rows with a null id,
+language or source stay, and texts of any length are read whole. An empty table stays empty.
 """
 
 from __future__ import annotations

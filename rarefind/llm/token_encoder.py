@@ -7,6 +7,7 @@ space and sentence punctuation, and the fragments' ids, laid end to end, are tho
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property
 from itertools import chain
 
@@ -174,7 +175,7 @@ def _keys(batch: TextBatch, fragments: Spans) -> np.ndarray:
 
 
 def _can_be_cut(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level one whose added tokens no cut can touch."""
+    """Whether the tokenizer is a plain byte-level BPE whose added tokens meet no cut or word."""
     splitter = definition["pre_tokenizer"] or {}
     added = definition["added_tokens"]
     contents = pa.array([token["content"] for token in added], pa.string())
@@ -186,5 +187,6 @@ def _can_be_cut(definition: dict) -> bool:
         and definition["model"].get("type") == "BPE"
         and not any(map(definition["model"].get, ("dropout", "ignore_merges")))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(re.fullmatch(r" ?\w*", token["content"]) for token in added)
         and len(_fragments(TextBatch(contents)).starts) == len(added)
     )

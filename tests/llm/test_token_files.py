@@ -48,6 +48,14 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(name, texts):
     assert encoded(both(name)[1], texts) == [plain_ids(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("added", ["ebr", "a Z", "<mark>"])
+def test_added_tokens_are_found_wherever_they_stand(added):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.TOKENIZER)))
+    tokenizer.add_tokens([added])
+    text = "see a Zebra<mark> run"
+    assert encoded(TokenEncoder(tokenizer.to_str()), [text]) == [tokenizer.encode(text).ids]
+
+
 def test_a_full_memory_starts_afresh(monkeypatch):
     for name, value in (("_SLOT_BITS", 4), ("_MAX_FRAGMENTS", 50), ("_MAX_IDS", 900)):
         monkeypatch.setattr(token_encoder, name, value)
