@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rarefind.llm.arrays import bounds_of, find_sorted, flattened, lists_of, portions
 from rarefind.llm.weighted_minhash import (
@@ -24,11 +25,13 @@ from rarefind.llm.weighted_minhash import (
     inverse_frequencies,
     shingle_bags,
 )
-from rarefind.runtime import shuffle_partitions
+from rarefind.runtime import arrow_table, shuffle_partitions
 from rarefind.sources.workspace import Workspace
 
 BLOCK_BYTES = 4 * 2**20
 
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Signer:
@@ -46,7 +49,11 @@ class Signer:
         return cls(params, n_texts, n_blocks)
 
     def signatures(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
-        """Each text's ``bands``, and the ``frequencies`` of the shingles it shares with others."""
+        """Each text's ``bands``, and the ``frequencies`` of the shingles it shares with others.
+
+        No text can be more similar to another than the share of its weight that any others have.
+        A text for which that share is below the threshold has no near copy, and gets no row.
+        """
         per_block = self.n_texts // self.n_blocks + 1
         blocks = texts.select(F.expr(f"text_no div {per_block}").alias("block"), "text_no", "text")
         counts = "block bigint, shingles array<bigint>, counts array<bigint>"
@@ -55,14 +62,14 @@ class Signer:
             .groupBy("hash_range")
             .applyInArrow(_add_up, counts)
         )
+        schema = StructType.fromDDL(
+            "text_no bigint, n_shingles bigint, bands array<bigint>, "
+            "shared_places array<bigint>, frequencies array<bigint>"
+        )
         return workspace.step(
             blocks.groupBy("block")
             .cogroup(shared.groupBy("block"))
-            .applyInArrow(
-                lambda own, counted: self._sign(own, counted),
-                "text_no bigint, n_shingles bigint, bands array<bigint>, "
-                "shared_places array<bigint>, frequencies array<bigint>",
-            )
+            .applyInArrow(lambda own, counted: self._sign(own, counted, schema), schema)
         )
 
     def vectors(self, texts: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -95,29 +102,20 @@ class Signer:
                     }
                 )
 
-    def _sign(self, texts: pa.Table, counted: pa.Table) -> pa.Table:
+    def _sign(self, texts: pa.Table, counted: pa.Table, schema: StructType) -> pa.Table:
         known, firsts = np.unique(flattened(counted["shingles"])[0], return_index=True)
         totals = flattened(counted["counts"])[0][firsts]
         sampler = WeightedSampler(self.params)
-        sizes, bands, places, frequencies = [], [], [], []
-        for shingles, counts in shingle_bags(
-            texts["text"].combine_chunks(), self.params.shingle_words
-        ):
+        bags = shingle_bags(texts["text"].combine_chunks(), self.params.shingle_words)
+        signed = []
+        for text_no, (shingles, counts) in zip(texts["text_no"].to_numpy(), bags, strict=True):
             shared, found = find_sorted(known, shingles)
-            sizes.append(len(shingles))
-            places.append(np.flatnonzero(shared))
-            frequencies.append(totals[found])
-            weights = self._weights(counts, places[-1], frequencies[-1])
-            bands.append(sampler.bands(shingles, weights))
-        return pa.table(
-            {
-                "text_no": texts["text_no"],
-                "n_shingles": sizes,
-                "bands": lists_of(bands),
-                "shared_places": lists_of(places),
-                "frequencies": lists_of(frequencies),
-            }
-        )
+            places, frequencies = np.flatnonzero(shared), totals[found]
+            weights = self._weights(counts, places, frequencies)
+            if weights[places].sum() / weights.sum() >= self.params.threshold - _ROUNDING:
+                bands = sampler.bands(shingles, weights)
+                signed.append((text_no, len(shingles), bands, places, frequencies))
+        return arrow_table(signed, schema)
 
     def _weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
