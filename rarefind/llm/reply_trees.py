@@ -51,7 +51,8 @@ def best_branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
     )
     with Workspace(messages.sparkSession, "branches") as workspace:
         levels = _climb(workspace.step(links), workspace)
-        paths = workspace.result(_descend(_best_leaves(levels, branches_per_tree), levels))
+        leaves = workspace.step(_best_leaves(levels, branches_per_tree))
+        paths = workspace.result(_descend(leaves, levels))
     contents = by_message.agg(F.min(F.struct("role", "text")).alias("content"))
     return paths.join(contents, _MESSAGE).select(
         "tree_id", "branch", "branch_score", "position", "content.*"
