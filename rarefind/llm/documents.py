@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from rarefind.functions.draws import uniform
 from rarefind.functions.sql_text import quoted
 from rarefind.llm.text import CHUNK_BYTES, chunks
-from rarefind.operators.joins import lookup_join
-from rarefind.runtime import materialize, ship_library
+from rarefind.runtime import ship_library
 from rarefind.sources.tables import table_path
 
 SCHEMAS = {
@@ -91,18 +89,3 @@ def per_text(
         return pa.concat_arrays(results or [pa.array([], arrow_type)])
 
     return F.arrow_udf(in_chunks, spark_type)(F.make_valid_utf8(text_or_empty()))
-
-
-def training_sample(rows: DataFrame, label: str, identity: Sequence[str], size: int) -> DataFrame:
-    """At most ``size`` random rows for each non-null label, whatever the partitioning.
-
-    A label's rows are thinned to about twice that many before they meet in one task.
-    """
-    labelled = rows.where(F.col(label).isNotNull())
-    totals = materialize(labelled.groupBy(label).agg(F.count("*").alias("label_rows")))
-    lot = uniform(0, "training sample", *identity)
-    thinned = lookup_join(labelled, totals, [label], lot).where(
-        lot * F.col("label_rows") < 2 * size + 50
-    )
-    place = F.row_number().over(Window.partitionBy(label).orderBy(lot, *rows.columns))
-    return thinned.withColumn("place", place).where(F.col("place") <= size).select(rows.columns)

@@ -15,13 +15,15 @@ from os import PathLike
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarefind.functions.draws import uniform
 from rarefind.llm.arrays import portions
-from rarefind.llm.documents import per_text, training_sample, unwrapped, with_fields, wrapped
+from rarefind.llm.documents import per_text, unwrapped, with_fields, wrapped
 from rarefind.llm.piece_lattice import Lattice, read_pieces
 from rarefind.llm.text import LETTER, TextBatch
+from rarefind.operators.joins import lookup_join
 from rarefind.runtime import materialize, ship_library, shuffle_partitions
 
 UNDETERMINED = "und"
@@ -81,8 +83,7 @@ def fit_language_model(
     """
     spark = docs.sparkSession
     ship_library(spark)
-    labelled = docs.select("doc_id", "lang", "text")
-    sample = training_sample(labelled, "lang", ["doc_id"], docs_per_language)
+    sample = _training_sample(docs, docs_per_language)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"{LETTER}+"), 0))
     words = materialize(
         sample.repartition(shuffle_partitions(spark), "doc_id")
@@ -129,6 +130,21 @@ def keep_identified(
     return unwrapped(identified.where(accepted))
 
 
+def _training_sample(docs: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` random documents of each language, whatever the partitioning.
+
+    A language's documents are thinned to about twice that many before they meet in one task.
+    """
+    labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
+    totals = materialize(labelled.groupBy("lang").count())
+    lot = uniform(0, "training sample", "doc_id")
+    thinned = lookup_join(labelled, totals, ["lang"], lot).where(
+        lot * F.col("count") < 2 * size + 50
+    )
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "doc_id", "text"))
+    return thinned.withColumn("place", place).where(F.col("place") <= size)
+
+
 def _predict(texts: pa.Array, shared: Broadcast) -> pa.Array:
     return shared.value.predict(texts)
 

@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefind.llm.documents import per_text, training_sample, with_fields
+from rarefind.llm.documents import per_text, with_fields
 from rarefind.llm.monotone_trees import MonotoneTrees, TreeParams
 from rarefind.llm.quality_statistics import FEATURES, count_texts, feature_matrix
-from rarefind.runtime import broadcast_if_small
+from rarefind.operators.sampling import capped_sample
+from rarefind.runtime import broadcast_if_small, materialize, stacked
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -51,7 +52,9 @@ def fit_quality_model(
     if unknown := directions.keys() - FEATURES.keys():
         raise ValueError(f"There are no features named {sorted(unknown)}.")
     known = labels.select("doc_id", (F.col("quality") > 0).alias("good")).dropna().distinct()
-    chosen = broadcast_if_small(training_sample(known, "good", ["doc_id"], docs_per_class))
+    known = materialize(known.withColumn("row_id", F.col("doc_id")))
+    classes = known.where("good"), known.where("NOT good")
+    chosen = broadcast_if_small(stacked(capped_sample(own, docs_per_class, 0) for own in classes))
     features = per_text(docs.sparkSession, _features, "array<double>")
     examples = (
         docs.select("doc_id", "text")
