@@ -1,18 +1,23 @@
-"""Running totals within groups of any size.
+"""Running totals and row numbers within groups of any size, in one shuffle of the rows.
 
 A window partitioned by the group would sort a group that holds a third of all rows in one task.
-Here the rows are cut into ranges of about equal size first, so a large group spans many ranges.
-Windows run within a range, and the totals of the group's earlier ranges are added.
+Here the rows are sorted into ranges of about equal size, so a large group spans many ranges. Each
+task counts through its range without regard to groups. What a group has in one range is a stretch,
+and one correction per stretch turns those counts into the group's own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from rarefind.runtime import materialize
+from rarefind.runtime import broadcast_if_small, materialize, ship_library
 
 
 def running_totals(
@@ -20,34 +25,68 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<count>``, up to and including the row, and the group's ``total_<count>``.
 
-    ``order`` must be unique within a group. Null group keys form a group like any other.
+    Counts are whole numbers that are not negative; a null one is 0. ``order`` must be unique within
+    a group. Null group keys form a group like any other.
     """
-    # Range bounds come from a sample; the checkpoint makes both uses below see the same ones.
-    ranged = materialize(
-        rows.repartitionByRange(*by, order).withColumn(
-            "stretch", F.struct(F.spark_partition_id().alias("range_no"), *by)
-        )
+    ship_library(rows.sparkSession)
+    running = {name: f"running_{name}" for name in counts}
+    added = [StructField(name, LongType()) for name in running.values()]
+    # A window over the range's number would shuffle the sorted ranges a second time.
+    counted = _sorted_ranges(rows, by, order).mapInArrow(
+        partial(_count_through, running), StructType([*rows.schema, *added])
     )
-    group = Window.partitionBy(F.struct(*(f"stretch.{key}" for key in by)))
-    earlier = group.orderBy("stretch.range_no").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy("stretch")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .select(
-            "stretch",
-            *(F.sum(name).over(earlier).alias(f"running_{name}") for name in counts),
-            *(F.sum(name).over(group).alias(f"total_{name}") for name in counts),
-        )
+    ranged = _with_stretches(counted, by)
+
+    corrections = []
+    for name in counts:
+        before_stretch = F.max(running[name]) - F.zeroifnull(F.sum(name))
+        shift = _in_earlier_ranges(F.sum(name), by) - before_stretch
+        total = F.zeroifnull(F.sum(F.sum(name)).over(_group(by)))
+        corrections += [shift.alias(f"shift_{name}"), total.alias(f"total_{name}")]
+    stretches = broadcast_if_small(ranged.groupBy("stretch").agg(*corrections))
+    return (
+        ranged.join(stretches, "stretch")
+        .withColumns({own: F.col(own) + F.col(f"shift_{name}") for name, own in running.items()})
+        .drop("stretch", *(f"shift_{name}" for name in counts))
     )
-    so_far = Window.partitionBy("stretch").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(name).over(so_far)
-        for name in counts
-    }
-    return ranged.join(carried, "stretch").withColumns(running).drop("stretch")
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Column | str, name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps."""
-    counted = running_totals(rows.withColumn("one", F.lit(1)), by, order, ["one"])
-    return counted.select(*rows.columns, (F.col("running_one") - 1).alias(name))
+    counted = _sorted_ranges(rows, by, order).withColumn(name, F.monotonically_increasing_id())
+    ranged = _with_stretches(counted, by)
+    shift = _in_earlier_ranges(F.count("*"), by) - F.min(name)
+    stretches = broadcast_if_small(ranged.groupBy("stretch").agg(shift.alias(f"shift_{name}")))
+    number = F.col(name) + F.col(f"shift_{name}")
+    return ranged.join(stretches, "stretch").select(*rows.columns, number.alias(name))
+
+
+def _sorted_ranges(rows: DataFrame, by: Sequence[str], order: Column | str) -> DataFrame:
+    return rows.repartitionByRange(*by, order).sortWithinPartitions(*by, order)
+
+
+def _with_stretches(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Range bounds come from a sample; the checkpoint makes every later use see the same ones."""
+    stretch = F.struct(F.spark_partition_id().alias("range_no"), *by)
+    return materialize(ranges.withColumn("stretch", stretch))
+
+
+def _group(by: Sequence[str]) -> WindowSpec:
+    """A group's stretches, of which there is at most one per range."""
+    return Window.partitionBy(F.struct(*(f"stretch.{key}" for key in by)))
+
+
+def _in_earlier_ranges(size: Column, by: Sequence[str]) -> Column:
+    earlier = _group(by).orderBy("stretch.range_no").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(size).over(earlier), F.lit(0))
+
+
+def _count_through(
+    running: dict[str, str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    so_far = dict.fromkeys(running, 0)
+    for batch in filter(len, batches):
+        for name, own in running.items():
+            sums = pc.cumulative_sum(batch[name].cast(pa.int64()).fill_null(0), so_far[name])
+            batch, so_far[name] = batch.append_column(own, sums), sums[-1].as_py()
+        yield batch

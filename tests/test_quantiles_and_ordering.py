@@ -83,3 +83,18 @@ def test_running_totals_span_a_large_group_and_keep_null_groups(spark):
 def test_rows_are_numbered_without_gaps(spark):
     texts = spark.range(500).selectExpr("md5(string(id)) AS text")
     assert frame(number_rows(texts, [], "text", "place"), "text").place.tolist() == list(range(500))
+
+
+def test_running_totals_carry_across_batches_and_count_nulls_as_zero(spark):
+    rows = spark.range(25_000).selectExpr("id", "int(nullif(id % 3, 0)) AS n")
+    found = frame(running_totals(rows, [], "id", ["n"]), "id")
+    assert found.running_n.tolist() == np.cumsum(np.arange(25_000) % 3).tolist()
+    assert running_totals(rows.limit(0), [], "id", ["n"]).count() == 0
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_groups_are_numbered_alike_when_their_corrections_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("rarefind.runtime.MAX_BROADCAST_BYTES", -1)
+    rows = spark.range(900).selectExpr("nullif(if(id % 2 = 0, 0, id % 50), 1) AS group", "id")
+    found = frame(number_rows(rows, ["group"], "id", "place"), "id")
+    assert found.place.tolist() == found.groupby("group", dropna=False).cumcount().tolist()

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from rarefind.models.published import published_model
+from rarefind.operators.ordering import running_totals
 from rarefind.operators.sampling import stratified_split
 from rarefind.queries import anomalies, cleaning, evaluation
 from rarefind.sources.tables import read_table
@@ -49,3 +50,9 @@ def test_alerts_need_no_shuffle_and_run_each_ensemble_once(spark, tiny_dir, plan
     scored = published_model(spark, tiny_dir).transform(read_table(spark, tiny_dir, "card_feed"))
     plan = plan_of(scored.where("predicted_label = 1"))
     assert (count_of("Exchange", plan), count_of("ArrowEvalPython", plan)) == (0, 2)
+
+
+def test_sorted_ranges_are_not_shuffled_again_for_running_totals(spark, plan_of):
+    rows = spark.range(100).selectExpr("id % 3 AS group", "id", "1 AS n")
+    plan = plan_of(running_totals(rows, ["group"], "id", ["n"]))
+    assert (count_of("Exchange", plan), count_of("Sort", plan)) == (0, 0)
