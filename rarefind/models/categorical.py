@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefind.functions.sql_text import quoted
-from rarefind.operators.joins import salted_join, whole_row
+from rarefind.operators.joins import join_with_known_crowd, salted_join, whole_row
 from rarefind.operators.ordering import number_rows
 from rarefind.runtime import BYTES_PER_BROADCAST_ROW, MAX_BROADCAST_BYTES, materialize, small_table
 from rarefind.sources.sinks import write_table
@@ -90,7 +90,8 @@ class CategoryEncoder:
         """Add ``hot_indexes``, with one place per feature; it is null for an unseen value.
 
         A vocabulary is broadcast if its measured size allows. A larger one is joined through a
-        shuffle, in which the rows of very common values are spread over several tasks.
+        shuffle, in which the rows of very common values are spread over several tasks. On a stream
+        those are the rows with the commonest training value, which also fills the missing ones.
         """
         rows = rows.withColumn("hot_indexes", F.array().cast("array<int>"))
         for category in self.features:
@@ -101,7 +102,10 @@ class CategoryEncoder:
             if category.n_bytes <= MAX_BROADCAST_BYTES:
                 rows = rows.join(F.broadcast(lookup), "_value", "left")
             elif rows.isStreaming:
-                rows = rows.join(lookup, "_value", "left")
+                crowd = F.col("_value") == category.fill_value
+                rows = join_with_known_crowd(
+                    rows, lookup, ["_value"], crowd, whole_row(rows), "left"
+                )
             else:
                 rows = salted_join(rows, lookup, ["_value"], whole_row(rows), "left")
             rows = rows.withColumn("hot_indexes", F.array_append("hot_indexes", F.col("_index")))

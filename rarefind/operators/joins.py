@@ -60,3 +60,19 @@ def salted_join(
     dealt = salted(rows, F.pmod(F.xxhash64(spread), n_salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def join_with_known_crowd(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    is_crowded: Column,
+    spread: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """``salted_join`` for a stream, whose keys cannot be counted: ``is_crowded`` tests a key."""
+    salt = unused_name("salt", [*rows.columns, *table.columns])
+    n_salts = F.when(is_crowded, shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
+    dealt = rows.withColumn(salt, F.pmod(F.xxhash64(spread), n_salts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(repeated, [*keys, salt], how).drop(salt)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rarefind.models import categorical
 from rarefind.operators.joins import salted_join
 from rarefind.sources.storage import exists
 from rarefind.sources.workspace import Workspace
@@ -21,6 +22,26 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_crowded_key(spark):
     assert max(row["count(value)"] for row in per_task.agg(F.count("value")).collect()) < 2_000
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_stream_spreads_the_commonest_value_of_a_large_vocabulary(spark, tmp_path, monkeypatch):
+    values = "CASE id % 4 WHEN 0 THEN 'common' WHEN 1 THEN NULL ELSE string(id % 300) END AS kind"
+    rows = spark.range(4_000).selectExpr("id", values)
+    rows.write.parquet(f"{tmp_path}/in")
+    fitted = categorical.CategoryEncoder.fit(rows.where("id < 200"), ["kind"])
+    expected = fitted.transform(rows).sort("id").collect()
+
+    monkeypatch.setattr(categorical, "MAX_BROADCAST_BYTES", 0)
+    encoder = categorical.CategoryEncoder(fitted.features, fitted.vocabulary.hint("merge"))
+    encoded = encoder.transform(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"))
+    writer = encoded.withColumn("task", F.spark_partition_id()).writeStream
+    writer.trigger(availableNow=True).start(
+        f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress"
+    ).awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out")
+    assert found.drop("task").sort("id").collect() == expected
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] < 1_500
+
+
 def test_a_workspace_removes_its_steps_and_keeps_its_result(spark):
     settings = dict(spark.conf.getAll)
     with Workspace(spark, "test") as workspace:
