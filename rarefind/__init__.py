@@ -1,3 +1,3 @@
 """Find rare events, such as fraud, in large labelled tables with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

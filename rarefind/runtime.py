@@ -8,11 +8,13 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import SparkFiles, inheritable_thread_target
@@ -37,6 +39,7 @@ BYTES_PER_BROADCAST_ROW = 64
 MAX_CONCURRENT_JOBS = 8
 
 _setup_lock = threading.Lock()
+_earlier_settings: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,6 +50,20 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting until the last block that changes it, in any thread, has ended."""
+    with _setup_lock:
+        earlier = _earlier_settings.setdefault(spark, {}).setdefault(name, [])
+        earlier.append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            spark.conf.set(name, earlier.pop())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -5,23 +5,17 @@ Unlike a checkpoint, such a table is compressed, and a reader pays only for the
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from itertools import count
 from typing import Self
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarefind.runtime import scratch_path
+from rarefind.runtime import scratch_path, session_setting
 from rarefind.sources.storage import locate
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_lock = threading.Lock()
-_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
-
 
 def stored(rows: DataFrame, purpose: str, divided_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table in the shared folder, and read that."""
@@ -55,24 +49,10 @@ class Workspace:
 
     def step(self, rows: DataFrame) -> DataFrame:
         """Compute a table that can be read until the workspace is left."""
-        with _releasing_shuffle_files(self.spark):
+        with session_setting(self.spark, _RELEASE_SHUFFLE_FILES, "true"):
             return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}")
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute a table that outlives the workspace."""
-        with _releasing_shuffle_files(self.spark):
+        with session_setting(self.spark, _RELEASE_SHUFFLE_FILES, "true"):
             return stored(rows, self._purpose)
-
-
-@contextmanager
-def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Switch the session's setting on until the last step that runs alongside has ended."""
-    with _lock:
-        earlier = _earlier_settings.setdefault(spark, [])
-        earlier.append(spark.conf.get(_RELEASE_SHUFFLE_FILES))
-        spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        with _lock:
-            spark.conf.set(_RELEASE_SHUFFLE_FILES, earlier.pop())
