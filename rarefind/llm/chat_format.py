@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from rarefind.llm.documents import text_or_empty
 from rarefind.llm.reply_trees import best_branches
+from rarefind.runtime import session_setting
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+PARTITION_BY_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 def escape(text: Column) -> Column:
     """The text without any ``<|``, with which all control strings begin."""
@@ -38,7 +41,8 @@ def format_chats(
     ``trained_role`` in code points of ``formatted``, from 0 and with the end excluded. A null role
     or text is written as an empty one. Other columns of ``messages`` are ignored.
     """
-    branch = ["tree_id", "branch", "branch_score"]
+    # Spark normalises a key that is a double, so grouping by the score would cost another shuffle.
+    branch = ["tree_id", "branch"]
     header = F.concat(F.lit(TURN_START), F.url_encode(text_or_empty("role")), F.lit("\n"))
     so_far = Window.partitionBy(*branch).orderBy("position")
     turns = (
@@ -46,6 +50,7 @@ def format_chats(
         .withColumn("text", escape(text_or_empty()))
         .select(
             *branch,
+            "branch_score",
             "position",
             F.concat(header, "text", F.lit(TURN_END)).alias("written"),
             F.when(F.col("role") == trained_role, F.length("text")).alias("n_trained"),
@@ -56,11 +61,24 @@ def format_chats(
     span = F.struct((F.col("end") - F.col("n_trained")).alias("start"), "end")
     spans = F.collect_list(F.when(F.col("n_trained").isNotNull(), span))
     return turns.groupBy(*branch).agg(
+        F.any_value("branch_score").alias("branch_score"),
         F.array_join(in_order["written"], "").alias("formatted"),
         F.sort_array(spans).alias("loss_spans"),
     )
 
 
+def write_chats(chats: DataFrame, path: str) -> DataFrame:
+    """Write formatted chats as a new Parquet table, and read that.
+
+    Where the messages already lie together by tree, as after ``chain_turns``, the chosen paths are
+    sent to them. The texts then stay in place instead of being shuffled by message and by branch.
+    """
+    spark = chats.sparkSession
+    with session_setting(spark, PARTITION_BY_ALL_JOIN_KEYS, "false"):
+        chats.write.parquet(path, compression="zstd")
+    return spark.read.schema(chats.schema).parquet(path)
+
+
 def parse_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn, read back from a formatted conversation."""
 

@@ -24,10 +24,13 @@ def chain_turns(conversations: DataFrame) -> DataFrame:
     by text, and nulls come last.
     """
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return conversations.select(
-        F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text"
-    ).withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
+    number = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
+    # Renaming before the window lets later steps see that each tree already lies together.
+    return (
+        conversations.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+        .select("tree_id", number.alias("message_id"), "role", "text")
+        .withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
+    )
 
 
 def best_branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
@@ -54,7 +57,7 @@ def best_branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
         leaves = workspace.step(_best_leaves(levels, branches_per_tree))
         paths = workspace.result(_descend(leaves, levels))
     contents = by_message.agg(F.min(F.struct("role", "text")).alias("content"))
-    return paths.join(contents, _MESSAGE).select(
+    return contents.join(paths, _MESSAGE).select(
         "tree_id", "branch", "branch_score", "position", "content.*"
     )
 

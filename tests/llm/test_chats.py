@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from rarefind.llm.chat_format import escape, format_chats, parse_turns, trained_texts, unescape
+from rarefind.llm.chat_format import (
+    PARTITION_BY_ALL_JOIN_KEYS,
+    escape,
+    format_chats,
+    parse_turns,
+    trained_texts,
+    unescape,
+    write_chats,
+)
 from rarefind.llm.documents import SCHEMAS
 from rarefind.llm.reply_trees import best_branches, chain_turns
-from rarefind.runtime import small_table
+from rarefind.runtime import session_setting, small_table
 
 MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string, score double"
 
@@ -85,6 +94,21 @@ def test_hostile_long_and_tied_turns_read_back_exactly(spark):
     assert chat.formatted.count("<|") == 2 * len(turns)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_chained_texts_are_shuffled_once_even_if_nothing_is_broadcast(spark, tmp_path):
+    rows = spark.range(120).selectExpr(
+        "id % 40 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text"
+    )
+    chats = format_chats(chain_turns(rows))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        written = write_chats(chats, f"{tmp_path}/chats")
+        with session_setting(spark, PARTITION_BY_ALL_JOIN_KEYS, "false"):
+            plan = chats._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2, "one for the texts and one for the ids of the paths"
+    expected = [[str(turn) for turn in range(first, 120, 40)] for first in range(40)]
+    assert [chat.trained for chat in read_back(written)] == expected
+
+
 def test_escaping_is_reversible_and_leaves_ordinary_text_alone(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices("<|\\>a", k=8)) for _ in range(2_000)] + ["a < b | c \\ d"]
