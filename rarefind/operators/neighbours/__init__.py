@@ -1,4 +1,4 @@
-"""Each row's nearest other rows by Euclidean distance, exactly or at a cost linear in the rows."""
+"""Each row's nearest other rows by Euclidean distance, exactly or to a measured recall."""
 
 from rarefind.operators.neighbours.search import N_NEIGHBOURS, nearest_neighbours
 

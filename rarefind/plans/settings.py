@@ -24,7 +24,7 @@ class Settings:
         isolation_trees: the size of the hybrid's isolation forest.
         contamination: the share of training rows to flag as anomalies; by default the rows
             that score above 0.5.
-        approximate_neighbours: let oversampling use the search whose cost is linear in the rows.
+        approximate_neighbours: let oversampling use the search that stops at 90% recall.
         top_features: how many features the importance table marks as the top.
     """
 

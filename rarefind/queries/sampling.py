@@ -54,7 +54,7 @@ def minority_neighbours(spark: SparkSession, data_dir: str, approximate: bool =
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours each, from a search whose cost is linear in the rows."""
+    """Five near neighbours each, from a search that goes on until its recall measures 90%."""
     return minority_neighbours(spark, data_dir, approximate=True)
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rarefind.operators.neighbours import approximate as approximate_search
 from rarefind.operators.neighbours import exact as exact_search
 from rarefind.operators.neighbours import nearest_neighbours
 from rarefind.operators.oversampling import balanced_folds, synthetic_rows
@@ -65,6 +66,27 @@ def test_the_approximate_search_finds_nearly_all_neighbours_of_forty_thousand_ro
     assert checked.sum() <= 1.01 * true.sum()
 
 
+@pytest.mark.parametrize(
+    ("shape", "leaf_rows", "ends_exact"),
+    [((3_000, 29), 24, False), ((500, 200), 16, True)],
+    ids=["by more trees", "by the exact search"],
+)
+def test_recall_is_reached_where_leaves_hold_little_of_the_table(
+    spark, monkeypatch, shape, leaf_rows, ends_exact
+):
+    monkeypatch.setattr(approximate_search, "LEAF_ROWS", leaf_rows)
+    # Workers import the module afresh, so it is the cells that keep their leaves small.
+    monkeypatch.setattr(approximate_search, "_USUAL_CELL_ROWS", leaf_rows)
+    matrix = np.random.default_rng(6).normal(size=shape)
+    pairs = nearest_neighbours(feature_rows(spark, matrix), approximate=True)
+    found = frame(pairs, "row_id", "neighbour_rank").distance.to_numpy().reshape(len(matrix), 5)
+    _, true = brute_force(matrix)
+    recall = (found <= true[:, -1:] + 1e-9).mean()
+    assert recall >= 0.9
+    assert found.sum() <= 1.05 * true.sum()
+    assert (recall == 1) == ends_exact
+
+
 def test_the_approximate_search_leaves_no_row_short_of_neighbours(spark):
     matrix = np.arange(7.0)[:, None] ** 2
     pairs = nearest_neighbours(feature_rows(spark, matrix), approximate=True)
