@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rarefind.llm.decontamination import drop_contaminated
 from rarefind.llm.documents import read_corpus_table, tokenizer_file, unwrapped, wrapped
 from rarefind.llm.language import fit_language_model, keep_identified
-from rarefind.llm.mixing import mix_sources
+from rarefind.llm.mixing import mix_sources, token_count
 from rarefind.llm.near_duplicates import drop_near_duplicates
-from rarefind.llm.queries import LANGUAGE_VOCABULARY
+from rarefind.llm.queries import LANGUAGE_VOCABULARY, TOKENIZER
 from rarefind.llm.sharding import shard_documents
 from rarefind.runtime import scratch_path
 from rarefind.sources.workspace import stored
@@ -45,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out dominant sources and repeat small ones; a document comes once for each use."""
     rows = wrapped(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    return unwrapped(mix_sources(rows))
+    return unwrapped(mix_sources(rows, tokens=token_count(spark, tokenizer_file(TOKENIZER))))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

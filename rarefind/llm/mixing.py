@@ -7,15 +7,19 @@ the source's part of the budget is spent, so no document is used again before al
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarefind.functions.draws import draw
-from rarefind.llm.documents import text_or_empty, unwrapped, wrapped
+from rarefind.llm.documents import per_text, text_or_empty, unwrapped, wrapped
+from rarefind.llm.token_encoder import TokenEncoder
 from rarefind.runtime import broadcast_if_fits
 from rarefind.sources.workspace import Workspace
 
@@ -44,6 +48,20 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("bigint")
 
 
+def token_count(spark: SparkSession, tokenizer: str | os.PathLike) -> Column:
+    """The tokens of ``text``, without an end id, by a JSON file of the tokenizers library."""
+    definition = Path(tokenizer).read_text(encoding="utf-8")
+    encoder = spark.sparkContext.broadcast(TokenEncoder(definition))
+
+    def count(texts: pa.Array) -> pa.Array:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        _, bounds = encoder.value.encode(texts)
+        return pa.array(np.diff(bounds))
+
+    return per_text(spark, count, "bigint")
+
+
 def mix_sources(
     docs: DataFrame, params: MixingParams = MixingParams(), tokens: Column | None = None
 ) -> DataFrame:
@@ -51,7 +69,8 @@ def mix_sources(
 
     ``progress`` runs from 0 to 1 through each source's budget, so reading the rows in its order
     keeps the weights all along. A source meets its budget to within half a block. ``tokens`` counts
-    a document's tokens, by default ``word_count``; a null or negative count is 0.
+    a document's tokens; a null or negative count is 0. Pass ``token_count`` if there is a
+    tokenizer: the default, ``word_count``, undercounts text without spaces.
 
     Rows with a null ``source`` are one source. A document without tokens goes with its block, a
     source without any is left out, and repeated rows are used equally often.

@@ -17,7 +17,7 @@ from rarefind.llm.boilerplate import remove_boilerplate
 from rarefind.llm.decontamination import mark_contamination
 from rarefind.llm.documents import read_corpus_table, tokenizer_file
 from rarefind.llm.language import fit_language_model, identify_languages
-from rarefind.llm.mixing import mix_sources, word_count
+from rarefind.llm.mixing import mix_sources, token_count
 from rarefind.llm.near_duplicates import mark_near_duplicates
 from rarefind.llm.quality import fit_quality_model, judge_quality
 from rarefind.llm.secrets import FIXED_KINDS, scan_secrets
@@ -102,8 +102,14 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in a mixture as large as the corpus, with flattened source shares."""
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("n_tokens", word_count())
-    return mix_sources(docs, tokens=F.col("n_tokens")).select(
+    # Mixing reads its input twice, so the counts are stored. It needs a text only to draw a block.
+    counted = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "source",
+        token_count(spark, tokenizer_file(TOKENIZER)).alias("n_tokens"),
+        F.xxhash64("text").alias("text"),
+    )
+    return mix_sources(stored(counted, "token-counts"), tokens=F.col("n_tokens")).select(
         "doc_id", "source", "n_tokens", "epoch", "source_weight", "progress"
     )
 

@@ -2,9 +2,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rarefind.llm import queries
+from rarefind.llm.documents import tokenizer_file
 from rarefind.llm.mixing import MixingParams, choose_exponent, mix_sources
+from rarefind.sources.tables import table_path
 from tests.llm.corpus import documents, prose
 from tests.support import frame
 
@@ -57,3 +61,29 @@ def test_a_corpus_that_is_even_enough_is_used_exactly_once(spark, data_dir):
     shares = mixed.groupby("source").n_tokens.sum() / mixed.n_tokens.sum()
     assert mixed.doc_id.is_unique and set(mixed.epoch) == {0}
     np.testing.assert_allclose(mixed.groupby("source").source_weight.first(), shares)
+
+
+@pytest.fixture
+def spaced_and_unspaced(spark):
+    """Two sources of similar token counts, one of which has a single word in each text."""
+    # The minified code is made up for the test.
+    texts = [prose(30, n) for n in range(40)] + [f"x[{n}]=f(y);" * 14 for n in range(40)]
+    return documents(spark, [*texts, "", None], sources=["prose"] * 40 + ["code"] * 42)
+
+
+def test_sources_are_weighed_in_the_tokenizers_tokens(spark, spaced_and_unspaced, tmp_path):
+    spaced_and_unspaced.write.parquet(table_path(str(tmp_path), "documents"))
+    mixed = frame(queries.source_mixture(spark, str(tmp_path)), "doc_id")
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.TOKENIZER)))
+    texts = frame(spaced_and_unspaced, "doc_id").text.fillna("")
+    counts = [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    assert mixed.n_tokens.tolist() == counts
+    shares = mixed.groupby("source").n_tokens.sum() / sum(counts)
+    np.testing.assert_allclose(mixed.groupby("source").source_weight.first(), shares)
+
+
+def test_the_pipeline_does_not_repeat_a_source_for_lacking_spaces(
+    spark, spaced_and_unspaced, tmp_path
+):
+    mixed = corpus_pipeline.mix(spark, spaced_and_unspaced, str(tmp_path))
+    assert frame(mixed, "doc_id").doc_id.tolist() == list(range(82))
