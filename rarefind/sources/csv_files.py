@@ -26,9 +26,6 @@ from rarefind.sources.workspace import stored
 ACCEPTED = "accepted"
 MAX_COLUMNS = 10_000
 
-# A quote that stays open for more lines than this counts as never closed.
-MAX_RECORD_LINES = 100_000
-
 _NARROWEST_FIRST = ("boolean", "bigint", "double")
 _LINE = ["file_id", "line_no"]
 
@@ -224,14 +221,14 @@ class CsvFiles:
 def _joined_within_quotes(lines: DataFrame) -> DataFrame:
     """Make one line of each record that spans several. Only those lines are shuffled.
 
-    The lines that open or close a quoted field across a line end alternate within a file.
+    The lines that open or close a quoted field across a line end alternate within a file. A quote
+    that is never closed has no partner, so the lines after it are not gathered.
     """
     toggling = lines.where(toggles_quotes(F.col("line_text"))).select(_LINE)
     members = (
         number_rows(materialize(toggling), ["file_id"], "line_no", "turn")
         .groupBy("file_id", F.floor(F.col("turn") / 2))
         .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
         .select("file_id", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
     )
     marked = lines.join(broadcast_if_small(members), _LINE, "left")

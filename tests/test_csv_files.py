@@ -91,6 +91,18 @@ def test_records_span_lines_across_the_splits_of_a_file(spark, tmp_path, monkeyp
     assert [row.line_no for row in found[:5]] == [2, 3, 6, 8, 49]
 
 
+def test_a_closed_quote_may_span_any_number_of_lines(spark, tmp_path):
+    records = [(1, 'a,"b"\n\n' * 60_000), (2, "plain")]
+    with (tmp_path / "a.csv").open("w") as file:
+        csv.writer(file, lineterminator="\n").writerows([("n", "note"), *records])
+    (tmp_path / "b.csv").write_text('n,note\n1,"' + "open\n" * 120_000)
+    files = CsvFiles.of(read_lines(spark, str(tmp_path))).parsed()
+    verdicts = files.check_columns(["n", "note"])
+    assert [row.status for row in verdicts.sort("file_id").collect()] == ["accepted", "open_quote"]
+    accepted = files.accepted(verdicts)
+    assert sorted(accepted.load(accepted.common_columns()).collect()) == records
+
+
 @pytest.mark.parametrize("records", ["1,5,a,0\n1,5,b,0", "1,5,a,0\n1,6,a,0", ",5,a,0"])
 def test_an_id_must_name_one_distinct_row(spark, tmp_path, records):
     (tmp_path / "data.csv").write_text(f"id,x,memo,Class\n{records}")
