@@ -68,9 +68,12 @@ def test_patterns_are_cheap_to_guess(value, kind):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'😀 Token = "{HEX}"', [("assign", HEX), ("hex", HEX), ("credential", HEX)]),
+        (
+            f'😀 Token = "{HEX}"',
+            [("assign", f'Token = "{HEX}'), ("hex", HEX), ("credential", HEX)],
+        ),
         (f"{ACCESS_KEY} {ACCESS_KEY[:-1]} {HEX[:23]}", [("access", ACCESS_KEY)]),
-        ("API_KEY':changeme secret=short", [("assign", "changeme")]),
+        ("API_KEY':changeme secret=short", [("assign", "API_KEY':changeme")]),
         ("ſecret=changeme", []),
         (f"the passphrase is {RANDOM}.", [("credential", RANDOM)]),
         (f"db://ann:{RANDOM}@host --password {RANDOM}", [("credential", RANDOM)] * 2),
@@ -108,7 +111,7 @@ def test_the_query_digests_what_the_fixed_patterns_find(spark, data_dir):
     assert any(row["spans"] for row in rows)
     for text, row in zip(texts, rows, strict=True):
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, pattern, least in rules
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
@@ -117,3 +120,12 @@ def test_the_query_digests_what_the_fixed_patterns_find(spark, data_dir):
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(listed) <= set(row["spans"].split(","))
+
+
+def test_an_assignment_starts_at_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = ["😀 token = abcdef", "password = abcde", None]
+    documents(spark, texts).write.parquet(table_path(str(tmp_path), "documents"))
+    rows = by_id(queries.secret_spans(spark, str(tmp_path)))
+    assert [row["n_assign"] for row in rows] == [1, 0, 0]
+    digests = [hashlib.sha256(spans).hexdigest() for spans in (b"assign:2:16", b"", b"")]
+    assert [row["base_sha256"] for row in rows] == digests
