@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from rarefind.functions.matrices import Features
@@ -85,6 +87,23 @@ def test_many_partitions_and_a_reduction_tree_give_the_same_model(monkeypatch, d
     assert fit_boosters([BoostingTask(scattered, SMALL, 42)])[0].trees == small_model.trees
 
 
+def test_only_splits_reach_the_session_once_rows_fill_several_tasks(monkeypatch, data, small_model):
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        rows = collect(rdd)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(trainer, "ROWS_PER_TASK", 400)
+    tasks = [BoostingTask(data, params, 42) for params in (SMALL, replace(SMALL, max_depth=1))]
+    deep, shallow = fit_boosters(tasks)
+    assert deep.trees == small_model.trees
+    assert [len(tree) for tree in shallow.trees] == [3] * 6
+    assert max(sizes) < 2_000
+
+
 def test_sums_do_not_depend_on_their_order_at_a_huge_total_weight(monkeypatch, data):
     heavy = replace(data, counts=ClassCounts(10**13, data.counts.positives))
     fitted = []
