@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rarefind.functions.matrices import Features
-from rarefind.models.forest import ForestParams, RandomForest, fit_forest, model, trainer
+from rarefind.models.forest import ForestParams, RandomForest, fit_forest, model, splits, trainer
 from rarefind.models.forest.splits import best_split, count_bins
 from tests.support import feature_rows, frame, nonlinear_problem, roc_area
 
@@ -79,6 +79,33 @@ def test_predictions_are_the_mean_leaf_share_and_generalise(spark, forest):
     assert roc_area(labels[::3], found[::3]) > 0.9
 
 
+def test_large_nodes_are_counted_alike_without_a_sort(monkeypatch):
+    random = np.random.default_rng(8)
+    bins = random.integers(256, size=(4, 3000), dtype=np.uint8)
+    is_fraud, draws = random.integers([0, 1], [2, 13], size=(3000, 2), dtype=np.uint8).T
+    nodes = random.integers(3, size=3000)
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "sort", lambda *_: pytest.fail("The rows were sorted."))
+        counts = count_bins(bins, is_fraud, draws, nodes)
+    monkeypatch.setattr(splits, "_ROWS_WORTH_A_TABLE", 10**6)
+    np.testing.assert_array_equal(counts, count_bins(bins, is_fraud, draws, nodes))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_votes_of_a_large_forest_travel_in_blocks(spark, forest, monkeypatch):
+    expected, sizes, votes_of = probabilities(spark, forest, MATRIX), [], RandomForest._votes_of
+
+    def measured(*arguments):
+        votes = votes_of(*arguments)
+        sizes.append(votes.count())
+        return votes
+
+    monkeypatch.setattr(model, "MAX_BROADCAST_NODES", -1)
+    monkeypatch.setattr(RandomForest, "_votes_of", measured)
+    assert probabilities(spark, forest, MATRIX).equals(expected)
+    assert sum(sizes) < 2 * len(MATRIX)
+
+
 def test_the_deciding_features_gain_most(spark, forest):
     gains = frame(forest.split_gains(spark), "gain")
     assert set(gains.slot[-3:]) == {0, 1, 2}
