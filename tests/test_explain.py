@@ -159,6 +159,31 @@ def test_all_ways_of_scoring_the_shuffles_agree(monkeypatch, rows, model):
         assert result.iloc[-1] == 0
 
 
+def test_many_frauds_are_ranked_without_a_record_per_row_and_shuffle(spark, monkeypatch):
+    random = np.random.default_rng(9)
+    matrix = random.normal(size=(1000, 6))
+    labels = matrix[:, 0] > 2
+    table = feature_rows(spark, matrix, labels)
+    stumps = [
+        [Node(0, 2.0, 0, 0, 1, at % 6, cut, 1, 2), Node(1, 1.0), Node(1, 1.0, leaf_value=value)]
+        for at, (cut, value) in enumerate(random.normal(size=(40, 2)).tolist())
+    ]
+    expected = frame(permutation_importance(table, BoostedTrees(stumps), NAMES, 42), "feature")
+    sizes, rank = [], permutation.ranking_metrics_of_counts
+
+    def measured(counts, *how):
+        sizes.append(counts.count())
+        return rank(counts, *how)
+
+    monkeypatch.setattr(permutation, "ranking_metrics_of_counts", measured)
+    monkeypatch.setattr(permutation, "MAX_BROADCAST_SCORES", 0)
+    monkeypatch.setattr(permutation, "_ROWS_PER_RANGE", 300)
+    found = frame(permutation_importance(table, BoostedTrees(stumps), NAMES, 42), "feature")
+    pd.testing.assert_frame_equal(found, expected, rtol=0, atol=1e-12)
+    n_variants, n_ranges = 31, 4
+    assert sizes[0] <= n_variants * (labels.sum() + n_ranges)
+
+
 def test_card_permutation_importance_covers_every_feature(spark, tiny_dir):
     found = frame(scoring.permutation_importance(spark, tiny_dir), "feature")
     gains = frame(scoring.gain_importance(spark, tiny_dir), "feature")
