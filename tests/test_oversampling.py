@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rarefind.functions.matrices import as_arrays
 from rarefind.operators.neighbours import approximate as approximate_search
 from rarefind.operators.neighbours import exact as exact_search
 from rarefind.operators.neighbours import nearest_neighbours
+from rarefind.operators.neighbours import pairs as close_pairs
 from rarefind.operators.oversampling import balanced_folds, synthetic_rows
 from rarefind.queries import sampling
 from rarefind.queries.inputs import CARD_VALUES
@@ -87,6 +90,22 @@ def test_recall_is_reached_where_leaves_hold_little_of_the_table(
     assert (recall == 1) == ends_exact
 
 
+def test_tight_radii_find_the_neighbours_without_ranking_all_distances(monkeypatch):
+    matrix = np.random.default_rng(7).normal(size=(300, 8))
+    ids, distances = brute_force(matrix)
+    tile = pa.table({"row_id": range(300), "features": as_arrays(matrix)})
+    monkeypatch.setattr(close_pairs, "kth_smallest", lambda *_: pytest.fail("All were ranked."))
+    found = close_pairs.closest_pairs(tile.append_column("radius", [distances[:, -1]]), tile, 5)
+    ranked = found.sort_by([("row_id", "ascending"), ("distance", "ascending")])
+    assert ranked["neighbour_id"].to_pylist() == ids.ravel().tolist()
+
+
+def test_the_search_is_exact_where_large_tiles_only_bound_their_radii(spark):
+    matrix = np.random.default_rng(8).standard_t(4, size=(2_000, 8))
+    found = frame(nearest_neighbours(feature_rows(spark, matrix)), "row_id", "neighbour_rank")
+    assert found.neighbour_id.tolist() == brute_force(matrix)[0].ravel().tolist()
+
+
 def test_the_approximate_search_leaves_no_row_short_of_neighbours(spark):
     matrix = np.arange(7.0)[:, None] ** 2
     pairs = nearest_neighbours(feature_rows(spark, matrix), approximate=True)
