@@ -6,6 +6,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from rarefind.explain import permutation, shapley
@@ -96,6 +97,15 @@ def test_six_hundred_full_trees_of_depth_eight_can_be_explained(spark):
     np.testing.assert_allclose(totals, 600 * margins([tree], MATRIX[:9]))
 
 
+def test_a_task_explains_one_batch_at_a_time_and_answers_in_small_ones(spark, model, monkeypatch):
+    table, jobs = feature_rows(spark, np.tile(MATRIX, (6, 1))), []
+    monkeypatch.setattr(type(table), "mapInArrow", lambda rows, job, _: jobs.append(job) or rows)
+    shapley_values(table, model, NAMES, ["row_id"])
+    batches = iter([pa.concat_batches(table.drop("label").toArrow().to_batches())] * 10)
+    assert len(next(jobs[0](batches))) <= 32_768
+    assert len(list(batches)) == 9
+
+
 def test_feed_contributions_add_up_and_give_the_alert_reasons(spark, data_dir):
     values = frame(scoring.shapley_values(spark, data_dir))
     scores = frame(scoring.batch_score_saved_model(spark, data_dir), "delivery_id")
