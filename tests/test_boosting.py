@@ -17,8 +17,10 @@ from rarefind.models.boosting import (
     BoostingTask,
     TrainingSet,
     fit_boosters,
+    growth,
     trainer,
 )
+from rarefind.models.boosting.histograms import TreeSetup
 from rarefind.operators.balance import ClassCounts
 from tests.support import feature_rows, frame, margins, nonlinear_problem, roc_area
 
@@ -112,6 +114,15 @@ def test_each_of_many_training_sets_fills_only_its_share_of_the_tasks(data):
     assert sum(len(block.draws) for blocks in partitions for block in blocks) == 3 * len(MATRIX)
 
 
+def test_adding_both_derivatives_at_once_equals_adding_integers(monkeypatch, data, small_model):
+    def with_integers(**fields):
+        assert fields["fits_double"]
+        return TreeSetup(**fields)._replace(fits_double=False)
+
+    monkeypatch.setattr(growth, "TreeSetup", with_integers)
+    assert fit_boosters([BoostingTask(data, SMALL, 42)])[0].trees == small_model.trees
+
+
 def test_sums_do_not_depend_on_their_order_at_a_huge_total_weight(monkeypatch, data):
     heavy = replace(data, counts=ClassCounts(10**13, data.counts.positives))
     fitted = []
