@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pickle
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -20,7 +21,7 @@ from rarefind.models.boosting import (
     growth,
     trainer,
 )
-from rarefind.models.boosting.histograms import TreeSetup
+from rarefind.models.boosting.histograms import Block, LevelRequest, TreeSetup, measure
 from rarefind.operators.balance import ClassCounts
 from tests.support import feature_rows, frame, margins, nonlinear_problem, roc_area
 
@@ -114,6 +115,63 @@ def test_each_of_many_training_sets_fills_only_its_share_of_the_tasks(data):
     assert sum(len(block.draws) for blocks in partitions for block in blocks) == 3 * len(MATRIX)
 
 
+def test_a_level_takes_one_task_per_partition_and_one_for_its_splits(
+    monkeypatch, spark, data, small_model
+):
+    monkeypatch.setattr(trainer, "ROWS_PER_TASK", 1000)
+    context = spark.sparkContext
+    with BoostingRun([BoostingTask(data, SMALL, 42)]) as run:
+        run.advance(1)
+        context.setLocalProperty("spark.jobGroup.id", "second tree")
+        (model,) = run.grow(up_to=2)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup("second tree")]
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert {stage.numTasks for stage in stages if stage} == {1, 2}
+    assert model.trees == small_model.trees[:2]
+
+
+def test_large_sets_grow_side_by_side_into_the_same_models(monkeypatch, data):
+    other = replace(data)
+    tasks = [BoostingTask(own, SMALL, seed) for seed, own in enumerate([data, other, data])]
+    expected = [model.trees for model in fit_boosters(tasks)]
+    both_started, grow = threading.Barrier(2, timeout=60), BoostingRun.grow
+
+    def meeting(run):
+        both_started.wait()
+        return grow(run)
+
+    monkeypatch.setattr(BoostingRun, "grow", meeting)
+    monkeypatch.setattr(trainer, "ROWS_PER_TASK", 1000)
+    assert [model.trees for model in fit_boosters(tasks)] == expected
+
+
+@pytest.mark.parametrize("n_rows", [50, 20_000])
+@pytest.mark.parametrize("share", [0.3, 0.9, 1.0])
+@pytest.mark.parametrize("n_nodes", [1, 2])
+@pytest.mark.parametrize("fits_double", [True, False])
+def test_histograms_equal_plain_counts(n_rows, share, n_nodes, fits_double):
+    random = np.random.default_rng(0)
+    numbers = random.integers(0, 200, (2, n_rows), np.uint8)
+    hot, is_fraud = random.choice([-1, 1, 2], (1, n_rows)), random.random(n_rows) < 0.2
+    draws, firsts = random.integers(0, 2**32, n_rows, np.uint32), np.array([0, 200, 202, 204, 404])
+    bins = Features(numbers, hot, range(1, 3))
+    block = Block(bins, is_fraud, draws, firsts, {0: np.zeros(n_rows)})
+    setup = TreeSetup(np.array([0, 3]), 1, int(share * 2**32) - 1, 1.0, 0.25, fits_double)
+    splits = 1 if n_nodes == 1 else (0, 80, 1, 2)
+    ((_, sums),) = measure({0: LevelRequest(setup, [], splits, n_nodes)}, [block])
+
+    expected = np.zeros((2, n_nodes * 404 + 1), np.int64)
+    for row in np.flatnonzero(draws <= setup.last_sampled):
+        first, last = numbers[:, row].tolist()
+        cells = [first, 204 + last, *(firsts[slot] + 1 for slot in hot[:, row] if slot >= 0)]
+        node_cell = 404 * (n_nodes == 2 and first >= 80)
+        for cell in [-1, *(node_cell + cell for cell in cells)]:
+            expected[:, cell] += (-2 if is_fraud[row] else 2, 1)
+    np.testing.assert_array_equal(sums.dense(), expected)
+
+
 def test_adding_both_derivatives_at_once_equals_adding_integers(monkeypatch, data, small_model):
     def with_integers(**fields):
         assert fields["fits_double"]
