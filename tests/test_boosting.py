@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gc
 import pickle
 import threading
 from dataclasses import replace
@@ -239,6 +240,17 @@ def test_losing_all_cached_rows_changes_nothing(spark, data):
     assert recovered.trees == fit_boosters([task])[0].trees
 
 
+def test_the_session_lets_go_of_trees_that_the_margins_include(data):
+    def n_lookups():
+        gc.collect()
+        return sum(type(found) is tree_forms.Lookup for found in gc.get_objects())
+
+    before = n_lookups()
+    with BoostingRun([BoostingTask(data, replace(SMALL, n_estimators=20, max_depth=1), 42)]) as run:
+        run.advance(14)
+        assert n_lookups() - before <= 4
+
+
 @pytest.mark.parametrize("labels", [[0], [0, 0, 0], [1, 1, 1], [0, 1] * 20])
 def test_rows_that_cannot_be_split_give_plain_leaves(spark, labels):
     rows = feature_rows(spark, np.ones((len(labels), 2)), labels)
