@@ -3,6 +3,7 @@ from __future__ import annotations
 import gc
 import pickle
 import threading
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -23,6 +24,7 @@ from rarefind.models.boosting import (
     trainer,
 )
 from rarefind.models.boosting.histograms import Block, LevelRequest, TreeSetup, measure
+from rarefind.models.boosting.model import predict_each
 from rarefind.operators.balance import ClassCounts
 from tests.support import feature_rows, frame, margins, nonlinear_problem, roc_area
 
@@ -251,6 +253,28 @@ def test_the_session_lets_go_of_trees_that_the_margins_include(data):
         assert n_lookups() - before <= 4
 
 
+def test_a_model_is_handed_over_without_unpacking_all_its_trees(data, small_model):
+    trees = small_model.trees * 100
+    task = BoostingTask(data, replace(SMALL, n_estimators=600), 42, grown=trees)
+
+    def with_peak_bytes(action):
+        tracemalloc.start()
+        try:
+            return action(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    with BoostingRun([task]) as run:
+        _, unpacked_bytes = with_peak_bytes(run.grow)
+        scorer, packed_bytes = with_peak_bytes(lambda: run.hand_over(0))
+        with pytest.raises(ValueError, match="handed over"):
+            run.grow()
+    assert packed_bytes < unpacked_bytes / 4
+    found = frame(predict_each(data.rows, [scorer], "model_no"), "row_id")
+    expected = frame(BoostedTrees(trees).transform(data.rows), "row_id")
+    np.testing.assert_array_equal(found.predicted_probability, expected.predicted_probability)
+
+
 @pytest.mark.parametrize("labels", [[0], [0, 0, 0], [1, 1, 1], [0, 1] * 20])
 def test_rows_that_cannot_be_split_give_plain_leaves(spark, labels):
     rows = feature_rows(spark, np.ones((len(labels), 2)), labels)
