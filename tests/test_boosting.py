@@ -8,7 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from rarefind.functions.matrices import Features
@@ -110,6 +110,27 @@ def test_only_splits_reach_the_session_once_rows_fill_several_tasks(monkeypatch,
     assert max(sizes) < 2_000
 
 
+def test_only_trees_reach_the_session_however_few_the_rows(monkeypatch, data, small_model):
+    sizes = []
+
+    def measured(action):
+        def run(*arguments):
+            rows = action(*arguments)
+            sizes.append(len(pickle.dumps(rows)))
+            return rows
+
+        return run
+
+    monkeypatch.setattr(RDD, "collect", measured(RDD.collect))
+    monkeypatch.setattr(SparkContext, "runJob", measured(SparkContext.runJob))
+    tasks = [BoostingTask(data, params, 42) for params in (SMALL, replace(SMALL, max_depth=1))]
+    deep, shallow = fit_boosters(tasks)
+    assert deep.trees == small_model.trees
+    assert [len(tree) for tree in shallow.trees] == [3] * 6
+    assert max(sizes) < 2_000
+    assert len(sizes) == SMALL.n_estimators
+
+
 def test_each_of_many_training_sets_fills_only_its_share_of_the_tasks(data):
     tasks = [BoostingTask(replace(data), SMALL, seed) for seed in range(3)]
     partitions = trainer._blocks(tasks, 6).glom().collect()
