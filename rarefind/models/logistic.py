@@ -26,6 +26,7 @@ _TOLERANCE = 1e-13
 
 # Every iteration is a job, so partitions too small to be worth a task are merged beforehand.
 _MIN_ROWS_PER_TASK = 150_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,7 +54,7 @@ class LogisticBaseline:
             tol=_TOLERANCE,
         )
         weighted = vectors.withColumn("weight", counts.balanced_weight(F.col("label")))
-        n_tasks = 1 + math.ceil(counts.total / _MIN_ROWS_PER_TASK)
+        n_tasks = _task_count(counts.total, rows.sparkSession.sparkContext.defaultParallelism)
         fitted = estimator.fit(weighted.coalesce(n_tasks))
         return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
@@ -73,6 +74,15 @@ class LogisticBaseline:
         return cls(*read_classifier(spark, folder, cls.kind).first())
 
 
+def _task_count(n_rows: int, n_cores: int) -> int:
+    """At most a task per core, unless the cached partitions would then be too large.
+
+    Each task reports to the driver in every iteration, and there can be thousands of those.
+    """
+    n_waves = math.ceil(n_rows / (n_cores * _MAX_ROWS_PER_TASK))
+    return min(1 + math.ceil(n_rows / _MIN_ROWS_PER_TASK), n_waves * n_cores)
+
+
 def _stored_vectors(rows: DataFrame) -> DataFrame:
     """The features as MLlib vectors in a table, so that no iteration repeats the preprocessing.
 
